@@ -1,0 +1,92 @@
+"""Tables that remember the order of their rows, so that they can be read as a stream with a cap on each batch."""
+
+import math
+import re
+import time
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from gaugewatch.session import shuffle_tasks
+from gaugewatch.sources.folders import Folder
+from gaugewatch.sources.tables import Table
+
+DEFAULT_INTAKE = 100_000
+SEGMENTS_PER_BATCH = 8
+
+# Replays take larger batches than live streams, and a short table still arrives in several.
+REPLAY_INTAKE = 1_000_000
+BULK_SEGMENT_ROWS = REPLAY_INTAKE // SEGMENTS_PER_BATCH
+_MIN_REPLAY_BATCHES = 3
+# Range partitions come out uneven; aiming below a full segment keeps most of them to one file.
+_SEGMENT_FILL = 0.8
+
+_SIZE_MARKER = "_segment-rows-"
+_TASK_AND_FILE_NO = re.compile(r"part-(\d+)-[^/]*[.-]c(\d+)\.[^/]*$")
+
+
+class SegmentTable(Table):
+    """An append-only table of files ("segments") that hold at most ``segment_rows`` rows each.
+
+    Rows keep the order of the frame that was written, within each value of ``partition_by``. Spark's file source
+    takes files by modification time, so a commit stamps its segments with rising times before it shows them.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        order: Sequence[str],
+        segment_rows: int,
+        partition_by: Sequence[str] = (),
+    ):
+        super().__init__(spark, path, schema, partition_by)
+        self.order = tuple(order)
+        self.segment_rows = segment_rows
+
+    def stream(self, max_rows: int) -> DataFrame:
+        """All rows, present and future, as a stream of batches with at most ``max_rows`` rows."""
+        sizes = [int(name.removeprefix(_SIZE_MARKER)) for name in self.folder.find(f"{_SIZE_MARKER}*")]
+        largest = max(sizes, default=self.segment_rows)
+        if max_rows < largest:
+            raise ValueError(f"cannot cap batches at {max_rows} rows: a segment holds up to {largest}")
+        reader = self.spark.readStream.schema(self._stored_schema()).option("maxFilesPerTrigger", max_rows // largest)
+        return reader.parquet(self.folder.create().path).select(*self.schema.names)
+
+    def _write(self, rows: DataFrame, name: str) -> None:
+        self.folder.mark(f"{_SIZE_MARKER}{self.segment_rows}")
+        writer = rows.sortWithinPartitions(*self.partition_by, *self.order).write
+        writer.option("maxRecordsPerFile", self.segment_rows).partitionBy(*self.partition_by).parquet(self.folder / name)
+        segments = self.folder.find(f"{name}/{'*/' * len(self.partition_by)}part-*")
+        stamp = 0
+        for segment in sorted(segments, key=_write_order):
+            stamp = max(stamp + 1, time.time_ns() // 1_000_000)
+            self.folder.set_modified(segment, stamp)
+
+
+def in_order(rows: DataFrame, order: Sequence[str], tasks: int | None = None) -> DataFrame:
+    """Sort rows across a fixed number of tasks, which stay apart for whatever costly step follows."""
+    return rows.repartitionByRange(tasks or shuffle_tasks(rows.sparkSession), *order).sortWithinPartitions(*order)
+
+
+def replay_layout(row_count: int, max_rows: int) -> tuple[int, int]:
+    """The rows per segment, and the number of segments, with which to replay a table in batches within a cap."""
+    batches = max(_MIN_REPLAY_BATCHES, math.ceil(row_count / _SEGMENT_FILL / max_rows))
+    segments = batches * SEGMENTS_PER_BATCH
+    segment_rows = min(math.ceil(row_count / _SEGMENT_FILL / segments), max_rows // SEGMENTS_PER_BATCH)
+    return max(1, segment_rows), segments
+
+
+def replay(rows: DataFrame, order: Sequence[str], max_rows: int = REPLAY_INTAKE) -> DataFrame:
+    """A stored table as a stream: no row comes in an earlier batch than one that precedes it in ``order``."""
+    spark = rows.sparkSession
+    segment_rows, segments = replay_layout(rows.count(), max_rows)
+    table = SegmentTable(spark, Folder.for_scratch(spark, "replay").path, rows.schema, order, segment_rows)
+    table.append(in_order(rows, order, segments))
+    return table.stream(min(max_rows, segment_rows * SEGMENTS_PER_BATCH))
+
+
+def _write_order(segment: str) -> tuple[int, ...]:
+    return tuple(map(int, _TASK_AND_FILE_NO.search(segment).groups()))
