@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from gaugewatch.functions.numbers import is_finite
 from gaugewatch.learning.clusters import cluster
 from gaugewatch.learning.context import quantile, sorted_finite
+from gaugewatch.operators.folds import Nearest
 from gaugewatch.operators.readings import ARRIVAL_ORDER, SERIES, attributed
 from gaugewatch.operators.scoring import finite_outliers, score_series
 from gaugewatch.operators.series import Series
@@ -20,13 +21,15 @@ _SHAPE_LIMIT = 1.25
 def outlier_stretches(readings: DataFrame, reach: int = 5) -> DataFrame:
     """Each finite outlier with the ``values`` from ``reach`` readings before it to as many after, and their ``shape``.
 
-    The shape measures from the median before the outlier, in units of the outlier's own distance from it, so that
+    Of consecutive outliers only the first counts. The shape measures from the median before the outlier, in units of the outlier's own distance from it, so that
     devices and channels compare. A missing or non-finite neighbour counts as that median.
     """
     value = F.col("reading_value")
     series = score_series(Series.of(attributed(readings), SERIES, ARRIVAL_ORDER), "reading_value")
+    series = series.before(continues=Nearest("is_outlier"))
     context = series.neighbours("earlier", value, reach).neighbours("later", value, reach, backwards=True).rows
-    outliers = finite_outliers(context).withColumn("level", quantile(sorted_finite("earlier"), 0.5))
+    outliers = finite_outliers(context).where(~F.col("continues"))
+    outliers = outliers.withColumn("level", quantile(sorted_finite("earlier"), 0.5))
 
     def relative(neighbour: Column) -> Column:
         height = F.try_divide(neighbour - F.col("level"), F.abs(value - F.col("level")))

@@ -9,7 +9,7 @@ from gaugewatch.operators.readings import POWER_USE
 from gaugewatch.sources.catalog import METER_CHANNELS, load
 from gaugewatch.sources.folders import Folder
 from gaugewatch.sources.logs import FolderLog
-from gaugewatch.sources.segments import BULK_SEGMENT_ROWS
+from gaugewatch.sources.segments import BULK_SEGMENT_ROWS, halves
 from gaugewatch.sources.tables import Table
 from gaugewatch.sources.wide_csv import WideCsv, archived_file_id, cell, restore_files
 from gaugewatch.streaming.detector import scoring_stage, start_job
@@ -42,9 +42,8 @@ def ingest_csv_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest CSV files as they land, stopping between two deliveries, and return every stored numeric cell."""
     lines = load(spark, data_dir, "meter_csv_lines")
     landing, work = Folder.for_scratch(spark, "landing").path, Folder.for_results(spark, "ingest")
-    is_early = F.col("file_id") <= lines.agg(F.percentile_approx("file_id", 0.5)).first()[0]
-    for delivery in (is_early, ~is_early):
-        restore_files(lines.where(delivery), landing)
+    for delivery in halves(lines, ["file_id"]):
+        restore_files(delivery, landing)
         drain(start_csv_ingest(spark, landing, work / "measurements", work / "checkpoint", BACKLOG))
     stored = measurement_table(spark, work / "measurements").read()
     return stored.select(archived_file_id(), "time_text", "channel", "reading_value")

@@ -14,15 +14,16 @@ from gaugewatch.operators.quality import SILENCE_LIMIT
 from gaugewatch.operators.readings import ARRIVAL_ORDER, POWER_MADE, POWER_USE, RECEIPT_ORDER, SERIES, attributed, timed
 from gaugewatch.operators.reshape import calibrate
 from gaugewatch.sources.catalog import load
+from gaugewatch.sources.folders import Folder
 from gaugewatch.sources.logs import POSITION, FolderLog
-from gaugewatch.sources.segments import REPLAY_INTAKE, replay
+from gaugewatch.sources.segments import BULK_SEGMENT_ROWS, REPLAY_INTAKE, SegmentTable, halves, in_order, replay
 from gaugewatch.sources.tables import Table
 from gaugewatch.streaming import aggregates, alerts, detector
 from gaugewatch.streaming.backfill import Backfill, estimate_keys
 from gaugewatch.streaming.catch_up import IntakeLedger
 from gaugewatch.streaming.lag import LagMonitor
 from gaugewatch.streaming.memory import Expiry, key_groups
-from gaugewatch.streaming.runner import LIVE, Pacing, batch_sink, drain, parquet_sink, start, stop_after, table_sink
+from gaugewatch.streaming.runner import LIVE, Pacing, batch_sink, drain, parquet_sink, start, table_sink
 from gaugewatch.streaming.scoring import drop_redeliveries, fading_scores, score_stream
 
 _VERDICT = ("n_prior", "score", "is_outlier")
@@ -42,13 +43,14 @@ def detect_outliers_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def detect_outliers_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop the detector halfway through the log and resume it; return each device's statistics and outlier count."""
     run, exported = Backfill(spark, "restart"), _topic(spark, data_dir, POWER_USE)
-    log = FolderLog.restore(exported, REPLAY_INTAKE)
+    log = FolderLog(spark, Folder.for_scratch(spark, "log").path, segment_rows=BULK_SEGMENT_ROWS)
     pacing, series = _backlog_of(log), estimate_keys(exported, ["msg_key"])
     resume = partial(
         detector.start_detector, spark, log.path, run.output, run.checkpoint, pacing=pacing, expected_series=series
     )
-    stop_after(resume(), batches=1)
-    drain(resume())
+    for half in halves(exported, LOG_ORDER):
+        log.publish(in_order(half, LOG_ORDER))
+        drain(resume())
     # With nothing new to read, this one writes nothing.
     drain(resume())
 
@@ -86,11 +88,7 @@ def stream_custom_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliver the outliers through a writer of one's own: here, one that upserts each device's latest outlier."""
     run, exported = Backfill(spark, "custom-sink"), _topic(spark, data_dir, POWER_USE)
     log, writer = FolderLog.restore(exported, REPLAY_INTAKE), detector.LatestOutliers(spark, run.output)
-    score = detector.scoring_stage(run.checkpoint, expected_series=estimate_keys(exported, ["msg_key"]))
-
-    def outliers(readings: DataFrame) -> DataFrame:
-        return score(readings).where("is_outlier")
-
+    outliers = detector.outlier_stage(run.checkpoint, expected_series=estimate_keys(exported, ["msg_key"]))
     drain(detector.start_job(log, outliers, batch_sink(writer), run.checkpoint, pacing=_backlog_of(log)))
     return writer.table.read()
 
@@ -150,12 +148,15 @@ def stream_detect_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish one stream of notifications for data that is missing, incorrect, beyond its limits or an outlier."""
+    """Publish notifications for missing, incorrect, out-of-limit and outlying data, with a restart halfway."""
     run, readings = Backfill(spark, "notifications"), load(spark, data_dir, "sensor_readings")
     devices, limits = load(spark, data_dir, "devices"), load(spark, data_dir, "channel_limits")
-    notices = alerts.notifications(replay(readings, ARRIVAL_ORDER), devices, limits, run.key_groups(readings, SERIES))
+    source = SegmentTable(spark, Folder.for_scratch(spark, "replay").path, readings.schema, ARRIVAL_ORDER, BULK_SEGMENT_ROWS)
+    notices = alerts.notifications(source.stream(REPLAY_INTAKE), devices, limits, run.key_groups(readings, SERIES))
     log = FolderLog(spark, run.output)
-    drain(start(alerts.notification_messages(notices), log.sink, run.checkpoint))
+    for half in halves(readings, ARRIVAL_ORDER):
+        source.append(in_order(half, ARRIVAL_ORDER))
+        drain(start(alerts.notification_messages(notices), log.sink, run.checkpoint))
     return alerts.decode_notifications(log.read([alerts.NOTIFICATION_TOPIC]))
 
 

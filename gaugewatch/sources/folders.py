@@ -19,6 +19,11 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    @property
+    def is_mounted(self) -> bool:
+        """Whether the folder is reached through the operating system, not as HDFS or an object store."""
+        return self._fs.getUri().getScheme() == "file"
+
     def create(self) -> "Folder":
         """Make the folder if it is missing."""
         self._fs.mkdirs(self._at())

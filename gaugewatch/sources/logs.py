@@ -54,25 +54,27 @@ def open_log(spark: SparkSession, location: str, partitions: int = 2) -> Message
 class KafkaLog:
     """A Kafka cluster; needs the ``spark-sql-kafka`` connector. Delivery is at least once."""
 
+    FORMAT = "kafka"
+
     def __init__(self, spark: SparkSession, servers: str, options: Mapping[str, str] | None = None):
         self.spark = spark
         self.options = {"kafka.bootstrap.servers": servers, **(options or {})}
 
     def read(self, topics: Sequence[str] | None = None) -> DataFrame:
-        return self._from_records(self.spark.read.format("kafka").options(**self._consumer(topics)).load())
+        return self._from_records(self.spark.read.format(self.FORMAT).options(**self._consumer(topics)).load())
 
     def stream(self, topics: Sequence[str] | None = None, max_messages: int = DEFAULT_INTAKE) -> DataFrame:
-        reader = self.spark.readStream.format("kafka").options(**self._consumer(topics))
+        reader = self.spark.readStream.format(self.FORMAT).options(**self._consumer(topics))
         return self._from_records(reader.option("maxOffsetsPerTrigger", max_messages).load())
 
     def publish(self, messages: DataFrame) -> None:
         # Kafka keeps order only within one producer, so a key's messages must leave from one task.
         numbered = messages.withColumn("_sequence", F.monotonically_increasing_id())
         records = self._to_records(numbered.repartition("topic", "msg_key").sortWithinPartitions("_sequence"))
-        records.write.format("kafka").options(**KAFKA_PRODUCER_OPTIONS | self.options).mode("append").save()
+        records.write.format(self.FORMAT).options(**KAFKA_PRODUCER_OPTIONS | self.options).mode("append").save()
 
     def sink(self, messages: DataFrame) -> DataStreamWriter:
-        return self._to_records(messages).writeStream.format("kafka").options(**KAFKA_PRODUCER_OPTIONS | self.options)
+        return self._to_records(messages).writeStream.format(self.FORMAT).options(**KAFKA_PRODUCER_OPTIONS | self.options)
 
     def _consumer(self, topics: Sequence[str] | None) -> dict[str, str]:
         subscription = {"subscribePattern": ".*"} if topics is None else {"subscribe": ",".join(topics)}
@@ -171,4 +173,6 @@ class FolderLog:
 
 
 def _subscribe(messages: DataFrame, topics: Sequence[str] | None) -> DataFrame:
+    # A partition folder cannot tell an empty name from null, and no topic is null.
+    messages = messages.fillna("", "topic")
     return messages if topics is None else messages.where(F.col("topic").isin(list(topics)))

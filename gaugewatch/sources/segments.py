@@ -6,6 +6,7 @@ import time
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gaugewatch.session import shuffle_tasks
@@ -71,6 +72,16 @@ def in_order(rows: DataFrame, order: Sequence[str], tasks: int | None = None) ->
     return rows.repartitionByRange(tasks or shuffle_tasks(rows.sparkSession), *order).sortWithinPartitions(*order)
 
 
+def halves(rows: DataFrame, order: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows up to about the middle of a numeric order, and all the others."""
+    earlier, level = F.lit(False), F.lit(True)
+    for name in order:
+        middle = rows.where(level).agg(F.percentile_approx(name, 0.5, accuracy=100)).first()[0]
+        earlier, level = earlier | level & (F.col(name) < middle), level & (F.col(name) == middle)
+    first = F.coalesce(earlier | level, F.lit(False))
+    return rows.where(first), rows.where(~first)
+
+
 def replay_layout(row_count: int, max_rows: int) -> tuple[int, int]:
     """The rows per segment, and the number of segments, with which to replay a table in batches within a cap."""
     batches = max(_MIN_REPLAY_BATCHES, math.ceil(row_count / _SEGMENT_FILL / max_rows))

@@ -1,6 +1,7 @@
 """The continuous detector, and its source and sink for jobs that bring a stage or a writer of their own."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from gaugewatch.sources.logs import KAFKA_SCHEME, MessageLog, open_log
 from gaugewatch.sources.tables import KeyedTable
 from gaugewatch.streaming.memory import key_groups, read_memory
 from gaugewatch.streaming.runner import LIVE, Pacing, Sink, Stage, start
-from gaugewatch.streaming.scoring import score_stream
+from gaugewatch.streaming.scoring import score_stream, stream_outliers
 
 DEFAULT_TOPICS = (POWER_USE,)
 DEFAULT_EXPECTED_SERIES = 20_000
@@ -44,7 +45,7 @@ def start_detector(
         raise ValueError("a folder log cannot be both the source and the sink of a stream")
     stream = open_log(spark, source).stream(topics, pacing.max_messages)
     inspected = messages.inspect(stream.drop("logged_at", "headers"))
-    scored = messages.accepted(inspected).transform(scoring_stage(checkpoint, rule, expected_series, initial_state))
+    scored = messages.accepted(inspected).transform(outlier_stage(checkpoint, rule, expected_series, initial_state))
     output = messages.outlier_messages(scored, outlier_topic).unionByName(messages.dead_letters(inspected))
     return start(output, open_log(spark, sink).sink, checkpoint, pacing)
 
@@ -73,15 +74,17 @@ def scoring_stage(
     ``expected_series`` sizes the state when the checkpoint is new; its order of magnitude is enough.
     ``initial_state`` is a Parquet folder with the columns of ``STATE_SCHEMA``, loaded once with the first batch.
     """
+    return partial(_score_messages, score_stream, checkpoint, rule, expected_series, initial_state)
 
-    def score(readings: DataFrame) -> DataFrame:
-        spark = readings.sparkSession
-        groups = key_groups(spark, checkpoint, expected_series)
-        initial = None if initial_state is None else spark.readStream.schema(STATE_SCHEMA).parquet(initial_state)
-        rows = readings.drop("headers")
-        return score_stream(rows, MESSAGE_SERIES, LOG_ORDER, "reading_value", groups, rule, initial=initial).drop("memory")
 
-    return score
+def outlier_stage(
+    checkpoint: str,
+    rule: Rule = DEFAULT_RULE,
+    expected_series: int = DEFAULT_EXPECTED_SERIES,
+    initial_state: str | None = None,
+) -> Stage:
+    """``scoring_stage`` for jobs that want the outliers alone."""
+    return partial(_score_messages, stream_outliers, checkpoint, rule, expected_series, initial_state)
 
 
 def detector_state(spark: SparkSession, checkpoint: str) -> DataFrame:
@@ -111,3 +114,13 @@ class LatestOutliers:
         known = look_up(news, self.table.read().select("device_key", "outliers"), ["device_key"])
         total = F.col("new_outliers") + F.zeroifnull("outliers")
         self.table.upsert(known.select("device_key", total.alias("outliers"), "last.*"), commit_no=batch_no)
+
+
+def _score_messages(
+    scorer: Callable, checkpoint: str, rule: Rule, expected_series: int, initial_state: str | None, readings: DataFrame
+) -> DataFrame:
+    spark = readings.sparkSession
+    groups = key_groups(spark, checkpoint, expected_series)
+    initial = None if initial_state is None else spark.readStream.schema(STATE_SCHEMA).parquet(initial_state)
+    scored = scorer(readings.drop("headers"), MESSAGE_SERIES, LOG_ORDER, "reading_value", groups, rule, initial=initial)
+    return scored.drop("memory")

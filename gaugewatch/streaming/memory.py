@@ -6,7 +6,7 @@ arithmetic. A group's rows are bounded by the source's intake cap and its state
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -31,6 +31,8 @@ from gaugewatch.session import cores
 from gaugewatch.sources.folders import Folder
 from gaugewatch.streaming.recurrences import Fields, LastTime, Recurrence, Runs
 
+Screen = Callable[[pd.DataFrame, Fields], np.ndarray]
+
 KEYS_PER_GROUP = 512
 LAST_SEEN = "last_seen"
 
@@ -71,11 +73,13 @@ def remember(
     groups: int,
     expiry: Expiry | None = None,
     initial: DataFrame | None = None,
+    screen: Screen | None = None,
 ) -> DataFrame:
     """Add the struct ``memory``: the fields of the recurrences as they stood before each row of its key.
 
     Within a batch, a key's rows are taken in ``order``. ``groups`` comes from ``key_groups``. ``initial`` is a second
-    stream of keys and fields, which are loaded for keys that have no memory yet.
+    stream of keys and fields, which are loaded for keys that have no memory yet. ``screen`` picks the rows to return,
+    given the rows and their memory; returning rows from Python is the costliest step.
     """
     if expiry is not None:
         recurrences = [*recurrences, LastTime(expiry.time, LAST_SEEN)]
@@ -100,7 +104,7 @@ def remember(
     def with_null_flags(names: Sequence[str]) -> list[str]:
         return [part for name in names for part in (_NULL + name, name) if part in carried.names]
 
-    step = _GroupStep(with_null_flags(keys), with_null_flags(order), carried.names, recurrences, blank, expiry)
+    step = _GroupStep(with_null_flags(keys), with_null_flags(order), carried.names, recurrences, blank, expiry, screen)
     advanced = rows.groupBy("_group").applyInPandasWithState(
         step.run,
         outputStructType=StructType([*carried.toNullable(), *(StructField(_FIELD + f.name, f.dataType) for f in fields)]),
@@ -133,6 +137,7 @@ class _GroupStep:
     recurrences: Sequence[Recurrence]
     blank: dict[str, int | float]
     expiry: Expiry | None
+    screen: Screen | None
 
     def run(self, group: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         arrays = state.get if state.exists else ()
@@ -164,8 +169,10 @@ class _GroupStep:
         with np.errstate(invalid="ignore", over="ignore"):
             for recurrence in self.recurrences:
                 after |= recurrence.advance(rows, runs, start)
+            before = {name: runs.previous(after[name], start[name]) for name in self.blank}
+            wanted = slice(None) if self.screen is None else self.screen(rows, before)
         known.update(zip(run_keys, _tuples(after[name][runs.last] for name in self.blank)))
-        return rows.assign(**{_FIELD + name: runs.previous(after[name], start[name]) for name in self.blank})
+        return rows.assign(**{_FIELD + name: values for name, values in before.items()})[wanted]
 
     def _sort_into_runs(self, rows: pd.DataFrame) -> tuple[pd.DataFrame, Runs]:
         codes = np.array([pd.factorize(rows[key])[0] for key in self.keys])

@@ -9,10 +9,12 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gaugewatch.functions.times import SECOND, interval
 from gaugewatch.session import cores, temporary_settings
+from gaugewatch.sources.folders import Folder
 from gaugewatch.sources.segments import DEFAULT_INTAKE
 from gaugewatch.sources.tables import Table
 
-_POLL_SECONDS = 0.01
+# On a mounted folder a plain rename is atomic already, and the default way to rename starts shell commands.
+_PLAIN_RENAMES = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
 
 Stage = Callable[[DataFrame], DataFrame]
 Sink = Callable[[DataFrame], DataStreamWriter]
@@ -48,6 +50,8 @@ def start(stream: DataFrame, sink: Sink, checkpoint: str, pacing: Pacing = BACKL
         # Condenses a busy key's sessions before they are shuffled.
         "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     }
+    if Folder(spark, checkpoint).is_mounted:
+        settings["spark.sql.streaming.checkpointFileManagerClass"] = _PLAIN_RENAMES
     with temporary_settings(spark, settings):
         return sink(stream).option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
@@ -62,15 +66,6 @@ def drain(*queries: StreamingQuery) -> None:
             query.stop()
 
 
-def stop_after(query: StreamingQuery, batches: int) -> None:
-    """Stop a stream once it has finished some batches, or ended. A batch under way is redone when it resumes."""
-    try:
-        while len(query.recentProgress) < batches and not query.awaitTermination(_POLL_SECONDS):
-            pass
-    finally:
-        query.stop()
-
-
 def parquet_sink(path: str, partition_by: Sequence[str] = ()) -> Sink:
     """Append to a Parquet folder, exactly once."""
     return lambda stream: stream.writeStream.format("parquet").partitionBy(*partition_by).option("path", path)

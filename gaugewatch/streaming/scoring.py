@@ -3,6 +3,8 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from gaugewatch.functions.times import HOUR
 from gaugewatch.operators.readings import ARRIVAL_ORDER, RECEIPT_ORDER, SERIES, usable
 from gaugewatch.operators.scoring import DEFAULT_RULE, Rule, scorable
 from gaugewatch.streaming.memory import LAST_SEEN, Expiry, remember
-from gaugewatch.streaming.recurrences import NEVER, FadingMoments, Recurrence, RunningMoments
+from gaugewatch.streaming.recurrences import NEVER, FadingMoments, Fields, Recurrence, RunningMoments
 
 
 def score_stream(
@@ -31,10 +33,28 @@ def score_stream(
     scored where it arrives. For ``groups``, ``expiry``, ``initial`` and the added ``memory``, see ``remember``.
     """
     recurrences = [RunningMoments(value, rule.zero_start), *also_remember]
-    rows = remember(scorable(stream, keys, value), keys, order, recurrences, groups, expiry, initial)
-    history = F.col("memory")
-    rows = rows.withColumns({"n_prior": history["n"], "score": moments.detector_score(F.col(value), history)})
-    return rows.withColumn("is_outlier", rule.flags(F.col("score"), F.col("n_prior")))
+    return _scored(remember(scorable(stream, keys, value), keys, order, recurrences, groups, expiry, initial), value, rule)
+
+
+def stream_outliers(
+    stream: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    value: str,
+    groups: int,
+    rule: Rule = DEFAULT_RULE,
+    initial: DataFrame | None = None,
+) -> DataFrame:
+    """The flagged rows of ``score_stream``. It is faster, as rows that are clearly normal never leave Python."""
+
+    def not_clearly_normal(rows: pd.DataFrame, history: Fields) -> np.ndarray:
+        squares = np.square(rows[value].to_numpy(dtype=float) - history["mean"]) * history["n"]
+        return ~(squares < 0.99 * max(rule.threshold, 0) ** 2 * history["m2"])
+
+    recurrences = [RunningMoments(value, rule.zero_start)]
+    rows = scorable(stream, keys, value)
+    rows = remember(rows, keys, order, recurrences, groups, initial=initial, screen=not_clearly_normal)
+    return _scored(rows, value, rule).where("is_outlier")
 
 
 def fading_scores(
@@ -63,3 +83,9 @@ def drop_redeliveries(readings: DataFrame, groups: int, within: timedelta = HOUR
     keys = (*SERIES, "reading_id", "_delivery")
     rows = remember(keyed, keys, RECEIPT_ORDER, [], groups, Expiry("arrived_at", within))
     return rows.where(F.col("memory")[LAST_SEEN] == NEVER).drop("memory", "_delivery")
+
+
+def _scored(rows: DataFrame, value: str, rule: Rule) -> DataFrame:
+    history = F.col("memory")
+    rows = rows.withColumns({"n_prior": history["n"], "score": moments.detector_score(F.col(value), history)})
+    return rows.withColumn("is_outlier", rule.flags(F.col("score"), F.col("n_prior")))
