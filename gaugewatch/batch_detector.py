@@ -55,14 +55,13 @@ class IncrementalDetector:
             return
         if run_no < (self.state.last_commit() or 0):
             raise ValueError(f"run {run_no} comes too late: the state already includes run {self.state.last_commit()}")
-        stored = self.state.read()
+        stored = self.state.read().drop("last_date")
         scored = score(readings, SERIES, self.order, "reading_value", self.rule, initial=stored)
-        kept = dict.fromkeys([*self.outliers.schema.names, "arrived_at", "is_outlier", "n_prior", "state"])
-        scored = materialize(scored.select(*kept))
+        needed = (*self.outliers.schema.names, "arrived_at", "is_outlier", "n_prior", "state", "outliers")
+        scored = materialize(scored.select(*needed))
 
         # The state is committed last, because its commit is what marks the run as done.
         self.outliers.append(scored.where("is_outlier"), run_no)
-        last_date, flagged = F.max(utc_date("arrived_at")), F.count_if("is_outlier")
-        news = final_state(scored, SERIES, last_date.alias("last_date"), flagged.alias("flagged"))
-        totals = look_up(news, stored.select(*SERIES, "outliers"), SERIES)
-        self.state.upsert(totals.withColumn("outliers", F.col("flagged") + F.zeroifnull("outliers")), run_no)
+        last_date = F.max(utc_date("arrived_at")).alias("last_date")
+        total = (F.zeroifnull(F.max("outliers")) + F.count_if("is_outlier")).alias("outliers")
+        self.state.upsert(final_state(scored, SERIES, last_date, total), run_no)

@@ -58,8 +58,10 @@ def publish_measurements(
     of sending. Without a seed, every run draws new noise and new reading ids.
     """
     measurements = materialize(measurements)
-    # Sorting comes first, while there is still one row per measurement.
-    ordered = in_order(measurements, order)
+    # Sorting and headers come first, while there is still one row per measurement.
+    texts = {f"_header_{name}": value.cast("string") for name, value in (headers or {}).items()}
+    ordered = in_order(measurements, order).withColumns(texts)
+    headers = {name.removeprefix("_header_"): F.col(name) for name in texts}
     readings = as_device_readings(ordered, profiles, (*order, "channel"), seed or uuid.uuid4().hex)
     log.publish(reading_messages(readings.withColumn("measured_at", F.current_timestamp()), headers))
     count = measurements.count() * profiles.count()

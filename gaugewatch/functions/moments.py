@@ -28,7 +28,7 @@ def moment_aggregates(value: Column | str) -> list[Column]:
 
 def from_aggregates(n: Column, mean: Column, variance: Column, least: Column, greatest: Column) -> Column:
     """Turn the results of ``moment_aggregates`` into a moments value."""
-    constant = least == greatest
+    constant = greatest - least == 0
     return moments(n, F.when(constant, least).otherwise(mean), F.when(constant, 0.0).otherwise(variance * n))
 
 
@@ -38,8 +38,8 @@ def moments_of(value: Column | str) -> Column:
 
 
 def single(value: Column) -> Column:
-    """The moments of one value."""
-    return moments(F.lit(1).cast("bigint"), value, F.lit(0.0))
+    """The moments of one value; ``m2`` is NaN if the value is not finite."""
+    return moments(F.lit(1).cast("bigint"), value, value - value)
 
 
 def shifted(of: Column, by: Column) -> Column:
@@ -80,13 +80,7 @@ def detector_score(value: Column, history: Column) -> Column:
     infinite and no distance is NaN. A history that holds a non-finite value scores NaN.
     """
     distance = F.abs(value - history["mean"])
-    deviation = stddev(history)
-    return (
-        F.when(history["n"] == 0, 0.0)
-        .when(~is_sound(history), math.nan)
-        .when(deviation == 0, distance * math.inf)
-        .otherwise(distance / deviation)
-    )
+    return F.when(history["n"] == 0, 0.0).otherwise(F.coalesce(F.try_divide(distance, stddev(history)), distance * math.inf))
 
 
 def baseline_score(value: Column, baseline: Column, min_values: int) -> Column:
@@ -96,4 +90,4 @@ def baseline_score(value: Column, baseline: Column, min_values: int) -> Column:
 
 def reaches(score: Column, threshold: Column | float) -> Column:
     """True if a score is at least the threshold; false for null, and for NaN although Spark sorts it highest."""
-    return F.coalesce((score >= threshold) & ~F.isnan(score), F.lit(False))
+    return F.coalesce(F.nanvl(score, F.lit(-math.inf)) >= threshold, F.lit(False))

@@ -33,6 +33,6 @@ def floor_div(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend - F.pmod(dividend, divisor), divisor)
 
 
-def signed_log(value: Column) -> Column:
-    """Compress a heavy-tailed value while keeping its sign and its order."""
-    return F.signum(value) * F.log1p(F.abs(value))
+def clamp(value: Column, low: float, high: float) -> Column:
+    """The value within a range. Null and NaN become its upper end."""
+    return F.greatest(F.least(value, F.lit(high)), F.lit(low))

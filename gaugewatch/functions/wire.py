@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 READING_FIELDS = ("timestamp", "value", "id", "producerId")
 OUTLIER_FIELDS = ("id", "original", "stdevRation")
 
-_UUID = r"\A\p{XDigit}{8}-\p{XDigit}{4}-\p{XDigit}{4}-\p{XDigit}{4}-\p{XDigit}{12}\z"
+_UUID = r"\p{XDigit}{8}-\p{XDigit}{4}-\p{XDigit}{4}-\p{XDigit}{4}-\p{XDigit}{12}"
+_JSON_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
 # Spark hands back a JSON number that overflows a double as "Infinity" with the quotes.
-_NUMBER = r'\A(?:-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?|NaN|-?Infinity|"-?Infinity")\z'
+_VALUE = rf'{_JSON_NUMBER}|NaN|-?Infinity|"-?Infinity"'
+_COMPACT_READING = rf'\{{"timestamp":[1-9]\d{{0,13}},"value":{_JSON_NUMBER},"id":"{_UUID}","producerId":"{_UUID}"\}}'
 # Epoch milliseconds from 0001-01-02 to 9999-12-31: the instants that every client can represent.
 _EARLIEST_MS, _LATEST_MS = -62_135_510_400_000, 253_402_214_400_000
 
@@ -24,7 +26,20 @@ _KEEP_NULLS = {"ignoreNullFields": "false"}
 
 def is_uuid(text: Column) -> Column:
     """True for 8-4-4-4-12 hexadecimal digits in either case with nothing around them; null for null."""
-    return text.rlike(_UUID)
+    return _matches(text, _UUID)
+
+
+def is_compact_reading(payload: Column) -> Column:
+    """True for a complete and valid reading in the layout that producers write, as nearly all payloads are."""
+    return _matches(payload.cast("string"), _COMPACT_READING)
+
+
+def compact_fields(payload: Column) -> Column:
+    """The texts of a compact reading's fields. Cutting them out is several times faster than parsing JSON."""
+    text = payload.cast("string")
+    timestamp, value = (F.substring_index(F.substring_index(text, ",", n), ":", -1) for n in (1, 2))
+    reading_id, producer_id = (F.substring(payload, start, 36).cast("string") for start in (-90, -38))
+    return _object(READING_FIELDS, timestamp, value, reading_id, producer_id)
 
 
 def json_fields(payload: Column) -> Column:
@@ -36,9 +51,14 @@ def json_fields(payload: Column) -> Column:
     return F.when(F.is_valid_utf8(text), F.from_json(text, "map<string,string>", _STRICT_JSON))
 
 
+def reading_fields(fields: Column) -> Column:
+    """The texts of a reading's fields in a map, as a struct like that of ``compact_fields``."""
+    return _object(READING_FIELDS, *(fields[name] for name in READING_FIELDS))
+
+
 def has_unknown_field(fields: Column) -> Column:
-    """True if an object has a field that a reading does not."""
-    return F.size(F.array_except(F.map_keys(fields), F.lit(list(READING_FIELDS)))) > 0
+    """True if an object has a field that a reading does not, or names one twice."""
+    return F.size(fields) > sum(F.map_contains_key(fields, name).cast("int") for name in READING_FIELDS)
 
 
 def has_bad_field(fields: Column) -> Column:
@@ -46,7 +66,7 @@ def has_bad_field(fields: Column) -> Column:
     timestamp, value, reading_id, producer_id = (fields[name] for name in READING_FIELDS)
     in_range = timestamp.try_cast("bigint").between(_EARLIEST_MS, _LATEST_MS)
     bad_time = timestamp.isNotNull() & ~F.coalesce(in_range, F.lit(False))
-    return bad_time | ~value.rlike(_NUMBER) | ~is_uuid(reading_id) | ~is_uuid(producer_id)
+    return bad_time | ~_matches(value, _VALUE) | ~is_uuid(reading_id) | ~is_uuid(producer_id)
 
 
 def reading_columns(fields: Column) -> dict[str, Column]:
@@ -83,6 +103,10 @@ def outlier_columns(outlier: Column) -> dict[str, Column]:
     return {**reading_columns(outlier[original]), "score": outlier[score]}
 
 
+def _matches(text: Column, pattern: str) -> Column:
+    return text.rlike(rf"\A(?:{pattern})\z")
+
+
 def _reading_object() -> Column:
     values = F.unix_millis("measured_at"), F.col("reading_value"), F.col("reading_id"), F.col("producer_id")
     return _object(READING_FIELDS, *values)

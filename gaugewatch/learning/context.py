@@ -5,7 +5,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugewatch.functions.numbers import is_finite, signed_log
+from gaugewatch.functions.numbers import clamp, is_finite
 from gaugewatch.operators.readings import ARRIVAL_ORDER, SERIES, attributed
 from gaugewatch.operators.series import Series
 
@@ -13,13 +13,14 @@ NEIGHBOURS = 8
 
 # Keeps the ratio to the spread of constant neighbours finite.
 _LEAST_SPREAD = 1e-6
+# Beyond any feature of finite values, so that it stands for "unknown".
+_FEATURE_LIMIT = 1e3
 
 
 def with_neighbours(readings: DataFrame, later: bool = True, count: int = NEIGHBOURS) -> DataFrame:
     """Add the values that arrived just ``earlier``, and optionally just ``later``, as arrays, nearest first."""
-    value = F.col("reading_value")
-    series = Series.of(attributed(readings), SERIES, ARRIVAL_ORDER).neighbours("earlier", value, count)
-    return (series.neighbours("later", value, count, backwards=True) if later else series).rows
+    series = Series.of(attributed(readings), SERIES, ARRIVAL_ORDER)
+    return series.neighbours(F.col("reading_value"), count, "earlier", "later" if later else None).rows
 
 
 def sorted_finite(values: Column | str) -> Column:
@@ -50,7 +51,7 @@ def with_features(context: DataFrame) -> DataFrame:
     """Add the array ``features``, finite throughout, from whichever of ``earlier`` and ``later`` the rows have."""
     value = F.col("reading_value")
     sides = [side for side in ("earlier", "later") if side in context.columns]
-    features = [is_finite(value), value == 0, signed_log(value)]
+    features = [is_finite(value), value == 0, F.asinh(value)]
     for side in sides:
         ascending, nearest = F.col(f"_{side}"), F.get(side, 0)
         beyond = F.greatest(value - F.array_max(ascending), F.array_min(ascending) - value)
@@ -59,10 +60,9 @@ def with_features(context: DataFrame) -> DataFrame:
             F.size(ascending),
             surprise(ascending),
             repeats(ascending),
-            signed_log(beyond / (extent + _LEAST_SPREAD)),
+            F.asinh(beyond / (extent + _LEAST_SPREAD)),
             F.log1p(F.abs(value - nearest)),
         ]
-    numbers = [feature.cast("double") for feature in features]
-    finite = [F.when(is_finite(number), number).otherwise(-1.0) for number in numbers]
+    finite = [clamp(feature.cast("double"), -_FEATURE_LIMIT, _FEATURE_LIMIT) for feature in features]
     ordered = {f"_{side}": sorted_finite(side) for side in sides}
     return context.withColumns(ordered).withColumn("features", F.array(*finite)).drop(*ordered, *sides)

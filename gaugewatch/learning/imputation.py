@@ -9,7 +9,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugewatch.functions.numbers import finite_or_null
+from gaugewatch.functions.numbers import clamp, finite_or_null
 from gaugewatch.functions.times import DAY, micros, period_offset
 
 # Values are clamped to these quantiles of the training rows, so that a wild cell bends neither fit nor estimate.
@@ -31,7 +31,7 @@ def estimate_channel(rows: DataFrame, target: str, others: Sequence[str], time:
 
     def clamped(name: str, bounds: list[float] | None) -> Column:
         low, high = bounds or (0.0, 0.0)
-        return F.when(F.isnull(name), 0.0).otherwise(F.least(F.greatest(name, F.lit(low)), F.lit(high)))
+        return F.when(F.isnull(name), 0.0).otherwise(clamp(F.col(name), low, high))
 
     label, *values = itertools.starmap(clamped, zip(channels, ranges, strict=True))
     missing = [F.isnull(name).cast("double") for name in others]

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugewatch.functions.numbers import is_finite
+from gaugewatch.functions.numbers import clamp, is_finite
 from gaugewatch.learning.clusters import cluster
 from gaugewatch.learning.context import quantile, sorted_finite
 from gaugewatch.operators.folds import Nearest
@@ -27,13 +27,13 @@ def outlier_stretches(readings: DataFrame, reach: int = 5) -> DataFrame:
     value = F.col("reading_value")
     series = score_series(Series.of(attributed(readings), SERIES, ARRIVAL_ORDER), "reading_value")
     series = series.before(continues=Nearest("is_outlier"))
-    context = series.neighbours("earlier", value, reach).neighbours("later", value, reach, backwards=True).rows
+    context = series.neighbours(value, reach, "earlier", "later").rows
     outliers = finite_outliers(context).where(~F.col("continues"))
     outliers = outliers.withColumn("level", quantile(sorted_finite("earlier"), 0.5))
 
     def relative(neighbour: Column) -> Column:
         height = F.try_divide(neighbour - F.col("level"), F.abs(value - F.col("level")))
-        return F.when(is_finite(height), F.least(F.greatest(height, F.lit(-_SHAPE_LIMIT)), F.lit(_SHAPE_LIMIT))).otherwise(0.0)
+        return F.when(is_finite(height), clamp(height, -_SHAPE_LIMIT, _SHAPE_LIMIT)).otherwise(0.0)
 
     before = [F.get("earlier", index) for index in reversed(range(reach))]
     after = [F.get("later", index) for index in range(reach)]

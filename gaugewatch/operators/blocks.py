@@ -17,12 +17,14 @@ BLOCK_ROWS_SETTING = "spark.gaugewatch.blockRows"
 
 MIN_BLOCK_ROWS = 50_000
 MAX_BLOCK_ROWS = 2_000_000
-# Bounds everything that is broadcast per block. Beyond a trillion rows the blocks grow instead of their number.
-MAX_BLOCKS = 500_000
+# Bounds the cuts, and so the per-block summaries, that are broadcast. Beyond it, blocks grow instead of multiplying.
+MAX_CUTS = 1_000_000
 
 _BLOCKS_PER_SERIES = 1 << 32
 _SAMPLES_PER_BLOCK = 32
 _SMALL_INPUT_BYTES = 8 << 20
+# Spark adds the partition number to a seed, so the seeds of independent samples must lie far apart.
+_SECOND_SEED = 1 << 40
 
 
 def position(order: Sequence[str]) -> Column:
@@ -36,10 +38,9 @@ def block_index() -> Column:
     return F.zeroifnull(F.col(BLOCK) % _BLOCKS_PER_SERIES)
 
 
-def per_block(table: DataFrame) -> DataFrame:
-    """Compute a table of one small row per block, and have joins broadcast it if it keeps within the bound."""
-    table = materialize(table)
-    return F.broadcast(table) if table.count() <= MAX_BLOCKS else table
+def series_no() -> Column:
+    """A number that the blocks of one long series share."""
+    return F.col(BLOCK) - block_index()
 
 
 def assign_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -47,29 +48,24 @@ def assign_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 
     Block numbers rise along a long series and are unique over all series. Rows of short series get null.
     """
-    cuts = _find_cuts(rows, keys, order)
-    if cuts is None:
+    found = _find_cuts(rows, keys, order)
+    if found is None:
         return rows
-    most_cuts, all_cuts = cuts.agg(F.max(F.size("_cuts")), F.sum(F.size("_cuts"))).first()
-    if not most_cuts:
-        return rows
-    if all_cuts <= MAX_BLOCKS:
-        cuts = F.broadcast(cuts)
-
-    rows = rows.join(cuts, F.struct(*keys) == F.col("_series"), "left")
-    rows = rows.withColumns({"_position": position(order), "_passed": F.lit(0)})
+    cuts, search_depth = found
+    same_series = [F.col(key).eqNullSafe(F.col("_series")[key]) for key in keys]
+    rows = rows.join(F.broadcast(cuts), same_series, "left")
+    rows = rows.withColumns({"_position": F.when(F.isnotnull("_cuts"), position(order)), "_passed": F.lit(0)})
     passed = F.col("_passed")
     # A binary search, unrolled so that it stays inside generated code.
-    for bit in reversed(range(most_cuts.bit_length())):
-        further = passed + (1 << bit)
-        reached = F.try_element_at("_cuts", further) <= F.col("_position")
-        rows = rows.withColumn("_passed", F.when(reached, further).otherwise(passed))
+    for bit in reversed(range(search_depth)):
+        reached = F.get("_cuts", passed + ((1 << bit) - 1)) <= F.col("_position")
+        rows = rows.withColumn("_passed", F.when(reached, passed + (1 << bit)).otherwise(passed))
     rows = rows.withColumn(BLOCK, F.col("_first_block") + passed)
     return rows.drop("_series", "_cuts", "_first_block", "_position", "_passed")
 
 
-def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame | None:
-    """One row per long series, with the sorted positions at which its second and later blocks start."""
+def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, int] | None:
+    """Per long series the sorted positions at which its later blocks start, and how many halvings search them."""
     spark = rows.sparkSession
     fixed_rows = int(spark.conf.get(BLOCK_ROWS_SETTING, "0"))
     if not fixed_rows and _estimated_bytes(rows) <= _SMALL_INPUT_BYTES:
@@ -82,26 +78,29 @@ def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Da
     if not sampled:
         return None
     block_rows = fixed_rows or _fair_block_rows(sampled / rate, cores(spark))
-    stride = max(round(block_rows * rate), sampled // MAX_BLOCKS + 1)
+    stride = max(round(block_rows * rate), 2 * sampled // MAX_CUTS + 1)
     if longest <= stride:
         return None
+    search_depth = (2 * longest // stride).bit_length()
 
     if stride > _SAMPLES_PER_BLOCK:
-        sample, stride = sample.sample(_SAMPLES_PER_BLOCK / stride, seed=1), _SAMPLES_PER_BLOCK
+        sample, stride = sample.sample(_SAMPLES_PER_BLOCK / stride, seed=_SECOND_SEED), _SAMPLES_PER_BLOCK
     rank = F.row_number().over(Window.partitionBy("_series").orderBy("_position")) - 1
     cuts = (
         sample.withColumn("_rank", rank)
         .where((F.col("_rank") > 0) & (F.col("_rank") % stride == 0))
+        .limit(MAX_CUTS)
+        .repartition(1)
         .groupBy("_series")
         .agg(F.sort_array(F.collect_list("_position")).alias("_cuts"))
+        .withColumn("_first_block", F.monotonically_increasing_id() * _BLOCKS_PER_SERIES)
     )
-    first_block = F.monotonically_increasing_id() * _BLOCKS_PER_SERIES
-    return materialize(cuts.repartition(1).withColumn("_first_block", first_block))
+    return materialize(cuts), search_depth
 
 
 def _fair_block_rows(total_rows: float, task_slots: int) -> float:
-    """Half of one core's share of the rows, within the limits that make a task worthwhile and keep it in memory."""
-    return min(MAX_BLOCK_ROWS, max(MIN_BLOCK_ROWS, total_rows / task_slots / 2))
+    """A quarter of one core's share of the rows, within the limits that make a task worthwhile and keep it in memory."""
+    return min(MAX_BLOCK_ROWS, max(MIN_BLOCK_ROWS, total_rows / task_slots / 4))
 
 
 def _estimated_bytes(rows: DataFrame) -> int:

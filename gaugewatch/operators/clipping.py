@@ -14,8 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugewatch.functions import moments
-from gaugewatch.operators.blocks import per_block
-from gaugewatch.operators.joins import look_up
+from gaugewatch.operators.joins import broadcast_if_small, look_up
 from gaugewatch.operators.series import Series
 from gaugewatch.sources.folders import materialize
 
@@ -78,5 +77,5 @@ def _clip_in_rounds(rows: DataFrame, keys: Sequence[str], threshold: float) -> I
         )
         if state.where(unfinished).isEmpty():
             return
-        candidates = look_up(rows, per_block(state.where(unfinished)), keys, "inner")
+        candidates = look_up(rows, broadcast_if_small(state.where(unfinished)), keys, "inner")
         state = candidates.where(value.between(least, greatest) & ~outlying(value)).groupBy(*keys, "size").agg(*statistics)

@@ -27,7 +27,8 @@ def as_device_readings(measurements: DataFrame, profiles: DataFrame, identity: S
     The ``identity`` columns must tell measurements apart. With the seed they fix each ``reading_value`` and
     ``reading_id``, however the input is ordered or split.
     """
-    reading = (*identity, "producer_id")
+    reading = ("_measurement", "producer_id")
     value = F.col("base_value") * F.col("gain") + draws.standard_normal(f"{seed}/noise", *reading)
     columns = {"reading_value": value, "reading_id": draws.uuid(f"{seed}/reading", *reading)}
-    return fan_out(measurements, profiles).withColumns(columns)
+    named = measurements.withColumn("_measurement", draws.uuid(seed, *identity))
+    return fan_out(named, profiles).withColumns(columns).drop("_measurement")

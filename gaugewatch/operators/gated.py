@@ -16,9 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugewatch.functions import moments
-from gaugewatch.operators.blocks import per_block
 from gaugewatch.operators.folds import merge_earlier_moments
-from gaugewatch.operators.joins import look_up
+from gaugewatch.operators.joins import broadcast_if_small, look_up
 from gaugewatch.operators.series import Series
 from gaugewatch.sources.folders import materialize
 
@@ -69,7 +68,7 @@ def _settle_histories(blocks: DataFrame, keys: Sequence[str], walk: Column) -> D
         if previous is not None and verdicts.exceptAll(previous).isEmpty():
             return blocks
         histories = merge_earlier_moments(walked.drop("verdicts"), "history", earlier)
-        blocks, previous = look_up(blocks.drop("history"), per_block(histories), block), verdicts
+        blocks, previous = look_up(blocks.drop("history"), broadcast_if_small(histories), block), verdicts
 
 
 def _walk(values: np.ndarray, history: tuple, min_history: int, threshold: float) -> dict:

@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from gaugewatch.sources.folders import materialize
+
+MAX_BROADCAST_ROWS = 500_000
 MAX_INLINE_ROWS = 64
 
 
@@ -20,6 +23,12 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     return rows.withColumn("_keys", F.struct(*keys)).join(packed, "_keys", how).drop("_keys")
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Compute a table of narrow rows, and have joins broadcast it if its row count allows."""
+    table = materialize(table)
+    return F.broadcast(table) if table.count() <= MAX_BROADCAST_ROWS else table
+
+
 def fan_out(rows: DataFrame, variants: DataFrame, max_inline: int = MAX_INLINE_ROWS) -> DataFrame:
     """Copy each row of a table or stream once per row of ``variants``, adding that row's columns.
 

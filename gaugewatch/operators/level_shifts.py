@@ -14,9 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugewatch.functions.moments import moments_of
-from gaugewatch.operators.blocks import per_block
 from gaugewatch.operators.folds import Total, count
-from gaugewatch.operators.joins import look_up
+from gaugewatch.operators.joins import broadcast_if_small, look_up
 from gaugewatch.operators.readings import MEASURING_ORDER, SERIES, timed
 from gaugewatch.operators.series import Series
 from gaugewatch.sources.folders import materialize
@@ -106,11 +105,11 @@ def _cut_once(segments: Series, min_length: int, min_gain: float) -> tuple[DataF
     described = materialize(described)
     n, mean, cost = (F.col("values")[field] for field in ("n", "mean", "m2"))
     k, s = F.col("k"), F.col("s")
-    sums = segments.joined(per_block(described.select(*_SEGMENT, "values")))
+    sums = segments.joined(broadcast_if_small(described.select(*_SEGMENT, "values")))
     sums = sums.through(k=count(), s=Total(F.col("reading_value") - mean)).rows
     gain = F.round(F.try_divide(s * s * n, k.cast("double") * (n - k) * cost), _DECIMALS)
     allowed = sums.where(k.between(min_length, n - min_length) & (gain >= min_gain) & ~F.isnan(gain))
-    cuts = per_block(allowed.groupBy(*_SEGMENT).agg(F.max_by(position, F.struct(gain, -k)).alias("cut")))
+    cuts = broadcast_if_small(allowed.groupBy(*_SEGMENT).agg(F.max_by(position, F.struct(gain, -k)).alias("cut")))
 
     whole = look_up(described, cuts, _SEGMENT, "left_anti")
     whole = whole.select(*SERIES, "first", "ended_at", n.alias("readings"), mean.alias("mean_value"))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugewatch.functions import wire
+from gaugewatch.functions.evaluation import computed_once
 from gaugewatch.sources.catalog import MESSAGE_SCHEMA
 from gaugewatch.sources.tables import KeyedTable
 
@@ -28,12 +29,14 @@ def inspect(messages: DataFrame, strict: bool = False) -> DataFrame:
     With ``strict``, a malformed message fails the job. A null payload does not: it is how a reading without a time
     travels.
     """
-    # Catalyst copies a projected expression into every filter that uses it, but leaves a generator's output alone.
-    parsed = messages.withColumn("_fields", F.explode(F.array(wire.json_fields(F.col("payload")))))
-    fields, key = F.col("_fields"), F.col("msg_key").cast("string")
+    payload, key = F.col("payload"), F.col("msg_key").cast("string")
+    compact, fields = F.col("_compact"), F.col("_fields")
+    parsed = messages.withColumn("_compact", computed_once(wire.is_compact_reading(payload)))
+    parsed = parsed.withColumn("_fields", computed_once(F.when(~compact, wire.json_fields(payload))))
     reason = (
         F.when(F.isnull("payload"), _NO_PAYLOAD)
         .when(key.isNull() | ~wire.is_uuid(key), "bad_key")
+        .when(compact, None)
         .when(fields.isNull(), "not_object")
         .when(wire.has_unknown_field(fields), "unknown_field")
         .when(wire.has_bad_field(fields), "bad_field")
@@ -41,7 +44,10 @@ def inspect(messages: DataFrame, strict: bool = False) -> DataFrame:
     if strict:
         complaint = F.format_string("malformed message %s/%d/%d: %s", "topic", *LOG_ORDER, reason)
         reason = F.when(reason != _NO_PAYLOAD, F.raise_error(complaint)).otherwise(reason)
-    decoded = parsed.withColumns({"reason": reason, "device_key": key, **wire.reading_columns(fields)}).drop("_fields")
+    texts = F.when(compact, wire.compact_fields(payload)).otherwise(wire.reading_fields(fields))
+    judged = parsed.withColumn("reason", computed_once(reason)).withColumn("_texts", texts)
+    decoded = judged.withColumns({"device_key": key, **wire.reading_columns(F.col("_texts"))})
+    decoded = decoded.drop("_compact", "_fields", "_texts")
     return decoded.withColumns({name: F.lower(name) for name in ("device_key", "reading_id", "producer_id")})
 
 

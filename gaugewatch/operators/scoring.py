@@ -55,7 +55,8 @@ def score(
     """Score any table that has keys, an order and a numeric value. Rows with a null key or value are left out.
 
     Adds ``n_prior``, ``score`` and ``is_outlier``, and the series' moments before the row as ``history`` and after it
-    as ``state``. ``initial`` continues series from the keys, ``n``, ``mean`` and ``m2`` of an earlier run.
+    as ``state``. ``initial`` continues series from the keys, ``n``, ``mean`` and ``m2`` of an earlier run; any other
+    columns that it has are added to the rows.
     """
     return score_series(Series.of(scorable(rows, keys, value), keys, order), value, rule, initial).rows
 
@@ -70,7 +71,7 @@ def score_series(series: Series, value: str, rule: Rule = DEFAULT_RULE, initial:
     number = F.col(value).cast("double")
     if initial is not None:
         stored = moments.moments(F.col("n"), F.col("mean"), F.col("m2"))
-        series = series.joined(initial.select(*series.keys, stored.alias("_stored")))
+        series = series.joined(initial.withColumn("_stored", stored).drop("n", "mean", "m2"))
 
     if rule.zero_start:
         series = series.mark_first("_first")
@@ -82,7 +83,7 @@ def score_series(series: Series, value: str, rule: Rule = DEFAULT_RULE, initial:
         origin, entered = F.zeroifnull(F.col("_first")), number
 
     history = F.col("history")
-    series = series.before(history=Moments(entered - origin))
+    series = series.before(history=Moments(entered - origin)).pin("history")
     if initial is not None:
         series = series.with_columns(history=moments.merge(moments.shifted(F.col("_stored"), -origin), history))
     return (

@@ -11,7 +11,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from gaugewatch.operators.blocks import BLOCK, assign_blocks, block_index, per_block, position
+from gaugewatch.functions.evaluation import computed_once
+from gaugewatch.operators.blocks import BLOCK, assign_blocks, block_index, position, series_no
 from gaugewatch.operators.folds import Fold, Nearest, Total
 from gaugewatch.operators.joins import look_up
 from gaugewatch.session import shuffle_tasks
@@ -75,6 +76,10 @@ class Series:
         """Add the columns of a table that has some or all of the keys, and at most one row per series."""
         return replace(self, frame=look_up(self.frame, table, [key for key in self.keys if key in table.columns]))
 
+    def pin(self, name: str) -> "Series":
+        """Keep Catalyst from copying a scanned column's formula, a long one with blocks, into every later filter."""
+        return replace(self, frame=self.frame.withColumn(name, computed_once(name))) if self.is_split else self
+
     def number_blocks(self, name: str) -> "Series":
         """Add the number of each row's block within its series, from 0. A block's rows fit one task."""
         return self.with_columns(**{name: block_index() if self.is_split else F.lit(0).cast("bigint")})
@@ -105,31 +110,33 @@ class Series:
         if not self.is_split:
             return self.with_columns(**local)
         sums = self._summaries({name: F.sum(value) for name, value in values.items()})
-        sums = sums.withColumns({name: F.sum(name).over(Window.partitionBy(*self.keys)) for name in values})
+        sums = sums.withColumns({name: F.sum(name).over(Window.partitionBy(series_no())) for name in values})
         whole = {name: F.coalesce(F.col("_carry")[name], F.col(name)) for name in values}
         return self.with_columns(**local)._with_carry(sums, whole)
 
-    def neighbours(self, name: str, value: Column, count: int, backwards: bool = False) -> "Series":
-        """Add an array of the values of up to ``count`` earlier rows, nearest first.
-
-        With ``backwards`` they are the values of later rows.
-        """
-        window = self._window(backwards)
-        lags = [F.lag(value, distance).over(window) for distance in range(1, count + 1)]
-        local = self.with_columns(**{name: F.slice(F.array(*lags), 1, F.row_number().over(window) - 1)})
+    def neighbours(self, value: Column, count: int, earlier: str, later: str | None = None) -> "Series":
+        """Add an array of the values of up to ``count`` earlier rows, nearest first, and optionally one of later rows."""
+        window, distances = self._window(), range(1, count + 1)
+        row_no = F.row_number().over(window)
+        arrays = {earlier: F.slice(F.array(*(F.lag(value, n).over(window) for n in distances)), 1, row_no - 1)}
+        if later:
+            size = F.count("*").over(window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+            leads = F.array(*(F.lead(value, n).over(window) for n in distances))
+            arrays[later] = F.slice(leads, 1, size.cast("int") - row_no)
+        local = self.with_columns(**arrays)
         if not self.is_split:
             return local
-        edges = (
-            self.long()
-            .frame.withColumn("_depth", F.row_number().over(self._window(not backwards)))
-            .where(F.col("_depth") <= count)
-            .groupBy(*self._block_keys)
-            .agg(F.sort_array(F.collect_list(F.struct("_depth", value.alias("value"))))["value"].alias(name))
+
+        # A block's last row with its earlier neighbours is all that later blocks need of it, and vice versa.
+        edges = {name: Nearest(F.array_prepend(name, value)).summary(self._position, name == later) for name in arrays}
+        nearby = {
+            name: F.collect_list(name).over(self._block_order(name == later).rowsBetween(-count, -1)) for name in arrays
+        }
+        carry = local._summaries(edges).withColumns(
+            {name: F.slice(F.flatten(F.reverse(blocks)), 1, count) for name, blocks in nearby.items()}
         )
-        nearby = F.collect_list(name).over(self._block_order(backwards).rowsBetween(-count, -1))
-        carry = edges.withColumn(name, F.slice(F.flatten(F.reverse(nearby)), 1, count))
-        joined = F.slice(F.concat(F.col(name), F.col("_carry")[name]), 1, count)
-        return local._with_carry(carry, {name: F.coalesce(joined, F.col(name))})
+        filled = {name: F.slice(F.concat(name, F.col("_carry")[name]), 1, count) for name in arrays}
+        return local._with_carry(carry, {name: F.coalesce(array, name) for name, array in filled.items()})
 
     def number_runs(self, name: str, value: Column) -> "Series":
         """Number the stretches of consecutive rows with an equal value, from 1. Null equals null."""
@@ -156,7 +163,7 @@ class Series:
         if not self.is_split:
             return local
 
-        carry = self._summaries({name: fold.summary(position(self.order), backwards) for name, fold in folds.items()})
+        carry = self._summaries({name: fold.summary(self._position, backwards) for name, fold in folds.items()})
         earlier_blocks = self._block_order(backwards).rowsBetween(Window.unboundedPreceding, -1)
         for name, fold in folds.items():
             carry = fold.across(carry, name, earlier_blocks)
@@ -165,12 +172,13 @@ class Series:
 
     def _summaries(self, aggregates: dict[str, Column]) -> DataFrame:
         named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-        return self.long().frame.groupBy(*self._block_keys).agg(*named)
+        return self.long().frame.groupBy(BLOCK).agg(*named)
 
     def _with_carry(self, blocks: DataFrame, columns: dict[str, Column]) -> "Series":
         """Compute ``columns`` with the block's row of ``blocks`` at hand as the struct ``_carry``."""
-        carry = per_block(blocks.select(BLOCK, F.struct(*columns).alias("_carry")))
-        joined = self.frame.join(carry, BLOCK, "left").withColumns(columns)
+        carry = materialize(blocks.select(BLOCK, F.struct(*columns).alias("_carry")))
+        # One small row per block, and ``MAX_CUTS`` bounds the blocks.
+        joined = self.frame.join(F.broadcast(carry), BLOCK, "left").withColumns(columns)
         return replace(self, frame=joined.drop("_carry"))
 
     @property
@@ -181,5 +189,10 @@ class Series:
         direction = F.desc_nulls_first if backwards else F.asc_nulls_last
         return Window.partitionBy(*self._block_keys).orderBy(*map(direction, self.order))
 
-    def _block_order(self, backwards: bool) -> WindowSpec:
-        return Window.partitionBy(*self.keys).orderBy(F.desc(BLOCK) if backwards else F.asc(BLOCK))
+    @property
+    def _position(self) -> Column:
+        return position(self.order)
+
+    @staticmethod
+    def _block_order(backwards: bool) -> WindowSpec:
+        return Window.partitionBy(series_no()).orderBy(F.desc(BLOCK) if backwards else F.asc(BLOCK))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from gaugewatch.feed import feed_csv, publish_measurements
 from gaugewatch.operators import channels, fleet, messages
 from gaugewatch.operators.readings import POWER_USE
+from gaugewatch.session import listing_settings, temporary_settings
 from gaugewatch.sources.catalog import METER_CHANNELS, load
 from gaugewatch.sources.folders import Folder
 from gaugewatch.sources.logs import FolderLog
@@ -44,7 +45,8 @@ def ingest_csv_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     landing, work = Folder.for_scratch(spark, "landing").path, Folder.for_results(spark, "ingest")
     for delivery in halves(lines, ["file_id"]):
         restore_files(delivery, landing)
-        drain(start_csv_ingest(spark, landing, work / "measurements", work / "checkpoint", BACKLOG))
+        with temporary_settings(spark, listing_settings(spark)):
+            drain(start_csv_ingest(spark, landing, work / "measurements", work / "checkpoint", BACKLOG))
     stored = measurement_table(spark, work / "measurements").read()
     return stored.select(archived_file_id(), "time_text", "channel", "reading_value")
 

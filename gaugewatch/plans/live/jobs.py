@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from gaugewatch.batch_detector import IncrementalDetector
 from gaugewatch.functions import moments
+from gaugewatch.functions.times import HOUR, period_no
 from gaugewatch.operators import messages
 from gaugewatch.operators.messages import LOG_ORDER, OUTLIER_TOPIC
 from gaugewatch.operators.quality import SILENCE_LIMIT
@@ -138,8 +139,8 @@ def stream_fading_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_detect_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect outliers with redeliveries removed, so that a resent reading neither alerts twice nor counts twice."""
     run, readings = Backfill(spark, "deduplicated"), attributed(_readings(spark, data_dir, "arrived_at", "reading_id"))
-    # Nearly every row brings a new id, and an id is kept for little more than its own batch.
-    groups = key_groups(spark, run.checkpoint, min(readings.count() // 3, REPLAY_INTAKE))
+    ids_per_hour = readings.groupBy(period_no("arrived_at", HOUR)).count().agg(F.max("count")).first()[0]
+    groups = key_groups(spark, run.checkpoint, ids_per_hour or 0)
     fresh = drop_redeliveries(replay(readings, RECEIPT_ORDER), groups)
     # Spark allows one Python state operator per stream, so the statistics live in a table.
     scorer = IncrementalDetector(spark, run.output, RECEIPT_ORDER)

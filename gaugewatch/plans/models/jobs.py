@@ -25,7 +25,7 @@ TRAINING_END = datetime.datetime(2024, 3, 7, tzinfo=datetime.UTC)
 def classify_faults(spark: SparkSession, data_dir: str, training_end: datetime.datetime = TRAINING_END) -> DataFrame:
     """Learn from technicians' reviews to tell sensor faults from real values, and classify the newest readings."""
     work, reviews = Folder.for_results(spark, "fault-model"), load(spark, data_dir, "reading_reviews")
-    context = with_neighbours(load(spark, data_dir, "sensor_readings"))
+    context = materialize(with_neighbours(_arrivals(spark, data_dir)))
     is_past = F.col("arrived_at") < training_end
     model = faults.FaultModel.train(context.where(is_past), reviews)
     model.save(spark, work / "model")
@@ -40,9 +40,9 @@ def stream_classify_faults(
 ) -> DataFrame:
     """Apply a saved fault model to readings as they stream in, using only what was known when each arrived."""
     run = Backfill(spark, "live-faults")
-    readings = load(spark, data_dir, "sensor_readings").select("arrival_no", "arrived_at", *SERIES, "reading_value")
+    readings = _arrivals(spark, data_dir)
     is_past = F.col("arrived_at") < training_end
-    past = with_neighbours(readings.where(is_past), later=False)
+    past = materialize(with_neighbours(readings.where(is_past), later=False))
     faults.FaultModel.train(past, load(spark, data_dir, "reading_reviews")).save(spark, run.folder / "model")
     recent = faults.recent_values(past)
     recent.write.parquet(run.folder / "recent_values")
@@ -100,6 +100,10 @@ def discover_fault_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     return patterns.fault_patterns(load(spark, data_dir, "sensor_readings"))
 
 
+def _arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load(spark, data_dir, "sensor_readings").select("arrival_no", "arrived_at", *SERIES, "reading_value")
+
+
 def _report_quality(folder: Folder, measures: Mapping[str, float | None]) -> None:
     """Log a model's held-out quality and store it as JSON."""
     logger.info("held-out quality %s, stored in %s", dict(measures), folder / "quality")

@@ -27,7 +27,8 @@ def get_session(master: str | None = None, settings: Mapping[str, str] | None =
     builder = SparkSession.builder.appName("gaugewatch").config(map=dict(settings or {}))
     spark = (builder.master(master) if master else builder).getOrCreate()
     on_cluster = not spark.sparkContext.master.startswith("local")
-    for name, value in (RECOMMENDED_SETTINGS | (CLUSTER_SETTINGS if on_cluster else {})).items():
+    defaults = RECOMMENDED_SETTINGS | listing_settings(spark) | (CLUSTER_SETTINGS if on_cluster else {})
+    for name, value in defaults.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
@@ -57,3 +58,8 @@ def cores(spark: SparkSession) -> int:
 def shuffle_tasks(spark: SparkSession) -> int:
     """The number of shuffle partitions that the user chose, and at least one per core."""
     return max(cores(spark), int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0))
+
+
+def listing_settings(spark: SparkSession) -> dict[str, str]:
+    """Settings that list many files or folders with a few tasks per core, instead of one task each."""
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(2 * shuffle_tasks(spark))}

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from gaugewatch.operators.folds import Farthest
 from gaugewatch.operators.joins import look_up
 from gaugewatch.operators.series import Series
-from gaugewatch.session import cores, shuffle_tasks, temporary_settings
+from gaugewatch.session import listing_settings, shuffle_tasks, temporary_settings
 from gaugewatch.sources.folders import materialize
 
 TIME_COLUMN = "time"
@@ -91,11 +91,6 @@ def csv_lines(text: DataFrame) -> DataFrame:
     )
 
 
-def listing_settings(spark: SparkSession) -> dict[str, int]:
-    """Settings that list many small folders with a few tasks per core, instead of one task each."""
-    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": 2 * cores(spark)}
-
-
 def restore_files(lines: DataFrame, folder: str) -> None:
     """Add files that were archived as ``file_id``, ``line_no`` and ``line_text`` rows to a folder, as CSV.
 

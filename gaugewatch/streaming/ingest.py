@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from gaugewatch.operators.channels import keep_numeric
-from gaugewatch.session import temporary_settings
 from gaugewatch.sources.tables import Table
-from gaugewatch.sources.wide_csv import ALL_SUBFOLDERS, TIME_COLUMN, WideCsv, cell, csv_lines, listing_settings
+from gaugewatch.sources.wide_csv import ALL_SUBFOLDERS, TIME_COLUMN, WideCsv, cell, csv_lines
 from gaugewatch.streaming.runner import LIVE, Pacing, start
 
 
@@ -29,6 +28,5 @@ def start_csv_ingest(
 
     # A file that is moved in keeps its old modification time, and must not be passed over for its age.
     reader = spark.readStream.options(**ALL_SUBFOLDERS, maxFilesPerTrigger=max_files, maxFileAge="36500d")
-    with temporary_settings(spark, listing_settings(spark)):
-        lines = csv_lines(reader.text(landing))
-        return start(lines, lambda stream: stream.writeStream.foreachBatch(store), checkpoint, pacing)
+    lines = csv_lines(reader.text(landing))
+    return start(lines, lambda stream: stream.writeStream.foreachBatch(store), checkpoint, pacing)

@@ -36,6 +36,7 @@ Screen = Callable[[pd.DataFrame, Fields], np.ndarray]
 KEYS_PER_GROUP = 512
 LAST_SEEN = "last_seen"
 
+_ROWS_PER_PACK = 10_000
 _GROUPS_MARKER = "key-groups-"
 _FIELD = "_memory_"
 _NULL = "_null_"
@@ -79,7 +80,7 @@ def remember(
 
     Within a batch, a key's rows are taken in ``order``. ``groups`` comes from ``key_groups``. ``initial`` is a second
     stream of keys and fields, which are loaded for keys that have no memory yet. ``screen`` picks the rows to return,
-    given the rows and their memory; returning rows from Python is the costliest step.
+    given the rows and their memory.
     """
     if expiry is not None:
         recurrences = [*recurrences, LastTime(expiry.time, LAST_SEEN)]
@@ -105,17 +106,16 @@ def remember(
         return [part for name in names for part in (_NULL + name, name) if part in carried.names]
 
     step = _GroupStep(with_null_flags(keys), with_null_flags(order), carried.names, recurrences, blank, expiry, screen)
-    advanced = rows.groupBy("_group").applyInPandasWithState(
+    output = [*carried, *(StructField(_FIELD + field.name, field.dataType) for field in fields)]
+    packs = rows.groupBy("_group").applyInPandasWithState(
         step.run,
-        outputStructType=StructType([*carried.toNullable(), *(StructField(_FIELD + f.name, f.dataType) for f in fields)]),
-        stateStructType=StructType(
-            [StructField(f.name, ArrayType(f.dataType)) for f in (*(carried[key] for key in step.keys), *fields)]
-        ),
+        outputStructType=_as_arrays(output),
+        stateStructType=_as_arrays([*(carried[key] for key in step.keys), *fields]),
         outputMode="append",
         timeoutConf=GroupStateTimeout.NoTimeout if expiry is None else GroupStateTimeout.EventTimeTimeout,
     )
-    memory = F.struct(*(F.coalesce(_FIELD + f.name, _unknown(f)).alias(f.name) for f in fields))
-    return advanced.select(*map(_restored, columns), memory.alias("memory"))
+    memory = F.struct(*(F.coalesce(_FIELD + field.name, _unknown(field)).alias(field.name) for field in fields))
+    return packs.select(F.inline(F.arrays_zip(*packs.columns))).select(*map(_restored, columns), memory.alias("memory"))
 
 
 def read_memory(spark: SparkSession, checkpoint: str, schema: str) -> DataFrame:
@@ -145,7 +145,7 @@ class _GroupStep:
         if not state.hasTimedOut:
             rows = self._load_initial(pd.concat(chunks, ignore_index=True), known)
             if len(rows):
-                yield self._advance(rows, known)
+                yield from _packs(self._advance(rows, known))
         self._store(known, state)
 
     def _load_initial(self, rows: pd.DataFrame, known: dict) -> pd.DataFrame:
@@ -185,15 +185,28 @@ class _GroupStep:
 
     def _store(self, known: dict, state: GroupState) -> None:
         if self.expiry is not None:
-            now_ms, silence = state.getCurrentWatermarkMs(), micros(self.expiry.silence)
-            due_ms = {key: (fields[-1] + silence) // 1000 for key, fields in known.items()}
-            known = {key: fields for key, fields in known.items() if due_ms[key] >= now_ms}
+            # The watermark lags by a batch; the group's own newest row may show that more time has passed.
+            newest = max((fields[-1] for fields in known.values()), default=0)
+            now = max(state.getCurrentWatermarkMs() * 1000, newest - micros(self.expiry.lateness))
+            horizon = now - micros(self.expiry.silence)
+            known = {key: fields for key, fields in known.items() if fields[-1] >= horizon}
         if not known:
             state.remove()
             return
         state.update(tuple(map(list, (*zip(*known), *zip(*known.values())))))
         if self.expiry is not None:
-            state.setTimeoutTimestamp(max(now_ms + 1, min(due_ms[key] for key in known)))
+            first_due = min(fields[-1] for fields in known.values()) + micros(self.expiry.silence)
+            state.setTimeoutTimestamp(max(state.getCurrentWatermarkMs() + 1, first_due // 1000))
+
+
+def _packs(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
+    """The rows as a few rows of arrays, because Spark's cost for what this operator returns is per row."""
+    for start in range(0, len(rows), _ROWS_PER_PACK):
+        yield pd.DataFrame([{name: column.to_numpy()[start : start + _ROWS_PER_PACK] for name, column in rows.items()}])
+
+
+def _as_arrays(columns: Sequence[StructField]) -> StructType:
+    return StructType([StructField(column.name, ArrayType(column.dataType)) for column in columns])
 
 
 def _tuples(columns: Iterator[np.ndarray | pd.Series]) -> list[tuple]:

@@ -84,19 +84,19 @@ def table_sink(table: Table, output_mode: str = "append") -> Sink:
 
 
 def batch_sink(write: BatchWriter, output_mode: str = "append") -> Sink:
-    """Hand each batch, cached, and its number to a function. After a failure it may get the same batch again."""
+    """Hand each non-empty batch, cached, and its number to a function. After a failure it may get one again."""
 
     def deliver(batch: DataFrame, batch_no: int) -> None:
         batch.persist()
         try:
-            _compute(batch)
-            write(batch, batch_no)
+            if _compute(batch):
+                write(batch, batch_no)
         finally:
             batch.unpersist()
 
     return lambda stream: stream.writeStream.outputMode(output_mode).foreachBatch(deliver)
 
 
-def _compute(batch: DataFrame) -> None:
-    """A stream's state advances only where its batch is computed, so every batch must be, and in full."""
-    batch.write.format("noop").mode("append").save()
+def _compute(batch: DataFrame) -> int:
+    """Count a batch. A stream's state advances only where its batch is computed, so each must be, and in full."""
+    return batch.count()

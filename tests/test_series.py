@@ -63,9 +63,8 @@ def test_folds(series, reach, rows_in_reach):
 
 
 def test_neighbours(series):
-    value = F.col("value")
-    both = series.neighbours("earlier", value, 4).neighbours("later", value, 2, backwards=True)
-    assert_per_row(both, ["earlier", "later"], lambda values, i: (values[:i][::-1][:4], values[i + 1 : i + 3]))
+    both = series.neighbours(F.col("value"), 4, "earlier", "later")
+    assert_per_row(both, ["earlier", "later"], lambda values, i: (values[:i][::-1][:4], values[i + 1 : i + 5]))
 
 
 def test_totals_and_run_numbers(series):
