@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from gaugewatch.functions.times import DAY, utc_date
 from gaugewatch.operators import messages
-from gaugewatch.operators.joins import look_up
 from gaugewatch.operators.readings import ARRIVAL_ORDER, SERIES
 from gaugewatch.operators.scoring import DEFAULT_RULE, Rule, final_state, score
 from gaugewatch.sources.folders import materialize
@@ -25,12 +24,16 @@ def replay_log(log: DataFrame, rule: Rule = DEFAULT_RULE) -> DataFrame:
 class IncrementalDetector:
     """Scores readings in numbered runs, each of which continues from the statistics that the earlier ones stored.
 
+    ``run`` also serves as a stream's batch writer. Batches may then be of any size, since long series are cut up.
+
     Attributes:
         state: per series its ``n``, ``mean`` and ``m2``, the ``last_date`` with a reading, and its total ``outliers``.
         outliers: the flagged readings of all runs.
     """
 
-    STATE_SCHEMA = "producer_id string, channel string, n bigint, mean double, m2 double, last_date date, outliers bigint"
+    STATE_SCHEMA = (
+        "producer_id string, channel string, n bigint, mean double, m2 double, last_date date, outliers bigint"
+    )
     OUTLIER_SCHEMA = (
         "arrival_no bigint, producer_id string, channel string, reading_id string, reading_value double, score double"
     )

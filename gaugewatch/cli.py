@@ -37,7 +37,8 @@ def _feed(options: argparse.Namespace) -> None:
     spark = get_session()
     profiles = draw_profiles(spark, options.devices, options.fleet)
     for _ in range(options.passes):
-        feed_csv(spark, options.input, options.channels, options.sink, options.partitions, profiles)
+        settings = options.input, options.channels, options.sink, options.partitions
+        feed_csv(spark, *settings, profiles, multi_line=options.multi_line)
 
 
 def _detect(options: argparse.Namespace) -> None:
@@ -137,6 +138,7 @@ def _parser() -> argparse.ArgumentParser:
     feed.add_argument("--devices", type=int, default=5, help="devices that each measurement is copied to")
     feed.add_argument("--fleet", default="fleet", help="seed that fixes the devices' ids and gains")
     feed.add_argument("--passes", type=int, default=1, help="how often to send the input")
+    feed.add_argument("--multi-line", action="store_true", help="let quoted cells span lines")
 
     detect = command(_detect, rule, stream, source="log to read", sink="log to write")
     detect.add_argument("--topics", type=channel_list, default=detector.DEFAULT_TOPICS, help="comma-separated")

@@ -12,7 +12,7 @@ from gaugewatch.operators.fleet import as_device_readings
 from gaugewatch.operators.messages import reading_messages
 from gaugewatch.sources.folders import materialize
 from gaugewatch.sources.logs import MessageLog, open_log
-from gaugewatch.sources.segments import in_order
+from gaugewatch.sources.segments import LIVE_SEGMENT_ROWS, in_order
 from gaugewatch.sources.wide_csv import FILE_ORDER, TIME_COLUMN, WideCsv, cell
 
 logger = logging.getLogger(__name__)
@@ -27,19 +27,22 @@ def feed_csv(
     profiles: DataFrame,
     seed: str | None = None,
     headers: Mapping[str, Column] | None = None,
+    segment_rows: int = LIVE_SEGMENT_ROWS,
+    multi_line: bool = False,
 ) -> int:
     """Publish the numeric cells of CSV files, one topic per listed channel, and return the number of messages.
 
     ``channels`` is a comma-separated list of header names, and ``sink`` a log location. ``headers`` may trace each
-    message to its ``file``, ``time_text`` and ``base_value``. For the rest, see ``publish_measurements``.
+    message to its ``file``, ``time_text`` and ``base_value``. For the rest, see ``publish_measurements``,
+    ``open_log`` and ``WideCsv.read``.
     """
     names = channel_list(channels or "")
     required = {"input_path": input_path, "channels": names, "sink": sink, "partitions": partitions}
     if missing := [name for name, value in required.items() if not value]:
         raise ValueError(f"the feed cannot start without: {', '.join(missing)}")
-    log = open_log(spark, sink, partitions)
+    log = open_log(spark, sink, partitions, segment_rows)
 
-    cells = WideCsv.read(spark, input_path).cells(*FILE_ORDER, cell(TIME_COLUMN).alias("time_text"))
+    cells = WideCsv.read(spark, input_path, multi_line).cells(*FILE_ORDER, cell(TIME_COLUMN).alias("time_text"))
     measurements = keep_numeric(cells.where(F.col("channel").isin(names)), "base_value")
     return publish_measurements(measurements, FILE_ORDER, profiles, log, seed, headers)
 

@@ -27,6 +27,5 @@ def standard_normal(seed: str, *identity: Column | str) -> Column:
 def uuid(seed: str, *identity: Column | str) -> Column:
     """A lower-case version 4 UUID."""
     digest = F.md5(F.concat_ws("\x1f", F.lit(seed), *identity))
-    groups = (digest.substr(1, 8), digest.substr(9, 4), digest.substr(14, 3), digest.substr(18, 3), digest.substr(21, 12))
-    joints = map(F.lit, ("", "-", "-4", "-8", "-"))
-    return F.concat(*(part for pair in zip(joints, groups, strict=True) for part in pair))
+    version, variant = F.concat(F.lit("4"), digest.substr(14, 3)), F.concat(F.lit("8"), digest.substr(18, 3))
+    return F.concat_ws("-", digest.substr(1, 8), digest.substr(9, 4), version, variant, digest.substr(21, 12))

@@ -64,7 +64,7 @@ def stddev(of: Column) -> Column:
 
 def is_sound(of: Column) -> Column:
     """True if the set has values and none of them was NaN or infinite."""
-    return (of["n"] > 0) & is_finite(of["mean"]) & is_finite(of["m2"])
+    return (of["n"] > 0) & is_finite(of["mean"])
 
 
 def reported(of: Column) -> list[Column]:
@@ -80,7 +80,8 @@ def detector_score(value: Column, history: Column) -> Column:
     infinite and no distance is NaN. A history that holds a non-finite value scores NaN.
     """
     distance = F.abs(value - history["mean"])
-    return F.when(history["n"] == 0, 0.0).otherwise(F.coalesce(F.try_divide(distance, stddev(history)), distance * math.inf))
+    ratio = F.coalesce(F.try_divide(distance, stddev(history)), distance * math.inf)
+    return F.when(history["n"] == 0, 0.0).otherwise(ratio)
 
 
 def baseline_score(value: Column, baseline: Column, min_values: int) -> Column:

@@ -12,7 +12,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugewatch.learning.context import repeats, sorted_finite, surprise, with_neighbours
+from gaugewatch.functions.numbers import clamp
+from gaugewatch.learning.context import repeats, surprise, with_neighbours
 from gaugewatch.operators.readings import SERIES, usable
 
 _BINS = 512
@@ -23,12 +24,15 @@ _FEATURES = ("apart_from_all", "apart_from_both_sides", "frozen")
 def binned_features(readings: DataFrame) -> DataFrame:
     """The finite readings with the bin of each feature; a higher bin is more extreme."""
     around, earlier, later = F.col("around"), F.col("earlier"), F.col("later")
-    context = with_neighbours(usable(readings).select("arrival_no", *SERIES, "reading_value")).withColumns(
-        {"around": sorted_finite(F.concat(earlier, later)), "earlier": sorted_finite(earlier), "later": sorted_finite(later)}
-    )
+    context = with_neighbours(usable(readings).select("arrival_no", *SERIES, "reading_value"))
+    sides = {"around": F.concat(earlier, later), "earlier": earlier, "later": later}
+    context = context.withColumns({name: F.sort_array(values) for name, values in sides.items()})
     features = surprise(around), F.least(surprise(earlier), surprise(later)), F.log1p(repeats(around))
-    bins = [F.least(F.zeroifnull(feature) * _BINS_PER_UNIT, F.lit(_BINS - 1)).cast("int") for feature in features]
-    return context.select("arrival_no", *SERIES, *(bin_.alias(name) for name, bin_ in zip(_FEATURES, bins, strict=True)))
+    bins = [
+        clamp(F.zeroifnull(feature) * _BINS_PER_UNIT, 0, _BINS - 1).cast("int").alias(name)
+        for name, feature in zip(_FEATURES, features, strict=True)
+    ]
+    return context.select("arrival_no", *SERIES, *bins)
 
 
 @dataclass(frozen=True)
@@ -41,7 +45,8 @@ class AnomalyModel:
     def train(cls, binned: DataFrame) -> "AnomalyModel":
         """Learn from ``binned_features``."""
         counts = {name: np.zeros(_BINS) for name in _FEATURES}
-        for name, bin_no, count in binned.unpivot([], list(_FEATURES), "name", "bin").groupBy("name", "bin").count().collect():
+        histogram = binned.unpivot([], list(_FEATURES), "name", "bin").groupBy("name", "bin").count()
+        for name, bin_no, count in histogram.collect():
             counts[name][bin_no] = count
         tails = {name: np.cumsum(count[::-1])[::-1] + 1 for name, count in counts.items()}
         return cls({name: np.log(tail[0] / tail).tolist() for name, tail in tails.items()})
@@ -49,4 +54,5 @@ class AnomalyModel:
     def score(self, binned: DataFrame) -> DataFrame:
         """Replace the bins with ``anomaly_score``."""
         tables = {name: F.from_json(F.lit(json.dumps(table)), "array<double>") for name, table in self.rarity.items()}
-        return binned.withColumn("anomaly_score", sum(F.get(table, name) for name, table in tables.items())).drop(*tables)
+        score = sum(F.get(table, name) for name, table in tables.items())
+        return binned.withColumn("anomaly_score", score).drop(*tables)

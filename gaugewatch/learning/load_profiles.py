@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugewatch.functions import moments
+from gaugewatch.functions.numbers import is_finite
 from gaugewatch.functions.times import slot_of_day
 from gaugewatch.learning.clusters import cluster
 from gaugewatch.operators.neighbours import DAY_PART, PARTS_PER_DAY
@@ -30,7 +31,7 @@ def load_profiles(readings: DataFrame) -> DataFrame:
     )
     whole, deviation = F.col("all"), moments.stddev(F.col("all"))
     profile = F.transform("levels", lambda level: (level - whole["mean"]) / deviation)
-    return devices.select("producer_id", F.when(moments.is_sound(whole) & (deviation > 0), profile).alias("profile"))
+    return devices.select("producer_id", F.when(is_finite(deviation) & (deviation > 0), profile).alias("profile"))
 
 
 def cluster_profiles(profiles: DataFrame, clusters: int = 4) -> DataFrame:

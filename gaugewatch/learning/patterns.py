@@ -21,8 +21,9 @@ _SHAPE_LIMIT = 1.25
 def outlier_stretches(readings: DataFrame, reach: int = 5) -> DataFrame:
     """Each finite outlier with the ``values`` from ``reach`` readings before it to as many after, and their ``shape``.
 
-    Of consecutive outliers only the first counts. The shape measures from the median before the outlier, in units of the outlier's own distance from it, so that
-    devices and channels compare. A missing or non-finite neighbour counts as that median.
+    Of consecutive outliers only the first counts. The shape measures from the median before the outlier, in units of
+    the outlier's own distance from it, so that devices and channels compare. A missing or non-finite neighbour counts
+    as that median.
     """
     value = F.col("reading_value")
     series = score_series(Series.of(attributed(readings), SERIES, ARRIVAL_ORDER), "reading_value")
@@ -63,8 +64,9 @@ def fault_patterns(readings: DataFrame, patterns: int = 6, reach: int = 5) -> Da
     )
     centre = F.col("centre")
     peak, afterwards = centre[reach], sum(centre[index] for index in range(reach + 1, length)) / reach
-    kind = F.when(afterwards * peak > 0.5 * peak * peak, "step").when(centre[reach + 1] * peak > 0.5 * peak * peak, "burst")
-    name = F.concat_ws("_", kind.otherwise("spike"), F.when(peak > 0, "up").otherwise("down"))
+    stays, lingers = (F.try_divide(height, peak) > 0.5 for height in (afterwards, centre[reach + 1]))
+    kind = F.when(stays, "step").when(lingers, "burst").otherwise("spike")
+    name = F.concat_ws("_", kind, F.when(peak > 0, "up").otherwise("down"))
     return summary.select(
         F.col("cluster_no").alias("pattern_no"),
         F.when(centre[length] > 0.5, "dropout").otherwise(name).alias("suggested_name"),

@@ -53,7 +53,7 @@ class CurrentReadings:
         inspected = materialize(messages.slimmed(messages.inspect(log).withColumn("reason", reason)))
         self.set_aside.upsert(messages.rejected(inspected))
 
-        readings = messages.accepted(inspected).withColumns({"channel": F.col("topic"), "producer_id": F.col("device_key")})
+        readings = messages.as_archived(messages.accepted(inspected))
         recency = F.struct("logged_at", "topic", *messages.LOG_ORDER)
         newest = readings.groupBy("reading_id").agg(F.max_by(F.struct(*_READING), recency).alias("newest"))
         matched = newest.join(self.table.read().select("reading_id", "origin"), "reading_id", "left")

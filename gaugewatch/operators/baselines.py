@@ -98,15 +98,15 @@ def median_outliers(readings: DataFrame, min_values: int = 10, threshold: float
     centred = centred.where(F.col("size") >= min_values).with_columns(distance=distance).drop("rank", "size")
     spread = with_median(centred.reordered(["distance", "arrival_no"]), "mad").rows
     scored = spread.withColumn("score", F.try_divide("distance", MAD_TO_STDDEV * F.col("mad")))
-    return scored.where(moments.reaches(F.col("score"), threshold)).select(*rows.columns, "median_value", "mad", "score")
+    outliers = scored.where(moments.reaches(F.col("score"), threshold))
+    return outliers.select(*rows.columns, "median_value", "mad", "score")
 
 
 def distribution_drift(old: DataFrame, new: DataFrame, min_values: int = 20) -> DataFrame:
     """Per series with enough finite values on both sides, the exact Kolmogorov-Smirnov distance between them."""
     value = F.col("reading_value")
-    old, new = (
-        usable(side).select(*SERIES, value, F.lit(is_new).alias("is_new")) for side, is_new in ((old, False), (new, True))
-    )
+    old = usable(old).select(*SERIES, value, F.lit(False).alias("is_new"))
+    new = usable(new).select(*SERIES, value, F.lit(True).alias("is_new"))
     counts = old.union(new).groupBy(*SERIES, value)
     counts = materialize(counts.agg(F.count_if(~F.col("is_new")).alias("old"), F.count_if("is_new").alias("new")))
     steps = (

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gaugewatch.functions.evaluation import computed_once
 from gaugewatch.session import cores
 from gaugewatch.sources.folders import materialize
 
@@ -60,7 +61,8 @@ def assign_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     for bit in reversed(range(search_depth)):
         reached = F.get("_cuts", passed + ((1 << bit) - 1)) <= F.col("_position")
         rows = rows.withColumn("_passed", F.when(reached, passed + (1 << bit)).otherwise(passed))
-    rows = rows.withColumn(BLOCK, F.col("_first_block") + passed)
+    # A filter on the block that was pushed through the search would triple in size at every step.
+    rows = rows.withColumn(BLOCK, computed_once(F.col("_first_block") + passed))
     return rows.drop("_series", "_cuts", "_first_block", "_position", "_passed")
 
 
@@ -99,7 +101,7 @@ def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tu
 
 
 def _fair_block_rows(total_rows: float, task_slots: int) -> float:
-    """A quarter of one core's share of the rows, within the limits that make a task worthwhile and keep it in memory."""
+    """A quarter of one core's share of the rows, within limits that make a task worthwhile and fit its memory."""
     return min(MAX_BLOCK_ROWS, max(MIN_BLOCK_ROWS, total_rows / task_slots / 4))
 
 

@@ -78,4 +78,5 @@ def _clip_in_rounds(rows: DataFrame, keys: Sequence[str], threshold: float) -> I
         if state.where(unfinished).isEmpty():
             return
         candidates = look_up(rows, broadcast_if_small(state.where(unfinished)), keys, "inner")
-        state = candidates.where(value.between(least, greatest) & ~outlying(value)).groupBy(*keys, "size").agg(*statistics)
+        survivors = candidates.where(value.between(least, greatest) & ~outlying(value))
+        state = survivors.groupBy(*keys, "size").agg(*statistics)

@@ -9,8 +9,8 @@ that:
 2. Signatures. Devices meet only where they share a *pair* of minutes. If more minutes are shared than there are
    classes of minutes, two fall into one class, so a device need only list the pairs within a class. Its classes
    halve as it gets more minutes, which keeps the list linear and includes the pairs of every finer division.
-3. Hubs. The devices with one signature are compared with the one that has the fewest minutes. Those linked to it are
-   in one group already; only the others, if any, are compared further.
+3. Hubs. Under a signature, each device is first compared with one hub of about its own size. That already joins a
+   crowd with a common cause into one group. Only devices outside the signature's largest group are compared further.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -33,11 +33,15 @@ def co_outlier_groups(scored: DataFrame) -> DataFrame:
     """Each device with a finite outlier: its ``bad_minutes``, its group's least id, and the size of its group."""
     minute = period_no("arrived_at", MINUTE).alias("minute")
     devices = _minute_sets(materialize(finite_outliers(scored).select("producer_id", minute).distinct()))
-    components = connected_components(_links(devices)).withColumnRenamed("node", "producer_id")
-    members = devices.select("producer_id", "bad_minutes").join(components, "producer_id", "left")
-    members = materialize(members.withColumn("component", F.coalesce("component", "producer_id")))
+    signatures = _signatures(devices)
+    meetings = signatures.groupBy(*_SIGNATURE).count().where("count > 1").drop("count")
+    signatures = materialize(look_up(signatures, meetings, _SIGNATURE, "left_semi"))
+    hub_links = materialize(_verified(_hub_pairs(signatures), devices))
+    other_links = _verified(_pairs_across_groups(_with_component(signatures, hub_links)), devices)
+
+    members = _with_component(devices.drop("minutes"), hub_links.union(other_links))
     groups = members.groupBy("component").agg(F.min("producer_id").alias("group_id"), F.count("*").alias("group_size"))
-    return look_up(members, groups, ["component"]).drop("component")
+    return look_up(members, groups, ["component"]).select("producer_id", "bad_minutes", "group_id", "group_size")
 
 
 def _minute_sets(bad: DataFrame) -> DataFrame:
@@ -47,46 +51,57 @@ def _minute_sets(bad: DataFrame) -> DataFrame:
     return materialize(crowded.groupBy("producer_id").agg(F.count("*").alias("bad_minutes"), minutes.alias("minutes")))
 
 
-def _links(devices: DataFrame) -> DataFrame:
-    """Enough of the links, as columns ``a`` and ``b``, to connect every group."""
-    device, hub, other = F.col("device"), F.col("hub"), F.col("other")
-    signatures = _signatures(devices)
-    hubs = signatures.groupBy(*_SIGNATURE).agg(F.min(device).alias("hub"), F.count("*").alias("size")).where("size > 1")
-    spokes = materialize(look_up(signatures, hubs.drop("size"), _SIGNATURE, "inner").where(device != hub))
-    to_hubs = materialize(_verified(spokes, hub, device, devices))
-
-    linked = (hub["producer_id"] == F.col("a")) & (device["producer_id"] == F.col("b"))
-    unlinked = spokes.join(to_hubs, linked, "left_anti").select(*_SIGNATURE, device.alias("other"))
-    rest = spokes.join(unlinked, list(_SIGNATURE)).where(device != other)
-    return to_hubs.union(_verified(rest, F.least(device, other), F.greatest(device, other), devices))
-
-
 def _signatures(devices: DataFrame) -> DataFrame:
-    """The pairs of minutes under which each ``device``, a struct that sorts by size, looks for partners."""
-    needed = _needed(F.col("bad_minutes"))
+    """The pairs of minutes under which each device looks for partners."""
+    device, needed = ("producer_id", "bad_minutes"), _needed(F.col("bad_minutes"))
     spare = F.greatest(F.floor(needed / _NEEDED_PER_CLASS), F.lit(1))
-    classes = F.pow(2, F.length(F.bin(spare)) - 1).cast("int")
+    power_of_two_within_spare = F.pow(2, F.length(F.bin(spare)) - 1).cast("int")
     # Linked devices share more than ``spare`` minutes within these prefixes, hence two in one class.
     prefix = F.slice("minutes", 1, (F.col("bad_minutes") - needed + spare + 1).cast("int"))
-    listed = devices.select(
-        F.struct("bad_minutes", "producer_id").alias("device"), classes.alias("classes"), F.explode(prefix).alias("minute")
-    )
-    same_class = listed.groupBy("device", F.pmod(F.hash("minute"), "classes")).agg(
-        F.sort_array(F.collect_list("minute")).alias("minutes")
-    )
-    firsts = same_class.select("device", "minutes", F.posexplode("minutes").alias("index", "minute"))
-    return firsts.select("device", "minute", F.explode(F.slice("minutes", 1, F.col("index"))).alias("other_minute"))
-
-
-def _verified(pairs: DataFrame, smaller: Column, larger: Column, devices: DataFrame) -> DataFrame:
-    """The pairs that are linked, with the smaller device as ``a``. Each pair is known to share a signature."""
+    listed = devices.select(*device, F.explode(prefix).alias("minute"))
+    classes = listed.groupBy(*device, F.pmod(F.hash("minute"), power_of_two_within_spare))
+    classes = classes.agg(F.sort_array(F.collect_list("minute")).alias("minutes"))
+    firsts = classes.select(*device, "minutes", F.posexplode("minutes").alias("index", "minute"))
+    return firsts.select(*device, "minute", F.explode(F.slice("minutes", 1, F.col("index"))).alias("other_minute"))
+
+
+def _hub_pairs(signatures: DataFrame) -> DataFrame:
+    levelled, level = signatures.withColumn("needed", _needed(F.col("bad_minutes"))), (*_SIGNATURE, "needed")
+    hubs = levelled.groupBy(*level).agg(F.min(_sized_device()).alias("other"))
+    return look_up(levelled, hubs, level, "inner").select(_sized_device().alias("one"), "other")
+
+
+def _pairs_across_groups(signatures: DataFrame) -> DataFrame:
+    sizes = signatures.groupBy(*_SIGNATURE, "component").count()
+    largest = sizes.groupBy(*_SIGNATURE).agg(F.max(F.struct("count", "component"))["component"].alias("largest"))
+    outsiders = look_up(signatures, largest, _SIGNATURE, "inner").where(F.col("component") != F.col("largest"))
+    outsiders = outsiders.select(*_SIGNATURE, _sized_device().alias("other"), F.col("component").alias("outside"))
+    pairs = signatures.join(outsiders, list(_SIGNATURE)).where(F.col("component") != F.col("outside"))
+    return pairs.select(_sized_device().alias("one"), "other")
+
+
+def _verified(pairs: DataFrame, devices: DataFrame) -> DataFrame:
+    """The pairs of devices that are linked, as columns ``a`` and ``b``."""
+    smaller, larger = F.least("one", "other"), F.greatest("one", "other")
     needed = _needed(larger["bad_minutes"])
+    possible = pairs.where((smaller != larger) & (smaller["bad_minutes"] >= needed))
     ids = smaller["producer_id"].alias("a"), larger["producer_id"].alias("b")
-    pairs = pairs.where(smaller["bad_minutes"] >= needed).select(*ids, needed.alias("needed")).distinct()
+    pairs = possible.select(*ids, needed.alias("needed")).distinct()
     for end in ("a", "b"):
-        pairs = look_up(pairs, devices.select(F.col("producer_id").alias(end), F.col("minutes").alias(f"of_{end}")), [end])
+        minutes = devices.select(F.col("producer_id").alias(end), F.col("minutes").alias(f"of_{end}"))
+        pairs = look_up(pairs, minutes, [end])
     return pairs.where(F.size(F.array_intersect("of_a", "of_b")) >= F.col("needed")).select("a", "b")
 
 
+def _with_component(rows: DataFrame, links: DataFrame) -> DataFrame:
+    components = connected_components(links).withColumnRenamed("node", "producer_id")
+    labelled = look_up(rows, components, ["producer_id"])
+    return materialize(labelled.withColumn("component", F.coalesce("component", "producer_id")))
+
+
+def _sized_device() -> Column:
+    return F.struct("bad_minutes", "producer_id")
+
+
 def _needed(bad_minutes: Column) -> Column:
     return F.greatest(F.ceil(bad_minutes / MINUTES_PER_SHARED), F.lit(MIN_SHARED_MINUTES))

@@ -77,6 +77,11 @@ def decode(messages: DataFrame, strict: bool = False) -> DataFrame:
     return accepted(inspect(messages, strict))
 
 
+def as_archived(readings: DataFrame) -> DataFrame:
+    """Decoded messages in the archive's terms: the topic is the ``channel``, and the key names the device."""
+    return readings.withColumns({"channel": F.col("topic"), "producer_id": F.col("device_key")})
+
+
 def read_back(messages: DataFrame) -> DataFrame:
     """Add ``message_key`` and the reading exactly as written, unvalidated, to check what a job has published."""
     parsed = messages.withColumn("_fields", wire.json_fields(F.col("payload")))

@@ -17,7 +17,9 @@ from gaugewatch.operators.series import Series
 from gaugewatch.sources.folders import materialize
 
 
-def threshold_sweep(scored: DataFrame, reviews: DataFrame, thresholds: Sequence[float] = (2, 3, 4, 5, 6, 8)) -> DataFrame:
+def threshold_sweep(
+    scored: DataFrame, reviews: DataFrame, thresholds: Sequence[float] = (2, 3, 4, 5, 6, 8)
+) -> DataFrame:
     """Per channel and threshold: how many readings it flags, and its precision and recall by the reviews."""
     score = F.round("score", 9)
     highest_reached = F.coalesce(*(F.when(reaches(score, level), level) for level in sorted(thresholds, reverse=True)))

@@ -1,8 +1,8 @@
 """The detector's rule on tables: score each value against the earlier values of its series.
 
 By default a series' first value scores 0 and enters the history as 0, whatever it was; consumers of the outlier topic
-rely on that. It follows that a non-zero second value scores infinity. ``Rule(zero_start=False, min_history=10)``
-gives the textbook z-score without these cold-start effects.
+rely on that. It follows that a non-zero second value scores infinity. ``TRUE_START_RULE`` gives the textbook z-score
+without these cold-start effects.
 """
 
 import operator
@@ -21,6 +21,8 @@ from gaugewatch.operators.joins import look_up
 from gaugewatch.operators.readings import ARRIVAL_ORDER, MEASURING_ORDER, SERIES, attributed
 from gaugewatch.operators.series import Series
 
+SCORE_COLUMNS = ("history", "state", "n_prior", "score", "is_outlier")
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -42,6 +44,7 @@ class Rule:
 
 
 DEFAULT_RULE = Rule()
+TRUE_START_RULE = Rule(zero_start=False, min_history=10)
 
 
 def score(
@@ -136,7 +139,7 @@ def changed_verdicts(readings: DataFrame, rule: Rule = DEFAULT_RULE) -> DataFram
     as_arrived = (
         score_series(Series.of(rows, SERIES, ARRIVAL_ORDER), "reading_value", rule)
         .with_columns(arrival_score=F.col("score"), alerted=F.col("is_outlier"))
-        .drop("history", "state", "n_prior", "score", "is_outlier")
+        .drop(*SCORE_COLUMNS)
     )
     as_measured = score_series(as_arrived.reordered(MEASURING_ORDER), "reading_value", rule).rows
     return as_measured.where(F.col("alerted") != F.col("is_outlier")).select(

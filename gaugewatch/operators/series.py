@@ -115,7 +115,7 @@ class Series:
         return self.with_columns(**local)._with_carry(sums, whole)
 
     def neighbours(self, value: Column, count: int, earlier: str, later: str | None = None) -> "Series":
-        """Add an array of the values of up to ``count`` earlier rows, nearest first, and optionally one of later rows."""
+        """Add arrays of the values of up to ``count`` earlier and, optionally, later rows, nearest first."""
         window, distances = self._window(), range(1, count + 1)
         row_no = F.row_number().over(window)
         arrays = {earlier: F.slice(F.array(*(F.lag(value, n).over(window) for n in distances)), 1, row_no - 1)}
@@ -147,9 +147,9 @@ class Series:
     def packed(self, name: str) -> DataFrame:
         """One row per block: the keys, ``block_no``, and an array of its rows in order. Orders must not be null."""
         others = [column for column in self.rows.columns if column not in (*self.keys, *self.order)]
-        rows = self.number_blocks("block_no").rows
+        rows, block = self.number_blocks("block_no").rows, (*self.keys, "block_no")
         # Packing saves nothing before the shuffle, and what follows it is costly per byte, so keep all tasks.
-        blocks = rows.repartition(shuffle_tasks(rows.sparkSession), *self.keys, "block_no").groupBy(*self.keys, "block_no")
+        blocks = rows.repartition(shuffle_tasks(rows.sparkSession), *block).groupBy(*block)
         return blocks.agg(F.sort_array(F.collect_list(F.struct(*self.order, *others))).alias(name))
 
     def _scan(self, folds: dict[str, Fold], last_row: int, backwards: bool) -> "Series":

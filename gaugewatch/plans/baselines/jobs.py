@@ -1,7 +1,6 @@
 """Jobs that judge readings against other baselines than the whole history."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gaugewatch.operators import baselines, clipping, gains, level_shifts, messages
 from gaugewatch.operators.channels import finite_measurements
@@ -33,8 +32,7 @@ def peer_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far each series' live values have moved from its archived distribution."""
-    live = messages.decode(load(spark, data_dir, "sensor_messages"))
-    live = live.withColumns({"producer_id": F.col("device_key"), "channel": F.col("topic")})
+    live = messages.as_archived(messages.decode(load(spark, data_dir, "sensor_messages")))
     return baselines.distribution_drift(load(spark, data_dir, "sensor_readings"), live)
 
 

@@ -4,4 +4,6 @@ SELECT arrival_no, producer_id, channel, count(*) OVER baseline AS n_baseline,
     END AS score,
     coalesce(score >= 4, false) AS is_outlier
 FROM ({{timed_readings}})
-WINDOW baseline AS (PARTITION BY producer_id, channel ORDER BY micros RANGE BETWEEN 86400000000 PRECEDING AND 1 PRECEDING)
+WINDOW baseline AS (
+    PARTITION BY producer_id, channel ORDER BY micros RANGE BETWEEN 86400000000 PRECEDING AND 1 PRECEDING
+)

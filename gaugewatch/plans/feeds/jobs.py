@@ -10,7 +10,7 @@ from gaugewatch.session import listing_settings, temporary_settings
 from gaugewatch.sources.catalog import METER_CHANNELS, load
 from gaugewatch.sources.folders import Folder
 from gaugewatch.sources.logs import FolderLog
-from gaugewatch.sources.segments import BULK_SEGMENT_ROWS, halves
+from gaugewatch.sources.segments import ARCHIVE_SEGMENT_ROWS, BULK_SEGMENT_ROWS, halves
 from gaugewatch.sources.tables import Table
 from gaugewatch.sources.wide_csv import WideCsv, archived_file_id, cell, restore_files
 from gaugewatch.streaming.detector import scoring_stage, start_job
@@ -18,6 +18,9 @@ from gaugewatch.streaming.ingest import measurement_table, start_csv_ingest
 from gaugewatch.streaming.runner import BACKLOG, Pacing, batch_sink, drain
 
 _METER_IDS = ("row_id", "site_id", "sampled_at")
+_TRACED_SCORES = (
+    "producer_id string, row_id bigint, base_value double, reading_value double, score double, is_outlier boolean"
+)
 
 
 def read_wide_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,8 +81,16 @@ def feed_csv_to_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed the power columns of the CSV files to one topic each, and return the messages as read back."""
     sink = Folder.for_results(spark, "feed").path
     trace = {"file_id": archived_file_id(), "time_text": F.col("time_text"), "base_value": F.col("base_value")}
-    profiles = load(spark, data_dir, "feed_profiles")
-    feed_csv(spark, _csv_folder(spark, data_dir), "use, gen, water", sink, 2, profiles, headers=trace)
+    feed_csv(
+        spark,
+        input_path=_csv_folder(spark, data_dir),
+        channels="use, gen, water",
+        sink=sink,
+        partitions=2,
+        profiles=load(spark, data_dir, "feed_profiles"),
+        headers=trace,
+        segment_rows=ARCHIVE_SEGMENT_ROWS,
+    )
     return messages.read_back(FolderLog(spark, sink).read()).select(
         messages.header("file_id", "bigint"),
         messages.header("time_text"),
@@ -102,8 +113,7 @@ def feed_and_detect(spark: SparkSession, data_dir: str) -> DataFrame:
     trace = {"row_id": F.col("row_id"), "base_value": F.col("base_value")}
     publish_measurements(measurements, ["row_id"], profiles, log, headers=trace)
 
-    schema = "producer_id string, row_id bigint, base_value double, reading_value double, score double, is_outlier boolean"
-    scores = Table(spark, work / "scores", schema)
+    scores = Table(spark, work / "scores", _TRACED_SCORES)
     scoring = scoring_stage(work / "checkpoint", expected_series=profiles.count())
 
     def traced_scoring(readings: DataFrame) -> DataFrame:

@@ -17,7 +17,15 @@ from gaugewatch.operators.reshape import calibrate
 from gaugewatch.sources.catalog import load
 from gaugewatch.sources.folders import Folder
 from gaugewatch.sources.logs import POSITION, FolderLog
-from gaugewatch.sources.segments import BULK_SEGMENT_ROWS, REPLAY_INTAKE, SegmentTable, halves, in_order, replay
+from gaugewatch.sources.segments import (
+    BULK_SEGMENT_ROWS,
+    REPLAY_INTAKE,
+    SegmentTable,
+    cluster_intake,
+    halves,
+    in_order,
+    replay,
+)
 from gaugewatch.sources.tables import Table
 from gaugewatch.streaming import aggregates, alerts, detector
 from gaugewatch.streaming.backfill import Backfill, estimate_keys
@@ -63,13 +71,13 @@ def detect_outliers_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_warm_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start the detector from statistics computed over the archive, so that known devices have no cold start."""
-    run = Backfill(spark, "warm-start")
+    run, exported = Backfill(spark, "warm-start"), _topic(spark, data_dir, POWER_USE)
     archive = load(spark, data_dir, "sensor_readings").where(F.col("channel") == POWER_USE)
     detector.archive_state(archive).write.parquet(run.folder / "state")
-    exported = _topic(spark, data_dir, POWER_USE)
-    series = estimate_keys(exported.select("msg_key").union(archive.select(F.col("producer_id").cast("binary"))), ["msg_key"])
-    stage = detector.scoring_stage(run.checkpoint, expected_series=series, initial_state=run.folder / "state")
-    return run.append(stage(_decoded_stream(exported)).select(*LOG_ORDER, "device_key", *_VERDICT))
+    series = max(estimate_keys(archive, SERIES), estimate_keys(exported, ["msg_key"]))
+    score = detector.scoring_stage(run.checkpoint, expected_series=series, initial_state=run.folder / "state")
+    readings = messages.decode(replay(exported, POSITION)).select(*POSITION, "device_key", "reading_value")
+    return run.append(score(readings).select(*LOG_ORDER, "device_key", *_VERDICT))
 
 
 def stream_custom_stage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +104,8 @@ def stream_custom_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_backlog_catch_up(spark: SparkSession, data_dir: str, pacing: Pacing = LIVE) -> DataFrame:
     """Work off the retained log in timed batches with a cap on intake, and say which batch took each message."""
-    run, log = Backfill(spark, "catch-up"), FolderLog.restore(load(spark, data_dir, "sensor_messages"), pacing.max_messages)
+    run = Backfill(spark, "catch-up")
+    log = FolderLog.restore(load(spark, data_dir, "sensor_messages"), pacing.max_messages)
     ledger = IntakeLedger(spark, run.output)
     ledger.catch_up(log, run.checkpoint, replace(pacing, max_messages=log.batch_size))
     return ledger.receipts.read()
@@ -144,7 +153,7 @@ def stream_detect_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
     fresh = drop_redeliveries(replay(readings, RECEIPT_ORDER), groups)
     # Spark allows one Python state operator per stream, so the statistics live in a table.
     scorer = IncrementalDetector(spark, run.output, RECEIPT_ORDER)
-    drain(start(fresh, batch_sink(scorer.run), run.checkpoint))
+    drain(start(fresh, batch_sink(scorer.run, skip_empty=True), run.checkpoint))
     return scorer.outliers.read()
 
 
@@ -152,7 +161,7 @@ def stream_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish notifications for missing, incorrect, out-of-limit and outlying data, with a restart halfway."""
     run, readings = Backfill(spark, "notifications"), load(spark, data_dir, "sensor_readings")
     devices, limits = load(spark, data_dir, "devices"), load(spark, data_dir, "channel_limits")
-    source = SegmentTable(spark, Folder.for_scratch(spark, "replay").path, readings.schema, ARRIVAL_ORDER, BULK_SEGMENT_ROWS)
+    source = SegmentTable.for_scratch(readings, ARRIVAL_ORDER, BULK_SEGMENT_ROWS)
     notices = alerts.notifications(source.stream(REPLAY_INTAKE), devices, limits, run.key_groups(readings, SERIES))
     log = FolderLog(spark, run.output)
     for half in halves(readings, ARRIVAL_ORDER):
@@ -164,7 +173,8 @@ def stream_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert as soon as a device has been silent for eight hours, without waiting for it to come back."""
     signs_of_life = load(spark, data_dir, "sensor_readings").select("producer_id", *RECEIPT_ORDER)
-    return Backfill(spark, "silence").append(alerts.silence_alerts(replay(signs_of_life, RECEIPT_ORDER), SILENCE_LIMIT))
+    stream = replay(signs_of_life, RECEIPT_ORDER, cluster_intake(spark))
+    return Backfill(spark, "silence").append(alerts.silence_alerts(stream, SILENCE_LIMIT))
 
 
 def stream_alert_cooldown(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,14 +186,14 @@ def stream_alert_cooldown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a stored count of messages and bytes per second current while the log streams in."""
-    stream = replay(load(spark, data_dir, "sensor_messages").drop("msg_key"), _LOGGING_ORDER)
+    stream = replay(load(spark, data_dir, "sensor_messages").drop("msg_key"), _LOGGING_ORDER, cluster_intake(spark))
     return Backfill(spark, "throughput").upsert(aggregates.live_throughput(stream), keys=["second_start"])
 
 
 def stream_window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep sliding one-hour statistics per series, setting aside readings that come late or from a wrong clock."""
-    run = Backfill(spark, "window-stats")
-    stream = timed(replay(_readings(spark, data_dir, "arrived_at", "measured_at"), RECEIPT_ORDER))
+    run, readings = Backfill(spark, "window-stats"), _readings(spark, data_dir, "arrived_at", "measured_at")
+    stream = timed(replay(readings, RECEIPT_ORDER, cluster_intake(spark)))
     off_time = stream.where(~aggregates.is_on_time())
     side_table = start(off_time, parquet_sink(run.folder / "off_time"), run.folder / "off_time_checkpoint")
     try:
@@ -194,7 +204,8 @@ def stream_window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_net_use(spark: SparkSession, data_dir: str) -> DataFrame:
     """Combine two live topics per device: power drawn minus power made, per quarter hour."""
-    drawn, made = (replay(_topic(spark, data_dir, topic), _LOGGING_ORDER) for topic in (POWER_USE, POWER_MADE))
+    drawn = replay(_topic(spark, data_dir, POWER_USE), _LOGGING_ORDER, cluster_intake(spark))
+    made = replay(_topic(spark, data_dir, POWER_MADE), _LOGGING_ORDER, cluster_intake(spark))
     return Backfill(spark, "net-use").upsert(aggregates.net_use(drawn, made), keys=["device_key", "window_start"])
 
 
@@ -206,10 +217,5 @@ def _topic(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
     return load(spark, data_dir, "sensor_messages").where(F.col("topic") == topic)
 
 
-def _decoded_stream(exported: DataFrame) -> DataFrame:
-    readings = messages.decode(replay(exported, POSITION))
-    return readings.select(*POSITION, "device_key", "reading_value")
-
-
 def _backlog_of(log: FolderLog) -> Pacing:
     return Pacing(every=None, max_messages=log.batch_size)

@@ -10,7 +10,7 @@ from gaugewatch.operators.readings import ARRIVAL_ORDER
 from gaugewatch.sources.catalog import load
 from gaugewatch.sources.folders import Folder
 from gaugewatch.sources.logs import POSITION, FolderLog
-from gaugewatch.sources.segments import BULK_SEGMENT_ROWS, in_order
+from gaugewatch.sources.segments import ARCHIVE_SEGMENT_ROWS, in_order
 
 
 def decode_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +28,7 @@ def quarantine_messages(spark: SparkSession, data_dir: str, strict: bool = False
 
 def publish_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the archive to one topic per channel, keyed by device and in order; return what is read back."""
-    log = FolderLog(spark, Folder.for_results(spark, "publish").path, partitions=2, segment_rows=BULK_SEGMENT_ROWS)
+    log = FolderLog(spark, Folder.for_results(spark, "publish").path, partitions=2, segment_rows=ARCHIVE_SEGMENT_ROWS)
     readings = in_order(load(spark, data_dir, "sensor_readings"), ARRIVAL_ORDER)
     log.publish(messages.reading_messages(readings, headers={"arrival_no": F.col("arrival_no")}))
     return messages.read_back(log.read()).select(
@@ -46,7 +46,7 @@ def publish_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replay_all_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the outlier topic from the whole log in one batch run, and return its messages."""
-    results = FolderLog(spark, Folder.for_results(spark, "replay").path, segment_rows=BULK_SEGMENT_ROWS)
+    results = FolderLog(spark, Folder.for_results(spark, "replay").path, segment_rows=ARCHIVE_SEGMENT_ROWS)
     results.rebuild(replay_log(load(spark, data_dir, "sensor_messages")))
     outliers = messages.decode_outliers(results.read([messages.OUTLIER_TOPIC]))
     return outliers.select(*POSITION, "message_key", "score", "payload")

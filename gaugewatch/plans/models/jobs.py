@@ -84,7 +84,8 @@ def estimate_missing_use(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill in unreadable power cells from the rest of their row, holding out every fifth row to measure the error."""
     target, *others = METER_CHANNELS
     held_out = F.col("row_id") % 5 == 0
-    rows = materialize(finite_measurements(load(spark, data_dir, "meter_rows"), ["row_id", "sampled_at"], METER_CHANNELS))
+    wide = load(spark, data_dir, "meter_rows")
+    rows = materialize(finite_measurements(wide, ["row_id", "sampled_at"], METER_CHANNELS))
     estimated = imputation.estimate_channel(rows, target, others, "sampled_at", held_out)
     _report_quality(Folder.for_results(spark, "missing-use"), imputation.estimate_errors(estimated, target, held_out))
     return estimated.select(

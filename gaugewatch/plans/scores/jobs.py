@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gaugewatch.batch_detector import IncrementalDetector
 from gaugewatch.functions import moments
 from gaugewatch.functions.times import utc_date
-from gaugewatch.operators import gated, scoring
+from gaugewatch.operators import gated, rule_audit, scoring
 from gaugewatch.operators.readings import ARRIVAL_ORDER, SERIES, usable
 from gaugewatch.sources.catalog import load
 from gaugewatch.sources.folders import Folder
@@ -37,8 +37,7 @@ def running_moments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_true_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score finite readings without a cold start: first values count, and a flag needs ten earlier readings."""
-    rule = scoring.Rule(zero_start=False, min_history=10)
-    scored = scoring.score_archive(usable(load(spark, data_dir, "sensor_readings")), rule)
+    scored = scoring.score_archive(usable(load(spark, data_dir, "sensor_readings")), scoring.TRUE_START_RULE)
     return scored.select("arrival_no", *SERIES, *_VERDICT)
 
 
@@ -54,6 +53,16 @@ def rescore_in_time_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.changed_verdicts(load(spark, data_dir, "sensor_readings"))
 
 
+def cold_start_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count per channel the alerts that the cold start causes and hides, to decide whether to change the rule."""
+    return rule_audit.compare_rules(load(spark, data_dir, "sensor_readings"))
+
+
+def blind_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the series that a non-finite value has silenced for good, with the readings left unjudged since."""
+    return rule_audit.blind_series(load(spark, data_dir, "sensor_readings"))
+
+
 def event_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the detector to each user's events, and return outlier records with the event nested inside."""
     # Copies of an event score the same in any order; telling them apart lets even a flood of them be split.
@@ -80,4 +89,5 @@ def daily_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     detector = IncrementalDetector(spark, Folder.for_results(spark, "daily").path)
     for (day,) in sorted(readings.select(utc_date("arrived_at")).distinct().collect()):
         detector.run_day(readings, day)
-    return detector.state.read().select(*SERIES, *moments.reported(F.struct("n", "mean", "m2")), "last_date", "outliers")
+    statistics = moments.reported(F.struct("n", "mean", "m2"))
+    return detector.state.read().select(*SERIES, *statistics, "last_date", "outliers")

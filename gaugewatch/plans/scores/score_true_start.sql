@@ -1,5 +1,6 @@
 WITH centred AS (
-    SELECT *, reading_value - first_value(reading_value) OVER (PARTITION BY producer_id, channel ORDER BY arrival_no) AS x
+    SELECT *,
+        reading_value - first_value(reading_value) OVER (PARTITION BY producer_id, channel ORDER BY arrival_no) AS x
     FROM ({{usable_readings}})
 )
 SELECT arrival_no, producer_id, channel, count(*) OVER earlier AS n_prior,

@@ -5,7 +5,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# Each applies only where spark-submit or spark-defaults.conf has not chosen a value.
+# Lets Spark remove a lineage checkpoint once no frame refers to it, which a long-running stream depends on.
+STARTUP_SETTINGS = {"spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
+# Each of the following applies only where spark-submit or spark-defaults.conf has not chosen a value.
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -24,10 +26,9 @@ CLUSTER_SETTINGS = {
 
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. Leave ``master`` unset under ``spark-submit``."""
-    builder = SparkSession.builder.appName("gaugewatch").config(map=dict(settings or {}))
+    builder = SparkSession.builder.appName("gaugewatch").config(map=STARTUP_SETTINGS | dict(settings or {}))
     spark = (builder.master(master) if master else builder).getOrCreate()
-    on_cluster = not spark.sparkContext.master.startswith("local")
-    defaults = RECOMMENDED_SETTINGS | listing_settings(spark) | (CLUSTER_SETTINGS if on_cluster else {})
+    defaults = RECOMMENDED_SETTINGS | listing_settings(spark) | ({} if is_local(spark) else CLUSTER_SETTINGS)
     for name, value in defaults.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
@@ -50,6 +51,11 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str | int]) -
                 spark.conf.set(name, value)
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in this process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def cores(spark: SparkSession) -> int:
     """How many tasks the cluster runs at once."""
     return spark.sparkContext.defaultParallelism

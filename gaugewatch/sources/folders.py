@@ -6,6 +6,8 @@ from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gaugewatch.session import is_local
+
 
 class Folder:
     """A folder, addressed through the session's Hadoop file system. Only names and times pass through here."""
@@ -78,7 +80,7 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="gaugewatch-"))
     return context.getCheckpointDir()

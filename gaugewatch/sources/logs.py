@@ -13,7 +13,14 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from gaugewatch.sources.catalog import MESSAGE_SCHEMA
 from gaugewatch.sources.folders import Folder
-from gaugewatch.sources.segments import DEFAULT_INTAKE, SEGMENTS_PER_BATCH, SegmentTable, in_order, replay_layout
+from gaugewatch.sources.segments import (
+    DEFAULT_INTAKE,
+    LIVE_SEGMENT_ROWS,
+    SEGMENTS_PER_BATCH,
+    ReplayLayout,
+    SegmentTable,
+    in_order,
+)
 
 POSITION = ("topic", "partition_no", "msg_offset")
 KAFKA_SCHEME = "kafka://"
@@ -44,11 +51,13 @@ class MessageLog(Protocol):
         """A writer for a stream of messages."""
 
 
-def open_log(spark: SparkSession, location: str, partitions: int = 2) -> MessageLog:
-    """The log at ``kafka://host:port[,host:port]`` or in a folder. Kafka topics bring their own partition count."""
+def open_log(
+    spark: SparkSession, location: str, partitions: int = 2, segment_rows: int = LIVE_SEGMENT_ROWS
+) -> MessageLog:
+    """The log at ``kafka://host:port[,host:port]`` or in a folder. The other arguments concern folders only."""
     if location.startswith(KAFKA_SCHEME):
         return KafkaLog(spark, location.removeprefix(KAFKA_SCHEME))
-    return FolderLog(spark, location, partitions)
+    return FolderLog(spark, location, partitions, segment_rows)
 
 
 class KafkaLog:
@@ -74,7 +83,8 @@ class KafkaLog:
         records.write.format(self.FORMAT).options(**KAFKA_PRODUCER_OPTIONS | self.options).mode("append").save()
 
     def sink(self, messages: DataFrame) -> DataStreamWriter:
-        return self._to_records(messages).writeStream.format(self.FORMAT).options(**KAFKA_PRODUCER_OPTIONS | self.options)
+        writer = self._to_records(messages).writeStream.format(self.FORMAT)
+        return writer.options(**KAFKA_PRODUCER_OPTIONS | self.options)
 
     def _consumer(self, topics: Sequence[str] | None) -> dict[str, str]:
         subscription = {"subscribePattern": ".*"} if topics is None else {"subscribe": ",".join(topics)}
@@ -111,13 +121,7 @@ class FolderLog:
     that rise with holes. A folder takes either batch writes or the output of one stream, not both.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        partitions: int = 2,
-        segment_rows: int = DEFAULT_INTAKE // SEGMENTS_PER_BATCH,
-    ):
+    def __init__(self, spark: SparkSession, path: str, partitions: int = 2, segment_rows: int = LIVE_SEGMENT_ROWS):
         if partitions < 1:
             raise ValueError(f"a topic needs at least one partition, got {partitions}")
         self.path = path
@@ -129,9 +133,9 @@ class FolderLog:
     def restore(cls, messages: DataFrame, max_messages: int = DEFAULT_INTAKE) -> "FolderLog":
         """A working copy of exported messages, to be streamed in batches of ``batch_size``."""
         spark = messages.sparkSession
-        segment_rows, segments = replay_layout(messages.count(), max_messages)
-        log = cls(spark, Folder.for_scratch(spark, "log").path, segment_rows=segment_rows)
-        log.publish(in_order(messages, POSITION, segments))
+        layout = ReplayLayout.of(messages.count(), max_messages)
+        log = cls(spark, Folder.for_scratch(spark, "log").path, segment_rows=layout.segment_rows)
+        log.publish(in_order(messages, POSITION, layout.segments))
         return log
 
     @property

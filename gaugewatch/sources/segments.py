@@ -4,21 +4,26 @@ import math
 import re
 import time
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gaugewatch.session import shuffle_tasks
+from gaugewatch.session import cores, shuffle_tasks
 from gaugewatch.sources.folders import Folder
 from gaugewatch.sources.tables import Table
 
+# The most rows in one batch: of a live stream, and of a replay, where latency does not matter.
 DEFAULT_INTAKE = 100_000
-SEGMENTS_PER_BATCH = 8
-
-# Replays take larger batches than live streams, and a short table still arrives in several.
 REPLAY_INTAKE = 1_000_000
+
+# The most rows in one file: for those two kinds of stream, and for a log that batch jobs will read.
+SEGMENTS_PER_BATCH = 8
+LIVE_SEGMENT_ROWS = DEFAULT_INTAKE // SEGMENTS_PER_BATCH
 BULK_SEGMENT_ROWS = REPLAY_INTAKE // SEGMENTS_PER_BATCH
+ARCHIVE_SEGMENT_ROWS = 5_000_000
+
 _MIN_REPLAY_BATCHES = 3
 # Range partitions come out uneven; aiming below a full segment keeps most of them to one file.
 _SEGMENT_FILL = 0.8
@@ -47,6 +52,12 @@ class SegmentTable(Table):
         self.order = tuple(order)
         self.segment_rows = segment_rows
 
+    @classmethod
+    def for_scratch(cls, like: DataFrame, order: Sequence[str], segment_rows: int) -> "SegmentTable":
+        """An empty working table with the columns of a frame."""
+        spark = like.sparkSession
+        return cls(spark, Folder.for_scratch(spark, "replay").path, like.schema, order, segment_rows)
+
     def stream(self, max_rows: int) -> DataFrame:
         """All rows, present and future, as a stream of batches with at most ``max_rows`` rows."""
         sizes = [int(name.removeprefix(_SIZE_MARKER)) for name in self.folder.find(f"{_SIZE_MARKER}*")]
@@ -58,8 +69,8 @@ class SegmentTable(Table):
 
     def _write(self, rows: DataFrame, name: str) -> None:
         self.folder.mark(f"{_SIZE_MARKER}{self.segment_rows}")
-        writer = rows.sortWithinPartitions(*self.partition_by, *self.order).write
-        writer.option("maxRecordsPerFile", self.segment_rows).partitionBy(*self.partition_by).parquet(self.folder / name)
+        writer = rows.sortWithinPartitions(*self.partition_by, *self.order).write.partitionBy(*self.partition_by)
+        writer.option("maxRecordsPerFile", self.segment_rows).parquet(self.folder / name)
         segments = self.folder.find(f"{name}/{'*/' * len(self.partition_by)}part-*")
         stamp = 0
         for segment in sorted(segments, key=_write_order):
@@ -82,21 +93,34 @@ def halves(rows: DataFrame, order: Sequence[str]) -> tuple[DataFrame, DataFrame]
     return rows.where(first), rows.where(~first)
 
 
-def replay_layout(row_count: int, max_rows: int) -> tuple[int, int]:
-    """The rows per segment, and the number of segments, with which to replay a table in batches within a cap."""
-    batches = max(_MIN_REPLAY_BATCHES, math.ceil(row_count / _SEGMENT_FILL / max_rows))
-    segments = batches * SEGMENTS_PER_BATCH
-    segment_rows = min(math.ceil(row_count / _SEGMENT_FILL / segments), max_rows // SEGMENTS_PER_BATCH)
-    return max(1, segment_rows), segments
+@dataclass(frozen=True)
+class ReplayLayout:
+    """How to cut a table so that it streams in batches within a cap; a short table still arrives in several."""
+
+    segment_rows: int
+    segments: int
+    batch_rows: int
+
+    @classmethod
+    def of(cls, row_count: int, max_rows: int) -> "ReplayLayout":
+        """The layout for a number of rows."""
+        per_batch = min(max_rows, max(SEGMENTS_PER_BATCH, max_rows // BULK_SEGMENT_ROWS))
+        segments = per_batch * max(_MIN_REPLAY_BATCHES, math.ceil(row_count / _SEGMENT_FILL / max_rows))
+        segment_rows = max(1, min(math.ceil(row_count / _SEGMENT_FILL / segments), max_rows // per_batch))
+        return cls(segment_rows, segments, segment_rows * per_batch)
 
 
 def replay(rows: DataFrame, order: Sequence[str], max_rows: int = REPLAY_INTAKE) -> DataFrame:
     """A stored table as a stream: no row comes in an earlier batch than one that precedes it in ``order``."""
-    spark = rows.sparkSession
-    segment_rows, segments = replay_layout(rows.count(), max_rows)
-    table = SegmentTable(spark, Folder.for_scratch(spark, "replay").path, rows.schema, order, segment_rows)
-    table.append(in_order(rows, order, segments))
-    return table.stream(min(max_rows, segment_rows * SEGMENTS_PER_BATCH))
+    layout = ReplayLayout.of(rows.count(), max_rows)
+    table = SegmentTable.for_scratch(rows, order, layout.segment_rows)
+    table.append(in_order(rows, order, layout.segments))
+    return table.stream(layout.batch_rows)
+
+
+def cluster_intake(spark: SparkSession) -> int:
+    """A batch size that keeps every core busy, for streams that condense a hot key's rows before they shuffle."""
+    return max(REPLAY_INTAKE, cores(spark) * BULK_SEGMENT_ROWS)
 
 
 def _write_order(segment: str) -> tuple[int, ...]:

@@ -6,7 +6,6 @@ the work itself, such as a micro-batch id or a day. Nothing is ever deleted: com
 are no longer read and may be left to a retention policy.
 """
 
-import itertools
 import uuid
 from collections.abc import Sequence
 
@@ -67,15 +66,16 @@ class Table:
         rows.write.partitionBy(*self.partition_by).parquet(self.folder / name)
 
     def _since_snapshot(self) -> list[str]:
-        """The commits from the newest back to the newest snapshot; none if there is no snapshot."""
-        marker = next(self.folder.find(f"{_COMMIT}=*/{_SNAPSHOT_MARKER}"), None)
-        if marker is None:
-            return []
-        snapshot = marker.partition("/")[0]
-        return list(itertools.takewhile(lambda name: name >= snapshot, self.folder.find(f"{_COMMIT}=*")))
+        """The commits that count, from the newest back to the newest snapshot or else the first."""
+        commits = []
+        for name in self.folder.find(f"{_COMMIT}=*"):
+            commits.append(name)
+            if self.folder.has(f"{name}/{_SNAPSHOT_MARKER}"):
+                break
+        return commits
 
     def _scan(self, commits: Sequence[str]) -> DataFrame:
-        """The named commits, or the whole folder if none is named."""
+        """The named commits. Without any it is the folder itself, which a stream's file sink may have filled."""
         root = self.folder.create().path
         paths = [self.folder / name for name in commits] or [root]
         return self.spark.read.schema(self._stored_schema()).option("basePath", root).parquet(*paths)

@@ -42,10 +42,11 @@ class WideCsv:
     rows: DataFrame
 
     @classmethod
-    def read(cls, spark: SparkSession, path: str) -> "WideCsv":
-        """Read one file or a folder of them."""
+    def read(cls, spark: SparkSession, path: str, multi_line: bool = False) -> "WideCsv":
+        """Read one file or a folder of them. ``multi_line`` lets quoted cells span lines, but no file be split."""
         with temporary_settings(spark, listing_settings(spark)):
-            return cls._with_rows(_headers(csv_lines(spark.read.options(**ALL_SUBFOLDERS).text(path))), [path])
+            lines = csv_lines(spark.read.options(**ALL_SUBFOLDERS).text(path))
+            return cls._with_rows(_headers(lines), [path], multi_line)
 
     @classmethod
     def of_batch(cls, lines: DataFrame) -> "WideCsv | None":
@@ -55,11 +56,11 @@ class WideCsv:
         return cls._with_rows(headers, files) if files else None
 
     @classmethod
-    def _with_rows(cls, headers: DataFrame, paths: Sequence[str]) -> "WideCsv":
+    def _with_rows(cls, headers: DataFrame, paths: Sequence[str], multi_line: bool = False) -> "WideCsv":
         width = headers.agg(F.max(F.size("names"))).first()[0] or 1
         cells = [f"_c{index}" for index in range(width)]
         reader = headers.sparkSession.read.schema(", ".join(f"{cell} string" for cell in cells))
-        rows = reader.options(header=True, **_DIALECT, **ALL_SUBFOLDERS).csv(list(paths))
+        rows = reader.options(header=True, multiLine=multi_line, **_DIALECT, **ALL_SUBFOLDERS).csv(list(paths))
         rows = rows.withColumns(
             {
                 "file": F.col("_metadata.file_path"),

@@ -55,7 +55,9 @@ def sliding_statistics(
     )
 
 
-def net_use(drawn: DataFrame, made: DataFrame, every: timedelta = 15 * MINUTE, lateness: timedelta = MINUTE) -> DataFrame:
+def net_use(
+    drawn: DataFrame, made: DataFrame, every: timedelta = 15 * MINUTE, lateness: timedelta = MINUTE
+) -> DataFrame:
     """Mean power drawn, mean power made and their difference per device and window, from two message streams.
 
     Each stream has its own watermark and Spark follows the slower, so either may run ahead.

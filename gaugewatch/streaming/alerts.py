@@ -48,7 +48,8 @@ def notifications(
 def notification_messages(rows: DataFrame, topic: str = NOTIFICATION_TOPIC) -> DataFrame:
     """Notifications as JSON messages, keyed by device."""
     payload = F.to_json(F.struct("arrival_no", "kind", *SERIES))
-    return rows.select(*message(F.lit(topic), F.col("producer_id"), payload, {}), F.col("arrival_no").alias("msg_offset"))
+    columns = message(F.lit(topic), F.col("producer_id"), payload, {})
+    return rows.select(*columns, F.col("arrival_no").alias("msg_offset"))
 
 
 def decode_notifications(messages: DataFrame) -> DataFrame:

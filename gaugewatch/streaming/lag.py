@@ -63,7 +63,9 @@ class LagMonitor:
         """Per batch and partition: the intake, the alerts' delays, and how much of the present log was still unread."""
         progress = self.progress.read()
         retained = self.source.read(self.topics).groupBy(*_PARTITION)
-        heads = retained.agg(F.count("*").alias("retained"), F.max("logged_at").alias("head_at"), F.min("logged_at").alias("tail_at"))
+        heads = retained.agg(
+            F.count("*").alias("retained"), F.max("logged_at").alias("head_at"), F.min("logged_at").alias("tail_at")
+        )
         batches = progress.select("batch_no", "batch_seconds").distinct()
         grid = fan_out(batches, heads).join(progress.drop("batch_seconds"), ["batch_no", *_PARTITION], "left")
         so_far = Window.partitionBy(*_PARTITION).orderBy("batch_no")

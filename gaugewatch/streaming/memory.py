@@ -2,7 +2,7 @@
 
 Spark calls Python once per group and batch, at a cost of milliseconds, and most devices bring only a reading or two
 to a batch. So keys are hashed into groups of a few hundred, and one call advances a whole group with array
-arithmetic. A group's rows are bounded by the source's intake cap and its state by the number of groups.
+arithmetic. The source's intake cap bounds a group's rows, however busy one of its keys is.
 """
 
 import math
@@ -12,23 +12,15 @@ from datetime import timedelta
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import (
-    ArrayType,
-    DoubleType,
-    FloatType,
-    IntegralType,
-    LongType,
-    StructField,
-    StructType,
-    TimestampType,
-)
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from gaugewatch.functions.times import interval, micros
 from gaugewatch.session import cores
 from gaugewatch.sources.folders import Folder
+from gaugewatch.streaming import transfer
 from gaugewatch.streaming.recurrences import Fields, LastTime, Recurrence, Runs
 
 Screen = Callable[[pd.DataFrame, Fields], np.ndarray]
@@ -36,10 +28,8 @@ Screen = Callable[[pd.DataFrame, Fields], np.ndarray]
 KEYS_PER_GROUP = 512
 LAST_SEEN = "last_seen"
 
-_ROWS_PER_PACK = 10_000
 _GROUPS_MARKER = "key-groups-"
 _FIELD = "_memory_"
-_NULL = "_null_"
 
 
 @dataclass(frozen=True)
@@ -85,37 +75,36 @@ def remember(
     if expiry is not None:
         recurrences = [*recurrences, LastTime(expiry.time, LAST_SEEN)]
     blank = {name: value for recurrence in recurrences for name, value in recurrence.blank().items()}
-    fields = [StructField(name, LongType() if isinstance(value, int) else DoubleType()) for name, value in blank.items()]
-
-    columns = stream.schema.fields
-    carriers = [carrier for column in columns for carrier in _carriers(column)]
-    carried = stream.select(*carriers).schema
-    extras = [F.pmod(F.xxhash64(*keys), F.lit(groups)).alias("_group")]
+    fields = {
+        name: StructField(_FIELD + name, LongType() if isinstance(value, int) else DoubleType())
+        for name, value in blank.items()
+    }
+    carriers = {column.name: transfer.carriers(column) for column in stream.schema}
+    flat = [carrier.alias(name) for own in carriers.values() for name, carrier in own.items()]
+    carried = stream.select(*flat).schema
+    key_names, order_names = ([part for name in names for part in carriers[name]] for names in (keys, order))
+    step = _GroupStep(key_names, order_names, carried.names, recurrences, blank, expiry, screen)
+
+    rows, extras = stream, [F.pmod(F.xxhash64(*keys), F.lit(groups)).alias("_group")]
     if initial is not None:
-        loaded = initial.select(*keys, F.struct(*blank).alias("_initial"))
-        stream = stream.unionByName(loaded, allowMissingColumns=True)
+        loaded = initial.select(*keys, *(F.col(name).alias(field.name) for name, field in fields.items()))
+        rows = rows.unionByName(loaded.withColumn("_initial", F.lit(True)), allowMissingColumns=True)
         extras.append(F.isnotnull("_initial").alias("_initial"))
-        extras += [F.coalesce(f"_initial.{f.name}", _unknown(f)).alias(_FIELD + f.name) for f in fields]
-    if expiry is not None:
-        extras.append(F.col(expiry.time).alias("_clock"))
-    rows = stream.select(*carriers, *extras)
+        extras += [transfer.never_null(field).alias(field.name) for field in fields.values()]
+    rows = rows.select(*flat, *extras)
     if expiry is not None:
-        rows = rows.withWatermark("_clock", interval(expiry.lateness))
-
-    def with_null_flags(names: Sequence[str]) -> list[str]:
-        return [part for name in names for part in (_NULL + name, name) if part in carried.names]
+        clocked = rows.withColumn("_clock", transfer.restored(stream.schema[expiry.time]))
+        rows = clocked.withWatermark("_clock", interval(expiry.lateness))
 
-    step = _GroupStep(with_null_flags(keys), with_null_flags(order), carried.names, recurrences, blank, expiry, screen)
-    output = [*carried, *(StructField(_FIELD + field.name, field.dataType) for field in fields)]
     packs = rows.groupBy("_group").applyInPandasWithState(
         step.run,
-        outputStructType=_as_arrays(output),
-        stateStructType=_as_arrays([*(carried[key] for key in step.keys), *fields]),
+        outputStructType=transfer.as_arrays([*carried, *fields.values()]),
+        stateStructType=transfer.as_arrays([*(carried[key] for key in key_names), *fields.values()]),
         outputMode="append",
         timeoutConf=GroupStateTimeout.NoTimeout if expiry is None else GroupStateTimeout.EventTimeTimeout,
     )
-    memory = F.struct(*(F.coalesce(_FIELD + field.name, _unknown(field)).alias(field.name) for field in fields))
-    return packs.select(F.inline(F.arrays_zip(*packs.columns))).select(*map(_restored, columns), memory.alias("memory"))
+    memory = F.struct(*(transfer.never_null(field).alias(name) for name, field in fields.items()))
+    return transfer.unpacked(packs).select(*map(transfer.restored, stream.schema), memory.alias("memory"))
 
 
 def read_memory(spark: SparkSession, checkpoint: str, schema: str) -> DataFrame:
@@ -124,12 +113,17 @@ def read_memory(spark: SparkSession, checkpoint: str, schema: str) -> DataFrame:
     if next(Folder(spark, checkpoint).find("commits/[0-9]*"), None) is None:
         return spark.createDataFrame([], columns)
     groups = spark.read.format("statestore").load(checkpoint).select("value.groupState.*")
-    return groups.select(F.inline(F.arrays_zip(*columns.names)))
+    named = groups.toDF(*(name.removeprefix(_FIELD) for name in groups.columns))
+    return transfer.unpacked(named.select(*columns.names))
 
 
 @dataclass(frozen=True)
 class _GroupStep:
-    """Advances one group of keys by one batch. The group's state is one array per key column and field."""
+    """Advances one group of keys by one batch.
+
+    The group's stored state is one array per key column and field. Here it is ``known``, a dictionary from key to
+    fields; with an expiry, the last field is the time that the key was last seen.
+    """
 
     keys: list[str]
     order: list[str]
@@ -145,7 +139,7 @@ class _GroupStep:
         if not state.hasTimedOut:
             rows = self._load_initial(pd.concat(chunks, ignore_index=True), known)
             if len(rows):
-                yield from _packs(self._advance(rows, known))
+                yield from transfer.packed(self._advance(rows, known))
         self._store(known, state)
 
     def _load_initial(self, rows: pd.DataFrame, known: dict) -> pd.DataFrame:
@@ -199,42 +193,5 @@ class _GroupStep:
             state.setTimeoutTimestamp(max(state.getCurrentWatermarkMs() + 1, first_due // 1000))
 
 
-def _packs(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
-    """The rows as a few rows of arrays, because Spark's cost for what this operator returns is per row."""
-    for start in range(0, len(rows), _ROWS_PER_PACK):
-        yield pd.DataFrame([{name: column.to_numpy()[start : start + _ROWS_PER_PACK] for name, column in rows.items()}])
-
-
-def _as_arrays(columns: Sequence[StructField]) -> StructType:
-    return StructType([StructField(column.name, ArrayType(column.dataType)) for column in columns])
-
-
 def _tuples(columns: Iterator[np.ndarray | pd.Series]) -> list[tuple]:
     return list(zip(*(column.tolist() for column in columns)))
-
-
-def _unknown(field: StructField) -> Column:
-    return F.lit(math.nan if field.dataType == DoubleType() else 0)
-
-
-def _is_flagged(column: StructField) -> bool:
-    return isinstance(column.dataType, IntegralType | FloatType | DoubleType | TimestampType)
-
-
-def _carriers(column: StructField) -> list[Column]:
-    """A column in a form that survives pandas, which mixes up null with NaN and cannot hold every timestamp."""
-    if not _is_flagged(column):
-        return [F.col(column.name)]
-    number = F.unix_micros(column.name) if column.dataType == TimestampType() else F.col(column.name)
-    return [F.zeroifnull(number).alias(column.name), F.isnull(column.name).alias(_NULL + column.name)]
-
-
-def _restored(column: StructField) -> Column:
-    value = F.col(column.name)
-    if not _is_flagged(column):
-        return value
-    if column.dataType == TimestampType():
-        value = F.timestamp_micros(value)
-    elif not isinstance(column.dataType, IntegralType):
-        value = F.coalesce(value, F.lit(math.nan))
-    return F.when(~F.col(_NULL + column.name), value.cast(column.dataType)).alias(column.name)

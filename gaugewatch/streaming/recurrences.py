@@ -122,7 +122,8 @@ class FadingMoments(Recurrence):
         first_mean = np.where(start["n"] == 0, values[runs.first], start["mean"])
         mean = _iterate(lambda old, value: old + weight * (value - old), first_mean, values, runs)
         surprise = values - runs.previous(mean, first_mean)
-        variance = _iterate(lambda old, gain: rest * (old + gain), start["variance"], weight * surprise * surprise, runs)
+        gains = weight * surprise * surprise
+        variance = _iterate(lambda old, gain: rest * (old + gain), start["variance"], gains, runs)
         return {"n": runs.spread(start["n"]) + runs.position + 1, "mean": mean, "variance": variance}
 
 

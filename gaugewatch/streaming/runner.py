@@ -83,13 +83,13 @@ def table_sink(table: Table, output_mode: str = "append") -> Sink:
     return lambda stream: stream.writeStream.outputMode(output_mode).foreachBatch(deliver)
 
 
-def batch_sink(write: BatchWriter, output_mode: str = "append") -> Sink:
-    """Hand each non-empty batch, cached, and its number to a function. After a failure it may get one again."""
+def batch_sink(write: BatchWriter, output_mode: str = "append", skip_empty: bool = False) -> Sink:
+    """Hand each batch, cached, and its number to a function. After a failure it may get one again."""
 
     def deliver(batch: DataFrame, batch_no: int) -> None:
         batch.persist()
         try:
-            if _compute(batch):
+            if _compute(batch) or not skip_empty:
                 write(batch, batch_no)
         finally:
             batch.unpersist()

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from gaugewatch.functions import moments
 from gaugewatch.functions.times import HOUR
 from gaugewatch.operators.readings import ARRIVAL_ORDER, RECEIPT_ORDER, SERIES, usable
-from gaugewatch.operators.scoring import DEFAULT_RULE, Rule, scorable
+from gaugewatch.operators.scoring import DEFAULT_RULE, TRUE_START_RULE, Rule, scorable
 from gaugewatch.streaming.memory import LAST_SEEN, Expiry, remember
 from gaugewatch.streaming.recurrences import NEVER, FadingMoments, Fields, Recurrence, RunningMoments
 
@@ -33,7 +33,8 @@ def score_stream(
     scored where it arrives. For ``groups``, ``expiry``, ``initial`` and the added ``memory``, see ``remember``.
     """
     recurrences = [RunningMoments(value, rule.zero_start), *also_remember]
-    return _scored(remember(scorable(stream, keys, value), keys, order, recurrences, groups, expiry, initial), value, rule)
+    rows = remember(scorable(stream, keys, value), keys, order, recurrences, groups, expiry, initial)
+    return _scored(rows, value, rule)
 
 
 def stream_outliers(
@@ -57,9 +58,7 @@ def stream_outliers(
     return _scored(rows, value, rule).where("is_outlier")
 
 
-def fading_scores(
-    readings: DataFrame, groups: int, weight: float = 0.05, rule: Rule = Rule(min_history=10)
-) -> DataFrame:
+def fading_scores(readings: DataFrame, groups: int, weight: float = 0.05, rule: Rule = TRUE_START_RULE) -> DataFrame:
     """Score finite readings against a mean and variance in which each new value has the share ``weight``.
 
     Adds ``faded_mean``, the mean after the reading; ``score``, null while the variance is 0; and ``is_outlier``.

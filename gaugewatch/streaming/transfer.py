@@ -1,0 +1,60 @@
+"""Moving columns through pandas and back unchanged.
+
+Pandas mixes up null with NaN, turns an integer column with nulls into floats, and cannot hold every timestamp. So
+numbers travel without nulls beside a null flag, and timestamps as epoch microseconds.
+"""
+
+import math
+from collections.abc import Iterator, Sequence
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, FloatType, IntegralType, StructField, StructType, TimestampType
+
+_ROWS_PER_PACK = 10_000
+
+
+def carriers(column: StructField) -> dict[str, Column]:
+    """The columns in which one column travels, by name. Sorting by them puts nulls last."""
+    if not _is_flagged(column):
+        return {column.name: F.col(column.name)}
+    number = F.unix_micros(column.name) if column.dataType == TimestampType() else F.col(column.name)
+    return {_flag(column): F.isnull(column.name), column.name: F.zeroifnull(number)}
+
+
+def restored(column: StructField) -> Column:
+    """A column from its carriers."""
+    if not _is_flagged(column):
+        return F.col(column.name)
+    value = F.timestamp_micros(column.name) if column.dataType == TimestampType() else never_null(column)
+    return F.when(~F.col(_flag(column)), value.cast(column.dataType)).alias(column.name)
+
+
+def never_null(column: StructField) -> Column:
+    """A numeric column with NaN for null, which is how NaN comes back from pandas; for an integer one, 0."""
+    return F.coalesce(column.name, F.lit(0 if isinstance(column.dataType, IntegralType) else math.nan))
+
+
+def as_arrays(columns: Sequence[StructField]) -> StructType:
+    """The schema of ``packed`` rows."""
+    return StructType([StructField(column.name, ArrayType(column.dataType)) for column in columns])
+
+
+def packed(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
+    """Rows as a few rows of arrays, because Spark's cost for what a stateful function returns is per row."""
+    for start in range(0, len(rows), _ROWS_PER_PACK):
+        yield pd.DataFrame([{name: column.to_numpy()[start : start + _ROWS_PER_PACK] for name, column in rows.items()}])
+
+
+def unpacked(packs: DataFrame) -> DataFrame:
+    """The rows in ``packed`` rows."""
+    return packs.select(F.inline(F.arrays_zip(*packs.columns)))
+
+
+def _is_flagged(column: StructField) -> bool:
+    return isinstance(column.dataType, IntegralType | FloatType | DoubleType | TimestampType)
+
+
+def _flag(column: StructField) -> str:
+    return f"_null_{column.name}"

@@ -35,7 +35,7 @@ _TYPES = {
     "timestamp": pa.timestamp("us", "UTC"),
     "timestamp_ntz": pa.timestamp("us"),
 }
-_CHANNELS = ["use"] * 5 + ["gen", "gen", "temperature", "Use", "pulse_count", "a/b=c %", ""]
+_CHANNELS = ["use"] * 5 + ["gen", "gen", "temperature", "Use", "pulse_count", "a/b=°C %", ""]
 _ODD_CELLS = ["", " 1.5\t", "2f", "NaN", "-Infinity", "nan", "inf", "1_000", "2 kW", "１２", "+.5e1", "7."]
 
 
@@ -136,7 +136,7 @@ def _csv_lines(draw: random.Random) -> list[tuple]:
     headers = {
         1: "time,use,gen,Temp.out [C],remark",
         -2: 'gen,"heater, hall",Use,"say ""hi""",time',
-        3: "use, use,a/b=c %,1",
+        3: "use, use,a/b=°C %,1",
         4: "only,header",
     }
     odd_cells = ['"1,5"', '""', '"2"', '"a ""b"" c"', "back\\", "#1", " é ", "x" * 9000, '"' + "y," * 9000 + '"']
@@ -155,7 +155,8 @@ def _meter_rows(draw: random.Random) -> list[tuple]:
     for row_id in range(-5, 200):
         others = [draw.gauss(5, 2) for _ in range(5)]
         cells = [_sometimes(draw, _cell(draw, value), None) for value in (sum(others) + draw.gauss(), *others)]
-        rows.append((row_id, _sometimes(draw, row_id % 3, None), _sometimes(draw, START + row_id * STEP, None), *cells, "7"))
+        site, time = _sometimes(draw, row_id % 3, None), _sometimes(draw, START + row_id * STEP, None)
+        rows.append((row_id, site, time, *cells, "7"))
     return rows + rows[:20]
 
 

@@ -24,6 +24,10 @@ def timed(row: dict) -> bool:
     return usable(row) and row["measured_at"] is not None
 
 
+def power_use(row: dict) -> bool:
+    return timed(row) and row["channel"] == "use"
+
+
 def grouped(rows: Iterable[dict], *keys: str, order: tuple[str, ...] = ()) -> dict[tuple, list[dict]]:
     groups = defaultdict(list)
     for row in sorted(rows, key=lambda row: [row[name] for name in order]):
@@ -168,7 +172,8 @@ def finite_cell(text: str | None) -> float | None:
 
 def multichannel_scores(data_dir: str) -> Iterator[tuple]:
     channels = ("use_kw", "gen_kw", "fridge_kw", "heater_kw", "temp_c", "humidity_pct")
-    rows = {(row["row_id"], row["site_id"]): [finite_cell(row[name]) for name in channels] for row in table(data_dir, "meter_rows")}
+    wide = table(data_dir, "meter_rows")
+    rows = {(row["row_id"], row["site_id"]): [finite_cell(row[name]) for name in channels] for row in wide}
     rows = {key: vector for key, vector in rows.items() if None not in vector}
     centred = np.array(list(rows.values())) - np.mean(list(rows.values()), axis=0)
     inverse = np.linalg.inv(np.cov(centred.T, bias=True))

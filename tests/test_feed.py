@@ -4,6 +4,7 @@ import datetime
 import math
 import re
 import statistics
+from operator import itemgetter
 
 import pytest
 from pyspark.sql import functions as F
@@ -19,8 +20,8 @@ from gaugewatch.sources.wide_csv import WideCsv, cell
 from tests import brute_force
 from tests.support import assert_same_rows, records, run_sql
 
-NUMERIC = {"2": 2, "2.": 2, " .5\t": 0.5, "-1e-3": -0.001, "2f": 2, "+3D": 3, "0x1p3": 8, "0X.8P1d": 1, "1e999": math.inf}
-NUMERIC |= {"-NaN": math.nan, " -Infinity\n": -math.inf}
+NUMERIC = {"2": 2, "2.": 2, " .5\t": 0.5, "-1e-3": -0.001, "2f": 2, "+3D": 3, "0x1p3": 8, "0X.8P1d": 1}
+NUMERIC |= {"1e999": math.inf, "-NaN": math.nan, " -Infinity\n": -math.inf}
 NOT_NUMERIC = [None, "", ".", "nan", "inf", "NaNf", "1,5", "1_000", "2 kW", "0x10", "1e", "１２", " 1", "\x011"]
 
 
@@ -56,11 +57,19 @@ def test_channels_are_chosen_by_exact_name(spark, wanted, expected):
 
 
 def test_a_csv_file_split_across_tasks_loses_only_its_header(spark, tmp_path):
-    (tmp_path / "long.csv").write_bytes(b"\r\n\r\nuse,time\r\n" + b"".join(b"%d,t\r\nuse,time\r\n" % n for n in range(500)))
+    body = b"".join(b"%d,t\r\nuse,time\r\n" % n for n in range(500))
+    (tmp_path / "long.csv").write_bytes(b"\r\n\r\nuse,time\r\n" + body)
     (tmp_path / "short.csv").write_text('time,"a,b",use\n1,2,3,4\n5')
     with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": 700}):
         rows = WideCsv.read(spark, str(tmp_path)).rows.select(cell("use"), cell("time"))
-        assert_same_rows(rows, [(str(n), "t") for n in range(500)] + [("use", "time")] * 500 + [("3", "1"), (None, "5")])
+        long_rows = [(str(n), "t") for n in range(500)] + [("use", "time")] * 500
+        assert_same_rows(rows, [*long_rows, ("3", "1"), (None, "5")])
+
+
+def test_quoted_cells_may_span_lines_on_request(spark, tmp_path):
+    (tmp_path / "notes.csv").write_text('remark,use\n"two\nlines",1\n')
+    rows = WideCsv.read(spark, str(tmp_path), multi_line=True).rows
+    assert_same_rows(rows.select(cell("remark"), cell("use")), [("two\nlines", "1")])
 
 
 def test_the_feed_keeps_file_order_and_counts_its_messages(spark, tmp_path):
@@ -131,6 +140,6 @@ def test_feed_and_detector_agree_end_to_end(spark, request, folder):
         rows = devices.pop((profile["producer_id"],))
         scores = brute_force.detector_scores(brute_force.values_of(rows))
         expected = [(*measurement, score, score >= 4) for measurement, score in zip(measurements, scores, strict=True)]
-        assert_same_rows([(row["row_id"], row["base_value"], row["score"], row["is_outlier"]) for row in rows], expected)
+        assert_same_rows(map(itemgetter("row_id", "base_value", "score", "is_outlier"), rows), expected)
         assert_standard_normal([row["reading_value"] - row["base_value"] * profile["gain"] for row in rows])
     assert not devices

@@ -16,7 +16,13 @@ from tests.support import assert_same_rows
 
 JOBS = jobs()
 PER_SERIES = ["score_without_outliers", "clipped_baselines", "level_shift_segments"]
-OTHERS = ["fit_device_gains", "co_outlier_groups", "multichannel_scores", "stream_fading_scores", "stream_alert_cooldown"]
+OTHERS = [
+    "fit_device_gains",
+    "co_outlier_groups",
+    "multichannel_scores",
+    "stream_fading_scores",
+    "stream_alert_cooldown",
+]
 
 
 @pytest.fixture(scope="module")

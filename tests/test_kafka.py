@@ -27,7 +27,7 @@ def session(spark):
             self.options = options
 
         def write(self, records):
-            sent = [[record.topic, record.key.decode(), record.value.decode(), record.headers[0].key] for record in records]
+            sent = [[row.topic, row.key.decode(), row.value.decode(), row.headers[0].key] for row in records]
             if sent:
                 (Path(self.options["folder"]) / sent[0][2]).write_text(json.dumps([self.options, sent]))
             return WriterCommitMessage()

@@ -11,8 +11,8 @@ from gaugewatch.batch_detector import replay_log
 from gaugewatch.operators import messages
 from gaugewatch.plans.catalog import equivalent_sql
 from gaugewatch.plans.logs import jobs
-from gaugewatch.sources.catalog import MESSAGE_SCHEMA, load
-from gaugewatch.sources.logs import FolderLog
+from gaugewatch.sources.catalog import MESSAGE_SCHEMA
+from gaugewatch.sources.logs import POSITION, FolderLog
 from tests import brute_force
 from tests.awkward_tables import EPOCH, START, device_id
 from tests.support import assert_same_rows, records, run_sql
@@ -71,6 +71,18 @@ def test_accepted_payloads(spark):
     assert_same_rows(readings.select("msg_offset", "device_key", "reading_value"), expected)
 
 
+def test_compact_payloads_decode_like_padded_ones(spark):
+    times = [b"1", b"0", b"01", b"1709856000250", b"99999999999999", b"999999999999999"]
+    values = [b"0", b"-0.0", b"1.5E+3", b"1e999", b"0.12345678901234567890123", b"01", b"1.", b"+1", b"1e"]
+    layout = b'{"timestamp":%b,"value":%b,"id":"%b","producerId":"%b"}'
+    payloads = [layout % (time, value, KEY.upper(), device_id(2).encode()) for time in times for value in values]
+    compact, padded = (
+        messages.inspect(log_of(spark, [padding + payload for payload in payloads])).drop("payload")
+        for padding in (b"", b" ")
+    )
+    assert_same_rows(compact, padded, tolerance=0)
+
+
 def test_rejected_payloads_keep_their_bytes(spark):
     expected = [(reason, KEY, payload) for reason, payloads in REJECTED.items() for payload in payloads]
     inspected = messages.inspect(log_of(spark, [payload for *_, payload in expected]))
@@ -115,8 +127,9 @@ def test_a_replay_writes_the_outliers_of_every_topic(spark, request, folder):
         for row, score in zip(series, brute_force.detector_scores(brute_force.values_of(series)), strict=True):
             if score >= 4:
                 payload = {"id": row["reading_id"], "original": wire_reading(row), "stdevRation": on_the_wire(score)}
-                expected.append((row["topic"], row["partition_no"], row["msg_offset"], row["reading_id"], score, payload))
-    written = [row | {"payload": json.loads(row["payload"])} for row in records(jobs.replay_all_topics(spark, data_dir))]
+                expected.append((*(row[name] for name in POSITION), row["reading_id"], score, payload))
+    replayed = records(jobs.replay_all_topics(spark, data_dir))
+    written = [row | {"payload": json.loads(row["payload"])} for row in replayed]
     assert_same_rows(written, expected, tolerance=1e-6)
     assert {tuple(row["payload"]) for row in written} == {("id", "original", "stdevRation")}
 

@@ -79,13 +79,14 @@ def test_every_finite_reading_gets_a_finite_anomaly_score(spark, awkward_dir):
     rows, judged = records(jobs.learned_anomaly_scores(spark, awkward_dir)), verdicts(awkward_dir)
     readings = filter(brute_force.usable, brute_force.table(awkward_dir, "sensor_readings"))
     expected = [(row["arrival_no"], judged.get(row["arrival_no"]), True) for row in readings]
-    assert_same_rows([(r["arrival_no"], r["reviewed_fault"], math.isfinite(r["anomaly_score"])) for r in rows], expected)
+    found = [(row["arrival_no"], row["reviewed_fault"], math.isfinite(row["anomaly_score"])) for row in rows]
+    assert_same_rows(found, expected)
 
 
 def day_part_medians(data_dir):
     parts = collections.defaultdict(lambda: [[] for _ in range(6)])
     for row in brute_force.table(data_dir, "sensor_readings"):
-        if brute_force.timed(row) and row["channel"] == "use":
+        if brute_force.power_use(row):
             parts[row["producer_id"]][row["measured_at"].hour // 4].append(row["reading_value"])
     return {device: np.array(list(map(statistics.median, day))) for device, day in parts.items() if all(day)}
 
@@ -122,14 +123,15 @@ def test_load_profiles_fall_into_tight_clusters(spark, request, folder):
 def test_forecasts_beat_the_mean(spark, sample_dir):
     rows = [row for row in records(jobs.forecast_use(spark, sample_dir)) if row["actual_value"] is not None]
     model, naive = (
-        statistics.median(abs(row[name] - row["actual_value"]) for row in rows) for name in ("forecast_value", "naive_value")
+        statistics.median(abs(row[name] - row["actual_value"]) for row in rows)
+        for name in ("forecast_value", "naive_value")
     )
     assert model <= 0.5 * naive
 
 
 def test_forecasts_cover_every_hour_and_ignore_the_day_itself(spark, awkward_dir, tmp_path):
     expected = []
-    for (device, _), rows in brute_force.series(awkward_dir, lambda row: brute_force.timed(row) and row["channel"] == "use"):
+    for (device, _), rows in brute_force.series(awkward_dir, brute_force.power_use):
         hours = [((row["measured_at"] - TRAINING_END).total_seconds() // 3600, row["reading_value"]) for row in rows]
         earlier = [value for hour, value in hours if hour < 0]
         for wanted in range(24 if earlier else 0):
@@ -149,7 +151,8 @@ def test_forecasts_cover_every_hour_and_ignore_the_day_itself(spark, awkward_dir
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
 def test_estimates_of_missing_use_beat_the_mean(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    observed = {row["row_id"]: brute_force.finite_cell(row["use_kw"]) for row in brute_force.table(data_dir, "meter_rows")}
+    wide = brute_force.table(data_dir, "meter_rows")
+    observed = {row["row_id"]: brute_force.finite_cell(row["use_kw"]) for row in wide}
     rows = records(jobs.estimate_missing_use(spark, data_dir))
     assert_same_rows([(row["row_id"], row["observed_use"]) for row in rows], observed.items())
     for row in rows:
@@ -157,15 +160,15 @@ def test_estimates_of_missing_use_beat_the_mean(spark, request, folder):
         assert row["filled_use"] == (row["estimated_use"] if row["observed_use"] is None else row["observed_use"])
     known = [row for row in rows if row["observed_use"] is not None]
     mean = statistics.mean(row["observed_use"] for row in known if row["row_id"] % 5)
-    errors = [np.abs(np.array([row["estimated_use"], mean]) - row["observed_use"]) for row in known if row["row_id"] % 5 == 0]
-    model, naive = np.mean(errors, axis=0)
-    assert model <= 0.6 * naive
+    held_out = [row for row in known if row["row_id"] % 5 == 0]
+    error = sum(abs(row["estimated_use"] - row["observed_use"]) for row in held_out)
+    assert error <= 0.6 * sum(abs(mean - row["observed_use"]) for row in held_out)
 
 
 def test_held_out_use_does_not_reach_the_estimates(spark, awkward_dir, tmp_path):
     changed = altered(tmp_path, "meter_rows", lambda *row: row if row[0] % 5 else (*row[:3], "1e6", *row[4:]))
-    estimates = (jobs.estimate_missing_use(spark, folder).select("row_id", "estimated_use") for folder in (changed, awkward_dir))
-    assert_same_rows(*estimates)
+    results = (jobs.estimate_missing_use(spark, folder) for folder in (changed, awkward_dir))
+    assert_same_rows(*(result.select("row_id", "estimated_use") for result in results))
 
 
 def test_planted_shapes_come_out_as_patterns(spark, tmp_path):

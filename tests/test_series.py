@@ -85,3 +85,11 @@ def test_a_key_with_a_third_of_the_rows_is_cut_without_any_setting(spark):
     largest, cut_keys = sizes.agg(F.max("count"), F.count_distinct(F.when(F.col("block") > 0, F.struct("key")))).first()
     assert cut_keys == 1
     assert largest < 2 * max(blocks.MIN_BLOCK_ROWS, 3_000_000 / spark.sparkContext.defaultParallelism)
+
+
+def test_a_series_of_a_hundred_thousand_blocks(spark, block_rows):
+    """As many blocks as a key with hundreds of billions of rows would have."""
+    block_rows(3)
+    rows = spark.range(300_000).withColumn("key", F.lit("hot"))
+    counted = Series.of(rows, ["key"], ["id"]).before(earlier=count()).number_blocks("block").rows
+    assert counted.agg(F.count_if(F.col("earlier") == F.col("id")), F.max("block")).first() == (300_000, 99_999)

@@ -68,7 +68,8 @@ def test_heavy_devices(spark, data_dir):
 def test_an_early_flood_outlasts_a_crowd_of_devices_in_a_summary_of_fixed_size(spark):
     crowd = [f"device {random.Random(number).randrange(3000)}" for number in range(19_800)]
     pairs = [("use", device) for device in ["flood"] * 200 + crowd]
-    rows = spark.createDataFrame([(n, *pair) for n, pair in enumerate(pairs)], "n int, channel string, producer_id string")
+    numbered = [(n, *pair) for n, pair in enumerate(pairs)]
+    rows = spark.createDataFrame(numbered, "n int, channel string, producer_id string")
     summaries = Backfill(spark, "test").upsert(heavy_hitters.channel_summaries(replay(rows, ["n"])), ["channel"])
     assert len(summaries.first().devices) <= 400
     assert_heavy_devices(heavy_hitters.heavy_devices(summaries), pairs)
@@ -79,7 +80,8 @@ def assert_near_neighbours(matches, profiles):
     devices, near = np.array([device for device, _ in keys]), []
     assert sorted((row["producer_id"], row["profile_date"]) for row in matches) == sorted(keys)
     for row in matches:
-        own, other = profiles[row["producer_id"], row["profile_date"]], profiles[row["neighbour_id"], row["neighbour_date"]]
+        own = profiles[row["producer_id"], row["profile_date"]]
+        other = profiles[row["neighbour_id"], row["neighbour_date"]]
         assert row["neighbour_id"] != row["producer_id"]
         assert row["distance"] == pytest.approx(np.linalg.norm(np.subtract(own, other)), abs=1e-9)
         nearest = np.linalg.norm(points[devices != row["producer_id"]] - own, axis=1).min()
@@ -90,8 +92,9 @@ def assert_near_neighbours(matches, profiles):
 def test_unusual_days_find_nearly_the_nearest_neighbour(spark, data_dir):
     parts = collections.defaultdict(lambda: [[] for _ in range(6)])
     for row in brute_force.table(data_dir, "sensor_readings"):
-        if brute_force.timed(row) and row["channel"] == "use":
-            parts[row["producer_id"], row["measured_at"].date()][row["measured_at"].hour // 4].append(row["reading_value"])
+        if brute_force.power_use(row):
+            time = row["measured_at"]
+            parts[row["producer_id"], time.date()][time.hour // 4].append(row["reading_value"])
     profiles = {key: list(map(np.mean, day)) for key, day in parts.items() if all(day)}
     assert_near_neighbours(records(jobs.approx_unusual_days(spark, data_dir)), profiles)
 

@@ -18,7 +18,7 @@ from gaugewatch.sources.logs import POSITION, FolderLog
 from gaugewatch.sources.segments import SegmentTable, halves, in_order, replay
 from gaugewatch.streaming import aggregates, alerts, detector
 from gaugewatch.streaming.ingest import measurement_table, start_csv_ingest
-from gaugewatch.streaming.memory import Expiry, key_groups, read_memory
+from gaugewatch.streaming.memory import Expiry, read_memory
 from gaugewatch.streaming.runner import BACKLOG, Pacing, batch_sink, drain, parquet_sink, start
 from gaugewatch.streaming.scoring import drop_redeliveries, score_stream
 from tests import brute_force
@@ -98,7 +98,8 @@ def test_a_batch_delivered_twice_to_a_writer_counts_once(spark, awkward_dir, pow
 
 
 def test_notifications_survive_a_crash_within_a_batch(spark, awkward_dir, checkpoint, output):
-    readings, devices, limits = (load(spark, awkward_dir, name) for name in ("sensor_readings", "devices", "channel_limits"))
+    readings = load(spark, awkward_dir, "sensor_readings")
+    devices, limits = load(spark, awkward_dir, "devices"), load(spark, awkward_dir, "channel_limits")
     stream = alerts.notification_messages(alerts.notifications(replay(readings, ["arrival_no"]), devices, limits, 2))
     log, expected = FolderLog(spark, output), run_sql(SQL["stream_notifications"], awkward_dir)
     midway = sorted(expected["arrival_no"].to_pylist())[expected.num_rows // 2]
@@ -155,17 +156,17 @@ def test_silence_is_reported_while_it_lasts_and_only_once(spark, tmp_path, check
     assert_same_rows(alerts_after(("quiet", due + HOUR)), [("quiet", START, due)])
 
 
+def remembering_ids(readings):
+    return drop_redeliveries(readings, groups=3)
+
+
+def remembering_statistics(readings):
+    return score_stream(readings, SERIES, RECEIPT_ORDER, "reading_value", 3, expiry=Expiry("arrived_at", 8 * HOUR))
+
+
 @pytest.mark.parametrize(
     ("operator", "keys", "limit"),
-    [
-        (lambda rows: drop_redeliveries(rows, 3), (*SERIES, "reading_id"), HOUR),
-        (
-            lambda rows: score_stream(rows, SERIES, RECEIPT_ORDER, "reading_value", 3, expiry=Expiry("arrived_at", 8 * HOUR)),
-            SERIES,
-            8 * HOUR,
-        ),
-    ],
-    ids=["reading ids", "statistics"],
+    [(remembering_ids, (*SERIES, "reading_id"), HOUR), (remembering_statistics, SERIES, 8 * HOUR)],
 )
 def test_expired_keys_leave_the_state(spark, awkward_dir, checkpoint, operator, keys, limit):
     readings = attributed(load(spark, awkward_dir, "sensor_readings")).dropna(subset="reading_id")
