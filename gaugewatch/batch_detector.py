@@ -60,7 +60,7 @@ class IncrementalDetector:
             raise ValueError(f"run {run_no} comes too late: the state already includes run {self.state.last_commit()}")
         stored = self.state.read().drop("last_date")
         scored = score(readings, SERIES, self.order, "reading_value", self.rule, initial=stored)
-        needed = (*self.outliers.schema.names, "arrived_at", "is_outlier", "n_prior", "state", "outliers")
+        needed = (*self.outliers.schema.names, "arrived_at", "is_outlier", "n_prior", "moments_after", "outliers")
         scored = materialize(scored.select(*needed))
 
         # The state is committed last, because its commit is what marks the run as done.

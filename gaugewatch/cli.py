@@ -14,12 +14,13 @@ from gaugewatch.batch_detector import IncrementalDetector, replay_log
 from gaugewatch.feed import feed_csv
 from gaugewatch.operators.channels import channel_list
 from gaugewatch.operators.fleet import draw_profiles
-from gaugewatch.operators.messages import OUTLIER_TOPIC
+from gaugewatch.operators.messages import OUTLIER_TOPIC, QUARANTINE_TOPIC
 from gaugewatch.operators.scoring import DEFAULT_RULE, Rule
 from gaugewatch.plans.catalog import jobs
 from gaugewatch.session import get_session
 from gaugewatch.sources.logs import FolderLog, open_log
 from gaugewatch.streaming import detector
+from gaugewatch.streaming.alerts import NOTIFICATION_TOPIC
 from gaugewatch.streaming.ingest import start_csv_ingest
 from gaugewatch.streaming.runner import LIVE, Pacing
 
@@ -61,7 +62,9 @@ def _detect(options: argparse.Namespace) -> None:
 def _replay(options: argparse.Namespace) -> None:
     """Score a whole retained log in one batch run. A folder sink is rebuilt; a Kafka sink is appended to."""
     spark = get_session()
-    results = replay_log(open_log(spark, options.source).read(options.topics), _rule(options))
+    log = open_log(spark, options.source).read(options.topics)
+    readings = log.where(~log["topic"].isin(OUTLIER_TOPIC, QUARANTINE_TOPIC, NOTIFICATION_TOPIC))
+    results = replay_log(readings, _rule(options))
     sink = open_log(spark, options.sink)
     if isinstance(sink, FolderLog):
         sink.rebuild(results)
@@ -149,7 +152,7 @@ def _parser() -> argparse.ArgumentParser:
     detect.add_argument("--initial-state", help="Parquet folder of statistics to start from")
 
     replay = command(_replay, rule, source="log to read", sink="log to write")
-    replay.add_argument("--topics", type=channel_list, help="comma-separated; all by default")
+    replay.add_argument("--topics", type=channel_list, help="comma-separated; by default all but the result topics")
 
     daily = command(_daily, rule, archive="Parquet table of readings", folder="where state and outliers are kept")
     daily.add_argument("--day", type=datetime.date.fromisoformat, required=True, help="UTC date of arrival")

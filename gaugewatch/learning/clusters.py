@@ -14,7 +14,8 @@ def cluster(rows: DataFrame, vector: str, size: int, clusters: int, starts: int
     The vectors have ``size`` finite elements. Of several random starts, the one with the tightest clusters is kept.
     """
     rows = materialize(rows)
-    if rows.isEmpty():
+    # Spark's k-means fails on fewer than two different points.
+    if not rows.agg(F.min(vector) < F.max(vector)).first()[0]:
         assigned = rows.withColumn("cluster_no", F.lit(0))
     else:
         learner = KMeans(k=clusters, predictionCol="cluster_no", maxIter=40, tol=1e-2)

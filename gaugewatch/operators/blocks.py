@@ -16,8 +16,11 @@ from gaugewatch.sources.folders import materialize
 BLOCK = "_block"
 BLOCK_ROWS_SETTING = "spark.gaugewatch.blockRows"
 
-MIN_BLOCK_ROWS = 50_000
-MAX_BLOCK_ROWS = 2_000_000
+# A series is long if it exceeds one core's share of the rows, taken within these limits: below the first, cutting
+# costs more than it saves, and the second keeps a series within a task's memory.
+MIN_LONG_SERIES = 200_000
+MAX_SHORT_SERIES = 4_000_000
+BLOCKS_PER_SHARE = 4
 # Bounds the cuts, and so the per-block summaries, that are broadcast. Beyond it, blocks grow instead of multiplying.
 MAX_CUTS = 1_000_000
 
@@ -53,7 +56,7 @@ def assign_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     if found is None:
         return rows
     cuts, search_depth = found
-    same_series = [F.col(key).eqNullSafe(F.col("_series")[key]) for key in keys]
+    same_series = [F.col(key).eqNullSafe(F.col(f"_series.k{index}")) for index, key in enumerate(keys)]
     rows = rows.join(F.broadcast(cuts), same_series, "left")
     rows = rows.withColumns({"_position": F.when(F.isnotnull("_cuts"), position(order)), "_passed": F.lit(0)})
     passed = F.col("_passed")
@@ -67,42 +70,36 @@ def assign_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 
 
 def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, int] | None:
-    """Per long series the sorted positions at which its later blocks start, and how many halvings search them."""
+    """The cuts of the long series, and how many halvings it takes to search those of one; None if none is long."""
     spark = rows.sparkSession
     fixed_rows = int(spark.conf.get(BLOCK_ROWS_SETTING, "0"))
     if not fixed_rows and _estimated_bytes(rows) <= _SMALL_INPUT_BYTES:
         return None
 
-    rate = min(1.0, _SAMPLES_PER_BLOCK / (fixed_rows or MIN_BLOCK_ROWS))
-    sample = rows.sample(rate, seed=0).select(F.struct(*keys).alias("_series"), position(order).alias("_position"))
-    sample = materialize(sample)
+    rate = min(1.0, _SAMPLES_PER_BLOCK / (fixed_rows or MIN_LONG_SERIES / BLOCKS_PER_SHARE))
+    series = F.struct(*(F.col(key).alias(f"k{index}") for index, key in enumerate(keys)))
+    sample = materialize(rows.sample(rate, seed=0).select(series.alias("_series"), position(order).alias("_position")))
     sampled, longest = sample.groupBy("_series").count().agg(F.sum("count"), F.max("count")).first()
     if not sampled:
         return None
-    block_rows = fixed_rows or _fair_block_rows(sampled / rate, cores(spark))
-    stride = max(round(block_rows * rate), 2 * sampled // MAX_CUTS + 1)
-    if longest <= stride:
+
+    share = min(MAX_SHORT_SERIES, max(MIN_LONG_SERIES, sampled / rate / cores(spark)))
+    if longest <= rate * (fixed_rows or share):
         return None
-    search_depth = (2 * longest // stride).bit_length()
+    stride = max(round(rate * (fixed_rows or share / BLOCKS_PER_SHARE)), 2 * sampled // MAX_CUTS + 1)
+    return _cut_every(sample, stride), (2 * longest // stride).bit_length()
+
 
+def _cut_every(sample: DataFrame, stride: int) -> DataFrame:
+    """Per series with over ``stride`` sampled rows, the sorted positions at which its later blocks start."""
     if stride > _SAMPLES_PER_BLOCK:
         sample, stride = sample.sample(_SAMPLES_PER_BLOCK / stride, seed=_SECOND_SEED), _SAMPLES_PER_BLOCK
     rank = F.row_number().over(Window.partitionBy("_series").orderBy("_position")) - 1
-    cuts = (
-        sample.withColumn("_rank", rank)
-        .where((F.col("_rank") > 0) & (F.col("_rank") % stride == 0))
-        .limit(MAX_CUTS)
-        .repartition(1)
-        .groupBy("_series")
-        .agg(F.sort_array(F.collect_list("_position")).alias("_cuts"))
-        .withColumn("_first_block", F.monotonically_increasing_id() * _BLOCKS_PER_SERIES)
-    )
-    return materialize(cuts), search_depth
-
-
-def _fair_block_rows(total_rows: float, task_slots: int) -> float:
-    """A quarter of one core's share of the rows, within limits that make a task worthwhile and fit its memory."""
-    return min(MAX_BLOCK_ROWS, max(MIN_BLOCK_ROWS, total_rows / task_slots / 4))
+    cuts = sample.withColumn("_rank", rank).where((F.col("_rank") > 0) & (F.col("_rank") % stride == 0))
+    # The stride aims at half the bound. Should it be reached anyway, a missing cut only makes a block longer.
+    per_series = cuts.limit(MAX_CUTS).repartition(1).groupBy("_series")
+    listed = per_series.agg(F.sort_array(F.collect_list("_position")).alias("_cuts"))
+    return materialize(listed.withColumn("_first_block", F.monotonically_increasing_id() * _BLOCKS_PER_SERIES))
 
 
 def _estimated_bytes(rows: DataFrame) -> int:

@@ -4,14 +4,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugewatch.functions.times import HOUR, period_no
+from gaugewatch.operators.joins import broadcast_if_small
 from gaugewatch.operators.ranks import medians
 from gaugewatch.operators.readings import power_use
 from gaugewatch.session import shuffle_tasks
 from gaugewatch.sources.folders import materialize
 
-MAX_BROADCAST_HOURS = 1_000_000
-_ROUNDS_PER_PLAN = 3
-
 
 def fit_gains(readings: DataFrame, rounds: int = 10) -> DataFrame:
     """Fit "hourly median of power use = device's gain x hour's shared signal" by alternating least squares.
@@ -22,18 +20,17 @@ def fit_gains(readings: DataFrame, rounds: int = 10) -> DataFrame:
     cells = medians(hourly, ["producer_id", "hour"], "reading_value", "arrival_no")
     cells = cells.repartition(shuffle_tasks(cells.sparkSession), "producer_id").sortWithinPartitions("producer_id")
     cell, gain, signal = F.col("median"), F.col("gain"), F.col("signal")
+    # A device has one cell per hour, however much it sends.
     device = Window.partitionBy("producer_id")
+    best_signal = _ratio(F.sum(cell * gain), F.sum(gain * gain))
+    best_gain = _ratio(F.sum(cell * signal).over(device), F.sum(signal * signal).over(device))
 
     cells.persist()
     try:
-        few_hours = cells.select("hour").distinct().count() <= MAX_BROADCAST_HOURS
         fitted = cells.withColumn("gain", F.lit(1.0))
-        for round_no in range(1, rounds + 1):
-            signals = fitted.groupBy("hour").agg(_ratio(F.sum(cell * gain), F.sum(gain * gain)).alias("signal"))
-            if round_no % _ROUNDS_PER_PLAN == 0:
-                signals = materialize(signals)
-            best_gain = _ratio(F.sum(cell * signal).over(device), F.sum(signal * signal).over(device))
-            fitted = cells.join(F.broadcast(signals) if few_hours else signals, "hour").withColumn("gain", best_gain)
+        for _ in range(rounds):
+            signals = broadcast_if_small(fitted.groupBy("hour").agg(best_signal.alias("signal")))
+            fitted = cells.join(signals, "hour").withColumn("gain", best_gain)
         gains = fitted.groupBy("producer_id").agg(F.count("*").alias("n_hours"), F.first(gain).alias("fitted_gain"))
         return materialize(gains)
     finally:

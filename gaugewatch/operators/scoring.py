@@ -21,7 +21,7 @@ from gaugewatch.operators.joins import look_up
 from gaugewatch.operators.readings import ARRIVAL_ORDER, MEASURING_ORDER, SERIES, attributed
 from gaugewatch.operators.series import Series
 
-SCORE_COLUMNS = ("history", "state", "n_prior", "score", "is_outlier")
+SCORE_COLUMNS = ("moments_before", "moments_after", "n_prior", "score", "is_outlier")
 
 
 @dataclass(frozen=True)
@@ -57,10 +57,12 @@ def score(
 ) -> DataFrame:
     """Score any table that has keys, an order and a numeric value. Rows with a null key or value are left out.
 
-    Adds ``n_prior``, ``score`` and ``is_outlier``, and the series' moments before the row as ``history`` and after it
-    as ``state``. ``initial`` continues series from the keys, ``n``, ``mean`` and ``m2`` of an earlier run; any other
-    columns that it has are added to the rows.
+    Adds ``n_prior``, ``score`` and ``is_outlier``, and the series' ``moments_before`` and ``moments_after`` the row.
+    ``initial`` continues series from the keys, ``n``, ``mean`` and ``m2`` of an earlier run; any other columns that it
+    has are added to the rows. Column names are spelled as anywhere in Spark, so one with a dot needs backticks.
     """
+    if taken := [name for name in rows.columns if name.lower() in SCORE_COLUMNS]:
+        raise ValueError(f"rename these columns first, as scoring would replace them: {', '.join(taken)}")
     return score_series(Series.of(scorable(rows, keys, value), keys, order), value, rule, initial).rows
 
 
@@ -85,14 +87,20 @@ def score_series(series: Series, value: str, rule: Rule = DEFAULT_RULE, initial:
         series = series.through(_first=Farthest(finite_or_null(number)))
         origin, entered = F.zeroifnull(F.col("_first")), number
 
-    history = F.col("history")
-    series = series.before(history=Moments(entered - origin)).pin("history")
+    history = F.col("moments_before")
+    series = series.before(moments_before=Moments(entered - origin)).pin("moments_before")
     if initial is not None:
-        series = series.with_columns(history=moments.merge(moments.shifted(F.col("_stored"), -origin), history))
+        series = series.with_columns(moments_before=moments.merge(moments.shifted(F.col("_stored"), -origin), history))
     return (
-        series.with_columns(n_prior=history["n"], score=moments.detector_score(number - origin, history))
-        .with_columns(history=moments.shifted(history, origin), is_outlier=rule.flags(F.col("score"), F.col("n_prior")))
-        .with_columns(state=moments.merge(history, moments.single(entered)))
+        series.with_columns(
+            n_prior=history["n"],
+            score=moments.detector_score(number - origin, history),
+            moments_before=moments.shifted(history, origin),
+        )
+        .with_columns(
+            is_outlier=rule.flags(F.col("score"), F.col("n_prior")),
+            moments_after=moments.merge(history, moments.single(entered)),
+        )
         .drop("_first", "_stored")
     )
 
@@ -115,7 +123,7 @@ def outlier_records(scored: DataFrame, id_column: str, original: Sequence[str])
 def final_state(scored: DataFrame, keys: Sequence[str], *others: Column) -> DataFrame:
     """Each series' ``n``, ``mean`` and ``m2`` after its last row, beside any ``others`` aggregates."""
     # Picking the fields one by one keeps this a hash aggregate.
-    fields = [F.max_by(F.col("state")[field], "n_prior").alias(field) for field in ("n", "mean", "m2")]
+    fields = [F.max_by(F.col("moments_after")[field], "n_prior").alias(field) for field in ("n", "mean", "m2")]
     return scored.groupBy(*keys).agg(*fields, *others)
 
 

@@ -1,8 +1,9 @@
 """Window functions over keyed series that stay parallel when one key holds most of the rows.
 
 ``Window.partitionBy(key)`` sends each key to one task. ``Series`` cuts long series into blocks, runs the window
-within each block, and adds what the other blocks contribute from a table of one summary row per block. The rows are
-shuffled and sorted once however many steps are chained. Without a long series the plan is the plain window.
+within each block, and adds what the other blocks contribute from a table of one summary row per block. Chained steps
+share one shuffle of all rows; only those of long series are read again for the summaries. Without a long series the
+plan is the plain window.
 """
 
 from collections.abc import Sequence
@@ -25,7 +26,9 @@ class Series:
 
     Rows that tie in ``order`` stay in one block, so end it with a column that tells rows apart.
 
-    >>> Series.of(readings, ["producer_id"], ["arrival_no"]).before(previous=Nearest("reading_value")).rows
+    For example, each reading with the value before it::
+
+        Series.of(readings, ["producer_id"], ["arrival_no"]).before(previous=Nearest("reading_value")).rows
     """
 
     frame: DataFrame

@@ -1,6 +1,7 @@
 """Ready-made jobs over a folder of sensor tables.
 
 Each area's ``jobs`` module holds functions of ``(spark, data_dir)`` that return a DataFrame. A job that stores
-something does so in a new folder under ``spark.checkpoint.dir`` and returns what it reads back; a streaming job first
-runs to the end of its input. Beside the jobs lie ``.sql`` files that state their results in plain SQL, for the tests.
+something does so in a new folder under ``spark.checkpoint.dir`` and returns what it reads back; those that take a
+``folder`` can be rerun on their earlier output. A streaming job first runs to the end of its input. Beside the jobs lie
+``.sql`` files that state their results in plain SQL, for the tests.
 """

@@ -54,10 +54,11 @@ def ingest_csv_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select(archived_file_id(), "time_text", "channel", "reading_value")
 
 
-def unpivot_numeric_channels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the numeric cells of the channels on a hand-written list into one row each."""
+def unpivot_numeric_channels(
+    spark: SparkSession, data_dir: str, wanted: str | None = "use_kw , gen_kw,temp_c, heater_kw, Fridge_kw, water_l"
+) -> DataFrame:
+    """Turn the numeric cells of the channels on a hand-written list, or of all without one, into one row each."""
     wide = load(spark, data_dir, "meter_rows").select(*_METER_IDS, *METER_CHANNELS)
-    wanted = "use_kw , gen_kw,temp_c, heater_kw, Fridge_kw, water_l"
     return channels.keep_numeric(channels.unpivot_channels(wide, _METER_IDS, wanted))
 
 

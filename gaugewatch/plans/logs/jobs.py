@@ -44,9 +44,10 @@ def publish_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def replay_all_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+def replay_all_topics(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Rebuild the outlier topic from the whole log in one batch run, and return its messages."""
-    results = FolderLog(spark, Folder.for_results(spark, "replay").path, segment_rows=ARCHIVE_SEGMENT_ROWS)
+    folder = folder or Folder.for_results(spark, "outlier-topic").path
+    results = FolderLog(spark, folder, segment_rows=ARCHIVE_SEGMENT_ROWS)
     results.rebuild(replay_log(load(spark, data_dir, "sensor_messages")))
     outliers = messages.decode_outliers(results.read([messages.OUTLIER_TOPIC]))
     return outliers.select(*POSITION, "message_key", "score", "payload")
@@ -63,10 +64,11 @@ def topic_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.partition_health(load(spark, data_dir, "sensor_messages"))
 
 
-def merge_log_into_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_log_into_archive(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Upsert the log into a stored table of current readings, so that resent readings replace the old ones."""
-    work = Folder.for_results(spark, "current-readings")
-    current = CurrentReadings(spark, work / "readings", work / "set_aside")
-    current.start_from(load(spark, data_dir, "sensor_readings"))
+    folder = folder or Folder.for_results(spark, "current-readings").path
+    current = CurrentReadings(spark, f"{folder}/readings", f"{folder}/set_aside")
+    if current.table.last_commit() is None:
+        current.start_from(load(spark, data_dir, "sensor_readings"))
     current.merge(load(spark, data_dir, "sensor_messages"))
     return current.table.read()

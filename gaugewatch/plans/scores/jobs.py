@@ -16,7 +16,7 @@ _VERDICT = ("n_prior", "score", "is_outlier")
 
 def score_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score and flag every archived reading by the detector's own rule, cold start included."""
-    history = F.col("history")
+    history = F.col("moments_before")
     return scoring.score_archive(load(spark, data_dir, "sensor_readings")).select(
         "arrival_no",
         *SERIES,
@@ -32,7 +32,7 @@ def score_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def running_moments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each reading the count, mean and sum of squared deviations that the detector holds after it."""
     scored = scoring.score_archive(load(spark, data_dir, "sensor_readings"))
-    return scored.select("arrival_no", *SERIES, *moments.reported(F.col("state")))
+    return scored.select("arrival_no", *SERIES, *moments.reported(F.col("moments_after")))
 
 
 def score_true_start(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,10 +83,10 @@ def score_any_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("o_orderkey", "o_custkey", "o_totalprice", *_VERDICT)
 
 
-def daily_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_state_upsert(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Run the detector as one batch job per day of arrival, and return the state table that the runs leave."""
     readings = load(spark, data_dir, "sensor_readings")
-    detector = IncrementalDetector(spark, Folder.for_results(spark, "daily").path)
+    detector = IncrementalDetector(spark, folder or Folder.for_results(spark, "daily").path)
     for (day,) in sorted(readings.select(utc_date("arrived_at")).distinct().collect()):
         detector.run_day(readings, day)
     statistics = moments.reported(F.struct("n", "mean", "m2"))

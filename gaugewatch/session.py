@@ -44,7 +44,7 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str | int]) -
             spark.conf.set(name, str(value))
         yield
     finally:
-        for name, value in earlier.items():
+        for name, value in reversed(earlier.items()):
             if value is None:
                 spark.conf.unset(name)
             else:

@@ -1,5 +1,6 @@
 """Folders on any file system that Spark can reach, and the shared folder in which jobs keep their work."""
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -8,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugewatch.session import is_local
 
+logger = logging.getLogger(__name__)
+
 
 class Folder:
     """A folder, addressed through the session's Hadoop file system. Only names and times pass through here."""
@@ -61,15 +64,21 @@ class Folder:
     @classmethod
     def for_results(cls, spark: SparkSession, purpose: str) -> "Folder":
         """A new folder in the shared folder, for what a job writes. It outlives the session."""
-        return cls(spark, f"{shared_root(spark)}/gaugewatch-{purpose}-{uuid.uuid4().hex}").create()
+        folder = cls._new(spark, purpose)
+        logger.info("results go to %s", folder.path)
+        return folder
 
     @classmethod
     def for_scratch(cls, spark: SparkSession, purpose: str) -> "Folder":
         """A new folder in the shared folder, for working copies. It is removed when the application ends."""
-        folder = cls.for_results(spark, purpose)
+        folder = cls._new(spark, purpose)
         folder._fs.deleteOnExit(folder._at())
         return folder
 
+    @classmethod
+    def _new(cls, spark: SparkSession, purpose: str) -> "Folder":
+        return cls(spark, f"{shared_root(spark)}/gaugewatch-{purpose}-{uuid.uuid4().hex}").create()
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that all executors share, named by ``spark.checkpoint.dir``.

@@ -31,7 +31,8 @@ class Backfill:
 
     def upsert(self, stream: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Keep a keyed table current with the stream's updates, and return the table."""
-        table = KeyedTable(self.spark, self.output, stream.schema, keys)
+        # Nobody reads the table before the run ends, so it need not be compacted often.
+        table = KeyedTable(self.spark, self.output, stream.schema, keys, max_changes=256)
         drain(start(stream, table_sink(table, "update"), self.checkpoint))
         return table.read()
 

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gaugewatch.learning import faults
+from gaugewatch.learning.clusters import cluster
 from gaugewatch.learning.context import with_neighbours
 from gaugewatch.plans.models import jobs
 from gaugewatch.plans.models.jobs import TRAINING_END
@@ -120,6 +121,13 @@ def test_load_profiles_fall_into_tight_clusters(spark, request, folder):
     assert np.square(np.choose(own, distances)).sum() <= 0.6 * np.square(points - points.mean(axis=0)).sum()
 
 
+@pytest.mark.parametrize("different", [1, 2])
+def test_fewer_different_points_than_clusters(spark, different):
+    points = spark.range(6).select(F.array(F.col("id") % different * 1.0).alias("point"))
+    clustered = cluster(points, "point", size=1, clusters=4)
+    assert clustered.agg(F.count_distinct("cluster_no"), F.max("distance")).first() == (different, 0)
+
+
 def test_forecasts_beat_the_mean(spark, sample_dir):
     rows = [row for row in records(jobs.forecast_use(spark, sample_dir)) if row["actual_value"] is not None]
     model, naive = (

@@ -92,6 +92,15 @@ def test_threshold_and_least_history_are_settings(spark):
     assert_same_rows(scored.where("is_outlier").select("seq"), [(3,), (5,)])
 
 
+def test_column_names_do_not_matter_unless_they_would_be_replaced(spark, block_rows):
+    block_rows(3)
+    rows = inputs(spark, ZERO_START).toDF("state", "time.no", "Temp.in [F]")
+    scored = score(rows, ["state"], ["`time.no`"], "`Temp.in [F]`")
+    assert_scores(scored.withColumnRenamed("state", "key"), expected(ZERO_START))
+    with pytest.raises(ValueError, match="Score"):
+        score(rows.toDF("key", "seq", "Score"), ["key"], ["seq"], "Score")
+
+
 @settings(max_examples=10, deadline=None, derandomize=True, database=None)
 @given(st.lists(st.lists(st.integers(-9, 9) | st.sampled_from([0.1, 1e9, NAN, -INF]), min_size=1), min_size=8))
 def test_series_do_not_affect_each_other(spark, series):

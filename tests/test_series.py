@@ -84,7 +84,7 @@ def test_a_key_with_a_third_of_the_rows_is_cut_without_any_setting(spark):
     sizes = Series.of(rows, ["key"], ["id"]).number_blocks("block").rows.groupBy("key", "block").count()
     largest, cut_keys = sizes.agg(F.max("count"), F.count_distinct(F.when(F.col("block") > 0, F.struct("key")))).first()
     assert cut_keys == 1
-    assert largest < 2 * max(blocks.MIN_BLOCK_ROWS, 3_000_000 / spark.sparkContext.defaultParallelism)
+    assert largest < max(blocks.MIN_LONG_SERIES, 6_000_000 / spark.sparkContext.defaultParallelism)
 
 
 def test_a_series_of_a_hundred_thousand_blocks(spark, block_rows):

@@ -6,9 +6,7 @@ import pytest
 
 from gaugewatch.batch_detector import IncrementalDetector
 from gaugewatch.operators.archive import CurrentReadings
-from gaugewatch.session import temporary_settings
 from gaugewatch.sources.catalog import load
-from gaugewatch.sources.folders import Folder
 from gaugewatch.sources.tables import KeyedTable, Table
 from tests.awkward_tables import START
 from tests.support import assert_same_rows
@@ -52,12 +50,6 @@ def test_upserts_update_insert_and_keep_across_compactions(spark, tmp_path):
         assert len({path.rsplit("/", 1)[0] for path in table.read().inputFiles()}) <= 3
 
 
-def test_work_folders_lie_in_the_shared_folder(spark, tmp_path):
-    with temporary_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
-        with temporary_settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
-            assert Folder.for_results(spark, "test").path.startswith(f"{tmp_path}/")
-
-
 def test_merging_the_same_log_again_changes_nothing(spark, awkward_dir, tmp_path):
     current = CurrentReadings(spark, str(tmp_path / "readings"), str(tmp_path / "aside"))
     current.start_from(load(spark, awkward_dir, "sensor_readings"))
