@@ -16,6 +16,8 @@ NO_SIGNAL_VALUES = (0.0, -999.0)
 
 # A second fault nearby may be far larger than the outlier itself, and must not decide the shape.
 _SHAPE_LIMIT = 1.25
+# Sets a dropout as far from a dip as a dip is from a peak.
+_NO_SIGNAL_WEIGHT = 2.0
 
 
 def outlier_stretches(readings: DataFrame, reach: int = 5) -> DataFrame:
@@ -48,31 +50,32 @@ def outlier_stretches(readings: DataFrame, reach: int = 5) -> DataFrame:
 
 
 def fault_patterns(readings: DataFrame, patterns: int = 6, reach: int = 5) -> DataFrame:
-    """One row per recurring shape, commonest first, with a suggested name and the stretch that shows it best."""
-    length = 2 * reach + 1
-    stretches = outlier_stretches(readings, reach).withColumn("vector", F.array_append("shape", F.col("no_signal")))
+    """One row per recurring shape, commonest first, with a suggested name and the stretch that shows it best.
+
+    Stretches are grouped by four traits: the direction, the next reading's height, the median height afterwards, and
+    whether the outlier is a no-signal value. Whole shapes would also be grouped by where some other spike falls.
+    """
+    shape = F.col("shape")
+    lasting_height = quantile(F.sort_array(F.slice(shape, reach + 2, reach)), 0.5)
+    traits = [shape[reach], shape[reach + 1], lasting_height, _NO_SIGNAL_WEIGHT * F.col("no_signal")]
+    stretches = outlier_stretches(readings, reach).withColumn("traits", F.array(*traits))
     example = F.struct(*(F.col(name).alias(f"example_{name}") for name in ("arrival_no", *SERIES, "values")))
     summary = (
-        cluster(stretches, "vector", length + 1, patterns)
-        .groupBy("cluster_no", "centre")
+        cluster(stretches, "traits", len(traits), patterns)
+        .groupBy(F.col("cluster_no").alias("pattern_no"), _suggested_name(F.col("centre")).alias("suggested_name"))
         .agg(
             F.count("*").alias("stretches"),
             F.count_distinct("producer_id").alias("devices"),
-            F.avg("distance").alias("mean_distance"),
+            F.array(*(F.avg(shape[index]) for index in range(2 * reach + 1))).alias("mean_shape"),
             F.min_by(example, F.struct("distance", "arrival_no")).alias("example"),
         )
     )
-    centre = F.col("centre")
-    peak, afterwards = centre[reach], sum(centre[index] for index in range(reach + 1, length)) / reach
-    stays, lingers = (F.try_divide(height, peak) > 0.5 for height in (afterwards, centre[reach + 1]))
+    return summary.select("*", "example.*").drop("example").orderBy(F.desc("stretches"))
+
+
+def _suggested_name(traits: Column) -> Column:
+    peak, next_height, lasting_height, no_signal = (traits[index] for index in range(4))
+    lingers, stays = (F.try_divide(height, peak) > 0.5 for height in (next_height, lasting_height))
     kind = F.when(stays, "step").when(lingers, "burst").otherwise("spike")
     name = F.concat_ws("_", kind, F.when(peak > 0, "up").otherwise("down"))
-    return summary.select(
-        F.col("cluster_no").alias("pattern_no"),
-        F.when(centre[length] > 0.5, "dropout").otherwise(name).alias("suggested_name"),
-        "stretches",
-        "devices",
-        F.slice(centre, 1, length).alias("mean_shape"),
-        "mean_distance",
-        "example.*",
-    ).orderBy(F.desc("stretches"))
+    return F.when(no_signal > _NO_SIGNAL_WEIGHT / 2, "dropout").otherwise(name)

@@ -29,14 +29,11 @@ def inspect(messages: DataFrame, strict: bool = False) -> DataFrame:
     With ``strict``, a malformed message fails the job. A null payload does not: it is how a reading without a time
     travels.
     """
-    payload, key = F.col("payload"), F.col("msg_key").cast("string")
-    compact, fields = F.col("_compact"), F.col("_fields")
-    parsed = messages.withColumn("_compact", computed_once(wire.is_compact_reading(payload)))
-    parsed = parsed.withColumn("_fields", computed_once(F.when(~compact, wire.json_fields(payload))))
+    key, fields = F.col("msg_key").cast("string"), F.col("_fields")
     reason = (
         F.when(F.isnull("payload"), _NO_PAYLOAD)
         .when(key.isNull() | ~wire.is_uuid(key), "bad_key")
-        .when(compact, None)
+        .when(F.col("_compact"), None)
         .when(fields.isNull(), "not_object")
         .when(wire.has_unknown_field(fields), "unknown_field")
         .when(wire.has_bad_field(fields), "bad_field")
@@ -44,11 +41,9 @@ def inspect(messages: DataFrame, strict: bool = False) -> DataFrame:
     if strict:
         complaint = F.format_string("malformed message %s/%d/%d: %s", "topic", *LOG_ORDER, reason)
         reason = F.when(reason != _NO_PAYLOAD, F.raise_error(complaint)).otherwise(reason)
-    texts = F.when(compact, wire.compact_fields(payload)).otherwise(wire.reading_fields(fields))
-    judged = parsed.withColumn("reason", computed_once(reason)).withColumn("_texts", texts)
-    decoded = judged.withColumns({"device_key": key, **wire.reading_columns(F.col("_texts"))})
-    decoded = decoded.drop("_compact", "_fields", "_texts")
-    return decoded.withColumns({name: F.lower(name) for name in ("device_key", "reading_id", "producer_id")})
+    judged = _with_reading(messages).withColumn("reason", computed_once(reason)).drop("_compact", "_fields")
+    uuids = {"device_key": key, "reading_id": F.col("reading_id"), "producer_id": F.col("producer_id")}
+    return judged.withColumns({name: F.lower(text) for name, text in uuids.items()})
 
 
 def accepted(inspected: DataFrame) -> DataFrame:
@@ -84,9 +79,8 @@ def as_archived(readings: DataFrame) -> DataFrame:
 
 def read_back(messages: DataFrame) -> DataFrame:
     """Add ``message_key`` and the reading exactly as written, unvalidated, to check what a job has published."""
-    parsed = messages.withColumn("_fields", wire.json_fields(F.col("payload")))
-    columns = {"message_key": F.col("msg_key").cast("string"), **wire.reading_columns(F.col("_fields"))}
-    return parsed.withColumns(columns).drop("_fields")
+    readings = _with_reading(messages).drop("_compact", "_fields")
+    return readings.withColumn("message_key", F.col("msg_key").cast("string"))
 
 
 def reading_messages(readings: DataFrame, headers: Mapping[str, Column] | None = None) -> DataFrame:
@@ -140,6 +134,19 @@ def message(topic: Column, key: Column, payload: Column, headers: Mapping[str, C
     ]
 
 
+def _with_reading(messages: DataFrame) -> DataFrame:
+    """Add the reading's columns, whether its payload is ``_compact``, and the parsed ``_fields`` of any other."""
+    payload, compact = F.col("payload"), F.col("_compact")
+    texts = F.when(compact, wire.compact_fields(payload)).otherwise(wire.reading_fields(F.col("_fields")))
+    return (
+        messages.withColumn("_compact", computed_once(wire.is_compact_reading(payload)))
+        .withColumn("_fields", computed_once(F.when(~compact, wire.json_fields(payload))))
+        .withColumn("_texts", texts)
+        .withColumns(wire.reading_columns(F.col("_texts")))
+        .drop("_texts")
+    )
+
+
 def _source_headers() -> dict[str, Column]:
     return {
         "source_topic": F.col("topic"),

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from gaugewatch.session import cores
 from gaugewatch.sources.catalog import MESSAGE_SCHEMA
 from gaugewatch.sources.folders import Folder
 from gaugewatch.sources.segments import (
@@ -88,7 +89,9 @@ class KafkaLog:
 
     def _consumer(self, topics: Sequence[str] | None) -> dict[str, str]:
         subscription = {"subscribePattern": ".*"} if topics is None else {"subscribe": ",".join(topics)}
-        return {"startingOffsets": "earliest", "includeHeaders": "true", **subscription, **self.options}
+        # Lets all cores share the decoding of a topic with few partitions, or one busy partition.
+        spread = {"minPartitions": str(cores(self.spark))}
+        return {"startingOffsets": "earliest", "includeHeaders": "true", **spread, **subscription, **self.options}
 
     @staticmethod
     def _from_records(records: DataFrame) -> DataFrame:

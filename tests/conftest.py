@@ -1,9 +1,11 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from gaugewatch.operators.blocks import BLOCK_ROWS_SETTING
+from gaugewatch.plans.catalog import jobs
 from gaugewatch.session import get_session
 from tests import awkward_tables
 
@@ -14,8 +16,7 @@ def spark(tmp_path_factory):
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "6g",
-        # Every job here is over before the optimizing compiler could pay off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.default.parallelism": "4",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -56,3 +57,27 @@ def block_rows(spark):
     """Call it with a size to have longer series cut into blocks for the rest of the test; 0 cuts nothing."""
     yield lambda rows: spark.conf.set(BLOCK_ROWS_SETTING, str(rows))
     spark.conf.unset(BLOCK_ROWS_SETTING)
+
+
+@pytest.fixture
+def job_result(request, started_jobs, name, folder, block_size):
+    """The result of the job ``name`` over the data folder fixture ``folder``, with blocks of ``block_size`` rows."""
+    return started_jobs[request.node].result()
+
+
+@pytest.fixture(scope="module")
+def started_jobs(request, spark):
+    """Starts the jobs of all of a module's ``job_result`` tests. Jobs this small leave most cores idle otherwise."""
+
+    def run(name, data_dir, block_size):
+        session = spark.newSession()
+        session.conf.set(BLOCK_ROWS_SETTING, block_size)
+        return jobs()[name](session, data_dir).toArrow()
+
+    pool, futures = ThreadPoolExecutor(max_workers=5), {}
+    for test in request.session.items:
+        if test.module is request.module and "job_result" in test.fixturenames:
+            case = test.callspec.params
+            futures[test] = pool.submit(run, case["name"], request.getfixturevalue(case["folder"]), case["block_size"])
+    yield futures
+    pool.shutdown(cancel_futures=True)

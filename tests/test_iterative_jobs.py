@@ -9,12 +9,10 @@ from pyspark.sql import functions as F
 from gaugewatch.operators.co_outliers import co_outlier_groups
 from gaugewatch.operators.components import connected_components
 from gaugewatch.operators.multichannel import mahalanobis_scores
-from gaugewatch.plans.catalog import jobs
 from tests import awkward_tables, brute_force
 from tests.awkward_tables import START, STEP
 from tests.support import assert_same_rows
 
-JOBS = jobs()
 PER_SERIES = ["score_without_outliers", "clipped_baselines", "level_shift_segments"]
 OTHERS = [
     "fit_device_gains",
@@ -42,21 +40,15 @@ def stubborn_dir(tmp_path_factory):
 
 
 @pytest.mark.parametrize("name", PER_SERIES + OTHERS)
-def test_on_realistic_tables(spark, sample_dir, name):
-    assert_same_rows(JOBS[name](spark, sample_dir), getattr(brute_force, name)(sample_dir))
+@pytest.mark.parametrize(("folder", "block_size", "tolerance"), [("sample_dir", 0, 1e-7), ("awkward_dir", 40, 1e-5)])
+def test_jobs_equal_brute_force(request, job_result, name, folder, tolerance):
+    assert_same_rows(job_result, getattr(brute_force, name)(request.getfixturevalue(folder)), tolerance)
 
 
-@pytest.mark.parametrize("name", PER_SERIES + OTHERS)
-def test_on_awkward_tables_with_long_series_cut_into_blocks(spark, awkward_dir, block_rows, name):
-    block_rows(40)
-    assert_same_rows(JOBS[name](spark, awkward_dir), getattr(brute_force, name)(awkward_dir), tolerance=1e-5)
-
-
-@pytest.mark.parametrize("rows", [0, 40])
 @pytest.mark.parametrize("name", PER_SERIES)
-def test_series_that_take_many_rounds(spark, stubborn_dir, block_rows, name, rows):
-    block_rows(rows)
-    assert_same_rows(JOBS[name](spark, stubborn_dir), getattr(brute_force, name)(stubborn_dir))
+@pytest.mark.parametrize(("folder", "block_size"), [("stubborn_dir", 40), ("stubborn_dir", 0)])
+def test_series_that_take_many_rounds(job_result, name, stubborn_dir):
+    assert_same_rows(job_result, getattr(brute_force, name)(stubborn_dir))
 
 
 @pytest.mark.parametrize("seed", [0, 1])
