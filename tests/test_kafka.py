@@ -2,36 +2,63 @@
 
 import datetime
 import json
+import uuid
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceWriter, WriterCommitMessage
+from pyspark.sql.datasource import (
+    DataSource,
+    DataSourceReader,
+    DataSourceStreamWriter,
+    DataSourceWriter,
+    SimpleDataSourceStreamReader,
+    WriterCommitMessage,
+)
 
 from gaugewatch.operators import messages
 from gaugewatch.sources.logs import KafkaLog, open_log
+from gaugewatch.streaming.detector import start_detector
+from gaugewatch.streaming.runner import Pacing, drain
+from tests.awkward_tables import device_id
 
+DEVICE = device_id(1)
 
-@pytest.fixture(scope="module")
-def session(spark):
-    class Reader(DataSourceReader):
+
+@pytest.fixture(scope="module", autouse=True)
+def connector(spark):
+    """Its topic holds its own options and then two readings. It writes a file per task to the "server", a folder."""
+
+    def records(options):
+        payloads = [json.dumps(options), "{}", json.dumps({"value": 5, "id": DEVICE})]
+        now, headers = datetime.datetime.now(datetime.UTC), [("trace", b"first"), ("trace", b"second")]
+        return iter([(DEVICE.encode(), text.encode(), "use", 1, n, now, headers) for n, text in enumerate(payloads)])
+
+    class Configured:
         def __init__(self, options):
-            self.options = options
+            self.options = {name.lower(): value for name, value in options.items()}
 
+    class Reader(Configured, DataSourceReader):
         def read(self, partition):
-            headers = [("trace", b"first"), ("trace", b"second")]
-            yield b"key", json.dumps(self.options).encode(), "use", 1, 2, datetime.datetime.now(datetime.UTC), headers
+            return records(self.options)
 
-    class Writer(DataSourceWriter):
-        def __init__(self, options):
-            self.options = options
+    class StreamReader(Configured, SimpleDataSourceStreamReader):
+        def initialOffset(self):
+            return {"done": False}
 
-        def write(self, records):
-            sent = [[row.topic, row.key.decode(), row.value.decode(), row.headers[0].key] for row in records]
-            if sent:
-                (Path(self.options["folder"]) / sent[0][2]).write_text(json.dumps([self.options, sent]))
+        def read(self, start):
+            return iter([]) if start["done"] else records(self.options), {"done": True}
+
+    class Writer(Configured, DataSourceWriter):
+        def write(self, rows):
+            if sent := [[row.topic, row.key.decode(), row.value.decode(), row.headers[0].key] for row in rows]:
+                path = Path(self.options["kafka.bootstrap.servers"]) / f"{uuid.uuid4()}.json"
+                path.write_text(json.dumps([self.options, sent]))
             return WriterCommitMessage()
 
+    class StreamWriter(Configured, DataSourceStreamWriter):
+        write = Writer.write
+
     class Connector(DataSource):
         @classmethod
         def name(cls):
@@ -44,33 +71,51 @@ def session(spark):
             )
 
         def reader(self, schema):
-            return Reader(dict(self.options))
+            return Reader(self.options)
+
+        def simpleStreamReader(self, schema):
+            return StreamReader(self.options)
 
         def writer(self, schema, overwrite):
-            return Writer(dict(self.options))
+            return Writer(self.options)
+
+        def streamWriter(self, schema, overwrite):
+            return StreamWriter(self.options)
 
     spark.dataSource.register(Connector)
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(KafkaLog, "FORMAT", Connector.name())
-        yield spark
+        yield
+
+
+def sent_by_tasks(folder):
+    tasks = [json.loads(path.read_text()) for path in folder.glob("*.json")]
+    assert all(options["kafka.enable.idempotence"] == "true" for options, _ in tasks)
+    return [records for _, records in tasks]
 
 
-def test_records_become_messages(session):
-    message = open_log(session, "kafka://broker.invalid:9092").read(["use", "gen"]).first()
-    assert (message.topic, message.partition_no, message.msg_offset, message.msg_key) == ("use", 1, 2, b"key")
+def test_records_become_messages(spark):
+    message = open_log(spark, "kafka://broker.invalid:9092").read(["use", "gen"]).first()
+    assert (message.topic, message.partition_no, message.msg_offset, message.msg_key) == ("use", 1, 0, DEVICE.encode())
     assert message.headers == {"trace": "first"}
-    options = {name.lower(): value for name, value in json.loads(message.payload).items()}
+    options = json.loads(message.payload)
     assert options["kafka.bootstrap.servers"] == "broker.invalid:9092"
     assert (options["subscribe"], options["startingoffsets"]) == ("use,gen", "earliest")
 
 
-def test_each_key_is_sent_by_one_task_and_in_order(session, tmp_path):
+def test_each_key_is_sent_by_one_task_and_in_order(spark, tmp_path):
     number = F.col("id").cast("string")
     columns = messages.message(F.lit("use"), number.substr(-1, 1), number, {"trace": number})
-    log = KafkaLog(session, "broker.invalid:9092", {"folder": str(tmp_path)})
-    log.publish(session.range(0, 100, numPartitions=5).select(*columns))
-    tasks = [json.loads(path.read_text()) for path in tmp_path.iterdir()]
-    assert all(options["kafka.enable.idempotence"] == "true" for options, _ in tasks)
+    KafkaLog(spark, str(tmp_path)).publish(spark.range(0, 100, numPartitions=5).select(*columns))
+    tasks = sent_by_tasks(tmp_path)
     for key in range(10):
-        (sent,) = filter(None, ([record for record in records if record[1] == str(key)] for _, records in tasks))
+        (sent,) = filter(None, ([record for record in records if record[1] == str(key)] for records in tasks))
         assert sent == [["use", str(key), str(value), "trace"] for value in range(key, 100, 10)]
+
+
+def test_the_detector_reads_from_and_writes_to_one_cluster(spark, tmp_path):
+    cluster = f"kafka://{tmp_path}"
+    drain(start_detector(spark, cluster, cluster, str(tmp_path / "checkpoint"), pacing=Pacing(max_messages=77)))
+    sent = {topic: json.loads(payload) for records in sent_by_tasks(tmp_path) for topic, _, payload, _ in records}
+    assert (sent["outliers"]["id"], sent["outliers"]["stdevRation"]) == (DEVICE, "Infinity")
+    assert (sent["quarantine"]["subscribe"], sent["quarantine"]["maxoffsetspertrigger"]) == ("use", "77")
