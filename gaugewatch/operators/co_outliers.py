@@ -6,9 +6,9 @@ that:
 
 1. Prefix filter (Chaudhuri, Ganti and Kaushik, 2006). A device that needs many shared minutes can leave out its most
    crowded ones, and will still meet every partner in the rest.
-2. Signatures. Devices meet only where they share a *pair* of minutes. If more minutes are shared than there are
-   classes of minutes, two fall into one class, so a device need only list the pairs within a class. Its classes
-   halve as it gets more minutes, which keeps the list linear and includes the pairs of every finer division.
+2. Signatures. Devices meet only where they share a *pair* of minutes. Minutes are hashed into fewer classes than a
+   device needs shared minutes, so two shared ones fall into one class, and it lists only the pairs within a class.
+   That keeps its list linear. Class counts are powers of two, so a smaller partner lists the same pair too.
 3. Hubs. Under a signature, each device is first compared with one hub of about its own size. That already joins a
    crowd with a common cause into one group. Only devices outside the signature's largest group are compared further.
 """

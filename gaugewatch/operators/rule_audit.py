@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugewatch.functions.numbers import is_finite
-from gaugewatch.operators.joins import look_up
+from gaugewatch.operators.joins import broadcast_if_small, look_up
 from gaugewatch.operators.readings import ARRIVAL_ORDER, SERIES, attributed, usable
 from gaugewatch.operators.scoring import DEFAULT_RULE, SCORE_COLUMNS, TRUE_START_RULE, Rule, score_series
 from gaugewatch.operators.series import Series
@@ -35,5 +35,5 @@ def blind_series(readings: DataFrame) -> DataFrame:
     causes = harmful.groupBy(*SERIES).agg(
         F.min(arrival_no).alias("spoilt_by"), F.min_by("arrived_at", arrival_no).alias("blind_since")
     )
-    affected = look_up(rows, causes, SERIES, "inner").groupBy(*causes.columns)
+    affected = look_up(rows, broadcast_if_small(causes), SERIES, "inner").groupBy(*causes.columns)
     return affected.agg(F.count_if(arrival_no > F.col("spoilt_by")).alias("unjudged_readings"))

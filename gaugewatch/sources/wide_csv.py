@@ -21,7 +21,9 @@ from gaugewatch.sources.folders import materialize
 TIME_COLUMN = "time"
 FILE_ORDER = ("file", "split_start", "row_no")
 ALL_SUBFOLDERS = {"recursiveFileLookup": "true"}
+MAX_BROADCAST_HEADER_BYTES = 256 << 20
 
+_BYTES_PER_NAME = 16
 _DIALECT = {"quote": '"', "escape": '"'}
 # One cell and the comma that ends it: either quoted, with inner quotes doubled, or bare.
 _HEADER_CELL = r'("(?:[^"]++|"")*+"|[^,]*+),'
@@ -57,8 +59,10 @@ class WideCsv:
 
     @classmethod
     def _with_rows(cls, headers: DataFrame, paths: Sequence[str], multi_line: bool = False) -> "WideCsv":
-        width = headers.agg(F.max(F.size("names"))).first()[0] or 1
-        cells = [f"_c{index}" for index in range(width)]
+        row_bytes = F.octet_length(F.concat_ws(",", "file", "names")) + _BYTES_PER_NAME * F.size("names")
+        width, total_bytes = headers.agg(F.max(F.size("names")), F.zeroifnull(F.sum(row_bytes))).first()
+        names = F.broadcast(headers) if total_bytes <= MAX_BROADCAST_HEADER_BYTES else headers
+        cells = [f"_c{index}" for index in range(width or 1)]
         reader = headers.sparkSession.read.schema(", ".join(f"{cell} string" for cell in cells))
         rows = reader.options(header=True, multiLine=multi_line, **_DIALECT, **ALL_SUBFOLDERS).csv(list(paths))
         rows = rows.withColumns(
@@ -69,7 +73,7 @@ class WideCsv:
                 "cells": F.array(*cells),
             }
         )
-        return cls(headers, look_up(rows.drop(*cells), headers, ["file"], "inner"))
+        return cls(headers, look_up(rows.drop(*cells), names, ["file"], "inner"))
 
     def cells(self, *others: Column | str) -> DataFrame:
         """One row per data row and header name: ``channel``, ``cell`` and any ``others`` columns of the row."""

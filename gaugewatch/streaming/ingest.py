@@ -18,7 +18,10 @@ def measurement_table(spark: SparkSession, path: str) -> Table:
 def start_csv_ingest(
     spark: SparkSession, landing: str, table: str, checkpoint: str, pacing: Pacing = LIVE, max_files: int = 10_000
 ) -> StreamingQuery:
-    """Store every numeric cell of every file that lands, exactly once. Each column but the time is a channel."""
+    """Store every numeric cell of every file that lands, exactly once. Each column but the time is a channel.
+
+    Files must be complete when they appear. The table belongs to the checkpoint, whose batch numbers name its commits.
+    """
     measurements = measurement_table(spark, table)
 
     def store(lines: DataFrame, batch_no: int) -> None:

@@ -72,7 +72,10 @@ def parquet_sink(path: str, partition_by: Sequence[str] = ()) -> Sink:
 
 
 def table_sink(table: Table, output_mode: str = "append") -> Sink:
-    """Commit each batch to a table under its batch number, hence exactly once. A keyed table is upserted."""
+    """Commit each batch to a table under its batch number, hence exactly once. A keyed table is upserted.
+
+    A new checkpoint counts its batches from 0 again, so it needs a new table.
+    """
 
     def deliver(batch: DataFrame, batch_no: int) -> None:
         if table.has_commit(batch_no):

@@ -77,6 +77,18 @@ def test_a_stopped_detector_resumes_without_losing_or_repeating(spark, awkward_d
     assert set(results.read().inputFiles()) == files
 
 
+def test_a_detector_may_start_before_its_log_has_messages(spark, awkward_dir, tmp_path, checkpoint, output):
+    log, expected = FolderLog(spark, str(tmp_path / "log")), run_sql(SQL["detect_outliers_stream"], awkward_dir)
+    query = detector.start_detector(spark, log.path, output, checkpoint)
+    query.processAllAvailable()
+    log.publish(in_order(load(spark, awkward_dir, "sensor_messages"), POSITION, tasks=2))
+    # The trigger under way may have listed the folder too early, so wait for one more.
+    query.processAllAvailable()
+    drain(query)
+    outliers = messages.decode_outliers(FolderLog(spark, output).read(["outliers"]))
+    assert_same_rows(outliers.select(*expected.schema.names), expected)
+
+
 def test_a_batch_delivered_twice_to_a_writer_counts_once(spark, awkward_dir, power_log, checkpoint, output):
     writer, deliveries = detector.LatestOutliers(spark, output), []
 
