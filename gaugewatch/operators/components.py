@@ -35,6 +35,15 @@ def connected_components(edges: DataFrame, max_task_edges: int = MAX_TASK_EDGES)
     return labels
 
 
+def unite(parent: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Merge the sets that edges (two rows of nodes) connect. ``parent`` gives each node the least node of its set."""
+    while ((roots := parent[ends])[0] != roots[1]).any():
+        np.minimum.at(parent, roots.max(axis=0), roots.min(axis=0))
+        while (parent[parent] != parent).any():
+            parent = parent[parent]
+    return parent
+
+
 def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     def priority(node: str) -> Column:
         return F.struct(F.xxhash64(F.lit(seed), node).alias("hash"), F.col(node).alias("node"))
@@ -51,9 +60,4 @@ def _renamed(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
 
 def _label_in_task(edges: pd.DataFrame) -> pd.DataFrame:
     codes, nodes = pd.factorize(pd.concat([edges["a"], edges["b"]]))
-    ends, parent = codes.reshape(2, -1), np.arange(len(nodes))
-    while ((roots := parent[ends])[0] != roots[1]).any():
-        np.minimum.at(parent, roots.max(axis=0), roots.min(axis=0))
-        while (parent[parent] != parent).any():
-            parent = parent[parent]
-    return pd.DataFrame({"node": nodes, "component": nodes[parent]})
+    return pd.DataFrame({"node": nodes, "component": nodes[unite(np.arange(len(nodes)), codes.reshape(2, -1))]})

@@ -4,10 +4,11 @@ import logging
 import tempfile
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugewatch.session import is_local
+from gaugewatch.session import is_local, temporary_settings
 
 logger = logging.getLogger(__name__)
 
@@ -75,6 +76,16 @@ class Folder:
         folder._fs.deleteOnExit(folder._at())
         return folder
 
+    @classmethod
+    @contextmanager
+    def for_block(cls, spark: SparkSession, purpose: str) -> Iterator["Folder"]:
+        """A new folder in the shared folder, for working copies. It is removed when the ``with`` block ends."""
+        folder = cls._new(spark, purpose)
+        try:
+            yield folder
+        finally:
+            folder._fs.delete(folder._at(), True)
+
     @classmethod
     def _new(cls, spark: SparkSession, purpose: str) -> "Folder":
         return cls(spark, f"{shared_root(spark)}/gaugewatch-{purpose}-{uuid.uuid4().hex}").create()
@@ -101,3 +112,17 @@ def materialize(frame: DataFrame) -> DataFrame:
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_root(frame.sparkSession))
     return frame.checkpoint()
+
+
+def write_table(frame: DataFrame, path: str) -> DataFrame:
+    """Write a frame as a new Parquet table and read it back. The shuffle files that it needed are released."""
+    spark = frame.sparkSession
+    with temporary_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        frame.write.parquet(path, compression="zstd")
+    return spark.read.schema(frame.schema).parquet(path)
+
+
+def store(frame: DataFrame, folder: Folder | None = None) -> DataFrame:
+    """Like ``materialize``, but as a compressed table in a scratch folder, so that later reads can skip columns."""
+    folder = folder or Folder.for_scratch(frame.sparkSession, "table")
+    return write_table(frame, folder / uuid.uuid4().hex)
