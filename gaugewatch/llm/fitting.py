@@ -10,18 +10,12 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -logits))
 
 
-def descend(
-    gradient: Callable[[np.ndarray], np.ndarray],
-    start: np.ndarray,
-    steps: int,
-    rate: float,
-    floor: np.ndarray | float = -np.inf,
-) -> np.ndarray:
-    """Minimise by Adam (Kingma and Ba, 2015) with a rate that falls to zero, keeping the point above a floor."""
+def descend(gradient: Callable[[np.ndarray], np.ndarray], start: np.ndarray, steps: int, rate: float) -> np.ndarray:
+    """Minimise by Adam (Kingma and Ba, 2015), with a rate that falls to zero."""
     point, mean, square = start, 0.0, 0.0
     for step in range(1, steps + 1):
         slope = gradient(point)
         mean, square = 0.9 * mean + 0.1 * slope, 0.95 * square + 0.05 * slope**2
         move = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.95**step)) + 1e-8)
-        point = np.maximum(point - rate * (1 - step / steps) * move, floor)
+        point = point - rate * (1 - step / steps) * move
     return point

@@ -1,7 +1,8 @@
 """Toxicity by multiple-instance learning with a noisy-or (Maron and Lozano-Pérez, 1998; Viola and others, 2005).
 
-Each sentence gets a logistic score from its words and their stems, and a document is clean only if all its sentences
-are. Training needs labels for whole documents only, yet the sentence scores show where the offence lies.
+Words and their stems each add to the odds that their sentence is toxic, and a document is clean only if all its
+sentences are. Training needs labels for whole documents only, yet the sentence scores show where the offence lies.
+A sentence without a suspect word scores 0, so no text becomes toxic by its length alone.
 """
 
 import re
@@ -16,16 +17,24 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugewatch.llm.arrays import owners, small_batches
+from gaugewatch.llm.arrays import bounds, owners, scatter, small_batches
 from gaugewatch.llm.fitting import descend, sigmoid
 from gaugewatch.llm.frames import bounded_sample, broadcast_if_small, whole_text
 from gaugewatch.llm.words import Words, byte_set
 from gaugewatch.sources.folders import Folder, store
 
-STEM_BYTES = 5
+STEM_BYTES = (4, 5, 6)
 FEATURE_BITS = 40
-# The cost of a unit of weight, in nats. It keeps out words that explain only one document.
-SPARSITY = 0.4
+# Beliefs before training: the log odds that a feature is offensive, the share of toxic labels on the documents that
+# hold an offensive one, and the variance of a feature's log odds around what its counts alone suggest.
+PRIOR_LOG_ODDS = -11.0
+OFFENSIVE_PRECISION = 0.95
+PRIOR_VARIANCE = 8.0
+# Documents are not independent, so counts weigh at most as those of so many toxic ones, and suggest at most these
+# log odds. Anything beyond must be earned by explaining labels.
+TRUSTED_DOCUMENTS = 400
+MOST_SUSPICION = 2.0
+BASE_LOG_ODDS = -5.0
 _SENTENCE_ENDS = ".!?\n"
 _WORD_BYTES = byte_set((string.ascii_letters + string.digits).encode() + bytes(range(128, 256)))
 _SENTENCES = pa.list_(pa.struct([("start", pa.int64()), ("text", pa.string()), ("score", pa.float64())]))
@@ -33,11 +42,10 @@ _SENTENCES = pa.list_(pa.struct([("start", pa.int64()), ("text", pa.string()), (
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Weights of hashed features, and the log odds of a sentence without any and of a document without sentences."""
+    """The log odds of toxicity: of a sentence with one hashed feature, and of a document without any."""
 
     features: np.ndarray
     weights: np.ndarray
-    sentence_bias: float
     document_bias: float
 
     def judge(self, text: Column, locate_from: float = 0.3) -> Column:
@@ -56,9 +64,9 @@ class ToxicityModel:
     def _judged(self, texts: pa.Array, locate_from: float) -> pa.Array:
         sentences = _Sentences(texts)
         sentence, feature = sentences.occurrences(self.features)
-        logits = self.sentence_bias + np.bincount(sentence, self.weights[feature], len(sentences.text_no))
-        hazard = np.bincount(sentences.text_no, np.logaddexp(0, logits), len(texts))
-        scores, offending = sigmoid(logits), [[] for _ in range(len(texts))]
+        odds = np.bincount(sentence, np.exp(self.weights)[feature], len(sentences.text_no))
+        hazard = np.bincount(sentences.text_no, np.log1p(odds), len(texts))
+        scores, offending = odds / (1 + odds), [[] for _ in range(len(texts))]
         flagged = np.flatnonzero(scores >= locate_from)
         for text_no, first, count in zip(*np.unique(sentences.text_no[flagged], True, False, True), strict=True):
             parts = re.split(f"(?<=[{_SENTENCE_ENDS}])", texts[text_no].as_py())
@@ -72,7 +80,7 @@ class ToxicityModel:
 def train(documents: DataFrame, labels: DataFrame, max_rows: int = 50_000, max_features: int = 4096) -> ToxicityModel:
     """Learn from a sample of at most ``max_rows`` documents whose ``doc_id`` has a ``toxic`` label of 0 or 1.
 
-    Spark counts the sample's features and picks the ``max_features`` most telling; only their occurrences reach the
+    Spark counts the sample's features and picks the ``max_features`` most suspect; only their occurrences reach the
     fit. Null labels and ids are skipped, and of several labels the toxic one holds. Repeated documents each count, and
     a null text is empty. Without toxic examples the model finds nothing toxic.
     """
@@ -82,9 +90,12 @@ def train(documents: DataFrame, labels: DataFrame, max_rows: int = 50_000, max_f
         chosen = broadcast_if_small(store(bounded_sample(present, max_rows, "doc_id"), scratch), 9)
         sample = documents.select("doc_id", "text").join(chosen, "doc_id")
         sample = sample.select("toxic", F.make_valid_utf8(whole_text()).alias("text"))
-        n_toxic, n_clean = chosen.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
-        features = _telling_features(sample, n_toxic, n_clean, max_features)
-        return _fit(features, _bags(sample, features).toArrow())
+        n_toxic, n_rows = chosen.agg(F.count_if("toxic"), F.count("*")).first()
+        toxic_share = (n_toxic + 1) / (n_rows + 2)
+        suspects = _suspects(sample, toxic_share, max_features).toArrow()
+        features = suspects["feature"].to_numpy()
+        bags = _bags(sample, features).toArrow()
+    return _fit(features, _suspicion(suspects, bags, toxic_share), bags)
 
 
 def score_documents(documents: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> DataFrame:
@@ -110,10 +121,15 @@ class _Sentences:
         self.text_no = np.searchsorted(words.offsets, ends[filled], "right") - 1
         self.place = filled - np.searchsorted(ends, words.offsets)[self.text_no]
 
-        sentence, has_stem = owners(n_words[filled]), np.flatnonzero(words.lengths > STEM_BYTES)
-        hashes = np.concatenate([words.hashes(), ~words.hashes(STEM_BYTES)[has_stem]])
-        self.feature = (hashes >> np.uint64(64 - FEATURE_BITS)).view(np.int64)
-        self.feature_sentence = np.concatenate([sentence, sentence[has_stem]])
+        hashes, firsts = words.hashes(), bounds(n_words[filled])[:-1]
+        stems = [words.hashes(size) * np.uint64(2 * size + 1) for size in STEM_BYTES]
+        self.feature = (np.concatenate([hashes, *stems]) >> np.uint64(64 - FEATURE_BITS)).view(np.int64)
+        self.feature_sentence = np.tile(owners(n_words[filled]), 1 + len(stems))
+
+        # The least hash of a word pair, which a sentence shares with most of its edited copies.
+        before = np.roll(hashes, 1)
+        before[firsts] = 0
+        self.sketch = np.minimum.reduceat(scatter(scatter(before) + hashes), firsts).view(np.int64)
 
     def occurrences(self, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The distinct pairs of a sentence and the index of one of the features, in order."""
@@ -122,8 +138,14 @@ class _Sentences:
         return tuple(np.unique([self.feature_sentence[found], index[found]], axis=1))
 
 
-def _telling_features(sample: DataFrame, n_toxic: int, n_clean: int, max_features: int) -> np.ndarray:
-    """The features that are at least twice as common in toxic documents, by the weight of that evidence."""
+def _evidence(n_toxic: Column | np.ndarray, n_clean: Column | np.ndarray, toxic_share: float) -> Column | np.ndarray:
+    """The log likelihood ratio of a feature's being offensive rather than neutral, given its documents' labels."""
+    per_toxic, per_clean = np.log([OFFENSIVE_PRECISION / toxic_share, (1 - OFFENSIVE_PRECISION) / (1 - toxic_share)])
+    return n_toxic * float(per_toxic) + n_clean * float(per_clean)
+
+
+def _suspects(sample: DataFrame, toxic_share: float, max_features: int) -> DataFrame:
+    """The features with the most evidence against them, and how many ``toxic`` and ``clean`` documents hold each."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, 1 << 21):
@@ -137,14 +159,12 @@ def _telling_features(sample: DataFrame, n_toxic: int, n_clean: int, max_feature
 
     counts = sample.mapInArrow(count, "feature long, toxic long, clean long")
     counts = counts.groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    lift = F.col("toxic") / ((F.col("clean") + 0.5) * (n_toxic + 1) / (n_clean + 1))
-    evidence = F.col("toxic") * (F.log(lift) - 1 + 1 / lift)
-    best = counts.where((F.col("toxic") > 1) & (lift >= 2)).orderBy(evidence.desc(), "feature").limit(max_features)
-    return np.array([row.feature for row in best.collect()], np.int64)
+    evidence = _evidence(F.col("toxic"), F.col("clean"), toxic_share)
+    return counts.where(evidence > 0).orderBy(evidence.desc(), "feature").limit(max_features)
 
 
 def _bags(sample: DataFrame, features: np.ndarray) -> DataFrame:
-    """Per document: its label, its number of sentences, and the features of each sentence that has any."""
+    """Per document: its label, and for each sentence with any of the features, their indexes and its sketch."""
 
     def reduce_to_bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
@@ -153,32 +173,45 @@ def _bags(sample: DataFrame, features: np.ndarray) -> DataFrame:
             marked, firsts = np.unique(sentence, return_index=True)
             instances = pa.ListArray.from_arrays(np.append(firsts, len(feature)), feature.astype(np.int32))
             by_text = np.searchsorted(sentences.text_no[marked], np.arange(len(batch) + 1))
-            columns = {"toxic": batch["toxic"], "n_sentences": np.bincount(sentences.text_no, minlength=len(batch))}
-            yield pa.record_batch(columns | {"instances": pa.ListArray.from_arrays(by_text, instances)})
+            lists = [pa.ListArray.from_arrays(by_text, values) for values in (instances, sentences.sketch[marked])]
+            yield pa.record_batch([batch["toxic"], *lists], ["toxic", "instances", "sketches"])
+
+    return sample.mapInArrow(reduce_to_bags, "toxic boolean, instances array<array<int>>, sketches array<long>")
+
 
-    return sample.mapInArrow(reduce_to_bags, "toxic boolean, n_sentences long, instances array<array<int>>")
+def _unnested(bags: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each sentence's document, and each occurrence's sentence and feature."""
+    instances = bags["instances"].combine_chunks()
+    bag, instance = (owners(lists.value_lengths().to_numpy()) for lists in (instances, instances.flatten()))
+    return bag, instance, instances.flatten().flatten().to_numpy()
 
 
-def _fit(features: np.ndarray, bags: pa.Table) -> ToxicityModel:
-    """Maximise the labels' likelihood. Weights are never negative, so no word can excuse another."""
-    toxic, instances = bags["toxic"].to_numpy(), bags["instances"].combine_chunks()
-    n_marked, n_features = (pc.list_value_length(lists).to_numpy() for lists in (instances, instances.flatten()))
-    bag, instance, feature = owners(n_marked), owners(n_features), instances.flatten().flatten().to_numpy()
-    n_plain = bags["n_sentences"].to_numpy() - n_marked
+def _suspicion(suspects: pa.Table, bags: pa.Table, toxic_share: float) -> np.ndarray:
+    """Each suspect's log odds by its counts alone. Copies of one sentence count against it once."""
+    toxic_bags = bags.filter(bags["toxic"])
+    _, instance, feature = _unnested(toxic_bags)
+    distinct, _ = np.unique([feature, toxic_bags["sketches"].combine_chunks().flatten().to_numpy()[instance]], axis=1)
+    n_toxic = np.minimum(suspects["toxic"].to_numpy(), np.bincount(distinct, minlength=len(suspects)))
+    trust = TRUSTED_DOCUMENTS / max(len(toxic_bags), TRUSTED_DOCUMENTS)
+    evidence = trust * _evidence(n_toxic, suspects["clean"].to_numpy(), toxic_share)
+    return np.minimum(PRIOR_LOG_ODDS + evidence, MOST_SUSPICION)
+
+
+def _fit(features: np.ndarray, suspicion: np.ndarray, bags: pa.Table) -> ToxicityModel:
+    """Maximise the noisy-or likelihood of the labels, under a normal prior around each feature's suspicion.
+
+    Without that prior, an insult would get no weight if it was only ever seen beside others.
+    """
+    toxic, (bag, instance, feature) = bags["toxic"].to_numpy(), _unnested(bags)
+    prior = np.append(BASE_LOG_ODDS, suspicion)
 
     def gradient(point: np.ndarray) -> np.ndarray:
-        (sentence_bias, document_bias), weights = point[:2], point[2:]
-        logits = sentence_bias + np.bincount(instance, weights[feature], len(bag))
-        hazard = np.logaddexp(0, document_bias) + n_plain * np.logaddexp(0, sentence_bias)
-        hazard = hazard + np.bincount(bag, np.logaddexp(0, logits), len(toxic))
+        bias, feature_odds = point[0], np.exp(point[1:])
+        odds = np.bincount(instance, feature_odds[feature], len(bag))
+        hazard = np.logaddexp(0, bias) + np.bincount(bag, np.log1p(odds), len(toxic))
         by_bag = 1 + toxic / np.expm1(-hazard)
-        by_instance = by_bag[bag] * sigmoid(logits)
-        of_biases = [by_instance.sum() + by_bag @ n_plain * sigmoid(sentence_bias), by_bag.sum() * sigmoid(document_bias)]
-        return np.concatenate([of_biases, SPARSITY + np.bincount(feature, by_instance[instance], len(weights))])
-
-    def point(bias: float, weight: float) -> np.ndarray:
-        return np.concatenate([[bias, bias], np.full(len(features), weight)])
+        by_feature = np.bincount(feature, (by_bag[bag] / (1 + odds))[instance], len(features)) * feature_odds
+        return np.append(by_bag.sum() * sigmoid(bias), by_feature) + (point - prior) / PRIOR_VARIANCE
 
-    best = descend(gradient, start=point(-6.0, 0.0), steps=400, rate=0.3, floor=point(-12.0, 0.0))
-    used = best[2:] > 0
-    return ToxicityModel(features[used], best[2:][used], float(best[0]), float(best[1]))
+    best = descend(gradient, start=prior, steps=200, rate=0.2)
+    return ToxicityModel(features, best[1:], float(best[0]))
