@@ -35,6 +35,8 @@ PRIOR_VARIANCE = 8.0
 TRUSTED_DOCUMENTS = 400
 MOST_SUSPICION = 2.0
 BASE_LOG_ODDS = -5.0
+# Weaker features are dropped after the fit. In a long text, very many of them would add up to a verdict.
+LEAST_WEIGHT = -4.0
 _SENTENCE_ENDS = ".!?\n"
 _WORD_BYTES = byte_set((string.ascii_letters + string.digits).encode() + bytes(range(128, 256)))
 _SENTENCES = pa.list_(pa.struct([("start", pa.int64()), ("text", pa.string()), ("score", pa.float64())]))
@@ -214,4 +216,5 @@ def _fit(features: np.ndarray, suspicion: np.ndarray, bags: pa.Table) -> Toxicit
         return np.append(by_bag.sum() * sigmoid(bias), by_feature) + (point - prior) / PRIOR_VARIANCE
 
     best = descend(gradient, start=prior, steps=200, rate=0.2)
-    return ToxicityModel(features, best[1:], float(best[0]))
+    strong = best[1:] >= LEAST_WEIGHT
+    return ToxicityModel(features[strong], best[1:][strong], float(best[0]))
