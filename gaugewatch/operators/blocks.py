@@ -96,8 +96,8 @@ def _cut_every(sample: DataFrame, stride: int) -> DataFrame:
         sample, stride = sample.sample(_SAMPLES_PER_BLOCK / stride, seed=_SECOND_SEED), _SAMPLES_PER_BLOCK
     rank = F.row_number().over(Window.partitionBy("_series").orderBy("_position")) - 1
     cuts = sample.withColumn("_rank", rank).where((F.col("_rank") > 0) & (F.col("_rank") % stride == 0))
-    # The stride aims at half the bound. Should it be reached anyway, a missing cut only makes a block longer.
-    per_series = cuts.limit(MAX_CUTS).repartition(1).groupBy("_series")
+    # The stride leaves about half of ``MAX_CUTS`` at most.
+    per_series = cuts.repartition(1).groupBy("_series")
     listed = per_series.agg(F.sort_array(F.collect_list("_position")).alias("_cuts"))
     return materialize(listed.withColumn("_first_block", F.monotonically_increasing_id() * _BLOCKS_PER_SERIES))
 

@@ -38,7 +38,7 @@ def clipped_baselines(
     baselines = series.short().packed("items").select(*keys, clip("items.value").alias("baseline"))
     parts = [baselines.select(*keys, "baseline.*")]
     if series.is_split:
-        parts += _clip_in_rounds(materialize(series.long().rows), keys, threshold)
+        parts += _clip_in_rounds(_centred(series.long().rows, keys), keys, threshold)
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -55,15 +55,21 @@ def _clip(values: np.ndarray, threshold: float) -> tuple:
         kept = kept[~outlying]
 
 
+def _centred(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Measure values from an ``origin`` in the middle of their series, which keeps the precision of large ones."""
+    origins = rows.groupBy(*keys).agg(F.percentile_approx("value", 0.5, 100).alias("origin"))
+    return materialize(look_up(rows, origins, keys).withColumn("value", F.col("value") - F.col("origin")))
+
+
 def _clip_in_rounds(rows: DataFrame, keys: Sequence[str], threshold: float) -> Iterator[DataFrame]:
-    """The baselines of long series, yielded as they become final."""
+    """The baselines of long, centred series, yielded as they become final."""
     value, kept, least, greatest = map(F.col, ("value", "kept", "least", "greatest"))
     statistics = moments.moments_of(value).alias("kept"), F.min(value).alias("least"), F.max(value).alias("greatest")
 
     def outlying(number: Column) -> Column:
         return moments.reaches(F.round(moments.baseline_score(number, kept, min_values=1), _DECIMALS), threshold)
 
-    state = rows.groupBy(*keys).agg(F.count("*").alias("size"), *statistics)
+    state = rows.groupBy(*keys, "origin").agg(F.count("*").alias("size"), *statistics)
     for rounds in itertools.count():
         state = materialize(state)
         unfinished = outlying(least) | outlying(greatest)
@@ -72,11 +78,11 @@ def _clip_in_rounds(rows: DataFrame, keys: Sequence[str], threshold: float) -> I
             kept["n"].alias("kept"),
             (F.col("size") - kept["n"]).alias("removed"),
             F.lit(rounds).alias("rounds"),
-            kept["mean"].alias("mean_value"),
+            (F.col("origin") + kept["mean"]).alias("mean_value"),
             moments.stddev(kept).alias("stddev_value"),
         )
         if state.where(unfinished).isEmpty():
             return
-        candidates = look_up(rows, broadcast_if_small(state.where(unfinished)), keys, "inner")
+        candidates = look_up(rows.drop("origin"), broadcast_if_small(state.where(unfinished)), keys, "inner")
         survivors = candidates.where(value.between(least, greatest) & ~outlying(value))
-        state = survivors.groupBy(*keys, "size").agg(*statistics)
+        state = survivors.groupBy(*keys, "origin", "size").agg(*statistics)

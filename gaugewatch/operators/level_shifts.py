@@ -21,8 +21,8 @@ from gaugewatch.operators.series import Series
 from gaugewatch.sources.folders import materialize
 
 _SEGMENT = (*SERIES, "path")
-# Cuts whose gains agree to this many decimals are tied, and the earliest wins.
-_DECIMALS = 13
+# Gains that differ by no more than this are tied, and the earliest cut wins.
+_TIE = 1e-13
 
 
 def level_segments(readings: DataFrame, min_length: int = 12, min_gain: float = 0.25) -> DataFrame:
@@ -89,29 +89,32 @@ def _best_cut(deviations: np.ndarray, min_length: int, min_gain: float) -> int |
     if n < 2 * min_length or cost == 0:
         return None
     k = np.arange(min_length, n - min_length + 1)
-    gains = np.square(np.cumsum(deviations)[k - 1]) * n / (k * (n - k)) / cost + 10.0**-_DECIMALS
+    gains = np.square(np.cumsum(deviations)[k - 1]) * n / (k * (n - k)) / cost + _TIE
     best = gains.max()
-    return int(k[np.argmax(gains >= best - 10.0**-_DECIMALS)]) if best >= min_gain else None
+    return int(k[np.argmax(gains >= best - _TIE)]) if best >= min_gain else None
 
 
 def _cut_once(segments: Series, min_length: int, min_gain: float) -> tuple[DataFrame, DataFrame]:
     """The long segments that stay whole, described, and the rows of the others with the ``path`` of their half."""
     position = F.struct(*MEASURING_ORDER)
-    described = segments.rows.groupBy(*_SEGMENT).agg(
-        moments_of("reading_value").alias("values"),
-        F.min(position).alias("first"),
-        F.max("measured_at").alias("ended_at"),
+    first_values = segments.rows.groupBy(*_SEGMENT).agg(F.min_by("reading_value", position).alias("origin"))
+    centred, value = segments.joined(broadcast_if_small(first_values)), F.col("reading_value") - F.col("origin")
+    described = centred.rows.groupBy(*_SEGMENT, "origin").agg(
+        moments_of(value).alias("values"), F.min(position).alias("first"), F.max("measured_at").alias("ended_at")
     )
     described = materialize(described)
     n, mean, cost = (F.col("values")[field] for field in ("n", "mean", "m2"))
-    k, s = F.col("k"), F.col("s")
-    sums = segments.joined(broadcast_if_small(described.select(*_SEGMENT, "values")))
-    sums = sums.through(k=count(), s=Total(F.col("reading_value") - mean)).rows
-    gain = F.round(F.try_divide(s * s * n, k.cast("double") * (n - k) * cost), _DECIMALS)
-    allowed = sums.where(k.between(min_length, n - min_length) & (gain >= min_gain) & ~F.isnan(gain))
-    cuts = broadcast_if_small(allowed.groupBy(*_SEGMENT).agg(F.max_by(position, F.struct(gain, -k)).alias("cut")))
+    k, s, gain = F.col("k"), F.col("s"), F.col("gain")
+    sums = centred.joined(broadcast_if_small(described.select(*_SEGMENT, "values")))
+    sums = sums.through(k=count(), s=Total(value - mean)).rows.where(k.between(min_length, n - min_length))
+    rated = sums.withColumn("gain", F.try_divide(s * s * n, k.cast("double") * (n - k) * cost) + _TIE)
+    rated = materialize(rated.where((gain >= min_gain) & ~F.isnan(gain)).select(*_SEGMENT, *MEASURING_ORDER, gain))
+    best = broadcast_if_small(rated.groupBy(*_SEGMENT).agg(F.max(gain).alias("best")))
+    tied = look_up(rated, best, _SEGMENT).where(gain >= F.col("best") - _TIE)
+    cuts = broadcast_if_small(tied.groupBy(*_SEGMENT).agg(F.min(position).alias("cut")))
 
     whole = look_up(described, cuts, _SEGMENT, "left_anti")
-    whole = whole.select(*SERIES, "first", "ended_at", n.alias("readings"), mean.alias("mean_value"))
+    level = (F.col("origin") + mean).alias("mean_value")
+    whole = whole.select(*SERIES, "first", "ended_at", n.alias("readings"), level)
     half = F.concat("path", F.when(position <= F.col("cut"), "L").otherwise("R"))
     return whole, look_up(segments.rows, cuts, _SEGMENT, "inner").withColumn("path", half).drop("cut")
