@@ -1,45 +1,48 @@
 """Groups of devices that repeatedly misbehave in the same minutes.
 
 Two devices are linked if they share at least two bad minutes and at least a fifth of each one's. Pairing the devices
-of each minute would be quadratic, worst of all in the fleet-wide incidents that matter most. Three exact steps avoid
-that:
+of each minute would be quadratic, worst of all in the fleet-wide incidents that matter most. Exact steps avoid that:
 
-1. Prefix filter (Chaudhuri, Ganti and Kaushik, 2006). A device that needs many shared minutes can leave out its most
+1. Devices with the same minutes are searched once.
+2. Prefix filter (Chaudhuri, Ganti and Kaushik, 2006). A device that needs many shared minutes can leave out its most
    crowded ones, and will still meet every partner in the rest.
-2. Signatures. Devices meet only where they share a *pair* of minutes. Minutes are hashed into fewer classes than a
-   device needs shared minutes, so two shared ones fall into one class, and it lists only the pairs within a class.
-   That keeps its list linear. Class counts are powers of two, so a smaller partner lists the same pair too.
-3. Hubs. Under a signature, each device is first compared with one hub of about its own size. That already joins a
-   crowd with a common cause into one group. Only devices outside the signature's largest group are compared further.
+3. Signatures. Devices meet only where they share three minutes, or two if that already links them. Minutes are
+   hashed into so few classes that three shared ones fall into one, and a device lists only the triples within a
+   class. That keeps its list linear. Class counts are powers of two, so a smaller partner lists the same triple too.
+4. Hubs. Under a signature, each device is first compared with one hub of about its own size. That already joins a
+   crowd with a common cause into one group. Further rounds take ever more hubs from outside each signature's largest
+   group, and merge groups in between. A signature is done as soon as its devices form one group.
 """
 
+import itertools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gaugewatch.functions.draws import uniform
 from gaugewatch.functions.times import MINUTE, period_no
 from gaugewatch.operators.components import connected_components
 from gaugewatch.operators.joins import look_up
 from gaugewatch.operators.scoring import finite_outliers
+from gaugewatch.session import shuffle_tasks
 from gaugewatch.sources.folders import materialize
 
 MIN_SHARED_MINUTES = 2
 MINUTES_PER_SHARED = 5
 
-_NEEDED_PER_CLASS = 8
-_SIGNATURE = ("minute", "other_minute")
+_HUB_GROWTH = 16
 
 
 def co_outlier_groups(scored: DataFrame) -> DataFrame:
     """Each device with a finite outlier: its ``bad_minutes``, its group's least id, and the size of its group."""
     minute = period_no("arrived_at", MINUTE).alias("minute")
     devices = _minute_sets(materialize(finite_outliers(scored).select("producer_id", minute).distinct()))
-    signatures = _signatures(devices)
-    meetings = signatures.groupBy(*_SIGNATURE).count().where("count > 1").drop("count")
-    signatures = materialize(look_up(signatures, meetings, _SIGNATURE, "left_semi"))
-    hub_links = materialize(_verified(_hub_pairs(signatures), devices))
-    other_links = _verified(_pairs_across_groups(_with_component(signatures, hub_links)), devices)
+    linkable = devices.where(F.col("bad_minutes") >= MIN_SHARED_MINUTES)
+    distinct = materialize(linkable.groupBy("minutes", "bad_minutes").agg(F.min("producer_id").alias("producer_id")))
+    twins = look_up(linkable, distinct.select("minutes", F.col("producer_id").alias("b")), ["minutes"], "inner")
+    twins = twins.select(F.col("producer_id").alias("a"), "b").where(F.col("a") != F.col("b"))
 
-    members = _with_component(devices.drop("minutes"), hub_links.union(other_links))
+    members = _with_component(devices.drop("minutes"), twins.union(_spanning_links(distinct)))
     groups = members.groupBy("component").agg(F.min("producer_id").alias("group_id"), F.count("*").alias("group_size"))
     return look_up(members, groups, ["component"]).select("producer_id", "bad_minutes", "group_id", "group_size")
 
@@ -51,42 +54,78 @@ def _minute_sets(bad: DataFrame) -> DataFrame:
     return materialize(crowded.groupBy("producer_id").agg(F.count("*").alias("bad_minutes"), minutes.alias("minutes")))
 
 
+def _spanning_links(devices: DataFrame) -> DataFrame:
+    """Links ``a``, ``b`` that connect exactly what all links connect."""
+    signatures = _signatures(devices)
+    meetings = signatures.groupBy("signature").count().where("count > 1").drop("count")
+    signatures = materialize(look_up(signatures, meetings, ["signature"], "left_semi"))
+    links = materialize(_verified(_pairs_with_peer_hubs(signatures), devices))
+    for round_no in itertools.count(1):
+        unsettled = materialize(_with_hubs(_with_component(signatures, links), _HUB_GROWTH**round_no))
+        if unsettled.isEmpty():
+            return links
+        hubs = unsettled.where("is_hub").select("signature", _member().alias("other"), F.col("component").alias("own"))
+        pairs = unsettled.join(hubs, "signature").where(F.col("component") != F.col("own"))
+        links = materialize(links.union(_verified(pairs.select(_member().alias("one"), "other"), devices)))
+        signatures = unsettled.where(~F.col("is_hub")).select(*signatures.columns)
+
+
 def _signatures(devices: DataFrame) -> DataFrame:
-    """The pairs of minutes under which each device looks for partners."""
+    """The hashed pairs and triples under which each device looks for partners, and its minutes ``beyond`` them."""
     device, needed = ("producer_id", "bad_minutes"), _needed(F.col("bad_minutes"))
-    spare = F.greatest(F.floor(needed / _NEEDED_PER_CLASS), F.lit(1))
-    power_of_two_within_spare = F.pow(2, F.length(F.bin(spare)) - 1).cast("int")
-    # Linked devices share more than ``spare`` minutes within these prefixes, hence two in one class.
-    prefix = F.slice("minutes", 1, (F.col("bad_minutes") - needed + spare + 1).cast("int"))
-    listed = devices.select(*device, F.explode(prefix).alias("minute"))
-    classes = listed.groupBy(*device, F.pmod(F.hash("minute"), power_of_two_within_spare))
-    classes = classes.agg(F.sort_array(F.collect_list("minute")).alias("minutes"))
-    firsts = classes.select(*device, "minutes", F.posexplode("minutes").alias("index", "minute"))
-    return firsts.select(*device, "minute", F.explode(F.slice("minutes", 1, F.col("index"))).alias("other_minute"))
+    prefix = F.slice("minutes", 1, (F.col("bad_minutes") - _left_out(needed)).cast("int"))
+    listed = devices.select(*device, F.posexplode(prefix).alias("index", "minute"))
+    listed = listed.withColumn("class", F.pmod(F.hash("minute"), _classes(needed)))
+    # What follows is costly per byte, so keep all tasks.
+    classes = listed.repartition(shuffle_tasks(devices.sparkSession), *device, "class").groupBy(*device, "class")
+    classes = classes.agg(F.sort_array(F.collect_list(F.struct("index", "minute"))).alias("own"))
 
+    def each_before(place: str) -> Column:
+        return F.posexplode(F.slice("own.minute", 1, F.col(place)))
 
-def _hub_pairs(signatures: DataFrame) -> DataFrame:
-    levelled, level = signatures.withColumn("needed", _needed(F.col("bad_minutes"))), (*_SIGNATURE, "needed")
-    hubs = levelled.groupBy(*level).agg(F.min(_sized_device()).alias("other"))
-    return look_up(levelled, hubs, level, "inner").select(_sized_device().alias("one"), "other")
+    pairs = classes.select("*", F.posexplode("own").alias("third_at", "third"))
+    pairs = pairs.select("*", each_before("third_at").alias("second_at", "second"))
+    triples = pairs.select("*", each_before("second_at").alias("first_at", "first"))
+    beyond = (F.col("bad_minutes") - F.col("third.index") - 1).alias("beyond")
 
+    def signed(rows: DataFrame, *minutes: str) -> DataFrame:
+        return rows.select(*device, beyond, F.xxhash64(*minutes, "third.minute").alias("signature"))
 
-def _pairs_across_groups(signatures: DataFrame) -> DataFrame:
-    sizes = signatures.groupBy(*_SIGNATURE, "component").count()
-    largest = sizes.groupBy(*_SIGNATURE).agg(F.max(F.struct("count", "component"))["component"].alias("largest"))
-    outsiders = look_up(signatures, largest, _SIGNATURE, "inner").where(F.col("component") != F.col("largest"))
-    outsiders = outsiders.select(*_SIGNATURE, _sized_device().alias("other"), F.col("component").alias("outside"))
-    pairs = signatures.join(outsiders, list(_SIGNATURE)).where(F.col("component") != F.col("outside"))
-    return pairs.select(_sized_device().alias("one"), "other")
+    return signed(triples, "first", "second").union(signed(pairs.where(needed == MIN_SHARED_MINUTES), "second"))
 
 
-def _verified(pairs: DataFrame, devices: DataFrame) -> DataFrame:
-    """The pairs of devices that are linked, as columns ``a`` and ``b``."""
+def _pairs_with_peer_hubs(signatures: DataFrame) -> DataFrame:
+    levelled, level = signatures.withColumn("needed", _needed(F.col("bad_minutes"))), ("signature", "needed")
+    hubs = levelled.groupBy(*level).agg(F.min(_member()).alias("other"))
+    return look_up(levelled, hubs, level, "inner").select(_member().alias("one"), "other")
+
+
+def _with_hubs(signatures: DataFrame, n_hubs: int) -> DataFrame:
+    """The signatures that hold several groups, with about ``n_hubs`` devices outside the largest marked ``is_hub``."""
+    sizes = signatures.groupBy("signature", "component").count().groupBy("signature")
+    sizes = sizes.agg(
+        F.max(F.struct("count", "component"))["component"].alias("largest"),
+        (F.sum("count") - F.max("count")).alias("outsiders"),
+    )
+    drawn = uniform(f"hubs/{n_hubs}", "signature", "producer_id") * F.col("outsiders") < n_hubs
+    mixed = look_up(signatures, sizes.where("outsiders > 0"), ["signature"], "inner")
+    return mixed.withColumn("is_hub", drawn & (F.col("component") != F.col("largest"))).drop("largest", "outsiders")
+
+
+def _candidates(pairs: DataFrame) -> DataFrame:
+    """The different pairs that their sizes, and the places of their signature among their minutes, do not rule out."""
     smaller, larger = F.least("one", "other"), F.greatest("one", "other")
     needed = _needed(larger["bad_minutes"])
-    possible = pairs.where((smaller != larger) & (smaller["bad_minutes"] >= needed))
+    # Linked devices meet within their first 2 * classes + 1 shared minutes, and the others must follow in both.
+    enough_follow = F.least(smaller["beyond"], larger["beyond"]) >= needed - 2 * _classes(needed) - 1
+    possible = pairs.where((smaller != larger) & (smaller["bad_minutes"] >= needed) & enough_follow)
     ids = smaller["producer_id"].alias("a"), larger["producer_id"].alias("b")
-    pairs = possible.select(*ids, needed.alias("needed")).distinct()
+    return possible.select(*ids, needed.alias("needed")).distinct()
+
+
+def _verified(pairs: DataFrame, devices: DataFrame) -> DataFrame:
+    """The pairs of devices that are linked, as columns ``a`` and ``b``."""
+    pairs = _candidates(pairs)
     for end in ("a", "b"):
         minutes = devices.select(F.col("producer_id").alias(end), F.col("minutes").alias(f"of_{end}"))
         pairs = look_up(pairs, minutes, [end])
@@ -99,9 +138,20 @@ def _with_component(rows: DataFrame, links: DataFrame) -> DataFrame:
     return materialize(labelled.withColumn("component", F.coalesce("component", "producer_id")))
 
 
-def _sized_device() -> Column:
-    return F.struct("bad_minutes", "producer_id")
+def _member() -> Column:
+    return F.struct("bad_minutes", "producer_id", "beyond")
 
 
 def _needed(bad_minutes: Column) -> Column:
     return F.greatest(F.ceil(bad_minutes / MINUTES_PER_SHARED), F.lit(MIN_SHARED_MINUTES))
+
+
+def _left_out(needed: Column) -> Column:
+    """How many crowded minutes a device does without: half of the shared ones beyond the three of a signature."""
+    return F.greatest(F.floor((needed - 3) / 2), F.lit(0))
+
+
+def _classes(needed: Column) -> Column:
+    """The greatest power of two at which the shared minutes that are not left out still put three into one class."""
+    most = F.greatest(F.floor((needed - _left_out(needed) - 1) / 2), F.lit(1))
+    return F.pow(2, F.length(F.bin(most)) - 1).cast("int")

@@ -6,8 +6,10 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from gaugewatch.operators.clipping import clipped_baselines
 from gaugewatch.operators.co_outliers import co_outlier_groups
 from gaugewatch.operators.components import connected_components
+from gaugewatch.operators.level_shifts import level_segments
 from gaugewatch.operators.multichannel import mahalanobis_scores
 from tests import awkward_tables, brute_force
 from tests.awkward_tables import START, STEP
@@ -51,6 +53,22 @@ def test_series_that_take_many_rounds(job_result, name, stubborn_dir):
     assert_same_rows(job_result, getattr(brute_force, name)(stubborn_dir))
 
 
+@pytest.mark.parametrize("rows", [0, 40])
+def test_large_values_that_score_exactly_four_are_clipped_in_blocks_or_not(spark, block_rows, rows):
+    block_rows(rows)
+    values = spark.range(850).selectExpr("id % 5 AS key", "(id % 5 + 1) * 1e9d + IF(id < 50, 1, 0) AS value")
+    baselines = clipped_baselines(values, ["key"], "value")
+    assert_same_rows(baselines, [(key, 160, 10, 1, (key + 1) * 1e9, 0.0) for key in range(5)], tolerance=0)
+
+
+@pytest.mark.parametrize("rows", [0, 20])
+def test_tied_cuts_of_a_ramp_go_to_the_earliest_in_blocks_or_not(spark, block_rows, rows):
+    block_rows(rows)
+    series = "id DIV 25 AS producer_id", "'use' AS channel", "timestamp_seconds(id) AS measured_at", "id AS arrival_no"
+    ramps = spark.range(150).selectExpr(*series, "1e9d + (id DIV 25 + 1) * 0.1d + id % 25 AS reading_value")
+    assert_same_rows(level_segments(ramps).select("segment_no", "readings"), [(1, 12), (2, 13)] * 6)
+
+
 @pytest.mark.parametrize("seed", [0, 1])
 def test_links_at_the_edge_of_the_rule_are_found_among_sets_of_all_sizes(spark, seed):
     draw, minutes = random.Random(seed), {}
@@ -61,6 +79,9 @@ def test_links_at_the_edge_of_the_rule_are_found_among_sets_of_all_sizes(spark,
         minutes[f"b{pair}"] = {*shared, *draw.sample(range(3, 30_000), draw.randrange(len(own) - len(shared) + 1))}
     for device in range(120):
         minutes[f"c{device}"] = {*draw.sample(range(3), 2), *draw.sample(range(3, 500), draw.randrange(7, 25))}
+    for device in range(60):
+        minutes[f"d{device}"] = {0, 1, 2, *draw.sample(range(3, 30_000), draw.randrange(13, 18))}
+    minutes |= {"twin": minutes["a0"], "single": {1}, "other single": {1}}
     rows = [(device, START + datetime.timedelta(minutes=m), 5.0, True) for device, own in minutes.items() for m in own]
     scored = spark.createDataFrame(rows, "producer_id string, arrived_at timestamp, score double, is_outlier boolean")
     assert_same_rows(co_outlier_groups(scored), brute_force.linked_groups(minutes))
