@@ -54,6 +54,7 @@ def fault_patterns(readings: DataFrame, patterns: int = 6, reach: int = 5) -> Da
 
     Stretches are grouped by four traits: the direction, the next reading's height, the median height afterwards, and
     whether the outlier is a no-signal value. Whole shapes would also be grouped by where some other spike falls.
+    Groups that earn the same name are one pattern, so there are at most ``patterns``.
     """
     shape = F.col("shape")
     lasting_height = quantile(F.sort_array(F.slice(shape, reach + 2, reach)), 0.5)
@@ -62,8 +63,9 @@ def fault_patterns(readings: DataFrame, patterns: int = 6, reach: int = 5) -> Da
     example = F.struct(*(F.col(name).alias(f"example_{name}") for name in ("arrival_no", *SERIES, "values")))
     summary = (
         cluster(stretches, "traits", len(traits), patterns)
-        .groupBy(F.col("cluster_no").alias("pattern_no"), _suggested_name(F.col("centre")).alias("suggested_name"))
+        .groupBy(_suggested_name(F.col("centre")).alias("suggested_name"))
         .agg(
+            F.min("cluster_no").alias("pattern_no"),
             F.count("*").alias("stretches"),
             F.count_distinct("producer_id").alias("devices"),
             F.array(*(F.avg(shape[index]) for index in range(2 * reach + 1))).alias("mean_shape"),

@@ -5,22 +5,26 @@ from pyspark.sql import functions as F
 
 from gaugewatch.functions.numbers import is_finite
 from gaugewatch.operators.joins import broadcast_if_small, look_up
-from gaugewatch.operators.readings import ARRIVAL_ORDER, SERIES, attributed, usable
-from gaugewatch.operators.scoring import DEFAULT_RULE, SCORE_COLUMNS, TRUE_START_RULE, Rule, score_series
+from gaugewatch.operators.readings import ARRIVAL_ORDER, SERIES, attributed
+from gaugewatch.operators.scoring import SCORE_COLUMNS, TRUE_START_RULE, Rule, score_series
 from gaugewatch.operators.series import Series
 
 
-def compare_rules(readings: DataFrame, current: Rule = DEFAULT_RULE, proposed: Rule = TRUE_START_RULE) -> DataFrame:
-    """Per channel, how many alerts on finite readings a change of rule would keep, drop and add."""
-    series = Series.of(usable(readings), SERIES, ARRIVAL_ORDER)
-    today = score_series(series, "reading_value", current).with_columns(alerted=F.col("is_outlier"))
-    both = score_series(today.drop(*SCORE_COLUMNS), "reading_value", proposed).rows
+def cold_start_impact(readings: DataFrame, min_history: int = TRUE_START_RULE.min_history) -> DataFrame:
+    """Per channel, how many of the detector's alerts a true start would keep and drop, and how many it would add.
+
+    ``early_alerts`` counts apart those of the kept and added ones that demanding ``min_history`` would also remove.
+    """
+    series = Series.of(attributed(readings), SERIES, ARRIVAL_ORDER)
+    today = score_series(series, "reading_value").with_columns(alerted=F.col("is_outlier"))
+    both = score_series(today.drop(*SCORE_COLUMNS), "reading_value", Rule(zero_start=False)).rows
     old, new = F.col("alerted"), F.col("is_outlier")
     return both.groupBy("channel").agg(
         F.count("*").alias("readings"),
         F.count_if(old & new).alias("kept_alerts"),
         F.count_if(old & ~new).alias("dropped_alerts"),
         F.count_if(~old & new).alias("added_alerts"),
+        F.count_if(new & (F.col("n_prior") < min_history)).alias("early_alerts"),
     )
 
 

@@ -55,7 +55,7 @@ def rescore_in_time_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cold_start_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per channel the alerts that the cold start causes and hides, to decide whether to change the rule."""
-    return rule_audit.compare_rules(load(spark, data_dir, "sensor_readings"))
+    return rule_audit.cold_start_impact(load(spark, data_dir, "sensor_readings"))
 
 
 def blind_series(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -194,4 +194,5 @@ def test_planted_shapes_come_out_as_patterns(spark, tmp_path):
                 rows.append((len(rows), awkward_tables.START, name, str(device), None, None, value))
     patterns = records(jobs.discover_fault_patterns(spark, awkward_tables.write(tmp_path, {"sensor_readings": rows})))
     assert {(name, name) for name in shapes} <= {(row["suggested_name"], row["example_channel"]) for row in patterns}
+    assert len({row["suggested_name"] for row in patterns}) == len(patterns)
     assert all(len(row["example_values"]) == len(row["mean_shape"]) == 11 for row in patterns)
