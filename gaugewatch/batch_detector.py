@@ -10,13 +10,13 @@ from gaugewatch.functions.times import DAY, utc_date
 from gaugewatch.operators import messages
 from gaugewatch.operators.readings import ARRIVAL_ORDER, SERIES
 from gaugewatch.operators.scoring import DEFAULT_RULE, Rule, final_state, score
-from gaugewatch.sources.folders import materialize
+from gaugewatch.sources.folders import materialize, store
 from gaugewatch.sources.tables import KeyedTable, Table
 
 
 def replay_log(log: DataFrame, rule: Rule = DEFAULT_RULE) -> DataFrame:
     """The outlier and quarantine messages that the continuous detector would write for these messages."""
-    inspected = materialize(messages.slimmed(messages.inspect(log.drop("logged_at", "headers"))))
+    inspected = store(messages.slimmed(messages.inspect(log.drop("logged_at", "headers"))))
     scored = score(messages.accepted(inspected), messages.MESSAGE_SERIES, messages.LOG_ORDER, "reading_value", rule)
     return messages.outlier_messages(scored).unionByName(messages.dead_letters(inspected))
 

@@ -18,7 +18,7 @@ from gaugewatch.operators.messages import OUTLIER_TOPIC, QUARANTINE_TOPIC
 from gaugewatch.operators.scoring import DEFAULT_RULE, Rule
 from gaugewatch.plans.catalog import jobs
 from gaugewatch.session import get_session
-from gaugewatch.sources.logs import FolderLog, open_log
+from gaugewatch.sources.logs import FolderLog, open_log, read_client_settings
 from gaugewatch.streaming import detector
 from gaugewatch.streaming.alerts import NOTIFICATION_TOPIC
 from gaugewatch.streaming.ingest import start_csv_ingest
@@ -39,7 +39,7 @@ def _feed(options: argparse.Namespace) -> None:
     profiles = draw_profiles(spark, options.devices, options.fleet)
     for _ in range(options.passes):
         settings = options.input, options.channels, options.sink, options.partitions
-        feed_csv(spark, *settings, profiles, multi_line=options.multi_line)
+        feed_csv(spark, *settings, profiles, multi_line=options.multi_line, client=options.client_settings)
 
 
 def _detect(options: argparse.Namespace) -> None:
@@ -53,8 +53,8 @@ def _detect(options: argparse.Namespace) -> None:
         outlier_topic=options.outlier_topic,
         rule=_rule(options),
         pacing=Pacing(_interval(options), options.max_messages, options.state_partitions),
-        expected_series=options.expected_series,
         initial_state=options.initial_state,
+        client=options.client_settings,
     )
     _await(query)
 
@@ -62,10 +62,10 @@ def _detect(options: argparse.Namespace) -> None:
 def _replay(options: argparse.Namespace) -> None:
     """Score a whole retained log in one batch run. A folder sink is rebuilt; a Kafka sink is appended to."""
     spark = get_session()
-    log = open_log(spark, options.source).read(options.topics)
+    log = open_log(spark, options.source, client=options.client_settings).read(options.topics)
     readings = log.where(~log["topic"].isin(OUTLIER_TOPIC, QUARANTINE_TOPIC, NOTIFICATION_TOPIC))
     results = replay_log(readings, _rule(options))
-    sink = open_log(spark, options.sink)
+    sink = open_log(spark, options.sink, client=options.client_settings)
     if isinstance(sink, FolderLog):
         sink.rebuild(results)
     else:
@@ -136,22 +136,24 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--interval", type=float, default=LIVE.every.total_seconds(), help="seconds between batches")
     stream.add_argument("--until-drained", action="store_true", help="stop when the backlog is worked off")
 
-    feed = command(_feed, input="CSV file or folder", channels="comma-separated header names", sink="log to write")
+    kafka = argparse.ArgumentParser(add_help=False)
+    kafka.add_argument("--client-settings", type=read_client_settings, help="properties file for the Kafka clients")
+
+    feed = command(_feed, kafka, input="CSV file or folder", channels="comma-separated headers", sink="log to write")
     feed.add_argument("--partitions", type=int, required=True, help="partitions per topic of a folder log")
     feed.add_argument("--devices", type=int, default=5, help="devices that each measurement is copied to")
     feed.add_argument("--fleet", default="fleet", help="seed that fixes the devices' ids and gains")
     feed.add_argument("--passes", type=int, default=1, help="how often to send the input")
     feed.add_argument("--multi-line", action="store_true", help="let quoted cells span lines")
 
-    detect = command(_detect, rule, stream, source="log to read", sink="log to write")
+    detect = command(_detect, rule, stream, kafka, source="log to read", sink="log to write")
     detect.add_argument("--topics", type=channel_list, default=detector.DEFAULT_TOPICS, help="comma-separated")
     detect.add_argument("--outlier-topic", default=OUTLIER_TOPIC)
     detect.add_argument("--max-messages", type=int, default=LIVE.max_messages, help="cap on each batch")
-    detect.add_argument("--expected-series", type=int, default=detector.DEFAULT_EXPECTED_SERIES, help="sizes the state")
     detect.add_argument("--state-partitions", type=int, help="tasks that share the state; one per core by default")
     detect.add_argument("--initial-state", help="Parquet folder of statistics to start from")
 
-    replay = command(_replay, rule, source="log to read", sink="log to write")
+    replay = command(_replay, rule, kafka, source="log to read", sink="log to write")
     replay.add_argument("--topics", type=channel_list, help="comma-separated; by default all but the result topics")
 
     daily = command(_daily, rule, archive="Parquet table of readings", folder="where state and outliers are kept")

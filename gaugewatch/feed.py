@@ -3,20 +3,25 @@
 import logging
 import uuid
 from collections.abc import Mapping, Sequence
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugewatch.functions.numbers import parse_cell
 from gaugewatch.operators.channels import channel_list, keep_numeric
 from gaugewatch.operators.fleet import as_device_readings
-from gaugewatch.operators.messages import reading_messages
-from gaugewatch.sources.folders import materialize
-from gaugewatch.sources.logs import MessageLog, open_log
-from gaugewatch.sources.segments import LIVE_SEGMENT_ROWS, in_order
+from gaugewatch.operators.messages import read_back, reading_messages
+from gaugewatch.sources.folders import materialize, store
+from gaugewatch.sources.logs import ORDER_SCOPE, MessageLog, open_log, read_client_settings
+from gaugewatch.sources.replay import in_order
 from gaugewatch.sources.wide_csv import FILE_ORDER, TIME_COLUMN, WideCsv, cell
 
 logger = logging.getLogger(__name__)
 
+# A reconciled write has a counter for each of its topics and devices.
+_DEVICES_PER_WRITE = 32
+
 
 def feed_csv(
     spark: SparkSession,
@@ -27,26 +32,64 @@ def feed_csv(
     profiles: DataFrame,
     seed: str | None = None,
     headers: Mapping[str, Column] | None = None,
-    segment_rows: int = LIVE_SEGMENT_ROWS,
     multi_line: bool = False,
+    client: Mapping[str, str] | None = None,
 ) -> int:
     """Publish the numeric cells of CSV files, one topic per listed channel, and return the number of messages.
 
     ``channels`` is a comma-separated list of header names, and ``sink`` a log location. ``headers`` may trace each
-    message to its ``file``, ``time_text`` and ``base_value``. For the rest, see ``publish_measurements``,
+    message to its ``file``, ``time_text`` and ``base_value``. For the rest, see ``measurement_messages``,
     ``open_log`` and ``WideCsv.read``.
     """
     names = channel_list(channels or "")
     required = {"input_path": input_path, "channels": names, "sink": sink, "partitions": partitions}
     if missing := [name for name, value in required.items() if not value]:
         raise ValueError(f"the feed cannot start without: {', '.join(missing)}")
-    log = open_log(spark, sink, partitions, segment_rows)
+    log = open_log(spark, sink, partitions, client)
 
-    cells = WideCsv.read(spark, input_path, multi_line).cells(*FILE_ORDER, cell(TIME_COLUMN).alias("time_text"))
-    measurements = keep_numeric(cells.where(F.col("channel").isin(names)), "base_value")
+    csv = WideCsv.read(spark, input_path, multi_line)
+    cells = csv.cells(*FILE_ORDER, cell(TIME_COLUMN).alias("time_text"), channels=names)
+    measurements = keep_numeric(cells, "base_value").withColumn(ORDER_SCOPE, F.xxhash64("file"))
     return publish_measurements(measurements, FILE_ORDER, profiles, log, seed, headers)
 
 
+def reconciled_feed(
+    spark: SparkSession,
+    input_path: str,
+    channels: str,
+    sink: str | MessageLog,
+    profiles: DataFrame,
+    client_settings_file: str | None = None,
+) -> DataFrame:
+    """Feed CSV files into empty topics like ``feed_csv``, and account for the messages of each topic and device.
+
+    Of the cells ``offered``, some are ``dropped`` as not numeric. ``sent`` is counted as the messages are written,
+    and ``stored`` and ``stored_ids`` are read back from the log. A row is ``balanced`` if all of that adds up.
+    """
+    names = channel_list(channels)
+    log = open_log(spark, sink, client=client_settings_file and read_client_settings(client_settings_file))
+    cells = WideCsv.read(spark, input_path).cells(*FILE_ORDER, channels=names)
+    cells = store(cells.withColumns({"base_value": parse_cell(F.col("cell")), ORDER_SCOPE: F.xxhash64("file")}))
+
+    sent, devices = [], profiles.toLocalIterator()
+    while some := list(islice(devices, _DEVICES_PER_WRITE)):
+        pairs = [(topic, device.producer_id) for topic in names for device in some]
+        tally = [(F.col("topic") == topic) & (F.col("msg_key") == device.encode()) for topic, device in pairs]
+        fleet = spark.createDataFrame(some, profiles.schema)
+        counts = log.publish(measurement_messages(cells.where(F.isnotnull("base_value")), FILE_ORDER, fleet), tally)
+        sent += [(*pair, count) for pair, count in zip(pairs, counts, strict=True)]
+
+    offered = cells.groupBy(F.col("channel").alias("topic"))
+    offered = offered.agg(F.count("*").alias("offered"), F.count_if(F.isnull("base_value")).alias("dropped"))
+    stored = read_back(log.read(names)).groupBy("topic", F.col("message_key").alias("producer_id"))
+    stored = stored.agg(F.count("*").alias("stored"), F.count_distinct("reading_id").alias("stored_ids"))
+    account = spark.createDataFrame(sent, "topic string, producer_id string, sent bigint")
+    account = account.join(offered, "topic", "left").join(stored, ["topic", "producer_id"], "left").fillna(0)
+    measured, due = ("sent", "stored", "stored_ids"), F.col("offered") - F.col("dropped")
+    balanced = (F.least(*measured) == due) & (F.greatest(*measured) == due)
+    return store(account.select("topic", "producer_id", "offered", "dropped", *measured, balanced.alias("balanced")))
+
+
 def publish_measurements(
     measurements: DataFrame,
     order: Sequence[str],
@@ -55,18 +98,29 @@ def publish_measurements(
     seed: str | None = None,
     headers: Mapping[str, Column] | None = None,
 ) -> int:
-    """Publish each ``base_value`` to the topic of its ``channel`` once per profile, and return the message count.
+    """Publish ``measurement_messages``, and return how many were counted as they were written."""
+    outgoing = measurement_messages(materialize(measurements), order, profiles, seed, headers)
+    (count,) = log.publish(outgoing, tally=[F.lit(True)])
+    logger.info("published %d messages", count)
+    return count
+
 
-    ``order`` must tell the measurements of a channel apart; each device's messages follow it. Readings carry the time
-    of sending. Without a seed, every run draws new noise and new reading ids.
+def measurement_messages(
+    measurements: DataFrame,
+    order: Sequence[str],
+    profiles: DataFrame,
+    seed: str | None = None,
+    headers: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    """One message per ``base_value`` and profile, for the topic of its ``channel``.
+
+    ``order`` must tell the measurements of a channel apart; each device's messages follow it, within any
+    ``ORDER_SCOPE``. Readings carry the time of sending. Without a seed, every run draws new noise and new ids.
     """
-    measurements = materialize(measurements)
     # Sorting and headers come first, while there is still one row per measurement.
     texts = {f"_header_{name}": value.cast("string") for name, value in (headers or {}).items()}
     ordered = in_order(measurements, order).withColumns(texts)
     headers = {name.removeprefix("_header_"): F.col(name) for name in texts}
     readings = as_device_readings(ordered, profiles, (*order, "channel"), seed or uuid.uuid4().hex)
-    log.publish(reading_messages(readings.withColumn("measured_at", F.current_timestamp()), headers))
-    count = measurements.count() * profiles.count()
-    logger.info("published %d messages", count)
-    return count
+    scope = [ORDER_SCOPE] if ORDER_SCOPE in measurements.columns else []
+    return reading_messages(readings.withColumn("measured_at", F.current_timestamp()), headers, scope)

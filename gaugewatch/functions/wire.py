@@ -5,6 +5,8 @@ A reading is ``{"timestamp": <epoch ms>, "value": <number>, "id": <uuid>, "produ
 ``Infinity`` and ``-Infinity``.
 """
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -103,6 +105,19 @@ def outlier_columns(outlier: Column) -> dict[str, Column]:
     return {**reading_columns(outlier[original]), "score": outlier[score]}
 
 
+def alert_original(payload: Column) -> Column:
+    """The fields of a foreign alert's reading, as in ``json_fields``; null unless it is a JSON object."""
+    _, original, _ = OUTLIER_FIELDS
+    return F.from_json(payload.cast("string"), f"{original} map<string,string>", _STRICT_JSON)[original]
+
+
+def alert_score(payload: Column, fields: Column) -> Column:
+    """A foreign alert's score, given its ``json_fields``; null unless it is a JSON number or the text ``Infinity``."""
+    _, _, score = OUTLIER_FIELDS
+    number = F.from_json(payload.cast("string"), f"{score} double", _STRICT_JSON)[score]
+    return F.when(fields[score] == "Infinity", math.inf).otherwise(number)
+
+
 def _matches(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A(?:{pattern})\z")
 

@@ -76,11 +76,12 @@ def quality(classified: DataFrame, reviews: DataFrame) -> dict[str, float | None
 def recent_values(context: DataFrame) -> DataFrame:
     """Each series' last values, from which ``with_streamed_neighbours`` can go on."""
     latest = F.max_by(F.array_prepend("earlier", F.col("reading_value")), "arrival_no")
-    fields = [F.get("latest", index).alias(name) for index, name in enumerate(_RECENT.blank())]
+    blanks = enumerate(_RECENT.blank().items())
+    fields = [F.coalesce(F.get("latest", index), F.lit(blank)).alias(name) for index, (name, blank) in blanks]
     return context.groupBy(*SERIES).agg(latest.alias("latest")).select(*SERIES, *fields)
 
 
-def with_streamed_neighbours(readings: DataFrame, groups: int, initial: DataFrame | None = None) -> DataFrame:
+def with_streamed_neighbours(readings: DataFrame, initial: DataFrame | None = None) -> DataFrame:
     """``context.with_neighbours`` for a stream, which can only know the ``earlier`` ones."""
-    rows = remember(attributed(readings), SERIES, ARRIVAL_ORDER, [_RECENT], groups, initial=initial)
+    rows = remember(attributed(readings), SERIES, ARRIVAL_ORDER, [_RECENT], initial=initial)
     return rows.withColumn("earlier", F.array("memory.*")).drop("memory")

@@ -1,6 +1,6 @@
 """From messages to readings and back: validation, decoding and encoding."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,8 +58,11 @@ def rejected(inspected: DataFrame) -> DataFrame:
 
 
 def slimmed(inspected: DataFrame) -> DataFrame:
-    """Inspected messages without the bytes of the accepted ones, for a job that keeps them for several uses."""
-    return inspected.withColumns({name: F.when(F.isnotnull("reason"), F.col(name)) for name in ("msg_key", "payload")})
+    """Inspected messages with either their reading or their bytes, for a job that carries both kinds along."""
+    is_accepted = F.isnull("reason")
+    raw = {name: F.when(~is_accepted, F.col(name)) for name in ("msg_key", "payload")}
+    decoded = {name: F.when(is_accepted, F.col(name)) for name in ("device_key", "reading_id", "producer_id")}
+    return inspected.withColumns(raw | decoded)
 
 
 def quarantine_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -83,23 +86,29 @@ def read_back(messages: DataFrame) -> DataFrame:
     return readings.withColumn("message_key", F.col("msg_key").cast("string"))
 
 
-def reading_messages(readings: DataFrame, headers: Mapping[str, Column] | None = None) -> DataFrame:
-    """One message per reading, on the topic of its channel and keyed by its device."""
-    return readings.select(*message(F.col("channel"), F.col("producer_id"), wire.reading_payload(), headers or {}))
+def reading_messages(
+    readings: DataFrame, headers: Mapping[str, Column] | None = None, others: Sequence[str] = ()
+) -> DataFrame:
+    """One message per reading, on the topic of its channel and keyed by its device, beside any ``others`` columns."""
+    columns = message(F.col("channel"), F.col("producer_id"), wire.reading_payload(), headers or {})
+    return readings.select(*columns, *others)
 
 
 def outlier_messages(scored: DataFrame, topic: str = OUTLIER_TOPIC) -> DataFrame:
     """One message per outlier among decoded and scored messages, keyed by reading id."""
-    headers = {**_source_headers(), "device_key": F.col("device_key")}
-    columns = message(F.lit(topic), F.col("reading_id"), wire.outlier_payload(), headers)
-    return scored.where("is_outlier").select(*columns, *LOG_ORDER)
+    return scored.where("is_outlier").select(*_outlier_message(topic))
 
 
-def dead_letters(inspected: DataFrame, topic: str = QUARANTINE_TOPIC) -> DataFrame:
-    """The malformed messages, addressed to a quarantine topic with their reason in a header."""
-    headers = {**_source_headers(), "reason": F.col("reason")}
-    columns = message(F.lit(topic), F.col("msg_key"), F.col("payload"), headers)
-    return inspected.where(F.col("reason") != _NO_PAYLOAD).select(*columns, *LOG_ORDER)
+def result_messages(scored: DataFrame, outlier_topic: str = OUTLIER_TOPIC) -> DataFrame:
+    """``outlier_messages`` and ``dead_letters`` in one pass over inspected messages, the accepted ones scored."""
+    outlier, dead_letter = (F.struct(*columns) for columns in (_outlier_message(outlier_topic), _dead_letter()))
+    results = scored.where(F.col("is_outlier") | (F.col("reason") != _NO_PAYLOAD))
+    return results.select(F.inline(F.array(F.when(F.isnull("reason"), outlier).otherwise(dead_letter))))
+
+
+def dead_letters(inspected: DataFrame) -> DataFrame:
+    """The malformed messages, addressed to the quarantine topic with their reason in a header."""
+    return inspected.where(F.col("reason") != _NO_PAYLOAD).select(*_dead_letter())
 
 
 def decode_outliers(messages: DataFrame) -> DataFrame:
@@ -147,6 +156,16 @@ def _with_reading(messages: DataFrame) -> DataFrame:
     )
 
 
+def _outlier_message(topic: str) -> list[Column]:
+    headers = {**_source_headers(), "device_key": F.col("device_key")}
+    return message(F.lit(topic), F.col("reading_id"), wire.outlier_payload(), headers)
+
+
+def _dead_letter() -> list[Column]:
+    headers = {**_source_headers(), "reason": F.col("reason")}
+    return message(F.lit(QUARANTINE_TOPIC), F.col("msg_key"), F.col("payload"), headers)
+
+
 def _source_headers() -> dict[str, Column]:
     return {
         "source_topic": F.col("topic"),

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from gaugewatch.functions.times import DAY, HOUR, slot_of_day, utc_date
 from gaugewatch.operators.readings import power_use
 from gaugewatch.sources.folders import materialize
-from gaugewatch.sources.segments import in_order
+from gaugewatch.sources.replay import in_order
 
 DAY_PART = 4 * HOUR
 PARTS_PER_DAY = DAY // DAY_PART

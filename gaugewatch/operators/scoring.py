@@ -68,7 +68,12 @@ def score(
 
 def scorable(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """The rows whose keys and value are not null. NaN is a value."""
-    return rows.where(reduce(operator.and_, map(F.isnotnull, (*keys, value))))
+    return rows.where(is_scorable(keys, value))
+
+
+def is_scorable(keys: Sequence[str], value: str) -> Column:
+    """The condition of ``scorable``."""
+    return reduce(operator.and_, map(F.isnotnull, (*keys, value)))
 
 
 def score_series(series: Series, value: str, rule: Rule = DEFAULT_RULE, initial: DataFrame | None = None) -> Series:

@@ -3,20 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugewatch.feed import feed_csv, publish_measurements
+from gaugewatch.feed import feed_csv, publish_measurements, reconciled_feed
 from gaugewatch.operators import channels, fleet, messages
 from gaugewatch.operators.readings import POWER_USE
 from gaugewatch.session import listing_settings, temporary_settings
 from gaugewatch.sources.catalog import METER_CHANNELS, load
 from gaugewatch.sources.folders import Folder
 from gaugewatch.sources.logs import FolderLog
-from gaugewatch.sources.segments import ARCHIVE_SEGMENT_ROWS, BULK_SEGMENT_ROWS, halves
+from gaugewatch.sources.replay import cluster_intake, halves
 from gaugewatch.sources.tables import Table
 from gaugewatch.sources.wide_csv import WideCsv, archived_file_id, cell, restore_files
-from gaugewatch.streaming.detector import scoring_stage, start_job
+from gaugewatch.streaming.detector import StoredStatistics, start_job
 from gaugewatch.streaming.ingest import measurement_table, start_csv_ingest
 from gaugewatch.streaming.runner import BACKLOG, Pacing, batch_sink, drain
 
+_FED_CHANNELS = "use, gen, water"
 _METER_IDS = ("row_id", "site_id", "sampled_at")
 _TRACED_SCORES = (
     "producer_id string, row_id bigint, base_value double, reading_value double, score double, is_outlier boolean"
@@ -85,12 +86,11 @@ def feed_csv_to_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     feed_csv(
         spark,
         input_path=_csv_folder(spark, data_dir),
-        channels="use, gen, water",
+        channels=_FED_CHANNELS,
         sink=sink,
         partitions=2,
         profiles=load(spark, data_dir, "feed_profiles"),
         headers=trace,
-        segment_rows=ARCHIVE_SEGMENT_ROWS,
     )
     return messages.read_back(FolderLog(spark, sink).read()).select(
         messages.header("file_id", "bigint"),
@@ -104,10 +104,16 @@ def feed_csv_to_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def reconcile_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account for a feed from CSV cells to stored messages, with counts that would reveal a lost or doubled one."""
+    sink, profiles = Folder.for_results(spark, "reconciled-feed").path, load(spark, data_dir, "feed_profiles")
+    return reconciled_feed(spark, _csv_folder(spark, data_dir), _FED_CHANNELS, sink, profiles)
+
+
 def feed_and_detect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed power use to a topic and run the detector over it; return every reading with its score."""
     work = Folder.for_results(spark, "feed-and-detect")
-    log, alerts = FolderLog(spark, work / "log", segment_rows=BULK_SEGMENT_ROWS), FolderLog(spark, work / "alerts")
+    log, alerts = FolderLog(spark, work / "log"), FolderLog(spark, work / "alerts")
     profiles = load(spark, data_dir, "feed_profiles")
     wide = channels.finite_measurements(load(spark, data_dir, "meter_rows"), ["row_id"], ["use_kw"]).dropna()
     measurements = wide.select("row_id", F.lit(POWER_USE).alias("channel"), F.col("use_kw").alias("base_value"))
@@ -115,18 +121,18 @@ def feed_and_detect(spark: SparkSession, data_dir: str) -> DataFrame:
     publish_measurements(measurements, ["row_id"], profiles, log, headers=trace)
 
     scores = Table(spark, work / "scores", _TRACED_SCORES)
-    scoring = scoring_stage(work / "checkpoint", expected_series=profiles.count())
+    # So few series would keep most tasks of a stateful stream idle. The batch scorer cuts them into blocks.
+    statistics = StoredStatistics(spark, work / "state")
 
-    def traced_scoring(readings: DataFrame) -> DataFrame:
-        traced = readings.select("*", messages.header("row_id", "bigint"), messages.header("base_value", "double"))
-        return scoring(traced)
+    def traced(readings: DataFrame) -> DataFrame:
+        return readings.select("*", messages.header("row_id", "bigint"), messages.header("base_value", "double"))
 
     def store(scored: DataFrame, batch_no: int) -> None:
-        alerts.publish(messages.outlier_messages(scored), batch_no)
+        alerts.write_batch(messages.outlier_messages(scored), batch_no)
         scores.append(scored, batch_no)
 
-    pacing = Pacing(every=None, max_messages=log.batch_size)
-    drain(start_job(log, traced_scoring, batch_sink(store), work / "checkpoint", pacing=pacing))
+    pacing = Pacing(every=None, max_messages=cluster_intake(spark))
+    drain(start_job(log, traced, batch_sink(statistics.scoring(store)), work / "checkpoint", pacing=pacing))
     return scores.read()
 
 

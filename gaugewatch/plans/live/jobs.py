@@ -1,6 +1,7 @@
 """Jobs that run a stream over stored tables, to the end of its input."""
 
-from dataclasses import replace
+import datetime
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,57 +9,48 @@ from pyspark.sql import functions as F
 
 from gaugewatch.batch_detector import IncrementalDetector
 from gaugewatch.functions import moments
-from gaugewatch.functions.times import HOUR, period_no
 from gaugewatch.operators import messages
+from gaugewatch.operators.joins import look_up
 from gaugewatch.operators.messages import LOG_ORDER, OUTLIER_TOPIC
 from gaugewatch.operators.quality import SILENCE_LIMIT
 from gaugewatch.operators.readings import ARRIVAL_ORDER, POWER_MADE, POWER_USE, RECEIPT_ORDER, SERIES, attributed, timed
 from gaugewatch.operators.reshape import calibrate
-from gaugewatch.sources.catalog import load
+from gaugewatch.sources.catalog import load, load_topic
 from gaugewatch.sources.folders import Folder
-from gaugewatch.sources.logs import POSITION, FolderLog
-from gaugewatch.sources.segments import (
-    BULK_SEGMENT_ROWS,
-    REPLAY_INTAKE,
-    SegmentTable,
-    cluster_intake,
-    halves,
-    in_order,
-    replay,
-)
+from gaugewatch.sources.logs import POSITION, ExportedLog, FolderLog
+from gaugewatch.sources.replay import Replay, bulk_intake, halves
 from gaugewatch.sources.tables import Table
 from gaugewatch.streaming import aggregates, alerts, detector
-from gaugewatch.streaming.backfill import Backfill, estimate_keys
+from gaugewatch.streaming.alert_ingest import FlaggedReadings, start_alert_ingest
+from gaugewatch.streaming.backfill import Backfill
 from gaugewatch.streaming.catch_up import IntakeLedger
 from gaugewatch.streaming.lag import LagMonitor
-from gaugewatch.streaming.memory import Expiry, key_groups
+from gaugewatch.streaming.memory import Expiry
+from gaugewatch.streaming.repair import RepairableDetector
 from gaugewatch.streaming.runner import LIVE, Pacing, batch_sink, drain, parquet_sink, start, table_sink
 from gaugewatch.streaming.scoring import drop_redeliveries, fading_scores, score_stream
 
+REPAIR_TIME = datetime.datetime(2024, 3, 8, 18, tzinfo=datetime.UTC)
+
 _VERDICT = ("n_prior", "score", "is_outlier")
 _LOGGING_ORDER = ("logged_at", *POSITION)
 
 
 def detect_outliers_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the continuous detector over the power topic in one-second batches, and return the outliers it published."""
-    run, exported = Backfill(spark, "detector"), _topic(spark, data_dir, POWER_USE)
-    log = FolderLog.restore(exported)
-    pacing, series = Pacing(max_messages=log.batch_size), estimate_keys(exported, ["msg_key"])
-    drain(detector.start_detector(spark, log.path, run.output, run.checkpoint, pacing=pacing, expected_series=series))
+    run = Backfill(spark, "detector")
+    drain(detector.start_detector(spark, _log(spark, data_dir), run.output, run.checkpoint))
     outliers = messages.decode_outliers(FolderLog(spark, run.output).read([OUTLIER_TOPIC]))
     return outliers.select(*LOG_ORDER, "message_key", "measured_at", "reading_value", "producer_id", "score")
 
 
 def detect_outliers_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop the detector halfway through the log and resume it; return each device's statistics and outlier count."""
-    run, exported = Backfill(spark, "restart"), _topic(spark, data_dir, POWER_USE)
-    log = FolderLog(spark, Folder.for_scratch(spark, "log").path, segment_rows=BULK_SEGMENT_ROWS)
-    pacing, series = _backlog_of(log), estimate_keys(exported, ["msg_key"])
-    resume = partial(
-        detector.start_detector, spark, log.path, run.output, run.checkpoint, pacing=pacing, expected_series=series
-    )
+    run, exported = Backfill(spark, "restart"), _log(spark, data_dir).read([POWER_USE])
+    log = FolderLog(spark, Folder.for_scratch(spark, "log").path)
+    resume = partial(detector.start_detector, spark, log.path, run.output, run.checkpoint, pacing=_in_bulk(exported))
     for half in halves(exported, LOG_ORDER):
-        log.publish(in_order(half, LOG_ORDER))
+        log.publish(half)
         drain(resume())
     # With nothing new to read, this one writes nothing.
     drain(resume())
@@ -71,89 +63,110 @@ def detect_outliers_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_warm_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start the detector from statistics computed over the archive, so that known devices have no cold start."""
-    run, exported = Backfill(spark, "warm-start"), _topic(spark, data_dir, POWER_USE)
+    run, exported = Backfill(spark, "warm-start"), _log(spark, data_dir).read([POWER_USE])
     archive = load(spark, data_dir, "sensor_readings").where(F.col("channel") == POWER_USE)
     detector.archive_state(archive).write.parquet(run.folder / "state")
-    series = max(estimate_keys(archive, SERIES), estimate_keys(exported, ["msg_key"]))
-    score = detector.scoring_stage(run.checkpoint, expected_series=series, initial_state=run.folder / "state")
-    readings = messages.decode(replay(exported, POSITION)).select(*POSITION, "device_key", "reading_value")
-    return run.append(score(readings).select(*LOG_ORDER, "device_key", *_VERDICT))
+    score = detector.scoring_stage(initial_state=run.folder / "state")
+    replay = Replay.of(exported, POSITION, ["msg_key"])
+    readings = messages.decode(replay.stream).select(*POSITION, "device_key", "reading_value")
+    return run.append(replay, score(readings).select(*LOG_ORDER, "device_key", *_VERDICT))
+
+
+def repair_detector_state(spark: SparkSession, data_dir: str, stop_at: datetime.datetime = REPAIR_TIME) -> DataFrame:
+    """Stop the detector, rebuild the statistics that non-finite values have spoilt, and let it go on from them."""
+    exported, partition = _log(spark, data_dir).read(), POSITION[:2]
+    stops = exported.where(F.col("logged_at") >= stop_at).groupBy(*partition).agg(F.min("msg_offset").alias("stop"))
+    marked = look_up(exported, stops, partition)
+    is_later = F.isnotnull("stop") & (F.col("msg_offset") >= F.col("stop"))
+
+    log, pacing = FolderLog(spark, Folder.for_scratch(spark, "log").path), _in_bulk(exported)
+    live = RepairableDetector(log, load(spark, data_dir, "sensor_readings"), Folder.for_results(spark, "repair").path)
+    log.publish(marked.where(~is_later))
+    drain(live.start(pacing))
+    live.repair()
+    log.publish(marked.where(is_later))
+    drain(live.start(pacing))
+    return live.scores.read().drop("reading_value")
+
+
+def ingest_outlier_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consume the outlier topic, with a restart halfway, into a table that holds each flagged reading once."""
+    run, log = Backfill(spark, "flagged"), FolderLog(spark, Folder.for_scratch(spark, "log").path)
+    for half in halves(load_topic(spark, data_dir, "outlier_messages", OUTLIER_TOPIC), LOG_ORDER):
+        log.publish(half)
+        drain(start_alert_ingest(spark, log, run.output, run.checkpoint, pacing=_in_bulk(half, keys=())))
+    return FlaggedReadings(spark, run.output).table.read()
 
 
 def stream_custom_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run a stage of one's own between the standard source and sink: here, dividing by each device's rated gain."""
-    run, log = Backfill(spark, "custom-stage"), FolderLog.restore(_topic(spark, data_dir, POWER_USE), REPLAY_INTAKE)
+    run, log = Backfill(spark, "custom-stage"), _log(spark, data_dir)
     schema = (
         "partition_no bigint, msg_offset bigint, device_key string, site_id bigint, reading_value double, "
         "calibrated_value double"
     )
     output = Table(spark, run.output, schema)
     stage = partial(calibrate, devices=load(spark, data_dir, "devices"))
-    drain(detector.start_job(log, stage, table_sink(output), run.checkpoint, pacing=_backlog_of(log)))
+    drain(detector.start_job(log, stage, table_sink(output), run.checkpoint, pacing=_in_bulk(log.read(), keys=())))
     return output.read()
 
 
 def stream_custom_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliver the outliers through a writer of one's own: here, one that upserts each device's latest outlier."""
-    run, exported = Backfill(spark, "custom-sink"), _topic(spark, data_dir, POWER_USE)
-    log, writer = FolderLog.restore(exported, REPLAY_INTAKE), detector.LatestOutliers(spark, run.output)
-    outliers = detector.outlier_stage(run.checkpoint, expected_series=estimate_keys(exported, ["msg_key"]))
-    drain(detector.start_job(log, outliers, batch_sink(writer), run.checkpoint, pacing=_backlog_of(log)))
+    run, log = Backfill(spark, "custom-sink"), _log(spark, data_dir)
+    outliers, writer = detector.scoring_stage(only_outliers=True), detector.LatestOutliers(spark, run.output)
+    drain(detector.start_job(log, outliers, batch_sink(writer), run.checkpoint, pacing=_in_bulk(log.read([POWER_USE]))))
     return writer.table.read()
 
 
 def stream_backlog_catch_up(spark: SparkSession, data_dir: str, pacing: Pacing = LIVE) -> DataFrame:
     """Work off the retained log in timed batches with a cap on intake, and say which batch took each message."""
     run = Backfill(spark, "catch-up")
-    log = FolderLog.restore(load(spark, data_dir, "sensor_messages"), pacing.max_messages)
     ledger = IntakeLedger(spark, run.output)
-    ledger.catch_up(log, run.checkpoint, replace(pacing, max_messages=log.batch_size))
+    ledger.catch_up(_log(spark, data_dir), run.checkpoint, pacing)
     return ledger.receipts.read()
 
 
 def stream_detection_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monitor the running detector: per batch and partition, its intake rate, unread backlog and delay to alerts."""
-    run, exported = Backfill(spark, "lag"), _topic(spark, data_dir, POWER_USE)
-    log = FolderLog.restore(exported)
+    run, log = Backfill(spark, "lag"), _log(spark, data_dir)
     monitor = LagMonitor(spark, log, run.folder / "progress")
-    stage = detector.scoring_stage(run.checkpoint, expected_series=estimate_keys(exported, ["msg_key"]))
-    drain(monitor.start(stage, FolderLog(spark, run.output).publish, run.checkpoint, _backlog_of(log)))
+    # Even a short backlog is taken in several batches, so that the report shows it shrink.
+    pacing = Pacing(every=None, max_messages=min(LIVE.max_messages, log.read([POWER_USE]).count() // 2 + 1))
+    drain(monitor.start(detector.scoring_stage(), FolderLog(spark, run.output).write_batch, run.checkpoint, pacing))
     return monitor.report()
 
 
 def stream_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every reading of every channel as it streams in, carrying each series' statistics between batches."""
-    run, readings = Backfill(spark, "scores"), _readings(spark, data_dir)
-    stream, groups = replay(readings, ARRIVAL_ORDER), run.key_groups(readings, SERIES)
-    scored = score_stream(stream, SERIES, ARRIVAL_ORDER, "reading_value", groups)
-    return run.append(scored.select("arrival_no", *SERIES, *_VERDICT))
+    replay = Replay.of(_readings(spark, data_dir), ARRIVAL_ORDER, SERIES)
+    scored = score_stream(replay.stream, SERIES, ARRIVAL_ORDER, "reading_value")
+    return Backfill(spark, "scores").append(replay, scored.select("arrival_no", *SERIES, *_VERDICT))
 
 
 def stream_state_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score with bounded state: forget a series after eight silent hours, and start it afresh when it returns."""
-    run, readings = Backfill(spark, "expiry"), _readings(spark, data_dir, "arrived_at")
-    stream, groups = replay(readings, RECEIPT_ORDER), run.key_groups(readings, SERIES)
+    replay = Replay.of(_readings(spark, data_dir, "arrived_at"), RECEIPT_ORDER, SERIES)
     expiry = Expiry("arrived_at", SILENCE_LIMIT)
-    scored = score_stream(stream, SERIES, RECEIPT_ORDER, "reading_value", groups, expiry=expiry)
-    return run.append(scored.select("arrival_no", *SERIES, *_VERDICT))
+    scored = score_stream(replay.stream, SERIES, RECEIPT_ORDER, "reading_value", expiry=expiry)
+    return Backfill(spark, "expiry").append(replay, scored.select("arrival_no", *SERIES, *_VERDICT))
 
 
 def stream_fading_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score a stream against exponentially fading statistics, so that each baseline follows slow changes."""
-    run, readings = Backfill(spark, "fading"), _readings(spark, data_dir)
-    scored = fading_scores(replay(readings, ARRIVAL_ORDER), run.key_groups(readings, SERIES))
-    return run.append(scored.select("arrival_no", *SERIES, "faded_mean", "score", "is_outlier"))
+    replay = Replay.of(_readings(spark, data_dir), ARRIVAL_ORDER, SERIES)
+    scored = fading_scores(replay.stream).select("arrival_no", *SERIES, "faded_mean", "score", "is_outlier")
+    return Backfill(spark, "fading").append(replay, scored)
 
 
 def stream_detect_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect outliers with redeliveries removed, so that a resent reading neither alerts twice nor counts twice."""
     run, readings = Backfill(spark, "deduplicated"), attributed(_readings(spark, data_dir, "arrived_at", "reading_id"))
-    ids_per_hour = readings.groupBy(period_no("arrived_at", HOUR)).count().agg(F.max("count")).first()[0]
-    groups = key_groups(spark, run.checkpoint, ids_per_hour or 0)
-    fresh = drop_redeliveries(replay(readings, RECEIPT_ORDER), groups)
-    # Spark allows one Python state operator per stream, so the statistics live in a table.
+    replay = Replay.of(readings, RECEIPT_ORDER, [*SERIES, "reading_id"])
+    # The statistics live in a table, so that a busy series is scored by many tasks.
     scorer = IncrementalDetector(spark, run.output, RECEIPT_ORDER)
-    drain(start(fresh, batch_sink(scorer.run, skip_empty=True), run.checkpoint))
+    fresh = drop_redeliveries(replay.stream)
+    drain(start(fresh, batch_sink(scorer.run, skip_empty=True), run.checkpoint, replay=replay))
     return scorer.outliers.read()
 
 
@@ -161,61 +174,62 @@ def stream_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish notifications for missing, incorrect, out-of-limit and outlying data, with a restart halfway."""
     run, readings = Backfill(spark, "notifications"), load(spark, data_dir, "sensor_readings")
     devices, limits = load(spark, data_dir, "devices"), load(spark, data_dir, "channel_limits")
-    source = SegmentTable.for_scratch(readings, ARRIVAL_ORDER, BULK_SEGMENT_ROWS)
-    notices = alerts.notifications(source.stream(REPLAY_INTAKE), devices, limits, run.key_groups(readings, SERIES))
-    log = FolderLog(spark, run.output)
+    replay, log = Replay.empty(readings, ARRIVAL_ORDER, SERIES), FolderLog(spark, run.output)
+    notices = alerts.notification_messages(alerts.notifications(replay.stream, devices, limits))
     for half in halves(readings, ARRIVAL_ORDER):
-        source.append(in_order(half, ARRIVAL_ORDER))
-        drain(start(alerts.notification_messages(notices), log.sink, run.checkpoint))
+        replay.add(half)
+        drain(start(notices, log.sink, run.checkpoint, replay=replay))
     return alerts.decode_notifications(log.read([alerts.NOTIFICATION_TOPIC]))
 
 
 def stream_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert as soon as a device has been silent for eight hours, without waiting for it to come back."""
-    signs_of_life = load(spark, data_dir, "sensor_readings").select("producer_id", *RECEIPT_ORDER)
-    stream = replay(signs_of_life, RECEIPT_ORDER, cluster_intake(spark))
-    return Backfill(spark, "silence").append(alerts.silence_alerts(stream, SILENCE_LIMIT))
+    replay = Replay.of(load(spark, data_dir, "sensor_readings").select("producer_id", *RECEIPT_ORDER), RECEIPT_ORDER)
+    return Backfill(spark, "silence").append(replay, alerts.silence_alerts(replay.stream, SILENCE_LIMIT))
 
 
 def stream_alert_cooldown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send limit breaches at most once an hour per device and channel, counting those held back."""
-    run, readings = Backfill(spark, "cooldown"), _readings(spark, data_dir, "arrived_at")
-    stream, groups = replay(readings, RECEIPT_ORDER), run.key_groups(readings, SERIES)
-    return run.append(alerts.breaches_with_cooldown(stream, load(spark, data_dir, "channel_limits"), groups))
+    replay = Replay.of(_readings(spark, data_dir, "arrived_at"), RECEIPT_ORDER, SERIES)
+    breaches = alerts.breaches_with_cooldown(replay.stream, load(spark, data_dir, "channel_limits"))
+    return Backfill(spark, "cooldown").append(replay, breaches)
 
 
 def stream_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a stored count of messages and bytes per second current while the log streams in."""
-    stream = replay(load(spark, data_dir, "sensor_messages").drop("msg_key"), _LOGGING_ORDER, cluster_intake(spark))
-    return Backfill(spark, "throughput").upsert(aggregates.live_throughput(stream), keys=["second_start"])
+    replay = Replay.of(load(spark, data_dir, "sensor_messages").drop("msg_key"), _LOGGING_ORDER)
+    return Backfill(spark, "throughput").upsert(replay, aggregates.live_throughput(replay.stream), ["second_start"])
 
 
 def stream_window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep sliding one-hour statistics per series, setting aside readings that come late or from a wrong clock."""
-    run, readings = Backfill(spark, "window-stats"), _readings(spark, data_dir, "arrived_at", "measured_at")
-    stream = timed(replay(readings, RECEIPT_ORDER, cluster_intake(spark)))
-    off_time = stream.where(~aggregates.is_on_time())
-    side_table = start(off_time, parquet_sink(run.folder / "off_time"), run.folder / "off_time_checkpoint")
+    run = Backfill(spark, "window-stats")
+    replay = Replay.of(_readings(spark, data_dir, "arrived_at", "measured_at"), RECEIPT_ORDER)
+    off_time = timed(replay.stream).where(~aggregates.is_on_time())
+    side_sink = parquet_sink(run.folder / "off_time")
+    side_table = start(off_time, side_sink, run.folder / "off_time_checkpoint", replay=replay)
     try:
-        return run.upsert(aggregates.sliding_statistics(stream), keys=[*SERIES, "window_start"])
+        statistics = run.upsert(replay, aggregates.sliding_statistics(timed(replay.stream)), [*SERIES, "window_start"])
+        side_table.processAllAvailable()
     finally:
-        drain(side_table)
+        side_table.stop()
+    return statistics
 
 
 def stream_net_use(spark: SparkSession, data_dir: str) -> DataFrame:
     """Combine two live topics per device: power drawn minus power made, per quarter hour."""
-    drawn = replay(_topic(spark, data_dir, POWER_USE), _LOGGING_ORDER, cluster_intake(spark))
-    made = replay(_topic(spark, data_dir, POWER_MADE), _LOGGING_ORDER, cluster_intake(spark))
-    return Backfill(spark, "net-use").upsert(aggregates.net_use(drawn, made), keys=["device_key", "window_start"])
+    replay = Replay.of(_log(spark, data_dir).read([POWER_USE, POWER_MADE]), _LOGGING_ORDER)
+    drawn, made = (replay.stream.where(F.col("topic") == topic) for topic in (POWER_USE, POWER_MADE))
+    return Backfill(spark, "net-use").upsert(replay, aggregates.net_use(drawn, made), ["device_key", "window_start"])
 
 
 def _readings(spark: SparkSession, data_dir: str, *others: str) -> DataFrame:
     return load(spark, data_dir, "sensor_readings").select("arrival_no", *SERIES, "reading_value", *others)
 
 
-def _topic(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
-    return load(spark, data_dir, "sensor_messages").where(F.col("topic") == topic)
+def _log(spark: SparkSession, data_dir: str) -> ExportedLog:
+    return ExportedLog(load(spark, data_dir, "sensor_messages"))
 
 
-def _backlog_of(log: FolderLog) -> Pacing:
-    return Pacing(every=None, max_messages=log.batch_size)
+def _in_bulk(logged: DataFrame, keys: Sequence[str] = ("msg_key",)) -> Pacing:
+    return Pacing(every=None, max_messages=bulk_intake(logged, keys))

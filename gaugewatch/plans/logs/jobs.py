@@ -1,16 +1,21 @@
 """Jobs that decode, audit, fill and replay the message log."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugewatch.batch_detector import replay_log
 from gaugewatch.operators import messages, traffic
+from gaugewatch.operators.alert_audit import AlertAudit
 from gaugewatch.operators.archive import CurrentReadings
-from gaugewatch.operators.readings import ARRIVAL_ORDER
-from gaugewatch.sources.catalog import load
+from gaugewatch.operators.readings import ARRIVAL_ORDER, POWER_USE
+from gaugewatch.sources.catalog import load, load_topic
 from gaugewatch.sources.folders import Folder
 from gaugewatch.sources.logs import POSITION, FolderLog
-from gaugewatch.sources.segments import ARCHIVE_SEGMENT_ROWS, in_order
+from gaugewatch.sources.replay import in_order
+
+logger = logging.getLogger(__name__)
 
 
 def decode_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +33,7 @@ def quarantine_messages(spark: SparkSession, data_dir: str, strict: bool = False
 
 def publish_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the archive to one topic per channel, keyed by device and in order; return what is read back."""
-    log = FolderLog(spark, Folder.for_results(spark, "publish").path, partitions=2, segment_rows=ARCHIVE_SEGMENT_ROWS)
+    log = FolderLog(spark, Folder.for_results(spark, "publish").path, partitions=2)
     readings = in_order(load(spark, data_dir, "sensor_readings"), ARRIVAL_ORDER)
     log.publish(messages.reading_messages(readings, headers={"arrival_no": F.col("arrival_no")}))
     return messages.read_back(log.read()).select(
@@ -47,12 +52,21 @@ def publish_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_all_topics(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Rebuild the outlier topic from the whole log in one batch run, and return its messages."""
     folder = folder or Folder.for_results(spark, "outlier-topic").path
-    results = FolderLog(spark, folder, segment_rows=ARCHIVE_SEGMENT_ROWS)
+    results = FolderLog(spark, folder)
     results.rebuild(replay_log(load(spark, data_dir, "sensor_messages")))
     outliers = messages.decode_outliers(results.read([messages.OUTLIER_TOPIC]))
     return outliers.select(*POSITION, "message_key", "score", "payload")
 
 
+def audit_outlier_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reconcile the delivered outlier topic with a replay of its source: lost, repeated and unexpected alerts."""
+    audit = AlertAudit(spark, Folder.for_results(spark, "alert-audit").path)
+    source = load(spark, data_dir, "retained_messages").where(F.col("topic") == POWER_USE)
+    totals = audit.run(source, load_topic(spark, data_dir, "outlier_messages", messages.OUTLIER_TOPIC))
+    logger.info("alerts: %s", totals)
+    return audit.findings.read()
+
+
 def throughput_per_second(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the messages logged in each second over all topics, showing idle seconds as zero."""
     counts = traffic.throughput(load(spark, data_dir, "sensor_messages"))

@@ -12,8 +12,8 @@ from gaugewatch.learning.context import with_neighbours
 from gaugewatch.operators.channels import finite_measurements
 from gaugewatch.operators.readings import ARRIVAL_ORDER, SERIES, verdicts
 from gaugewatch.sources.catalog import METER_CHANNELS, load
-from gaugewatch.sources.folders import Folder, materialize
-from gaugewatch.sources.segments import replay
+from gaugewatch.sources.folders import Folder, materialize, write_table
+from gaugewatch.sources.replay import Replay
 from gaugewatch.streaming.backfill import Backfill
 
 logger = logging.getLogger(__name__)
@@ -25,8 +25,9 @@ TRAINING_END = datetime.datetime(2024, 3, 7, tzinfo=datetime.UTC)
 def classify_faults(spark: SparkSession, data_dir: str, training_end: datetime.datetime = TRAINING_END) -> DataFrame:
     """Learn from technicians' reviews to tell sensor faults from real values, and classify the newest readings."""
     work, reviews = Folder.for_results(spark, "fault-model"), load(spark, data_dir, "reading_reviews")
-    context = materialize(with_neighbours(_arrivals(spark, data_dir)))
     is_past = F.col("arrived_at") < training_end
+    context = with_neighbours(_arrivals(spark, data_dir)).join(verdicts(reviews), "arrival_no", "left")
+    context = materialize(context.where(F.isnotnull("is_fault") | ~is_past).drop("is_fault"))
     model = faults.FaultModel.train(context.where(is_past), reviews)
     model.save(spark, work / "model")
     classified = model.classify(context.where(~is_past))
@@ -44,14 +45,12 @@ def stream_classify_faults(
     is_past = F.col("arrived_at") < training_end
     past = materialize(with_neighbours(readings.where(is_past), later=False))
     faults.FaultModel.train(past, load(spark, data_dir, "reading_reviews")).save(spark, run.folder / "model")
-    recent = faults.recent_values(past)
-    recent.write.parquet(run.folder / "recent_values")
+    recent = write_table(faults.recent_values(past), run.folder / "recent_values")
 
-    stream = replay(readings.where(~is_past).drop("arrived_at"), ARRIVAL_ORDER)
-    initial = spark.readStream.schema(recent.schema).parquet(run.folder / "recent_values")
-    context = faults.with_streamed_neighbours(stream, run.key_groups(readings, SERIES), initial)
+    replay = Replay.of(readings.where(~is_past).drop("arrived_at"), ARRIVAL_ORDER, SERIES)
+    context = faults.with_streamed_neighbours(replay.stream, recent)
     classified = faults.FaultModel.load(spark, run.folder / "model").classify(context)
-    return run.append(classified.select("arrival_no", *SERIES, "fault_probability"))
+    return run.append(replay, classified.select("arrival_no", *SERIES, "fault_probability"))
 
 
 def learned_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from gaugewatch.operators import neighbours, sketches
 from gaugewatch.operators.readings import ARRIVAL_ORDER, SERIES
 from gaugewatch.sources.catalog import load
 from gaugewatch.sources.folders import Folder
-from gaugewatch.sources.segments import cluster_intake, replay
+from gaugewatch.sources.replay import Replay
 from gaugewatch.sources.tables import Table
 from gaugewatch.streaming import heavy_hitters
 from gaugewatch.streaming.backfill import Backfill
@@ -28,9 +28,9 @@ def approx_active_devices(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_heavy_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spot the devices that flood a channel while the stream runs, without a counter for every device."""
     senders = load(spark, data_dir, "sensor_readings").select("arrival_no", *SERIES)
-    readings = replay(senders, ARRIVAL_ORDER, cluster_intake(spark))
-    summaries = Backfill(spark, "heavy-devices").upsert(heavy_hitters.channel_summaries(readings), keys=["channel"])
-    return heavy_hitters.heavy_devices(summaries)
+    replay = Replay.of(senders, ARRIVAL_ORDER)
+    updates = heavy_hitters.channel_summaries(replay.stream)
+    return heavy_hitters.heavy_devices(Backfill(spark, "heavy-devices").upsert(replay, updates, keys=["channel"]))
 
 
 def approx_unusual_days(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,8 +15,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
-# On a cluster, stream state lives off the heap, and a batch uploads only the state that it changed.
-CLUSTER_SETTINGS = {
+# Stream state lives off the heap, and a batch uploads only the state that it changed.
+STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -28,8 +28,7 @@ def get_session(master: str | None = None, settings: Mapping[str, str] | None =
     """Get or create a session. Leave ``master`` unset under ``spark-submit``."""
     builder = SparkSession.builder.appName("gaugewatch").config(map=STARTUP_SETTINGS | dict(settings or {}))
     spark = (builder.master(master) if master else builder).getOrCreate()
-    defaults = RECOMMENDED_SETTINGS | listing_settings(spark) | ({} if is_local(spark) else CLUSTER_SETTINGS)
-    for name, value in defaults.items():
+    for name, value in (RECOMMENDED_SETTINGS | listing_settings(spark)).items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark

@@ -1,6 +1,7 @@
 """The input tables of a data folder, one ``<name>.parquet`` each, and their schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 MESSAGE_SCHEMA = (
     "topic string, partition_no bigint, msg_offset bigint, logged_at timestamp, msg_key binary, payload binary"
@@ -13,6 +14,8 @@ SCHEMAS = {
         "measured_at timestamp, reading_value double"
     ),
     "sensor_messages": MESSAGE_SCHEMA,
+    "retained_messages": MESSAGE_SCHEMA,
+    "outlier_messages": MESSAGE_SCHEMA.removeprefix("topic string, "),
     "meter_csv_lines": "file_id bigint, line_no bigint, line_text string",
     "meter_rows": (
         "row_id bigint, site_id bigint, sampled_at timestamp, "
@@ -30,3 +33,8 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table. Sensor tables have a fixed schema; any other table brings its own."""
     reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
     return reader.parquet(f"{data_dir}/{name}.parquet")
+
+
+def load_topic(spark: SparkSession, data_dir: str, name: str, topic: str) -> DataFrame:
+    """Read a table that holds the messages of one topic, with all the columns of a message."""
+    return load(spark, data_dir, name).select(F.lit(topic).alias("topic"), "*")

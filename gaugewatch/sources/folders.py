@@ -14,7 +14,7 @@ logger = logging.getLogger(__name__)
 
 
 class Folder:
-    """A folder, addressed through the session's Hadoop file system. Only names and times pass through here."""
+    """A folder, addressed through the session's Hadoop file system. Only names pass through here."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -30,6 +30,11 @@ class Folder:
         """Whether the folder is reached through the operating system, not as HDFS or an object store."""
         return self._fs.getUri().getScheme() == "file"
 
+    @property
+    def root_uri(self) -> str:
+        """The root of the folder's file system."""
+        return self._fs.getUri().toString()
+
     def create(self) -> "Folder":
         """Make the folder if it is missing."""
         self._fs.mkdirs(self._at())
@@ -55,10 +60,6 @@ class Folder:
         if self.has(new_name) or not self._fs.rename(self._at(name), self._at(new_name)):
             raise OSError(f"cannot rename {self / name} to {self / new_name}")
 
-    def set_modified(self, name: str, epoch_ms: int) -> None:
-        """Set a file's modification time."""
-        self._fs.setTimes(self._at(name), epoch_ms, -1)
-
     def _at(self, name: str = ""):
         return self._hadoop_path(self / name)
 

@@ -1,30 +1,31 @@
-"""Message logs: a Kafka cluster, or a folder that stands in for one.
+"""Message logs: a Kafka cluster, a folder of Parquet files, or a table exported from either.
 
-Both give messages the columns ``topic``, ``partition_no``, ``msg_offset``, ``logged_at``, ``msg_key``, ``payload``
+All give messages the columns ``topic``, ``partition_no``, ``msg_offset``, ``logged_at``, ``msg_key``, ``payload``
 and ``headers``. A message to be written needs ``topic``, ``msg_key``, ``payload`` and ``headers``.
 """
 
-from collections.abc import Mapping, Sequence
-from typing import Protocol
+import re
+import time
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
+from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
-from gaugewatch.session import cores
+from gaugewatch.session import cores, shuffle_tasks
 from gaugewatch.sources.catalog import MESSAGE_SCHEMA
 from gaugewatch.sources.folders import Folder
-from gaugewatch.sources.segments import (
-    DEFAULT_INTAKE,
-    LIVE_SEGMENT_ROWS,
-    SEGMENTS_PER_BATCH,
-    ReplayLayout,
-    SegmentTable,
-    in_order,
-)
+from gaugewatch.sources.replay import DEFAULT_INTAKE, Replay, row_in_task
+from gaugewatch.sources.tables import Table
 
 POSITION = ("topic", "partition_no", "msg_offset")
 KAFKA_SCHEME = "kafka://"
+# A column that messages to be written may have. Those of one key then keep their order only where it is equal.
+ORDER_SCOPE = "order_scope"
 
 # Producer settings for bulk writes: large compressed batches, acknowledged by all replicas and never duplicated.
 KAFKA_PRODUCER_OPTIONS = {
@@ -35,59 +36,114 @@ KAFKA_PRODUCER_OPTIONS = {
     "kafka.enable.idempotence": "true",
 }
 
+_LOGGED = f"{MESSAGE_SCHEMA}, headers map<string,string>"
+# Client settings that Spark's connector makes itself and refuses from others.
+_RESERVED_SETTING = re.compile(r"(key|value)\.(de)?serializer|auto\.offset\.reset|enable\.auto\.commit")
+_PROPERTY = re.compile(r"^[ \t]*([^#!\s=:]+)[ \t]*[=:]?[ \t]*(.*?)[ \t]*$", re.MULTILINE)
+_MAX_CLOCK_SKEW_MS = 60_000
+_MAX_STREAM_TASKS = 1 << 20
 
-class MessageLog(Protocol):
+Topics = Sequence[str] | None
+
+
+class MessageSource(ABC):
     """Topics of keyed messages. ``topics=None`` means all of them."""
 
-    def read(self, topics: Sequence[str] | None = None) -> DataFrame:
+    spark: SparkSession
+
+    @abstractmethod
+    def read(self, topics: Topics = None) -> DataFrame:
         """The retained messages."""
 
-    def stream(self, topics: Sequence[str] | None = None, max_messages: int = DEFAULT_INTAKE) -> DataFrame:
-        """The messages from the earliest offsets on, at most ``max_messages`` per batch."""
+    @abstractmethod
+    def tail(self, topics: Topics, mark: int | None) -> tuple[DataFrame, int] | None:
+        """At least the messages logged since a call returned ``mark``, and a new mark; None if there can be none."""
+
+    def subscribe(
+        self, topics: Topics, checkpoint: str, max_messages: int = DEFAULT_INTAKE
+    ) -> tuple[DataFrame, Replay | None]:
+        """A stream from the earliest offsets on, in batches of at most ``max_messages``, and what ``start`` must pace.
+
+        Stored messages are queued for the stream in its checkpoint.
+        """
+        folder = Folder(self.spark, f"{checkpoint}/intake")
+        replay = Replay(folder, StructType.fromDDL(_LOGGED), POSITION, max_messages, partial(self.tail, topics))
+        return replay.stream, replay
 
-    def publish(self, messages: DataFrame) -> None:
-        """Write messages. Those with one key keep the order they have in the frame."""
 
+class MessageLog(MessageSource):
+    """Topics that can also be written."""
+
+    @abstractmethod
+    def publish(self, messages: DataFrame, tally: Sequence[Column] = ()) -> list[int]:
+        """Write messages; those with one key keep their order. Returns how many met each condition as they left."""
+
+    @abstractmethod
     def sink(self, messages: DataFrame) -> DataStreamWriter:
         """A writer for a stream of messages."""
 
 
 def open_log(
-    spark: SparkSession, location: str, partitions: int = 2, segment_rows: int = LIVE_SEGMENT_ROWS
+    spark: SparkSession, location: str | MessageSource, partitions: int = 2, client: Mapping[str, str] | None = None
 ) -> MessageLog:
-    """The log at ``kafka://host:port[,host:port]`` or in a folder. The other arguments concern folders only."""
+    """The log at ``kafka://host:port[,host:port]`` or in a folder; a log that is already open is returned as it is.
+
+    ``partitions`` concerns folders only. ``client`` holds Kafka client settings, such as security and retries.
+    """
+    if not isinstance(location, str):
+        return location
     if location.startswith(KAFKA_SCHEME):
-        return KafkaLog(spark, location.removeprefix(KAFKA_SCHEME))
-    return FolderLog(spark, location, partitions, segment_rows)
+        settings = {name: value for name, value in (client or {}).items() if not _RESERVED_SETTING.fullmatch(name)}
+        options = {f"kafka.{name}": value for name, value in settings.items()}
+        return KafkaLog(spark, location.removeprefix(KAFKA_SCHEME), options)
+    return FolderLog(spark, location, partitions)
 
 
-class KafkaLog:
+def read_client_settings(path: str) -> dict[str, str]:
+    """The ``name=value`` lines of a properties file on the submitting machine. A backslash continues a line."""
+    return dict(_PROPERTY.findall(re.sub(r"\\\n[ \t]*", "", Path(path).read_text(encoding="utf-8"))))
+
+
+class KafkaLog(MessageLog):
     """A Kafka cluster; needs the ``spark-sql-kafka`` connector. Delivery is at least once."""
 
     FORMAT = "kafka"
 
     def __init__(self, spark: SparkSession, servers: str, options: Mapping[str, str] | None = None):
         self.spark = spark
-        self.options = {"kafka.bootstrap.servers": servers, **(options or {})}
+        self.options = {**(options or {}), "kafka.bootstrap.servers": servers}
 
-    def read(self, topics: Sequence[str] | None = None) -> DataFrame:
-        return self._from_records(self.spark.read.format(self.FORMAT).options(**self._consumer(topics)).load())
+    def read(self, topics: Topics = None) -> DataFrame:
+        return self._load(self._consumer(topics))
 
-    def stream(self, topics: Sequence[str] | None = None, max_messages: int = DEFAULT_INTAKE) -> DataFrame:
+    def tail(self, topics: Topics, mark: int | None) -> tuple[DataFrame, int]:
+        since = {} if mark is None else {"startingTimestamp": mark, "startingOffsetsByTimestampStrategy": "latest"}
+        return self._load(self._consumer(topics) | since), time.time_ns() // 1_000_000 - _MAX_CLOCK_SKEW_MS
+
+    def subscribe(self, topics: Topics, checkpoint: str, max_messages: int = DEFAULT_INTAKE) -> tuple[DataFrame, None]:
         reader = self.spark.readStream.format(self.FORMAT).options(**self._consumer(topics))
-        return self._from_records(reader.option("maxOffsetsPerTrigger", max_messages).load())
+        return self._from_records(reader.option("maxOffsetsPerTrigger", max_messages).load()), None
 
-    def publish(self, messages: DataFrame) -> None:
-        # Kafka keeps order only within one producer, so a key's messages must leave from one task.
+    def publish(self, messages: DataFrame, tally: Sequence[Column] = ()) -> list[int]:
+        # Kafka keeps order only within one producer, so messages that must keep theirs leave from one task.
+        scope = [ORDER_SCOPE] if ORDER_SCOPE in messages.columns else []
+        unkeyed = F.when(F.isnull("msg_key"), F.hash("payload"))
         numbered = messages.withColumn("_sequence", F.monotonically_increasing_id())
-        records = self._to_records(numbered.repartition("topic", "msg_key").sortWithinPartitions("_sequence"))
-        records.write.format(self.FORMAT).options(**KAFKA_PRODUCER_OPTIONS | self.options).mode("append").save()
+        dealt = numbered.repartition(shuffle_tasks(self.spark), "topic", "msg_key", unkeyed, *scope)
+        return _write_counted(dealt.sortWithinPartitions("_sequence"), tally, self._send)
 
     def sink(self, messages: DataFrame) -> DataStreamWriter:
         writer = self._to_records(messages).writeStream.format(self.FORMAT)
         return writer.options(**KAFKA_PRODUCER_OPTIONS | self.options)
 
-    def _consumer(self, topics: Sequence[str] | None) -> dict[str, str]:
+    def _load(self, options: Mapping[str, str | int]) -> DataFrame:
+        return self._from_records(self.spark.read.format(self.FORMAT).options(**options).load())
+
+    def _send(self, messages: DataFrame) -> None:
+        writer = self._to_records(messages).write.format(self.FORMAT)
+        writer.options(**KAFKA_PRODUCER_OPTIONS | self.options).mode("append").save()
+
+    def _consumer(self, topics: Topics) -> dict[str, str]:
         subscription = {"subscribePattern": ".*"} if topics is None else {"subscribe": ",".join(topics)}
         # Lets all cores share the decoding of a topic with few partitions, or one busy partition.
         spread = {"minPartitions": str(cores(self.spark))}
@@ -117,69 +173,99 @@ class KafkaLog:
         )
 
 
-class FolderLog:
-    """A log kept as Parquet segments, one subfolder per topic. Delivery is exactly once.
+class ExportedLog(MessageSource):
+    """A table of messages that no longer changes."""
+
+    def __init__(self, messages: DataFrame):
+        self.spark, self._messages = messages.sparkSession, _with_defaults(messages, headers=_no_headers())
+
+    def read(self, topics: Topics = None) -> DataFrame:
+        return _of_topics(self._messages, topics)
+
+    def tail(self, topics: Topics, mark: int | None) -> tuple[DataFrame, int] | None:
+        return (self.read(topics), 0) if mark is None else None
+
+
+class FolderLog(MessageLog):
+    """A log kept as a Parquet table with one subfolder per topic, and one writer. Delivery is exactly once.
 
     A message that comes with a partition, offset or time keeps it. Others get a partition by their key, and offsets
     that rise with holes. A folder takes either batch writes or the output of one stream, not both.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partitions: int = 2, segment_rows: int = LIVE_SEGMENT_ROWS):
+    def __init__(self, spark: SparkSession, path: str, partitions: int = 2):
         if partitions < 1:
             raise ValueError(f"a topic needs at least one partition, got {partitions}")
-        self.path = path
-        self.partitions = partitions
-        schema = f"{MESSAGE_SCHEMA}, headers map<string,string>"
-        self.table = SegmentTable(spark, path, schema, POSITION[1:], segment_rows, partition_by=["topic"])
-
-    @classmethod
-    def restore(cls, messages: DataFrame, max_messages: int = DEFAULT_INTAKE) -> "FolderLog":
-        """A working copy of exported messages, to be streamed in batches of ``batch_size``."""
-        spark = messages.sparkSession
-        layout = ReplayLayout.of(messages.count(), max_messages)
-        log = cls(spark, Folder.for_scratch(spark, "log").path, segment_rows=layout.segment_rows)
-        log.publish(in_order(messages, POSITION, layout.segments))
-        return log
-
-    @property
-    def batch_size(self) -> int:
-        """The intake for which this log's segments are sized."""
-        return self.table.segment_rows * SEGMENTS_PER_BATCH
-
-    def read(self, topics: Sequence[str] | None = None) -> DataFrame:
-        return _subscribe(self.table.read(), topics)
-
-    def stream(self, topics: Sequence[str] | None = None, max_messages: int = DEFAULT_INTAKE) -> DataFrame:
-        return _subscribe(self.table.stream(max_messages), topics)
-
-    def publish(self, messages: DataFrame, commit_no: int | None = None) -> None:
-        self.table.append(self._positioned(messages), commit_no)
+        self.spark, self.path, self.partitions = spark, path, partitions
+        self.table = Table(spark, path, _LOGGED, partition_by=["topic"])
+        self._end_offset, self._end_commit = 0, None
+
+    def read(self, topics: Topics = None) -> DataFrame:
+        return _of_topics(_with_topic(self.table.read()), topics)
+
+    def tail(self, topics: Topics, mark: int | None) -> tuple[DataFrame, int] | None:
+        found = self.table.tail(mark)
+        return found and (_of_topics(_with_topic(found[0]), topics), found[1])
+
+    def stream(self, topics: Topics = None) -> DataFrame:
+        """The messages as a plain file stream. Each batch takes all new commits, so it is in order but has no cap."""
+        return _of_topics(_with_topic(self.table.stream()), topics)
+
+    def publish(self, messages: DataFrame, tally: Sequence[Column] = ()) -> list[int]:
+        return _write_counted(self._positioned(messages, F.monotonically_increasing_id()), tally, self.table.append)
+
+    def write_batch(self, messages: DataFrame, batch_no: int) -> None:
+        """Write a stream's batch, unless that batch has been written before."""
+        # Tasks take offsets in turn, which leaves smaller holes than a range for each.
+        place = row_in_task() * _MAX_STREAM_TASKS + F.spark_partition_id()
+        self.table.append_batch(self._positioned(messages, place), batch_no)
 
     def rebuild(self, messages: DataFrame) -> None:
         """Replace all retained messages."""
-        self.table.replace(self._positioned(messages))
+        self.table.replace(self._positioned(messages, F.monotonically_increasing_id(), first_offset=0))
+        self.table.hide_superseded()
 
     def sink(self, messages: DataFrame) -> DataStreamWriter:
-        """A writer for a stream of messages, which must bring their ``msg_offset``."""
-        rows = self._positioned(messages).select(*self.table.schema.names)
-        return rows.writeStream.format("parquet").partitionBy("topic").option("path", self.path)
-
-    def _positioned(self, messages: DataFrame) -> DataFrame:
-        defaults = {
-            "partition_no": lambda: F.pmod(F.xxhash64("msg_key"), F.lit(self.partitions)),
-            "msg_offset": lambda: F.monotonically_increasing_id() + self._next_offset(),
-            "logged_at": F.current_timestamp,
-            "headers": lambda: F.lit(None).cast("map<string,string>"),
-        }
-        return messages.withColumns({name: make() for name, make in defaults.items() if name not in messages.columns})
+        return messages.writeStream.foreachBatch(self.write_batch)
+
+    def _positioned(self, messages: DataFrame, place: Column, first_offset: int | None = None) -> DataFrame:
+        return _with_defaults(
+            messages,
+            partition_no=F.pmod(F.xxhash64("msg_key"), F.lit(self.partitions)),
+            msg_offset=place + (self._next_offset() if first_offset is None else first_offset),
+            logged_at=F.current_timestamp(),
+            headers=_no_headers(),
+        )
 
     def _next_offset(self) -> int:
-        if self.table.last_commit() is None:
-            return 0
-        return self.table.read().agg(F.zeroifnull(F.max("msg_offset") + 1)).first()[0]
+        if unseen := self.table.tail(self._end_commit):
+            end = unseen[0].agg(F.zeroifnull(F.max("msg_offset") + 1)).first()[0]
+            self._end_offset, self._end_commit = max(self._end_offset, end), unseen[1]
+        return self._end_offset
+
+
+def _write_counted(messages: DataFrame, tally: Sequence[Column], write: Callable[[DataFrame], None]) -> list[int]:
+    if not tally:
+        write(messages)
+        return []
+    observation = Observation()
+    write(messages.observe(observation, *(F.count_if(wanted).alias(str(index)) for index, wanted in enumerate(tally))))
+    counts = observation.get
+    return [counts.get(str(index), 0) for index in range(len(tally))]
+
+
+def _with_defaults(messages: DataFrame, **defaults: Column) -> DataFrame:
+    return messages.withColumns({name: value for name, value in defaults.items() if name not in messages.columns})
+
+
+def _no_headers() -> Column:
+    return F.lit(None).cast("map<string,string>")
+
+
+def _with_topic(messages: DataFrame) -> DataFrame:
+    """A partition folder cannot tell an empty name from null, and no topic is null."""
+    return messages.fillna("", "topic")
 
 
-def _subscribe(messages: DataFrame, topics: Sequence[str] | None) -> DataFrame:
-    # A partition folder cannot tell an empty name from null, and no topic is null.
-    messages = messages.fillna("", "topic")
+def _of_topics(messages: DataFrame, topics: Topics) -> DataFrame:
     return messages if topics is None else messages.where(F.col("topic").isin(list(topics)))

@@ -8,6 +8,7 @@ are no longer read and may be left to a retention policy.
 
 import uuid
 from collections.abc import Sequence
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -31,16 +32,43 @@ class Table:
 
     def read(self) -> DataFrame:
         """The rows committed so far."""
-        return self._scan(self._since_snapshot()).select(*self.schema.names)
+        commits = self._since_snapshot() if self._snapshot() else []
+        return self._scan(commits).select(*self.schema.names)
+
+    def tail(self, after: int | None) -> tuple[DataFrame, int] | None:
+        """The rows of the commits after a given one or else of all, and the last one's number; None if it has none."""
+        first = max(self._snapshot(), "" if after is None else _commit_name(after + 1))
+        commits = self._commits_from(first)
+        return (self._scan(commits).select(*self.schema.names), _commit_no(commits[0])) if commits else None
+
+    def stream(self) -> DataFrame:
+        """The appended rows, present and future."""
+        reader = self.spark.readStream.schema(self._stored_schema()).option("maxFileAge", "36500d")
+        return reader.parquet(self.folder.create().path).select(*self.schema.names)
 
     def append(self, rows: DataFrame, commit_no: int | None = None) -> None:
         """Add rows, as the next commit or as the numbered one."""
         self._commit(rows, commit_no, snapshot=False)
 
+    def append_batch(self, batch: DataFrame, batch_no: int) -> None:
+        """Add a stream's batch once. A repeated one is still computed, since only that advances the stream's state."""
+        if self.has_commit(batch_no):
+            batch.count()
+        else:
+            self.append(batch, batch_no)
+
     def replace(self, rows: DataFrame, commit_no: int | None = None) -> None:
         """Commit a snapshot: rows that take the place of all earlier ones."""
         self._commit(rows, commit_no, snapshot=True)
 
+    def hide_superseded(self) -> None:
+        """Move the commits before the newest snapshot to ``_superseded``, where no reader of the folder sees them."""
+        snapshot = self._snapshot()
+        Folder(self.spark, self.folder / "_superseded").create()
+        for name in self.folder.find(f"{_COMMIT}=*"):
+            if name < snapshot:
+                self.folder.rename(name, f"_superseded/{name}")
+
     def has_commit(self, commit_no: int) -> bool:
         """Whether that commit is complete."""
         return self.folder.has(_commit_name(commit_no))
@@ -48,7 +76,7 @@ class Table:
     def last_commit(self) -> int | None:
         """The greatest commit number, or None for a table that was never written."""
         name = next(self.folder.find(f"{_COMMIT}=*"), None)
-        return None if name is None else int(name.partition("=")[2])
+        return None if name is None else _commit_no(name)
 
     def _commit(self, rows: DataFrame, commit_no: int | None, snapshot: bool) -> None:
         if commit_no is None:
@@ -57,25 +85,24 @@ class Table:
         elif self.has_commit(commit_no):
             return
         pending = f"_pending-{uuid.uuid4().hex}"
-        self._write(rows.select(*self.schema.names), pending)
+        rows.select(*self.schema.names).write.partitionBy(*self.partition_by).parquet(self.folder / pending)
         if snapshot:
             self.folder.mark(f"{pending}/{_SNAPSHOT_MARKER}")
         self.folder.rename(pending, _commit_name(commit_no))
 
-    def _write(self, rows: DataFrame, name: str) -> None:
-        rows.write.partitionBy(*self.partition_by).parquet(self.folder / name)
+    def _snapshot(self) -> str:
+        """The name of the newest snapshot; without one, a name that sorts before all commits."""
+        return next(self.folder.find(f"{_COMMIT}=*/{_SNAPSHOT_MARKER}"), "").partition("/")[0]
+
+    def _commits_from(self, first: str) -> list[str]:
+        return list(takewhile(lambda name: name >= first, self.folder.find(f"{_COMMIT}=*")))
 
     def _since_snapshot(self) -> list[str]:
         """The commits that count, from the newest back to the newest snapshot or else the first."""
-        commits = []
-        for name in self.folder.find(f"{_COMMIT}=*"):
-            commits.append(name)
-            if self.folder.has(f"{name}/{_SNAPSHOT_MARKER}"):
-                break
-        return commits
+        return self._commits_from(self._snapshot())
 
     def _scan(self, commits: Sequence[str]) -> DataFrame:
-        """The named commits. Without any it is the folder itself, which a stream's file sink may have filled."""
+        """The named commits. Without any it is the whole folder."""
         root = self.folder.create().path
         paths = [self.folder / name for name in commits] or [root]
         return self.spark.read.schema(self._stored_schema()).option("basePath", root).parquet(*paths)
@@ -133,3 +160,7 @@ def _commit_name(commit_no: int) -> str:
     if commit_no < 0:
         raise ValueError(f"commit numbers start at 0, got {commit_no}")
     return f"{_COMMIT}={commit_no:012d}"
+
+
+def _commit_no(name: str) -> int:
+    return int(name.partition("=")[2])

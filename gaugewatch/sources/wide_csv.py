@@ -1,14 +1,18 @@
 """Folders of wide CSV files in which every file has a header of its own.
 
 Spark's CSV reader applies one schema to all files by position. Here it is given anonymous text columns, and each row
-is then joined to the names in its own file's header. Large files are split across tasks as usual.
+is then joined to the names in its own file's header. Large files are split across tasks as usual. To find the
+headers, tasks open each file and read it up to its first line.
 """
 
+import io
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from urllib.parse import unquote
+from urllib.parse import unquote, urlsplit
 
+import pandas as pd
+from pyarrow import ArrowException, fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,14 +20,17 @@ from gaugewatch.operators.folds import Farthest
 from gaugewatch.operators.joins import look_up
 from gaugewatch.operators.series import Series
 from gaugewatch.session import listing_settings, shuffle_tasks, temporary_settings
-from gaugewatch.sources.folders import materialize
+from gaugewatch.sources.folders import Folder, materialize
 
 TIME_COLUMN = "time"
 FILE_ORDER = ("file", "split_start", "row_no")
 ALL_SUBFOLDERS = {"recursiveFileLookup": "true"}
 MAX_BROADCAST_HEADER_BYTES = 256 << 20
+FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 
 _BYTES_PER_NAME = 16
+# Spark's CSV reader skips the lines without such a character.
+_VISIBLE = r"[^\x00-\x20]"
 _DIALECT = {"quote": '"', "escape": '"'}
 # One cell and the comma that ends it: either quoted, with inner quotes doubled, or bare.
 _HEADER_CELL = r'("(?:[^"]++|"")*+"|[^,]*+),'
@@ -47,15 +54,14 @@ class WideCsv:
     def read(cls, spark: SparkSession, path: str, multi_line: bool = False) -> "WideCsv":
         """Read one file or a folder of them. ``multi_line`` lets quoted cells span lines, but no file be split."""
         with temporary_settings(spark, listing_settings(spark)):
-            lines = csv_lines(spark.read.options(**ALL_SUBFOLDERS).text(path))
-            return cls._with_rows(_headers(lines), [path], multi_line)
+            files = file_names(spark.read.format("binaryFile").options(**ALL_SUBFOLDERS).load(path))
+            return cls._with_rows(_headers(files, [path]), [path], multi_line)
 
     @classmethod
-    def of_batch(cls, lines: DataFrame) -> "WideCsv | None":
-        """Read the files whose ``csv_lines`` make up one micro-batch; None if all of them are blank."""
-        headers = _headers(lines)
-        files = [_GLOB_CHARACTER.sub(r"\\\g<0>", unquote(row.file)) for row in headers.select("file").collect()]
-        return cls._with_rows(headers, files) if files else None
+    def of_batch(cls, files: DataFrame) -> "WideCsv | None":
+        """Read the files whose ``file_names`` make up one micro-batch; None if it has none."""
+        paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", unquote(row.file)) for row in files.collect()]
+        return cls._with_rows(_headers(files, paths), paths) if paths else None
 
     @classmethod
     def _with_rows(cls, headers: DataFrame, paths: Sequence[str], multi_line: bool = False) -> "WideCsv":
@@ -75,9 +81,14 @@ class WideCsv:
         )
         return cls(headers, look_up(rows.drop(*cells), names, ["file"], "inner"))
 
-    def cells(self, *others: Column | str) -> DataFrame:
-        """One row per data row and header name: ``channel``, ``cell`` and any ``others`` columns of the row."""
-        pairs = F.arrays_zip(F.col("names").alias("channel"), F.col("cells").alias("cell"))
+    def cells(self, *others: Column | str, channels: Sequence[str] | None = None) -> DataFrame:
+        """One row per data row and header name, or each of ``channels`` in it: ``channel``, ``cell`` and ``others``."""
+
+        def pair(name: str) -> Column:
+            return F.struct(F.when(F.array_contains("names", name), name).alias("channel"), cell(name).alias("cell"))
+
+        every_pair = F.arrays_zip(F.col("names").alias("channel"), F.col("cells").alias("cell"))
+        pairs = every_pair if channels is None else F.array(*map(pair, channels))
         wide = self.rows.select(*others, pairs.alias("_pairs"))
         return wide.select("*", F.inline("_pairs")).drop("_pairs").where(F.isnotnull("channel"))
 
@@ -87,13 +98,9 @@ def cell(name: str) -> Column:
     return F.get("cells", (F.array_position("names", name) - 1).cast("int"))
 
 
-def csv_lines(text: DataFrame) -> DataFrame:
-    """The lines of a text source, batch or streaming, with the file and split that they come from."""
-    return text.select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.col("value").alias("line"),
-    )
+def file_names(listing: DataFrame) -> DataFrame:
+    """Each ``file`` of a binary file source, batch or streaming. No file is opened for it."""
+    return listing.select(F.col("_metadata.file_path").alias("file"))
 
 
 def restore_files(lines: DataFrame, folder: str) -> None:
@@ -120,16 +127,54 @@ def archived_file_id() -> Column:
     return F.regexp_extract("file", r"/archived=(-?\d+)_\d+/[^/]+$", 1).try_cast("bigint").alias("file_id")
 
 
-def _headers(lines: DataFrame) -> DataFrame:
-    numbered = lines.where(~_is_blank(F.col("line"))).withColumn("line_no", F.monotonically_increasing_id())
-    first = numbered.groupBy("file").agg(F.min_by("line", F.struct("split_start", "line_no")).alias("line"))
+def _headers(files: DataFrame, paths: Sequence[str]) -> DataFrame:
+    spark = files.sparkSession
+    if _can_open(Folder(spark, paths[0]).root_uri):
+        first = files.mapInPandas(_read_first_lines, "file string, line string").dropna()
+    else:
+        first = _scan_first_lines(spark.read.options(**ALL_SUBFOLDERS).text(list(paths)))
     names = F.regexp_extract_all(F.concat("line", F.lit(",")), F.lit(_HEADER_CELL))
     return materialize(first.select("file", F.transform(names, _unquoted).alias("names")))
 
 
+def _located(uri: str) -> tuple[fs.FileSystem, str]:
+    if uri.startswith("file:"):
+        return fs.LocalFileSystem(), unquote(urlsplit(uri).path)
+    return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
+
+
+def _can_open(uri: str) -> bool:
+    """Whether Arrow can reach a store. Some have a driver or credentials only in Spark."""
+    try:
+        store, path = _located(uri)
+        return store.get_file_info(path).type != fs.FileType.NotFound
+    except (ArrowException, OSError):
+        return False
+
+
+def _read_first_lines(listings: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def first_line(uri: str) -> str | None:
+        store, path = _located(uri)
+        with io.TextIOWrapper(store.open_input_stream(path), "utf-8-sig", errors="replace") as lines:
+            return next((line.removesuffix("\n") for line in lines if re.search(_VISIBLE, line)), None)
+
+    return (listing.assign(line=listing["file"].map(first_line)) for listing in listings)
+
+
+def _scan_first_lines(text: DataFrame) -> DataFrame:
+    """The first lines, from a scan of all. Each task passes on one line per file and chunk."""
+    lines = text.where(~_is_blank(F.col("value"))).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.monotonically_increasing_id().alias("line_no"),
+        F.make_valid_utf8("value").alias("line"),
+    )
+    firsts = lines.mapInPandas(lambda chunks: (chunk.drop_duplicates(FILE_ORDER[:2]) for chunk in chunks), lines.schema)
+    return firsts.groupBy("file").agg(F.min_by("line", F.struct("split_start", "line_no")).alias("line"))
+
+
 def _is_blank(line: Column) -> Column:
-    """True for the lines that Spark's CSV reader skips."""
-    return ~line.rlike(r"[^\x00-\x20]")
+    return ~line.rlike(_VISIBLE)
 
 
 def _unquoted(name: Column) -> Column:

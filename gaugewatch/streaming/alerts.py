@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugewatch.functions.numbers import is_finite
+from gaugewatch.functions.numbers import floor_div, is_finite
 from gaugewatch.functions.times import HOUR, interval, micros
 from gaugewatch.operators.messages import message
 from gaugewatch.operators.quality import MAX_GAP_PERIODS, expected_periods
@@ -18,12 +18,11 @@ from gaugewatch.streaming.scoring import score_stream
 NOTIFICATION_TOPIC = "notifications"
 NOTIFICATION_SCHEMA = "arrival_no bigint, kind string, producer_id string, channel string"
 
-_WATERMARK_RESOLUTION = timedelta(milliseconds=1)
+# Watermarks count milliseconds. On a clock that runs this much faster, they resolve microseconds.
+_CLOCK_SPEED = 1000
 
 
-def notifications(
-    readings: DataFrame, devices: DataFrame, limits: DataFrame, groups: int, rule: Rule = DEFAULT_RULE
-) -> DataFrame:
+def notifications(readings: DataFrame, devices: DataFrame, limits: DataFrame, rule: Rule = DEFAULT_RULE) -> DataFrame:
     """One row per reading and ``kind`` that applies: ``outlier``, ``incorrect``, ``limit`` or ``missing``.
 
     A reading is marked ``missing`` if it ends a pause of more than three of its device's periods.
@@ -31,7 +30,7 @@ def notifications(
     incorrect = ~is_finite("reading_value") | F.isnull("measured_at") | F.isnull("reading_id")
     rows = readings.select(*SERIES, *RECEIPT_ORDER, "reading_value", incorrect.alias("is_incorrect"))
     heard = LastTime("arrived_at", "heard_at")
-    scored = score_stream(rows, SERIES, ARRIVAL_ORDER, "reading_value", groups, rule, also_remember=[heard])
+    scored = score_stream(rows, SERIES, ARRIVAL_ORDER, "reading_value", rule, also_remember=[heard])
 
     pause = F.unix_micros("arrived_at") - F.nullif(F.col("memory.heard_at"), F.lit(NEVER))
     applies = {
@@ -48,8 +47,7 @@ def notifications(
 def notification_messages(rows: DataFrame, topic: str = NOTIFICATION_TOPIC) -> DataFrame:
     """Notifications as JSON messages, keyed by device."""
     payload = F.to_json(F.struct("arrival_no", "kind", *SERIES))
-    columns = message(F.lit(topic), F.col("producer_id"), payload, {})
-    return rows.select(*columns, F.col("arrival_no").alias("msg_offset"))
+    return rows.select(*message(F.lit(topic), F.col("producer_id"), payload, {}))
 
 
 def decode_notifications(messages: DataFrame) -> DataFrame:
@@ -62,20 +60,21 @@ def silence_alerts(readings: DataFrame, limit: timedelta, lateness: timedelta =
 
     A silence is the end of a session window, which Spark emits when the watermark passes it.
     """
-    clocked = readings.select("producer_id", "arrived_at")
-    clocked = clocked.withWatermark("arrived_at", interval(lateness + _WATERMARK_RESOLUTION))
-    sessions = clocked.groupBy("producer_id", F.session_window("arrived_at", interval(limit)))
+    fast_clock = F.timestamp_micros(F.unix_micros("arrived_at") * _CLOCK_SPEED)
+    clocked = readings.select("producer_id", fast_clock.alias("clock"))
+    clocked = clocked.withWatermark("clock", interval((lateness + timedelta.resolution) * _CLOCK_SPEED))
+    sessions = clocked.groupBy("producer_id", F.session_window("clock", interval(limit * _CLOCK_SPEED)))
     # Rows without a device still move the clock. A filter on the key would be pushed below the watermark.
     ended = sessions.agg(F.count("producer_id").alias("signs_of_life")).where("signs_of_life > 0")
-    due_at = F.col("session_window.end")
-    last_heard_at = F.timestamp_micros(F.unix_micros(due_at) - micros(limit))
-    return ended.select("producer_id", last_heard_at.alias("last_heard_at"), due_at.alias("due_at"))
+    due = floor_div(F.unix_micros("session_window.end"), _CLOCK_SPEED)
+    times = {"last_heard_at": due - micros(limit), "due_at": due}
+    return ended.select("producer_id", *(F.timestamp_micros(time).alias(name) for name, time in times.items()))
 
 
-def breaches_with_cooldown(readings: DataFrame, limits: DataFrame, groups: int, wait: timedelta = HOUR) -> DataFrame:
+def breaches_with_cooldown(readings: DataFrame, limits: DataFrame, wait: timedelta = HOUR) -> DataFrame:
     """The limit breaches to send: per series at most one per ``wait``, with the number ``held_back`` before it."""
     breaches = usable(readings).join(limits, "channel").where(breach_side().isNotNull())
     rows = breaches.select("arrival_no", *SERIES, "arrived_at", "reading_value")
-    rows = remember(rows, SERIES, RECEIPT_ORDER, [Cooldown("arrived_at", micros(wait))], groups)
+    rows = remember(rows, SERIES, RECEIPT_ORDER, [Cooldown("arrived_at", micros(wait))])
     sent = rows.where(F.unix_micros("arrived_at") - F.col("memory.sent_at") >= micros(wait))
     return sent.withColumn("held_back", F.col("memory.held")).drop("memory")

@@ -3,11 +3,10 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gaugewatch.sources.folders import Folder
+from gaugewatch.sources.replay import Replay
 from gaugewatch.sources.tables import KeyedTable
-from gaugewatch.streaming.memory import key_groups
 from gaugewatch.streaming.runner import drain, parquet_sink, start, table_sink
 
 
@@ -20,23 +19,14 @@ class Backfill:
         self.checkpoint = self.folder / "checkpoint"
         self.output = self.folder / "output"
 
-    def key_groups(self, rows: DataFrame, keys: Sequence[str]) -> int:
-        """The number of state groups for a stream of these rows."""
-        return key_groups(self.spark, self.checkpoint, estimate_keys(rows, keys))
-
-    def append(self, stream: DataFrame) -> DataFrame:
-        """Append the stream to a table, and return the table."""
-        drain(start(stream, parquet_sink(self.output), self.checkpoint))
+    def append(self, replay: Replay, stream: DataFrame) -> DataFrame:
+        """Append a stream over the replay to a table, and return the table."""
+        drain(start(stream, parquet_sink(self.output), self.checkpoint, replay=replay))
         return self.spark.read.schema(stream.schema).parquet(self.output)
 
-    def upsert(self, stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    def upsert(self, replay: Replay, stream: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Keep a keyed table current with the stream's updates, and return the table."""
         # Nobody reads the table before the run ends, so it need not be compacted often.
         table = KeyedTable(self.spark, self.output, stream.schema, keys, max_changes=256)
-        drain(start(stream, table_sink(table, "update"), self.checkpoint))
+        drain(start(stream, table_sink(table, "update"), self.checkpoint, replay=replay))
         return table.read()
-
-
-def estimate_keys(rows: DataFrame, keys: Sequence[str]) -> int:
-    """About how many different keys a table has."""
-    return rows.agg(F.approx_count_distinct(F.xxhash64(*keys), rsd=0.1)).first()[0]

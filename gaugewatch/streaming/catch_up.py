@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugewatch.sources.logs import POSITION, MessageLog
+from gaugewatch.sources.logs import POSITION, MessageSource
 from gaugewatch.sources.tables import Table
 from gaugewatch.streaming.runner import LIVE, Pacing, batch_sink, drain, start
 
@@ -21,11 +21,11 @@ class IntakeLedger:
         self.receipts = Table(spark, f"{folder}/receipts", receipt)
         self.batches = Table(spark, f"{folder}/batches", "batch_no bigint, messages bigint")
 
-    def catch_up(self, log: MessageLog, checkpoint: str, pacing: Pacing = LIVE) -> None:
+    def catch_up(self, log: MessageSource, checkpoint: str, pacing: Pacing = LIVE) -> None:
         """Take all topics' unread messages at the given pace, and stop when none is left."""
         size = F.length("payload").cast("bigint").alias("payload_bytes")
-        stream = log.stream(None, pacing.max_messages).select(*POSITION, size)
-        drain(start(stream, batch_sink(self._record), checkpoint, pacing))
+        stream, replay = log.subscribe(None, checkpoint, pacing.max_messages)
+        drain(start(stream.select(*POSITION, size), batch_sink(self._record), checkpoint, pacing, replay))
 
     def _record(self, batch: DataFrame, batch_no: int) -> None:
         number = F.lit(batch_no).cast("bigint")

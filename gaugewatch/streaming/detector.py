@@ -1,7 +1,6 @@
 """The continuous detector, and its source and sink for jobs that bring a stage or a writer of their own."""
 
-from collections.abc import Callable, Sequence
-from functools import partial
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,21 +10,21 @@ from gaugewatch.operators import messages
 from gaugewatch.operators.joins import look_up
 from gaugewatch.operators.messages import LOG_ORDER, MESSAGE_SERIES, OUTLIER_TOPIC
 from gaugewatch.operators.readings import ARRIVAL_ORDER, POWER_USE, SERIES
-from gaugewatch.operators.scoring import DEFAULT_RULE, Rule, final_moments
-from gaugewatch.sources.logs import KAFKA_SCHEME, MessageLog, open_log
+from gaugewatch.operators.scoring import DEFAULT_RULE, Rule, final_moments, final_state, score
+from gaugewatch.sources.folders import materialize
+from gaugewatch.sources.logs import KAFKA_SCHEME, MessageSource, open_log
 from gaugewatch.sources.tables import KeyedTable
-from gaugewatch.streaming.memory import key_groups, read_memory
-from gaugewatch.streaming.runner import LIVE, Pacing, Sink, Stage, start
-from gaugewatch.streaming.scoring import score_stream, stream_outliers
+from gaugewatch.streaming.memory import read_memory
+from gaugewatch.streaming.runner import LIVE, BatchWriter, Pacing, Sink, Stage, start
+from gaugewatch.streaming.scoring import score_stream
 
 DEFAULT_TOPICS = (POWER_USE,)
-DEFAULT_EXPECTED_SERIES = 20_000
 STATE_SCHEMA = "topic string, device_key string, n bigint, mean double, m2 double"
 
 
 def start_detector(
     spark: SparkSession,
-    source: str,
+    source: str | MessageSource,
     sink: str,
     checkpoint: str,
     *,
@@ -33,58 +32,49 @@ def start_detector(
     outlier_topic: str = OUTLIER_TOPIC,
     rule: Rule = DEFAULT_RULE,
     pacing: Pacing = LIVE,
-    expected_series: int = DEFAULT_EXPECTED_SERIES,
     initial_state: str | None = None,
+    client: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
     """Score the readings on ``topics`` per device and publish the outliers, resuming from the checkpoint.
 
-    ``source`` and ``sink`` are log locations as ``open_log`` takes them. Malformed messages go to the sink's
-    quarantine topic, and null payloads are skipped. For the last two arguments, see ``scoring_stage``.
+    ``source``, ``sink`` and ``client`` are as ``open_log`` takes them. Malformed messages go to the sink's quarantine
+    topic, and null payloads are skipped. For ``initial_state``, see ``scoring_stage``.
     """
-    if source == sink and not source.startswith(KAFKA_SCHEME):
+    if source == sink and not sink.startswith(KAFKA_SCHEME):
         raise ValueError("a folder log cannot be both the source and the sink of a stream")
-    stream = open_log(spark, source).stream(topics, pacing.max_messages)
-    inspected = messages.inspect(stream.drop("logged_at", "headers"))
-    scored = messages.accepted(inspected).transform(outlier_stage(checkpoint, rule, expected_series, initial_state))
-    output = messages.outlier_messages(scored, outlier_topic).unionByName(messages.dead_letters(inspected))
-    return start(output, open_log(spark, sink).sink, checkpoint, pacing)
+    stream, replay = open_log(spark, source, client=client).subscribe(topics, checkpoint, pacing.max_messages)
+    inspected = messages.slimmed(messages.inspect(stream.drop("logged_at", "headers")))
+    scored = inspected.transform(scoring_stage(rule, initial_state, only_outliers=True))
+    output = messages.result_messages(scored, outlier_topic)
+    return start(output, open_log(spark, sink, client=client).sink, checkpoint, pacing, replay)
 
 
 def start_job(
-    source: MessageLog,
+    source: MessageSource,
     stage: Stage,
     sink: Sink,
     checkpoint: str,
-    topics: Sequence[str] = DEFAULT_TOPICS,
+    topics: Sequence[str] | None = DEFAULT_TOPICS,
     pacing: Pacing = LIVE,
 ) -> StreamingQuery:
     """Decode the readings on ``topics``, pass them through any stage, and deliver the result to any sink."""
-    readings = messages.decode(source.stream(topics, pacing.max_messages))
-    return start(readings.transform(stage), sink, checkpoint, pacing)
+    stream, replay = source.subscribe(topics, checkpoint, pacing.max_messages)
+    return start(messages.decode(stream).transform(stage), sink, checkpoint, pacing, replay)
 
 
-def scoring_stage(
-    checkpoint: str,
-    rule: Rule = DEFAULT_RULE,
-    expected_series: int = DEFAULT_EXPECTED_SERIES,
-    initial_state: str | None = None,
-) -> Stage:
-    """The stage that scores decoded messages per topic and device.
+def scoring_stage(rule: Rule = DEFAULT_RULE, initial_state: str | None = None, only_outliers: bool = False) -> Stage:
+    """The stage that scores decoded messages per topic and device. Any with a ``reason`` pass through unscored.
 
-    ``expected_series`` sizes the state when the checkpoint is new; its order of magnitude is enough.
     ``initial_state`` is a Parquet folder with the columns of ``STATE_SCHEMA``, loaded once with the first batch.
     """
-    return partial(_score_messages, score_stream, checkpoint, rule, expected_series, initial_state)
 
+    def score_messages(readings: DataFrame) -> DataFrame:
+        initial = initial_state and readings.sparkSession.read.schema(STATE_SCHEMA).parquet(initial_state)
+        bypass = F.isnotnull("reason") if "reason" in readings.columns else None
+        series = readings.drop("headers"), MESSAGE_SERIES, LOG_ORDER, "reading_value"
+        return score_stream(*series, rule, initial=initial, only_outliers=only_outliers, bypass=bypass).drop("memory")
 
-def outlier_stage(
-    checkpoint: str,
-    rule: Rule = DEFAULT_RULE,
-    expected_series: int = DEFAULT_EXPECTED_SERIES,
-    initial_state: str | None = None,
-) -> Stage:
-    """``scoring_stage`` for jobs that want the outliers alone."""
-    return partial(_score_messages, stream_outliers, checkpoint, rule, expected_series, initial_state)
+    return score_messages
 
 
 def detector_state(spark: SparkSession, checkpoint: str) -> DataFrame:
@@ -98,6 +88,26 @@ def archive_state(readings: DataFrame, rule: Rule = DEFAULT_RULE) -> DataFrame:
     return state.withColumnsRenamed({"channel": "topic", "producer_id": "device_key"})
 
 
+class StoredStatistics:
+    """The detector's statistics in a table, for batches in which single series are too long for one task."""
+
+    def __init__(self, spark: SparkSession, path: str, rule: Rule = DEFAULT_RULE):
+        self.table = KeyedTable(spark, path, STATE_SCHEMA, MESSAGE_SERIES)
+        self.rule = rule
+
+    def scoring(self, write: BatchWriter) -> BatchWriter:
+        """A batch writer that scores decoded messages, hands them to ``write``, and then stores the statistics."""
+
+        def score_batch(readings: DataFrame, batch_no: int) -> None:
+            if not self.table.has_commit(batch_no):
+                series = readings.drop("headers"), MESSAGE_SERIES, LOG_ORDER, "reading_value"
+                scored = materialize(score(*series, self.rule, initial=self.table.read()))
+                write(scored, batch_no)
+                self.table.upsert(final_state(scored, MESSAGE_SERIES), batch_no)
+
+        return score_batch
+
+
 class LatestOutliers:
     """A batch writer that keeps, per device, the number of its outliers and the last of them."""
 
@@ -114,13 +124,3 @@ class LatestOutliers:
         known = look_up(news, self.table.read().select("device_key", "outliers"), ["device_key"])
         total = F.col("new_outliers") + F.zeroifnull("outliers")
         self.table.upsert(known.select("device_key", total.alias("outliers"), "last.*"), commit_no=batch_no)
-
-
-def _score_messages(
-    scorer: Callable, checkpoint: str, rule: Rule, expected_series: int, initial_state: str | None, readings: DataFrame
-) -> DataFrame:
-    spark = readings.sparkSession
-    groups = key_groups(spark, checkpoint, expected_series)
-    initial = None if initial_state is None else spark.readStream.schema(STATE_SCHEMA).parquet(initial_state)
-    scored = scorer(readings.drop("headers"), MESSAGE_SERIES, LOG_ORDER, "reading_value", groups, rule, initial=initial)
-    return scored.drop("memory")

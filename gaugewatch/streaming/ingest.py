@@ -5,7 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gaugewatch.operators.channels import keep_numeric
 from gaugewatch.sources.tables import Table
-from gaugewatch.sources.wide_csv import ALL_SUBFOLDERS, TIME_COLUMN, WideCsv, cell, csv_lines
+from gaugewatch.sources.wide_csv import ALL_SUBFOLDERS, FILE_LISTING, TIME_COLUMN, WideCsv, cell, file_names
 from gaugewatch.streaming.runner import LIVE, Pacing, start
 
 
@@ -24,12 +24,12 @@ def start_csv_ingest(
     """
     measurements = measurement_table(spark, table)
 
-    def store(lines: DataFrame, batch_no: int) -> None:
-        if (csv := WideCsv.of_batch(lines)) is not None:
+    def store(files: DataFrame, batch_no: int) -> None:
+        if (csv := WideCsv.of_batch(files)) is not None:
             cells = csv.cells("file", cell(TIME_COLUMN).alias("time_text"))
             measurements.append(keep_numeric(cells.where(cells["channel"] != TIME_COLUMN)), commit_no=batch_no)
 
     # A file that is moved in keeps its old modification time, and must not be passed over for its age.
     reader = spark.readStream.options(**ALL_SUBFOLDERS, maxFilesPerTrigger=max_files, maxFileAge="36500d")
-    lines = csv_lines(reader.text(landing))
-    return start(lines, lambda stream: stream.writeStream.foreachBatch(store), checkpoint, pacing)
+    files = file_names(reader.format("binaryFile").schema(FILE_LISTING).load(landing))
+    return start(files, lambda stream: stream.writeStream.foreachBatch(store), checkpoint, pacing)

@@ -3,82 +3,89 @@
 import time
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gaugewatch.operators import messages
-from gaugewatch.operators.joins import fan_out
-from gaugewatch.sources.logs import POSITION, MessageLog
+from gaugewatch.sources.logs import MessageSource
 from gaugewatch.sources.tables import Table
 from gaugewatch.streaming.detector import DEFAULT_TOPICS
 from gaugewatch.streaming.runner import LIVE, BatchWriter, Pacing, Stage, batch_sink, start
 
 _PARTITION = ["topic", "partition_no"]
+_CARRIED = ["read_offset", "end_offset", "unread_messages", "read_up_to", "end_logged_at"]
 _PROGRESS = (
-    "batch_no bigint, topic string, partition_no bigint, messages bigint, alerts bigint, last_offset bigint, "
-    "last_logged_at timestamp, mean_alert_delay_s double, max_alert_delay_s double, batch_seconds double"
+    "batch_no bigint, topic string, partition_no bigint, messages bigint, batch_seconds double, read_offset bigint, "
+    "end_offset bigint, unread_messages bigint, read_up_to timestamp, end_logged_at timestamp, alerts bigint, "
+    "mean_alert_delay_s double, max_alert_delay_s double"
 )
 
 
 class LagMonitor:
-    """Runs a detector and records, after every batch, how far each partition was read and how long alerts took."""
+    """Runs a detector and records, with every batch, where each partition ended and how far it had been read."""
 
-    def __init__(self, spark: SparkSession, source: MessageLog, path: str, topics: Sequence[str] = DEFAULT_TOPICS):
+    def __init__(self, spark: SparkSession, source: MessageSource, path: str, topics: Sequence[str] = DEFAULT_TOPICS):
         self.source = source
         self.topics = topics
         self.progress = Table(spark, path, _PROGRESS)
 
     def start(self, scoring: Stage, publish: BatchWriter, checkpoint: str, pacing: Pacing = LIVE) -> StreamingQuery:
-        """Start the detector; ``publish`` gets each batch's outlier messages.
-
-        An alert's delay runs until it is published, from the time its message was logged, or from this start if the
-        message was already waiting.
-        """
-        started = last_finished = time.time()
+        """Start the detector with a ``scoring_stage``; ``publish`` gets each batch's outlier messages."""
+        last_finished, mark = time.time(), None
 
         def deliver(batch: DataFrame, batch_no: int) -> None:
-            nonlocal last_finished
+            nonlocal last_finished, mark
             publish(messages.outlier_messages(batch), batch_no)
             now = time.time()
-            delay = F.when(F.col("is_outlier"), now - F.greatest(F.col("logged_at").cast("double"), F.lit(started)))
-            partitions = batch.groupBy(*_PARTITION).agg(
-                F.count("*").alias("messages"),
-                F.count(delay).alias("alerts"),
-                F.max("msg_offset").alias("last_offset"),
-                F.max("logged_at").alias("last_logged_at"),
-                F.avg(delay).alias("mean_alert_delay_s"),
-                F.max(delay).alias("max_alert_delay_s"),
-            )
+            logged, mark = self.source.tail(self.topics, mark) or (batch.limit(0), mark)
             timing = {"batch_no": F.lit(batch_no).cast("bigint"), "batch_seconds": F.lit(now - last_finished)}
-            self.progress.append(partitions.withColumns(timing), batch_no)
+            self.progress.append(self._advanced(batch, logged, now).withColumns(timing), batch_no)
             last_finished = now
 
-        inspected = messages.inspect(self.source.stream(self.topics, pacing.max_messages))
-        unusable = messages.rejected(inspected).select(*POSITION, "logged_at")
-        taken = messages.accepted(inspected).transform(scoring).unionByName(unusable, allowMissingColumns=True)
-        return start(taken, batch_sink(deliver), checkpoint, pacing)
+        stream, replay = self.source.subscribe(self.topics, checkpoint, pacing.max_messages)
+        scored = scoring(messages.slimmed(messages.inspect(stream)))
+        return start(scored, batch_sink(deliver), checkpoint, pacing, replay)
 
     def report(self) -> DataFrame:
-        """Per batch and partition: the intake, the alerts' delays, and how much of the present log was still unread."""
-        progress = self.progress.read()
-        retained = self.source.read(self.topics).groupBy(*_PARTITION)
-        heads = retained.agg(
-            F.count("*").alias("retained"), F.max("logged_at").alias("head_at"), F.min("logged_at").alias("tail_at")
+        """Per batch and partition: the intake, the backlog as it stood then, and the alerts' delays.
+
+        A delay runs from the logging of a message to the publishing of its alert, so it includes any wait in the
+        backlog. ``batch_seconds`` is the part of it that the batch itself took.
+        """
+        behind = F.col("end_logged_at").cast("double") - F.col("read_up_to").cast("double")
+        derived = {"messages_per_second": F.col("messages") / F.col("batch_seconds"), "seconds_behind": behind}
+        return self.progress.read().withColumns(derived).drop("read_up_to", "end_logged_at")
+
+    def _advanced(self, batch: DataFrame, logged: DataFrame, published_at: float) -> DataFrame:
+        """Each partition's last record, moved on by what was logged since and by what the batch took."""
+        last = self.progress.last_commit()
+        before = self.progress.read() if last is None else self.progress.tail(last - 1)[0]
+        before = before.select(*_PARTITION, *_CARRIED)
+        unseen = logged.join(before, _PARTITION, "left")
+        unseen = unseen.where(F.isnull("end_offset") | (F.col("msg_offset") > F.col("end_offset")))
+        arrived = unseen.groupBy(*_PARTITION).agg(
+            F.count("*").alias("arrived"),
+            F.max("msg_offset").alias("arrived_offset"),
+            F.min("logged_at").alias("arrived_from"),
+            F.max("logged_at").alias("arrived_until"),
+        )
+        delay = F.when(F.col("is_outlier"), published_at - F.col("logged_at").cast("double"))
+        taken = batch.groupBy(*_PARTITION).agg(
+            F.count("*").alias("messages"),
+            F.max("msg_offset").alias("taken_offset"),
+            F.max("logged_at").alias("taken_until"),
+            F.count(delay).alias("alerts"),
+            F.avg(delay).alias("mean_alert_delay_s"),
+            F.max(delay).alias("max_alert_delay_s"),
         )
-        batches = progress.select("batch_no", "batch_seconds").distinct()
-        grid = fan_out(batches, heads).join(progress.drop("batch_seconds"), ["batch_no", *_PARTITION], "left")
-        so_far = Window.partitionBy(*_PARTITION).orderBy("batch_no")
-        read_up_to = F.coalesce(F.max("last_logged_at").over(so_far), "tail_at")
-        return grid.fillna(0, ["messages", "alerts"]).select(
-            "batch_no",
-            *_PARTITION,
-            "messages",
-            (F.col("messages") / F.col("batch_seconds")).alias("messages_per_second"),
-            F.max("last_offset").over(so_far).alias("read_offset"),
-            (F.col("retained") - F.sum("messages").over(so_far)).alias("unread_messages"),
-            (F.col("head_at").cast("double") - read_up_to.cast("double")).alias("seconds_behind"),
-            "alerts",
-            "mean_alert_delay_s",
-            "max_alert_delay_s",
+        joined = before.join(arrived, _PARTITION, "full").join(taken, _PARTITION, "full")
+        return joined.fillna(0, ["unread_messages", "arrived", "messages", "alerts"]).withColumns(
+            {
+                "read_offset": F.greatest("read_offset", "taken_offset"),
+                "end_offset": F.greatest("end_offset", "arrived_offset"),
+                "unread_messages": F.col("unread_messages") + F.col("arrived") - F.col("messages"),
+                "read_up_to": F.coalesce(F.greatest("read_up_to", "taken_until"), "arrived_from"),
+                "end_logged_at": F.greatest("end_logged_at", "arrived_until"),
+            }
         )

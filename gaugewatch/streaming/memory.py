@@ -1,35 +1,31 @@
 """Per-key memory for streams: the counterpart of a window over each key's earlier rows.
 
-Spark calls Python once per group and batch, at a cost of milliseconds, and most devices bring only a reading or two
-to a batch. So keys are hashed into groups of a few hundred, and one call advances a whole group with array
-arithmetic. The source's intake cap bounds a group's rows, however busy one of its keys is.
+Each key has one small value in Spark's RocksDB state store, and a batch reads and writes only those of its own keys.
+The source's intake cap bounds the rows that a key brings to one call.
 """
 
-import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
+from operator import itemgetter
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import DoubleType, LongType, StructField, StructType
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.streaming.stateful_processor import ExpiredTimerInfo, TimerValues
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType, TimestampType
 
 from gaugewatch.functions.times import interval, micros
-from gaugewatch.session import cores
+from gaugewatch.session import STATE_SETTINGS, temporary_settings
 from gaugewatch.sources.folders import Folder
-from gaugewatch.streaming import transfer
-from gaugewatch.streaming.recurrences import Fields, LastTime, Recurrence, Runs
+from gaugewatch.streaming.recurrences import Fields, LastTime, Recurrence
 
-Screen = Callable[[pd.DataFrame, Fields], np.ndarray]
+Screen = Callable[[dict, Fields], bool]
 
-KEYS_PER_GROUP = 512
 LAST_SEEN = "last_seen"
 
-_GROUPS_MARKER = "key-groups-"
-_FIELD = "_memory_"
+_STATE = "memory"
+_BYPASS_LANES = 64
 
 
 @dataclass(frozen=True)
@@ -45,66 +41,39 @@ class Expiry:
     lateness: timedelta = timedelta(minutes=10)
 
 
-def key_groups(spark: SparkSession, checkpoint: str, expected_keys: int) -> int:
-    """The number of groups for a stream. It decides where a key's state lies, so the checkpoint pins it."""
-    folder = Folder(spark, checkpoint)
-    pinned = next(folder.find(f"{_GROUPS_MARKER}*"), None)
-    if pinned is not None:
-        return int(pinned.removeprefix(_GROUPS_MARKER))
-    groups = max(4 * cores(spark), math.ceil(expected_keys / KEYS_PER_GROUP))
-    folder.mark(f"{_GROUPS_MARKER}{groups}")
-    return groups
-
-
 def remember(
     stream: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
     recurrences: Sequence[Recurrence],
-    groups: int,
     expiry: Expiry | None = None,
     initial: DataFrame | None = None,
     screen: Screen | None = None,
+    bypass: Column | None = None,
 ) -> DataFrame:
     """Add the struct ``memory``: the fields of the recurrences as they stood before each row of its key.
 
-    Within a batch, a key's rows are taken in ``order``. ``groups`` comes from ``key_groups``. ``initial`` is a second
-    stream of keys and fields, which are loaded for keys that have no memory yet. ``screen`` picks the rows to return,
-    given the rows and their memory.
+    Within a batch, a key's rows are taken in ``order``, which must not be null. ``initial`` is a table of keys and
+    fields, loaded when the checkpoint is new. ``screen`` picks the rows to return, given a row and its memory. Rows
+    that meet ``bypass`` touch no state and come out with a null memory, so a stream need not be read again for them.
     """
     if expiry is not None:
         recurrences = [*recurrences, LastTime(expiry.time, LAST_SEEN)]
-    blank = {name: value for recurrence in recurrences for name, value in recurrence.blank().items()}
-    fields = {
-        name: StructField(_FIELD + name, LongType() if isinstance(value, int) else DoubleType())
-        for name, value in blank.items()
-    }
-    carriers = {column.name: transfer.carriers(column) for column in stream.schema}
-    flat = [carrier.alias(name) for own in carriers.values() for name, carrier in own.items()]
-    carried = stream.select(*flat).schema
-    key_names, order_names = ([part for name in names for part in carriers[name]] for names in (keys, order))
-    step = _GroupStep(key_names, order_names, carried.names, recurrences, blank, expiry, screen)
-
-    rows, extras = stream, [F.pmod(F.xxhash64(*keys), F.lit(groups)).alias("_group")]
-    if initial is not None:
-        loaded = initial.select(*keys, *(F.col(name).alias(field.name) for name, field in fields.items()))
-        rows = rows.unionByName(loaded.withColumn("_initial", F.lit(True)), allowMissingColumns=True)
-        extras.append(F.isnotnull("_initial").alias("_initial"))
-        extras += [transfer.never_null(field).alias(field.name) for field in fields.values()]
-    rows = rows.select(*flat, *extras)
-    if expiry is not None:
-        clocked = rows.withColumn("_clock", transfer.restored(stream.schema[expiry.time]))
-        rows = clocked.withWatermark("_clock", interval(expiry.lateness))
+    processor = _Rememberer(tuple(stream.columns), tuple(order), tuple(recurrences), expiry, screen)
+    times = [field.name for field in stream.schema if field.dataType == TimestampType()]
+    rows = stream.withColumns({name: F.unix_micros(name) for name in times})
+    schema = StructType([*rows.schema.toNullable(), StructField(_STATE, processor.state_schema())])
 
-    packs = rows.groupBy("_group").applyInPandasWithState(
-        step.run,
-        outputStructType=transfer.as_arrays([*carried, *fields.values()]),
-        stateStructType=transfer.as_arrays([*(carried[key] for key in key_names), *fields.values()]),
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout if expiry is None else GroupStateTimeout.EventTimeTimeout,
-    )
-    memory = F.struct(*(transfer.never_null(field).alias(name) for name, field in fields.items()))
-    return transfer.unpacked(packs).select(*map(transfer.restored, stream.schema), memory.alias("memory"))
+    lane = F.lit(0) if bypass is None else F.when(bypass, 1 + F.pmod(F.hash(*order), F.lit(_BYPASS_LANES))).otherwise(0)
+    rows = rows.withColumn("_lane", lane)
+    if expiry is not None:
+        rows = rows.withColumn("_clock", F.timestamp_micros(expiry.time))
+        rows = rows.withWatermark("_clock", interval(expiry.lateness))
+    if initial is not None:
+        initial = initial.select(*keys, *processor.blank(), F.lit(0).alias("_lane")).groupBy(*keys, "_lane")
+    time_mode = "None" if expiry is None else "EventTime"
+    remembered = rows.groupBy(*keys, "_lane").transformWithState(processor, schema, "append", time_mode, initial)
+    return remembered.withColumns({name: F.timestamp_micros(name) for name in times})
 
 
 def read_memory(spark: SparkSession, checkpoint: str, schema: str) -> DataFrame:
@@ -112,86 +81,67 @@ def read_memory(spark: SparkSession, checkpoint: str, schema: str) -> DataFrame:
     columns = StructType.fromDDL(schema)
     if next(Folder(spark, checkpoint).find("commits/[0-9]*"), None) is None:
         return spark.createDataFrame([], columns)
-    groups = spark.read.format("statestore").load(checkpoint).select("value.groupState.*")
-    named = groups.toDF(*(name.removeprefix(_FIELD) for name in groups.columns))
-    return transfer.unpacked(named.select(*columns.names))
+    with temporary_settings(spark, STATE_SETTINGS):
+        entries = spark.read.format("statestore").option("stateVarName", _STATE).load(checkpoint)
+    return entries.select("key.*", "value.*").select(*columns.names)
 
 
-@dataclass(frozen=True)
-class _GroupStep:
-    """Advances one group of keys by one batch.
-
-    The group's stored state is one array per key column and field. Here it is ``known``, a dictionary from key to
-    fields; with an expiry, the last field is the time that the key was last seen.
-    """
+@dataclass
+class _Rememberer(StatefulProcessor):
+    """Advances one key by one batch. With an expiry, each stored key has one timer."""
 
-    keys: list[str]
-    order: list[str]
-    columns: list[str]
-    recurrences: Sequence[Recurrence]
-    blank: dict[str, int | float]
+    columns: tuple[str, ...]
+    order: tuple[str, ...]
+    recurrences: tuple[Recurrence, ...]
     expiry: Expiry | None
     screen: Screen | None
 
-    def run(self, group: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        arrays = state.get if state.exists else ()
-        known = dict(zip(zip(*arrays[: len(self.keys)]), zip(*arrays[len(self.keys) :])))
-        if not state.hasTimedOut:
-            rows = self._load_initial(pd.concat(chunks, ignore_index=True), known)
-            if len(rows):
-                yield from transfer.packed(self._advance(rows, known))
-        self._store(known, state)
-
-    def _load_initial(self, rows: pd.DataFrame, known: dict) -> pd.DataFrame:
-        if "_initial" in rows:
-            loaded, rows = rows[rows["_initial"]], rows[~rows["_initial"]]
-            fields = _tuples(loaded[_FIELD + name] for name in self.blank)
-            known.update(dict(zip(_tuples(loaded[key] for key in self.keys), fields)) | known)
-        return rows[self.columns]
-
-    def _advance(self, rows: pd.DataFrame, known: dict) -> pd.DataFrame:
-        rows, runs = self._sort_into_runs(rows)
-        run_keys = _tuples(rows[key].to_numpy()[runs.first] for key in self.keys)
-        blank = tuple(self.blank.values())
-        start = dict(zip(self.blank, map(np.array, zip(*(known.get(key, blank) for key in run_keys)))))
-        if self.expiry is not None:
-            pause = rows[self.expiry.time].to_numpy()[runs.first] - start[LAST_SEEN]
-            expired = pause > micros(self.expiry.silence)
-            start = {name: np.where(expired, self.blank[name], values) for name, values in start.items()}
-
-        after: Fields = {}
-        with np.errstate(invalid="ignore", over="ignore"):
-            for recurrence in self.recurrences:
-                after |= recurrence.advance(rows, runs, start)
-            before = {name: runs.previous(after[name], start[name]) for name in self.blank}
-            wanted = slice(None) if self.screen is None else self.screen(rows, before)
-        known.update(zip(run_keys, _tuples(after[name][runs.last] for name in self.blank)))
-        return rows.assign(**{_FIELD + name: values for name, values in before.items()})[wanted]
-
-    def _sort_into_runs(self, rows: pd.DataFrame) -> tuple[pd.DataFrame, Runs]:
-        codes = np.array([pd.factorize(rows[key])[0] for key in self.keys])
-        ranking = np.lexsort([*(rows[name].to_numpy() for name in reversed(self.order)), *codes])
-        rows = rows.take(ranking)
-        breaks = np.diff(codes[:, ranking]).any(axis=0)
-        if self.expiry is not None:
-            breaks |= np.diff(rows[self.expiry.time].to_numpy()) > micros(self.expiry.silence)
-        return rows, Runs(np.append(True, breaks))
-
-    def _store(self, known: dict, state: GroupState) -> None:
-        if self.expiry is not None:
-            # The watermark lags by a batch; the group's own newest row may show that more time has passed.
-            newest = max((fields[-1] for fields in known.values()), default=0)
-            now = max(state.getCurrentWatermarkMs() * 1000, newest - micros(self.expiry.lateness))
-            horizon = now - micros(self.expiry.silence)
-            known = {key: fields for key, fields in known.items() if fields[-1] >= horizon}
-        if not known:
-            state.remove()
-            return
-        state.update(tuple(map(list, (*zip(*known), *zip(*known.values())))))
-        if self.expiry is not None:
-            first_due = min(fields[-1] for fields in known.values()) + micros(self.expiry.silence)
-            state.setTimeoutTimestamp(max(state.getCurrentWatermarkMs() + 1, first_due // 1000))
+    def blank(self) -> Fields:
+        return {name: value for recurrence in self.recurrences for name, value in recurrence.blank().items()}
+
+    def state_schema(self) -> StructType:
+        types = {name: LongType() if isinstance(value, int) else DoubleType() for name, value in self.blank().items()}
+        return StructType([StructField(name, data_type) for name, data_type in types.items()])
 
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self._handle, self._state = handle, handle.getValueState(_STATE, self.state_schema())
+        self._blank, self._silence = self.blank(), self.expiry and micros(self.expiry.silence)
 
-def _tuples(columns: Iterator[np.ndarray | pd.Series]) -> list[tuple]:
-    return list(zip(*(column.tolist() for column in columns)))
+    def handleInitialState(self, key: tuple, initialState: Row, timerValues: TimerValues) -> None:
+        self._store({name: initialState[name] for name in self._blank}, is_new=True)
+
+    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: TimerValues) -> Iterator[Row]:
+        result = Row(*self.columns, _STATE)
+        rows = (dict(zip(self.columns, row, strict=False)) for row in rows)
+        if key[-1]:
+            yield from (result(*row.values(), None) for row in rows)
+            return
+
+        stored = self._state.get()
+        fields = self._blank if stored is None else dict(zip(self._blank, stored, strict=True))
+        for row in sorted(rows, key=itemgetter(*self.order)):
+            if self.expiry is not None and row[self.expiry.time] - fields[LAST_SEEN] > self._silence:
+                fields = self._blank
+            if self.screen is None or self.screen(row, fields):
+                yield result(*row.values(), tuple(fields.values()))
+            for recurrence in self.recurrences:
+                fields = fields | recurrence.advance(fields, row)
+        self._store(fields, is_new=stored is None)
+
+    def handleExpiredTimer(
+        self, key: tuple, timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo
+    ) -> Iterator[Row]:
+        due_ms = self._due_ms(last_seen=self._state.get()[-1])
+        if due_ms <= timerValues.getCurrentWatermarkInMs():
+            self._state.clear()
+        else:
+            self._handle.registerTimer(due_ms)
+        return iter(())
+
+    def _store(self, fields: Fields, is_new: bool) -> None:
+        self._state.update(tuple(fields.values()))
+        if self.expiry is not None and is_new:
+            self._handle.registerTimer(self._due_ms(fields[LAST_SEEN]))
+
+    def _due_ms(self, last_seen: int) -> int:
+        return (last_seen + self._silence) // 1000 + 1

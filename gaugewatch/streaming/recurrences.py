@@ -1,78 +1,43 @@
-"""The few numbers that a stream can keep per key, and how a run of rows advances them; see ``remember``."""
+"""The few numbers that a stream can keep per key, and how a row advances them; see ``remember``."""
 
-import itertools
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
-import numpy as np
-import pandas as pd
-
-Fields = dict[str, np.ndarray]
+Fields = dict[str, int | float]
 
 # Stands for "no time yet". It is far enough back to be long ago, and differences to it do not overflow.
 NEVER = -(2**62)
 
 
-class Runs:
-    """Sorted rows cut into runs, one for each key's consecutive rows. Its methods work on all runs at once."""
-
-    def __init__(self, starts_run: np.ndarray):
-        self.first = np.flatnonzero(starts_run)
-        self.last = np.append(self.first[1:], len(starts_run)) - 1
-        self.run_of_row = np.cumsum(starts_run) - 1
-        self.position = np.arange(len(starts_run)) - self.first[self.run_of_row]
-
-    def spread(self, per_run: np.ndarray) -> np.ndarray:
-        """Repeat each run's value for all its rows."""
-        return per_run[self.run_of_row]
-
-    def previous(self, per_row: np.ndarray, at_start: np.ndarray | float) -> np.ndarray:
-        """For each row the value of the row before it, and ``at_start`` for the first row of a run."""
-        shifted = np.roll(per_row, 1)
-        shifted[self.first] = at_start
-        return shifted
-
-    def cumsum(self, per_row: np.ndarray) -> np.ndarray:
-        """Running sums that start anew with each run."""
-        return pd.Series(per_row).groupby(self.run_of_row, sort=False).cumsum(skipna=False).to_numpy()
-
-
 class Recurrence(ABC):
     """Named numbers kept for one key. Times are epoch microseconds."""
 
     @abstractmethod
-    def blank(self) -> dict[str, int | float]:
+    def blank(self) -> Fields:
         """The fields before a key's first row. An int makes a ``bigint`` field and a float a ``double`` one."""
 
     @abstractmethod
-    def advance(self, rows: pd.DataFrame, runs: Runs, start: Fields) -> Fields:
-        """The fields after each row, given those at the start of each run."""
+    def advance(self, fields: Fields, row: dict) -> Fields:
+        """Its own fields after a row."""
 
 
 @dataclass(frozen=True)
 class RunningMoments(Recurrence):
-    """Count, mean and sum of squared deviations of a column. With ``zero_start`` its first value counts as 0."""
+    """Count, mean and sum of squared deviations of a column (Welford, 1962). With ``zero_start`` it begins with 0."""
 
     value: str
     zero_start: bool
 
-    def blank(self) -> dict[str, int | float]:
+    def blank(self) -> Fields:
         return {"n": 0, "mean": 0.0, "m2": 0.0}
 
-    def advance(self, rows: pd.DataFrame, runs: Runs, start: Fields) -> Fields:
-        values = rows[self.value].to_numpy(dtype=float, copy=True)
-        fresh = start["n"] == 0
-        if self.zero_start:
-            values[runs.first[fresh]] = 0.0
-        origin = runs.spread(np.where(fresh, values[runs.first], start["mean"]))
-        centred = values - origin
-        n = runs.spread(start["n"]) + runs.position + 1
-        drift = runs.cumsum(centred) / n
-        surprise = centred - runs.previous(drift, 0.0)
-        m2 = runs.spread(start["m2"]) + runs.cumsum(surprise * surprise * (n - 1) / n)
-        return {"n": n, "mean": origin + drift, "m2": m2}
+    def advance(self, fields: Fields, row: dict) -> Fields:
+        n = fields["n"] + 1
+        surprise = (0.0 if n == 1 and self.zero_start else float(row[self.value])) - fields["mean"]
+        pull = surprise / n
+        return {"n": n, "mean": fields["mean"] + pull, "m2": fields["m2"] + (n - 1) * pull * surprise}
 
 
 @dataclass(frozen=True)
@@ -82,11 +47,11 @@ class LastTime(Recurrence):
     time: str
     name: str
 
-    def blank(self) -> dict[str, int | float]:
+    def blank(self) -> Fields:
         return {self.name: NEVER}
 
-    def advance(self, rows: pd.DataFrame, runs: Runs, start: Fields) -> Fields:
-        return {self.name: rows[self.time].to_numpy()}
+    def advance(self, fields: Fields, row: dict) -> Fields:
+        return {self.name: row[self.time]}
 
 
 @dataclass(frozen=True)
@@ -96,14 +61,15 @@ class RecentValues(Recurrence):
     value: str
     count: int
 
-    def blank(self) -> dict[str, int | float]:
-        return {f"recent_{age}": math.nan for age in range(1, self.count + 1)}
+    @cached_property
+    def _names(self) -> list[str]:
+        return [f"recent_{age}" for age in range(1, self.count + 1)]
+
+    def blank(self) -> Fields:
+        return dict.fromkeys(self._names, math.nan)
 
-    def advance(self, rows: pd.DataFrame, runs: Runs, start: Fields) -> Fields:
-        fields, values = {}, rows[self.value].to_numpy(dtype=float)
-        for name in self.blank():
-            fields[name], values = values, runs.previous(values, start[name])
-        return fields
+    def advance(self, fields: Fields, row: dict) -> Fields:
+        return dict(zip(self._names, [row[self.value], *map(fields.get, self._names)], strict=False))
 
 
 @dataclass(frozen=True)
@@ -113,18 +79,14 @@ class FadingMoments(Recurrence):
     value: str
     weight: float
 
-    def blank(self) -> dict[str, int | float]:
+    def blank(self) -> Fields:
         return {"n": 0, "mean": 0.0, "variance": 0.0}
 
-    def advance(self, rows: pd.DataFrame, runs: Runs, start: Fields) -> Fields:
-        values = rows[self.value].to_numpy(dtype=float)
-        weight, rest = self.weight, 1.0 - self.weight
-        first_mean = np.where(start["n"] == 0, values[runs.first], start["mean"])
-        mean = _iterate(lambda old, value: old + weight * (value - old), first_mean, values, runs)
-        surprise = values - runs.previous(mean, first_mean)
-        gains = weight * surprise * surprise
-        variance = _iterate(lambda old, gain: rest * (old + gain), start["variance"], gains, runs)
-        return {"n": runs.spread(start["n"]) + runs.position + 1, "mean": mean, "variance": variance}
+    def advance(self, fields: Fields, row: dict) -> Fields:
+        mean = fields["mean"] if fields["n"] else row[self.value]
+        surprise = row[self.value] - mean
+        variance = (1 - self.weight) * (fields["variance"] + self.weight * surprise * surprise)
+        return {"n": fields["n"] + 1, "mean": mean + self.weight * surprise, "variance": variance}
 
 
 @dataclass(frozen=True)
@@ -134,22 +96,10 @@ class Cooldown(Recurrence):
     time: str
     wait: int
 
-    def blank(self) -> dict[str, int | float]:
+    def blank(self) -> Fields:
         return {"sent_at": NEVER, "held": 0}
 
-    def advance(self, rows: pd.DataFrame, runs: Runs, start: Fields) -> Fields:
-        times, wait = rows[self.time].to_numpy(), self.wait
-        sent_at = _iterate(lambda last, now: now if now - last >= wait else last, start["sent_at"], times, runs)
-        sent = times - runs.previous(sent_at, start["sent_at"]) >= wait
-        waits = Runs(sent | (runs.position == 0))
-        already_held = np.where(sent, 0, runs.spread(start["held"]) + 1)[waits.first]
-        return {"sent_at": sent_at, "held": waits.spread(already_held) + waits.position}
-
-
-def _iterate(step: Callable, start: np.ndarray, inputs: np.ndarray, runs: Runs) -> np.ndarray:
-    """Feed each run's inputs through ``step`` one by one, so that rounding is the same wherever a batch is cut."""
-    results = []
-    items = inputs.tolist()
-    for state, first, last in zip(start.tolist(), runs.first.tolist(), runs.last.tolist(), strict=True):
-        results.extend(itertools.islice(itertools.accumulate(items[first : last + 1], step, initial=state), 1, None))
-    return np.array(results, dtype=start.dtype)
+    def advance(self, fields: Fields, row: dict) -> Fields:
+        if row[self.time] - fields["sent_at"] >= self.wait:
+            return {"sent_at": row[self.time], "held": 0}
+        return {"held": fields["held"] + 1}

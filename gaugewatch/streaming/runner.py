@@ -1,5 +1,7 @@
 """Starting streams and running them to the end of their input."""
 
+import math
+import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
@@ -8,13 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gaugewatch.functions.times import SECOND, interval
-from gaugewatch.session import cores, temporary_settings
+from gaugewatch.session import STATE_SETTINGS, cores, temporary_settings
 from gaugewatch.sources.folders import Folder
-from gaugewatch.sources.segments import DEFAULT_INTAKE
+from gaugewatch.sources.replay import DEFAULT_INTAKE, Replay
 from gaugewatch.sources.tables import Table
 
 # On a mounted folder a plain rename is atomic already, and the default way to rename starts shell commands.
 _PLAIN_RENAMES = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+_POLL_SECONDS = 0.05
 
 Stage = Callable[[DataFrame], DataFrame]
 Sink = Callable[[DataFrame], DataStreamWriter]
@@ -41,19 +44,60 @@ LIVE = Pacing()
 BACKLOG = Pacing(every=None)
 
 
-def start(stream: DataFrame, sink: Sink, checkpoint: str, pacing: Pacing = BACKLOG) -> StreamingQuery:
-    """Start a stream, or resume it where its checkpoint left off."""
+class ReplayedQuery(StreamingQuery):
+    """A stream over a ``Replay``. It is given its batches while a caller waits for it with either method here."""
+
+    def __init__(self, query: StreamingQuery, replay: Replay, every: timedelta | None):
+        super().__init__(query._jsq)
+        self._replay, self._every = replay, every
+
+    def processAllAvailable(self) -> None:
+        self._feed(math.inf)
+        super().processAllAvailable()
+
+    def awaitTermination(self, timeout: float | None = None) -> bool | None:
+        deadline = math.inf if timeout is None else time.monotonic() + timeout
+        while self._feed(deadline):
+            if self._every is None:
+                drain(self)
+            else:
+                time.sleep(self._every.total_seconds())
+        return False if self.isActive else super().awaitTermination(timeout)
+
+    def _feed(self, deadline: float) -> bool:
+        """True once all the replay's readers have begun on its last batch; false if one stops or time runs out."""
+        while all(reader.isActive for reader in self._replay.readers.values()) and time.monotonic() < deadline:
+            if not self._replay.is_taken():
+                time.sleep(_POLL_SECONDS)
+            elif not self._replay.show_next():
+                return True
+        return False
+
+
+def start(
+    stream: DataFrame, sink: Sink, checkpoint: str, pacing: Pacing = BACKLOG, replay: Replay | None = None
+) -> StreamingQuery:
+    """Start a stream, or resume it where its checkpoint left off. Pass the ``replay`` that it reads, if any."""
     spark = stream.sparkSession
-    trigger = {"availableNow": True} if pacing.every is None else {"processingTime": interval(pacing.every)}
-    settings = {
+    if pacing.every is None and replay is None:
+        trigger = {"availableNow": True}
+    else:
+        trigger = {"processingTime": interval(pacing.every or timedelta(0))}
+    settings = STATE_SETTINGS | {
         "spark.sql.shuffle.partitions": pacing.state_partitions or cores(spark),
         # Condenses a busy key's sessions before they are shuffled.
         "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     }
     if Folder(spark, checkpoint).is_mounted:
         settings["spark.sql.streaming.checkpointFileManagerClass"] = _PLAIN_RENAMES
+    if replay is not None:
+        replay.show_first()
     with temporary_settings(spark, settings):
-        return sink(stream).option("checkpointLocation", checkpoint).trigger(**trigger).start()
+        query = sink(stream).option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    if replay is None:
+        return query
+    replay.readers[checkpoint] = query
+    return ReplayedQuery(query, replay, pacing.every)
 
 
 def drain(*queries: StreamingQuery) -> None:
@@ -76,14 +120,7 @@ def table_sink(table: Table, output_mode: str = "append") -> Sink:
 
     A new checkpoint counts its batches from 0 again, so it needs a new table.
     """
-
-    def deliver(batch: DataFrame, batch_no: int) -> None:
-        if table.has_commit(batch_no):
-            _compute(batch)
-        else:
-            table.append(batch, batch_no)
-
-    return lambda stream: stream.writeStream.outputMode(output_mode).foreachBatch(deliver)
+    return lambda stream: stream.writeStream.outputMode(output_mode).foreachBatch(table.append_batch)
 
 
 def batch_sink(write: BatchWriter, output_mode: str = "append", skip_empty: bool = False) -> Sink:
@@ -92,14 +129,10 @@ def batch_sink(write: BatchWriter, output_mode: str = "append", skip_empty: bool
     def deliver(batch: DataFrame, batch_no: int) -> None:
         batch.persist()
         try:
-            if _compute(batch) or not skip_empty:
+            # A stream's state advances only where its batch is computed, so each must be, and in full.
+            if batch.count() or not skip_empty:
                 write(batch, batch_no)
         finally:
             batch.unpersist()
 
     return lambda stream: stream.writeStream.outputMode(output_mode).foreachBatch(deliver)
-
-
-def _compute(batch: DataFrame) -> int:
-    """Count a batch. A stream's state advances only where its batch is computed, so each must be, and in full."""
-    return batch.count()

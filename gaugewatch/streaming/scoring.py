@@ -3,15 +3,13 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugewatch.functions import moments
 from gaugewatch.functions.times import HOUR
 from gaugewatch.operators.readings import ARRIVAL_ORDER, RECEIPT_ORDER, SERIES, usable
-from gaugewatch.operators.scoring import DEFAULT_RULE, TRUE_START_RULE, Rule, scorable
+from gaugewatch.operators.scoring import DEFAULT_RULE, TRUE_START_RULE, Rule, is_scorable
 from gaugewatch.streaming.memory import LAST_SEEN, Expiry, remember
 from gaugewatch.streaming.recurrences import NEVER, FadingMoments, Fields, Recurrence, RunningMoments
 
@@ -21,49 +19,45 @@ def score_stream(
     keys: Sequence[str],
     order: Sequence[str],
     value: str,
-    groups: int,
     rule: Rule = DEFAULT_RULE,
+    *,
     expiry: Expiry | None = None,
     initial: DataFrame | None = None,
     also_remember: Sequence[Recurrence] = (),
+    only_outliers: bool = False,
+    bypass: Column | None = None,
 ) -> DataFrame:
     """Add ``n_prior``, ``score`` and ``is_outlier`` to each row of a stream, keeping three numbers per series.
 
     The result equals that of ``operators.scoring.score`` if batches follow each other in ``order``. A late row is
-    scored where it arrives. For ``groups``, ``expiry``, ``initial`` and the added ``memory``, see ``remember``.
+    scored where it arrives. ``only_outliers`` is faster than a filter, as clearly normal rows never leave Python.
+    Rows that meet ``bypass`` are kept unscored. For the other arguments and the added ``memory``, see ``remember``.
     """
-    recurrences = [RunningMoments(value, rule.zero_start), *also_remember]
-    rows = remember(scorable(stream, keys, value), keys, order, recurrences, groups, expiry, initial)
-    return _scored(rows, value, rule)
 
+    def not_clearly_normal(row: dict, history: Fields) -> bool:
+        distance = float(row[value]) - history["mean"]
+        return not distance * distance * history["n"] < 0.99 * max(rule.threshold, 0) ** 2 * history["m2"]
 
-def stream_outliers(
-    stream: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    value: str,
-    groups: int,
-    rule: Rule = DEFAULT_RULE,
-    initial: DataFrame | None = None,
-) -> DataFrame:
-    """The flagged rows of ``score_stream``. It is faster, as rows that are clearly normal never leave Python."""
+    rows = stream.where(is_scorable(keys, value) if bypass is None else is_scorable(keys, value) | bypass)
+    recurrences = [RunningMoments(value, rule.zero_start), *also_remember]
+    screen = not_clearly_normal if only_outliers else None
+    scored = with_scores(remember(rows, keys, order, recurrences, expiry, initial, screen, bypass), value, rule)
+    return scored.where(F.col("is_outlier") | F.isnull("memory")) if only_outliers else scored
 
-    def not_clearly_normal(rows: pd.DataFrame, history: Fields) -> np.ndarray:
-        squares = np.square(rows[value].to_numpy(dtype=float) - history["mean"]) * history["n"]
-        return ~(squares < 0.99 * max(rule.threshold, 0) ** 2 * history["m2"])
 
-    recurrences = [RunningMoments(value, rule.zero_start)]
-    rows = scorable(stream, keys, value)
-    rows = remember(rows, keys, order, recurrences, groups, initial=initial, screen=not_clearly_normal)
-    return _scored(rows, value, rule).where("is_outlier")
+def with_scores(rows: DataFrame, value: str, rule: Rule) -> DataFrame:
+    """Score rows against the moments in their ``memory``."""
+    history = F.col("memory")
+    rows = rows.withColumns({"n_prior": history["n"], "score": moments.detector_score(F.col(value), history)})
+    return rows.withColumn("is_outlier", rule.flags(F.col("score"), F.col("n_prior")))
 
 
-def fading_scores(readings: DataFrame, groups: int, weight: float = 0.05, rule: Rule = TRUE_START_RULE) -> DataFrame:
+def fading_scores(readings: DataFrame, weight: float = 0.05, rule: Rule = TRUE_START_RULE) -> DataFrame:
     """Score finite readings against a mean and variance in which each new value has the share ``weight``.
 
     Adds ``faded_mean``, the mean after the reading; ``score``, null while the variance is 0; and ``is_outlier``.
     """
-    rows = remember(usable(readings), SERIES, ARRIVAL_ORDER, [FadingMoments("reading_value", weight)], groups)
+    rows = remember(usable(readings), SERIES, ARRIVAL_ORDER, [FadingMoments("reading_value", weight)])
     value, n_prior, mean = F.col("reading_value"), F.col("memory.n"), F.col("memory.mean")
     score = F.try_divide(F.abs(value - mean), F.sqrt("memory.variance"))
     faded_mean = F.when(n_prior == 0, value).otherwise(mean + weight * (value - mean))
@@ -71,20 +65,14 @@ def fading_scores(readings: DataFrame, groups: int, weight: float = 0.05, rule:
     return rows.withColumns(columns).drop("memory")
 
 
-def drop_redeliveries(readings: DataFrame, groups: int, within: timedelta = HOUR) -> DataFrame:
+def drop_redeliveries(readings: DataFrame, within: timedelta = HOUR) -> DataFrame:
     """Drop each reading whose id its series has already brought within the given time, whether that row stayed or not.
 
     ``dropDuplicatesWithinWatermark`` would keep an arbitrary copy and forget ids at batch boundaries. Ids are part
-    of the key here, so those of a busy device spread over all groups.
+    of the key here, so those of a busy device spread over all tasks.
     """
     # A reading without an id is a delivery of its own.
     keyed = readings.withColumn("_delivery", F.when(F.isnull("reading_id"), F.col("arrival_no")))
     keys = (*SERIES, "reading_id", "_delivery")
-    rows = remember(keyed, keys, RECEIPT_ORDER, [], groups, Expiry("arrived_at", within))
+    rows = remember(keyed, keys, RECEIPT_ORDER, [], Expiry("arrived_at", within))
     return rows.where(F.col("memory")[LAST_SEEN] == NEVER).drop("memory", "_delivery")
-
-
-def _scored(rows: DataFrame, value: str, rule: Rule) -> DataFrame:
-    history = F.col("memory")
-    rows = rows.withColumns({"n_prior": history["n"], "score": moments.detector_score(F.col(value), history)})
-    return rows.withColumn("is_outlier", rule.flags(F.col("score"), F.col("n_prior")))

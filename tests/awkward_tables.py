@@ -69,6 +69,8 @@ def generate(seed: int = 0) -> dict[str, list[tuple]]:
         "events": _events(draw),
         "orders": [(number, user, value, time) for number, (_, time, user, value) in enumerate(_events(draw))],
     }
+    logged = tables["sensor_messages"]
+    tables |= {"retained_messages": logged, "outlier_messages": _alerts(draw, logged)}
     return {name: draw.sample(rows, len(rows)) for name, rows in tables.items()}
 
 
@@ -175,6 +177,14 @@ def _devices(draw: random.Random) -> list[tuple]:
     ]
 
 
+def _alerts(draw: random.Random, logged: list[tuple]) -> list[tuple]:
+    scores = [b"8.5", b"4", b'"Infinity"'] * 4 + [b'"8.5"', b'"-Infinity"', b'"NaN"', b"null", b"[4]"]
+    payloads = [None, b"", b"[]", b'{"stdevRation":5}', b'{"stdevRation":5,"original":"{}"}', b"\xff{}"]
+    for *_, reading in draw.choices(logged, k=len(logged) // 2):
+        payloads.append(b'{"note":1, "original":%s,"stdevRation":%s}' % (reading or b"null", draw.choice(scores)))
+    return [(n % 3, n, START + STEP * draw.randrange(4), None, payload) for n, payload in enumerate(payloads)]
+
+
 def _events(draw: random.Random) -> list[tuple]:
     rows = []
     for number in range(300):

@@ -1,7 +1,9 @@
 """From wide measurements to messages."""
 
 import datetime
+import gzip
 import math
+import random
 import re
 import statistics
 from operator import itemgetter
@@ -9,12 +11,13 @@ from operator import itemgetter
 import pytest
 from pyspark.sql import functions as F
 
-from gaugewatch.feed import feed_csv
+from gaugewatch.feed import feed_csv, reconciled_feed
 from gaugewatch.functions.numbers import parse_cell
 from gaugewatch.operators import channels, fleet, messages
 from gaugewatch.plans.catalog import equivalent_sql
 from gaugewatch.plans.feeds import jobs
 from gaugewatch.session import temporary_settings
+from gaugewatch.sources import wide_csv
 from gaugewatch.sources.logs import FolderLog
 from gaugewatch.sources.wide_csv import WideCsv, cell
 from tests import brute_force
@@ -56,16 +59,43 @@ def test_channels_are_chosen_by_exact_name(spark, wanted, expected):
     assert_same_rows(channels.unpivot_channels(wide, ["id"], wanted), [(7, *pair) for pair in expected])
 
 
-def test_a_csv_file_split_across_tasks_loses_only_its_header(spark, tmp_path):
+@pytest.mark.parametrize("tasks_can_open_files", [True, False])
+def test_a_csv_file_split_across_tasks_loses_only_its_header(spark, tmp_path, monkeypatch, tasks_can_open_files):
+    monkeypatch.setattr(wide_csv, "_can_open", lambda uri: tasks_can_open_files)
     body = b"".join(b"%d,t\r\nuse,time\r\n" % n for n in range(500))
     (tmp_path / "long.csv").write_bytes(b"\r\n\r\nuse,time\r\n" + body)
-    (tmp_path / "short.csv").write_text('time,"a,b",use\n1,2,3,4\n5')
+    (tmp_path / "short.csv").write_text('\ufefftime,"a,b",use\n1,2,3,4\n5')
     with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": 700}):
         rows = WideCsv.read(spark, str(tmp_path)).rows.select(cell("use"), cell("time"))
         long_rows = [(str(n), "t") for n in range(500)] + [("use", "time")] * 500
         assert_same_rows(rows, [*long_rows, ("3", "1"), (None, "5")])
 
 
+def test_finding_headers_reads_no_data_rows(spark, tmp_path):
+    # The archive is deliberately cut short, so reading it to its end would fail.
+    whole = gzip.compress(b"time,use\n" + random.Random(0).randbytes(2_000_000).hex("\n", 20).encode())
+    (tmp_path / "cut.csv.gz").write_bytes(whole[: len(whole) // 2])
+    assert WideCsv.read(spark, str(tmp_path)).headers.first().names == ["time", "use"]
+
+
+@pytest.mark.parametrize(("copies", "stored"), [(0, 2), (2, 4)])
+def test_a_sink_that_loses_or_doubles_a_message_is_found_out(spark, tmp_path, copies, stored):
+    class FaultyLog(FolderLog):
+        def read(self, topics=None):
+            logged = super().read(topics)
+            first = logged.where("topic = 'use'").agg(F.min("msg_offset")).first()[0]
+            repeats = F.when(F.col("msg_offset") == first, copies).otherwise(1)
+            return logged.withColumn("copy", F.explode(F.array_repeat(F.lit(0), repeats)))
+
+    source, log = tmp_path / "meter.csv", FaultyLog(spark, str(tmp_path / "log"))
+    source.write_text("use,gen\n1,1\nNaN\n3,x\n,2\n")
+    account = reconciled_feed(spark, str(source), "use,gen,water", log, fleet.draw_profiles(spark, 1, "test"))
+    assert_same_rows(
+        account.drop("producer_id"),
+        [("use", 4, 1, 3, stored, min(stored, 3), False), ("gen", 4, 2, 2, 2, 2, True), ("water", 0, 0, 0, 0, 0, True)],
+    )
+
+
 def test_quoted_cells_may_span_lines_on_request(spark, tmp_path):
     (tmp_path / "notes.csv").write_text('remark,use\n"two\nlines",1\n')
     rows = WideCsv.read(spark, str(tmp_path), multi_line=True).rows

@@ -16,8 +16,9 @@ from pyspark.sql.datasource import (
     WriterCommitMessage,
 )
 
+from gaugewatch.cli import main
 from gaugewatch.operators import messages
-from gaugewatch.sources.logs import KafkaLog, open_log
+from gaugewatch.sources.logs import KafkaLog, open_log, read_client_settings
 from gaugewatch.streaming.detector import start_detector
 from gaugewatch.streaming.runner import Pacing, drain
 from tests.awkward_tables import device_id
@@ -51,9 +52,9 @@ def connector(spark):
 
     class Writer(Configured, DataSourceWriter):
         def write(self, rows):
-            if sent := [[row.topic, row.key.decode(), row.value.decode(), row.headers[0].key] for row in rows]:
+            if sent := [[row.topic, row.key.decode(), row.value.decode(), dict(row.headers).keys()] for row in rows]:
                 path = Path(self.options["kafka.bootstrap.servers"]) / f"{uuid.uuid4()}.json"
-                path.write_text(json.dumps([self.options, sent]))
+                path.write_text(json.dumps([self.options, sent], default=list))
             return WriterCommitMessage()
 
     class StreamWriter(Configured, DataSourceStreamWriter):
@@ -88,9 +89,10 @@ def connector(spark):
         yield
 
 
-def sent_by_tasks(folder):
+def sent_by_tasks(folder, **settings):
     tasks = [json.loads(path.read_text()) for path in folder.glob("*.json")]
     assert all(options["kafka.enable.idempotence"] == "true" for options, _ in tasks)
+    assert all(options[f"kafka.{name}"] == value for name, value in settings.items() for options, _ in tasks)
     return [records for _, records in tasks]
 
 
@@ -110,12 +112,40 @@ def test_each_key_is_sent_by_one_task_and_in_order(spark, tmp_path):
     tasks = sent_by_tasks(tmp_path)
     for key in range(10):
         (sent,) = filter(None, ([record for record in records if record[1] == str(key)] for records in tasks))
-        assert sent == [["use", str(key), str(value), "trace"] for value in range(key, 100, 10)]
+        assert sent == [["use", str(key), str(value), ["trace"]] for value in range(key, 100, 10)]
 
 
 def test_the_detector_reads_from_and_writes_to_one_cluster(spark, tmp_path):
     cluster = f"kafka://{tmp_path}"
-    drain(start_detector(spark, cluster, cluster, str(tmp_path / "checkpoint"), pacing=Pacing(max_messages=77)))
-    sent = {topic: json.loads(payload) for records in sent_by_tasks(tmp_path) for topic, _, payload, _ in records}
+    settings = {"pacing": Pacing(max_messages=77), "client": {"retries": "9"}}
+    drain(start_detector(spark, cluster, cluster, str(tmp_path / "checkpoint"), **settings))
+    tasks = sent_by_tasks(tmp_path, retries="9")
+    sent = {topic: json.loads(payload) for records in tasks for topic, _, payload, _ in records}
+    assert sent["quarantine"]["kafka.retries"] == "9"
     assert (sent["outliers"]["id"], sent["outliers"]["stdevRation"]) == (DEVICE, "Infinity")
     assert (sent["quarantine"]["subscribe"], sent["quarantine"]["maxoffsetspertrigger"]) == ("use", "77")
+
+
+def test_client_settings_come_from_a_file_and_never_override_the_connectors_own(spark, tmp_path):
+    # The password is made up for the test.
+    lines = ["# note", "retries = 7", "sasl.jaas.config=Plain \\", '  password="a=b";', "key.serializer: Mine"]
+    (tmp_path / "client.properties").write_text("\n".join([*lines, "bootstrap.servers=elsewhere"]))
+    client = read_client_settings(str(tmp_path / "client.properties"))
+    assert open_log(spark, "kafka://broker.invalid", client=client).options == {
+        "kafka.retries": "7",
+        "kafka.sasl.jaas.config": 'Plain password="a=b";',
+        "kafka.bootstrap.servers": "broker.invalid",
+    }
+
+
+def test_one_devices_files_leave_from_several_tasks_each_in_order(spark, tmp_path):
+    files, settings = tmp_path / "files", tmp_path / "client.properties"
+    files.mkdir()
+    for number in range(1, 9):
+        (files / f"{number}.csv").write_text("use\n" + "".join(f"{step}e{4 * number}\n" for step in range(1, 10)))
+    settings.write_text("retries=3")
+    flags = {"input": files, "channels": "use", "sink": f"kafka://{tmp_path}", "client-settings": settings}
+    main(["feed", "--partitions=1", "--devices=1", *(f"--{name}={value}" for name, value in flags.items())])
+    tasks = [[json.loads(record[2])["value"] for record in sent] for sent in sent_by_tasks(tmp_path, retries="3")]
+    assert len(tasks) > 1 and sum(map(len, tasks)) == 72
+    assert all(values == sorted(values) and len(values) % 9 == 0 for values in tasks)

@@ -6,6 +6,7 @@ import math
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from gaugewatch.batch_detector import replay_log
 from gaugewatch.operators import messages
@@ -13,6 +14,7 @@ from gaugewatch.plans.catalog import equivalent_sql
 from gaugewatch.plans.logs import jobs
 from gaugewatch.sources.catalog import MESSAGE_SCHEMA
 from gaugewatch.sources.logs import POSITION, FolderLog
+from gaugewatch.streaming.runner import batch_sink, drain, start
 from tests import brute_force
 from tests.awkward_tables import EPOCH, START, device_id
 from tests.support import assert_same_rows, records, run_sql
@@ -138,4 +140,15 @@ def test_a_second_replay_leaves_the_same_output(spark, tmp_path):
     results, log = FolderLog(spark, str(tmp_path)), log_of(spark, [b"{}", b'{"value":1}', None, b"["])
     for _ in range(2):
         results.rebuild(replay_log(log))
-        assert_same_rows(results.read().select("topic", "msg_offset"), [("outliers", 1), ("quarantine", 3)])
+    streamed = []
+    sink = batch_sink(lambda batch, batch_no: streamed.extend(batch.collect()))
+    drain(start(results.stream(), sink, str(tmp_path / "_checkpoint")))
+    for rows in (results.read().collect(), spark.read.parquet(results.path).collect(), streamed):
+        sources = sorted((row.topic, row.headers["source_offset"]) for row in rows)
+        assert sources == [("outliers", "1"), ("quarantine", "3")]
+
+
+def test_results_from_equal_positions_of_two_topics_get_positions_of_their_own(spark, tmp_path):
+    results, log = FolderLog(spark, str(tmp_path)), log_of(spark, [b"{}", b'{"value":1}', b"["])
+    results.rebuild(replay_log(log.union(log.withColumn("topic", F.lit("other")))))
+    assert results.read().select(*POSITION).distinct().count() == 4

@@ -7,9 +7,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from gaugewatch.operators.scoring import Rule, final_moments, final_state, score
-from gaugewatch.sources.segments import replay
+from gaugewatch.sources.replay import Replay
 from gaugewatch.streaming.backfill import Backfill
-from gaugewatch.streaming.scoring import score_stream, stream_outliers
+from gaugewatch.streaming.scoring import score_stream
 from tests import brute_force
 from tests.support import assert_same_rows
 
@@ -64,14 +64,16 @@ def test_tables(spark, block_rows, rule, cases, rows):
 
 @RULES
 def test_streams(spark, rule, cases):
-    scored = score_stream(replay(inputs(spark, cases), ["seq"]), *ARGUMENTS, groups=3, rule=rule)
-    assert_scores(Backfill(spark, "test").append(scored), expected(cases))
+    replay = Replay.of(inputs(spark, cases), ["seq"])
+    scored = score_stream(replay.stream, *ARGUMENTS, rule)
+    assert_scores(Backfill(spark, "test").append(replay, scored), expected(cases))
 
 
 @RULES
 def test_a_stream_of_outliers_alone_misses_none(spark, rule, cases):
-    outliers = stream_outliers(replay(inputs(spark, cases), ["seq"]), *ARGUMENTS, groups=3, rule=rule)
-    assert_scores(Backfill(spark, "test").append(outliers), [row for row in expected(cases) if row[-1]])
+    replay = Replay.of(inputs(spark, cases), ["seq"])
+    outliers = score_stream(replay.stream, *ARGUMENTS, rule, only_outliers=True)
+    assert_scores(Backfill(spark, "test").append(replay, outliers), [row for row in expected(cases) if row[-1]])
 
 
 @RULES

@@ -8,7 +8,7 @@ import pytest
 
 from gaugewatch.operators import neighbours
 from gaugewatch.plans.sketches import jobs
-from gaugewatch.sources.segments import replay
+from gaugewatch.sources.replay import Replay
 from gaugewatch.streaming import heavy_hitters
 from gaugewatch.streaming.backfill import Backfill
 from tests import brute_force
@@ -70,7 +70,8 @@ def test_an_early_flood_outlasts_a_crowd_of_devices_in_a_summary_of_fixed_size(s
     pairs = [("use", device) for device in ["flood"] * 200 + crowd]
     numbered = [(n, *pair) for n, pair in enumerate(pairs)]
     rows = spark.createDataFrame(numbered, "n int, channel string, producer_id string")
-    summaries = Backfill(spark, "test").upsert(heavy_hitters.channel_summaries(replay(rows, ["n"])), ["channel"])
+    replay = Replay.of(rows, ["n"])
+    summaries = Backfill(spark, "test").upsert(replay, heavy_hitters.channel_summaries(replay.stream), ["channel"])
     assert len(summaries.first().devices) <= 400
     assert_heavy_devices(heavy_hitters.heavy_devices(summaries), pairs)
 

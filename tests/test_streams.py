@@ -13,16 +13,19 @@ from gaugewatch.operators import messages
 from gaugewatch.operators.readings import RECEIPT_ORDER, SERIES, attributed, timed
 from gaugewatch.plans.catalog import equivalent_sql
 from gaugewatch.plans.live import jobs
+from gaugewatch.sources import replay as replays
 from gaugewatch.sources.catalog import load
-from gaugewatch.sources.logs import POSITION, FolderLog
-from gaugewatch.sources.segments import SegmentTable, halves, in_order, replay
+from gaugewatch.sources.folders import Folder
+from gaugewatch.sources.logs import POSITION, ExportedLog, FolderLog
+from gaugewatch.sources.replay import Replay, halves, in_order
 from gaugewatch.streaming import aggregates, alerts, detector
 from gaugewatch.streaming.ingest import measurement_table, start_csv_ingest
+from gaugewatch.streaming.lag import LagMonitor
 from gaugewatch.streaming.memory import Expiry, read_memory
 from gaugewatch.streaming.runner import BACKLOG, Pacing, batch_sink, drain, parquet_sink, start
 from gaugewatch.streaming.scoring import drop_redeliveries, score_stream
 from tests import brute_force
-from tests.awkward_tables import START
+from tests.awkward_tables import START, TICK
 from tests.support import assert_same_rows, records, run_sql
 
 SQL = equivalent_sql()
@@ -40,7 +43,7 @@ def output(tmp_path):
 
 @pytest.fixture
 def power_log(spark, awkward_dir):
-    return FolderLog.restore(load(spark, awkward_dir, "sensor_messages").where("topic = 'use'"))
+    return ExportedLog(load(spark, awkward_dir, "sensor_messages").where("topic = 'use'"))
 
 
 def ignore(batch, batch_no):
@@ -50,18 +53,16 @@ def ignore(batch, batch_no):
 def test_a_stopped_detector_resumes_without_losing_or_repeating(spark, awkward_dir, tmp_path, checkpoint, output):
     log, results = FolderLog(spark, str(tmp_path / "log")), FolderLog(spark, output)
 
-    def resume(expected_series):
-        return detector.start_detector(
-            spark, log.path, output, checkpoint, pacing=BACKLOG, expected_series=expected_series
-        )
+    def resume():
+        return detector.start_detector(spark, log.path, output, checkpoint, pacing=BACKLOG)
 
     read, unread = halves(load(spark, awkward_dir, "sensor_messages"), messages.LOG_ORDER)
     expected = run_sql(SQL["detect_outliers_stream"], awkward_dir)
     log.publish(in_order(read, messages.LOG_ORDER, tasks=1))
-    drain(resume(10))
+    drain(resume())
     assert 0 < results.read(["outliers"]).count() < expected.num_rows
     log.publish(in_order(unread, messages.LOG_ORDER, tasks=1))
-    second = resume(1_000_000)
+    second = resume()
     drain(second)
     assert second.recentProgress[0].batchId > 0
     assert_same_rows(messages.decode_outliers(results.read(["outliers"])).select(*expected.schema.names), expected)
@@ -71,20 +72,20 @@ def test_a_stopped_detector_resumes_without_losing_or_repeating(spark, awkward_d
         for row in records(run_sql(SQL["quarantine_messages"], awkward_dir))
         if row["topic"] == "use" and row["reason"] != "no_payload"
     ]
-    assert_same_rows(results.read(["quarantine"]).select("msg_offset", messages.header("reason")), malformed)
+    causes = messages.header("source_offset", "bigint"), messages.header("reason")
+    assert_same_rows(results.read(["quarantine"]).select(*causes), malformed)
     files = set(results.read().inputFiles())
-    drain(resume(10))
+    drain(resume())
     assert set(results.read().inputFiles()) == files
 
 
-def test_a_detector_may_start_before_its_log_has_messages(spark, awkward_dir, tmp_path, checkpoint, output):
+def test_a_detector_may_start_early_and_reads_each_message_once(spark, awkward_dir, tmp_path, checkpoint, output):
     log, expected = FolderLog(spark, str(tmp_path / "log")), run_sql(SQL["detect_outliers_stream"], awkward_dir)
     query = detector.start_detector(spark, log.path, output, checkpoint)
     query.processAllAvailable()
     log.publish(in_order(load(spark, awkward_dir, "sensor_messages"), POSITION, tasks=2))
-    # The trigger under way may have listed the folder too early, so wait for one more.
-    query.processAllAvailable()
     drain(query)
+    assert sum(progress.numInputRows for progress in query.recentProgress) == log.read(["use"]).count()
     outliers = messages.decode_outliers(FolderLog(spark, output).read(["outliers"]))
     assert_same_rows(outliers.select(*expected.schema.names), expected)
 
@@ -99,8 +100,8 @@ def test_a_batch_delivered_twice_to_a_writer_counts_once(spark, awkward_dir, pow
             raise OSError("connection lost")
 
     def resume():
-        stage, pacing = detector.outlier_stage(checkpoint), Pacing(None, power_log.batch_size)
-        drain(detector.start_job(power_log, stage, batch_sink(crashing_writer), checkpoint, pacing=pacing))
+        stage = detector.scoring_stage(only_outliers=True)
+        drain(detector.start_job(power_log, stage, batch_sink(crashing_writer), checkpoint, pacing=Pacing(None, 160)))
 
     with pytest.raises(StreamingQueryException, match="connection lost"):
         resume()
@@ -112,15 +113,17 @@ def test_a_batch_delivered_twice_to_a_writer_counts_once(spark, awkward_dir, pow
 def test_notifications_survive_a_crash_within_a_batch(spark, awkward_dir, checkpoint, output):
     readings = load(spark, awkward_dir, "sensor_readings")
     devices, limits = load(spark, awkward_dir, "devices"), load(spark, awkward_dir, "channel_limits")
-    stream = alerts.notification_messages(alerts.notifications(replay(readings, ["arrival_no"]), devices, limits, 2))
+    replay = Replay.of(readings, ["arrival_no"])
+    stream = alerts.notifications(replay.stream, devices, limits)
     log, expected = FolderLog(spark, output), run_sql(SQL["stream_notifications"], awkward_dir)
     midway = sorted(expected["arrival_no"].to_pylist())[expected.num_rows // 2]
-    crashing = stream.where(F.assert_true(F.col("msg_offset") != midway, "executor lost").isNull())
+    crashing = stream.where(F.assert_true(F.col("arrival_no") != midway, "executor lost").isNull())
     with pytest.raises(StreamingQueryException, match="executor lost"):
-        drain(start(crashing, log.sink, checkpoint))
+        drain(start(alerts.notification_messages(crashing), log.sink, checkpoint, replay=replay))
     assert 0 < log.read().count() < expected.num_rows
-    drain(start(stream, log.sink, checkpoint))
+    drain(start(alerts.notification_messages(stream), FolderLog(spark, output).sink, checkpoint, replay=replay))
     assert_same_rows(alerts.decode_notifications(log.read()), expected)
+    assert log.read().select(*POSITION).distinct().count() == expected.num_rows
     assert all(json.loads(row["payload"])["producer_id"] == row["msg_key"].decode() for row in records(log.read()))
 
 
@@ -136,53 +139,93 @@ def test_a_backlog_is_taken_in_order_and_within_the_cap(spark, awkward_dir):
         assert batches == sorted(batches)
 
 
-def test_a_cap_below_the_segment_size_is_refused(spark, power_log):
-    with pytest.raises(ValueError, match="cannot cap"):
-        FolderLog(spark, power_log.path, segment_rows=1).stream(max_messages=2)
+def test_order_and_cap_hold_whatever_the_times_of_the_files_and_however_rows_tie(spark, tmp_path, checkpoint):
+    rows = spark.range(60).select(F.greatest("id", F.lit(25)).alias("place"))
+    replay, batches = Replay(Folder(spark, str(tmp_path / "queue")), rows.schema, ["place"], max_rows=6), []
+    replay.add(rows)
+    for age, path in enumerate(sorted(tmp_path.rglob("*.parquet"))):
+        os.utime(path, (1e9 - age, 1e9 - age))
+    sink = batch_sink(lambda batch, batch_no: batches.append(sorted(row.place for row in batch.collect())))
+    start(replay.stream, sink, checkpoint, replay=replay).awaitTermination()
+    assert sum(batches, []) == [25] * 25 + list(range(25, 60))
+    assert max(map(len, batches)) == 6 and len(batches) > 10
+
+
+def test_bulk_batches_grow_with_the_cluster_as_far_as_the_busiest_key_allows(spark, monkeypatch):
+    monkeypatch.setattr(replays, "cores", lambda session: 1000)
+    rows = spark.range(3000).withColumn("key", F.greatest("id", F.lit(999)))
+    assert replays.bulk_intake(rows) == replays.bulk_intake(rows, ["id"]) == 1000 * replays.ROWS_PER_CORE
+    assert replays.bulk_intake(rows, ["key"]) == 3 * replays.ROWS_PER_KEY
+
+
+def test_a_batch_writes_only_the_state_of_its_own_series(spark, checkpoint):
+    fleet = spark.range(2000).selectExpr("id AS key", "5L AS n", "1d AS mean", "2d AS m2")
+    replay = Replay.of(spark.range(90).selectExpr("id % 7 AS key", "id", "1d AS value"), ["id"])
+    scored = score_stream(replay.stream, ["key"], ["id"], "value", initial=fleet)
+    query = start(scored, batch_sink(ignore), checkpoint, replay=replay)
+    drain(query)
+    written = [progress.stateOperators[0].numRowsUpdated for progress in query.recentProgress if progress.numInputRows]
+    assert written[1:] == [7, 7]
+    kept = read_memory(spark, checkpoint, "key bigint, n bigint")
+    assert kept.agg(F.count("*"), F.sum("n")).first() == (2000, 10_090)
+
+
+def test_later_messages_never_change_the_lag_of_an_earlier_batch(spark, power_log, tmp_path, checkpoint):
+    log, reports = FolderLog(spark, str(tmp_path / "log")), []
+    for half in halves(power_log.read(), ["msg_offset"]):
+        log.publish(half)
+        monitor = LagMonitor(spark, log, str(tmp_path / "progress"))
+        drain(monitor.start(detector.scoring_stage(), ignore, checkpoint, BACKLOG))
+        reports.append(records(monitor.report()))
+    last_batches = [max(row["batch_no"] for row in report) for report in reports]
+    assert_same_rows([row for row in reports[1] if row["batch_no"] <= last_batches[0]], reports[0])
+    assert {row["unread_messages"] for row in reports[1] if row["batch_no"] in last_batches} == {0}
 
 
 def test_the_lag_report_follows_the_backlog_down_to_nothing(spark, awkward_dir):
+    began = datetime.datetime.now(datetime.UTC)
     report = records(jobs.stream_detection_lag(spark, awkward_dir))
     log = brute_force.grouped(brute_force.table(awkward_dir, "sensor_messages"), "topic", "partition_no")
     for key, batches in brute_force.grouped(report, "topic", "partition_no", order=("batch_no",)).items():
         for batch in batches:
             unread = [message for message in log[key] if message["msg_offset"] > (batch["read_offset"] or -1)]
             assert batch["unread_messages"] == len(unread)
-            assert not batch["alerts"] or 0 < batch["mean_alert_delay_s"] <= batch["max_alert_delay_s"] + 1e-6 < 300
+            assert batch["end_offset"] == max(message["msg_offset"] for message in log[key])
+            if batch["alerts"]:
+                waits = [(began - message["logged_at"]).total_seconds() for message in log[key]]
+                assert min(waits) < batch["mean_alert_delay_s"] <= batch["max_alert_delay_s"] + 1e-6 < max(waits) + 300
         assert (batches[-1]["unread_messages"], batches[-1]["seconds_behind"]) == (0, 0)
     assert sum(row["alerts"] for row in report) == run_sql(SQL["detect_outliers_stream"], awkward_dir).num_rows
 
 
-def test_silence_is_reported_while_it_lasts_and_only_once(spark, tmp_path, checkpoint, output):
-    source = SegmentTable(spark, str(tmp_path / "in"), "producer_id string, arrived_at timestamp", ["arrived_at"], 10)
-    stream = alerts.silence_alerts(source.stream(10), 8 * HOUR)
+def test_silence_is_reported_while_it_lasts_and_only_once(spark, checkpoint, output):
+    schema = "producer_id string, arrived_at timestamp"
+    replay = Replay.empty(spark.createDataFrame([], schema), ["arrived_at"])
+    stream = alerts.silence_alerts(replay.stream, 8 * HOUR)
     due = START + 8 * HOUR
 
     def alerts_after(*rows):
-        source.append(spark.createDataFrame(list(rows), source.schema).coalesce(1))
-        drain(start(stream, parquet_sink(output), checkpoint))
+        replay.add(spark.createDataFrame(list(rows), schema))
+        drain(start(stream, parquet_sink(output), checkpoint, replay=replay))
         return spark.read.schema(stream.schema).parquet(output)
 
     assert alerts_after(("quiet", START), ("other", due)).isEmpty()
-    assert_same_rows(alerts_after((None, due + datetime.timedelta(milliseconds=1))), [("quiet", START, due)])
+    assert_same_rows(alerts_after((None, due + TICK)), [("quiet", START, due)])
     assert_same_rows(alerts_after(("quiet", due + HOUR)), [("quiet", START, due)])
 
 
-def remembering_ids(readings):
-    return drop_redeliveries(readings, groups=3)
-
-
 def remembering_statistics(readings):
-    return score_stream(readings, SERIES, RECEIPT_ORDER, "reading_value", 3, expiry=Expiry("arrived_at", 8 * HOUR))
+    return score_stream(readings, SERIES, RECEIPT_ORDER, "reading_value", expiry=Expiry("arrived_at", 8 * HOUR))
 
 
 @pytest.mark.parametrize(
     ("operator", "keys", "limit"),
-    [(remembering_ids, (*SERIES, "reading_id"), HOUR), (remembering_statistics, SERIES, 8 * HOUR)],
+    [(drop_redeliveries, (*SERIES, "reading_id"), HOUR), (remembering_statistics, SERIES, 8 * HOUR)],
 )
 def test_expired_keys_leave_the_state(spark, awkward_dir, checkpoint, operator, keys, limit):
     readings = attributed(load(spark, awkward_dir, "sensor_readings")).dropna(subset="reading_id")
-    drain(start(operator(replay(readings, RECEIPT_ORDER)), batch_sink(ignore), checkpoint))
+    replay = Replay.of(readings, RECEIPT_ORDER)
+    drain(start(operator(replay.stream), batch_sink(ignore), checkpoint, replay=replay))
     rows = records(readings)
     horizon = max(row["arrived_at"] for row in rows).replace(microsecond=0) - limit - Expiry.lateness
     alive = {tuple(row[key] for key in keys) for row in rows if row["arrived_at"] >= horizon}
@@ -190,10 +233,11 @@ def test_expired_keys_leave_the_state(spark, awkward_dir, checkpoint, operator,
 
 
 def test_finished_windows_leave_the_state(spark, awkward_dir, tmp_path):
-    seconds = aggregates.live_throughput(replay(load(spark, awkward_dir, "sensor_messages"), ["logged_at"]))
-    hours = aggregates.sliding_statistics(timed(replay(load(spark, awkward_dir, "sensor_readings"), RECEIPT_ORDER)))
-    for name, stream in {"seconds": seconds, "hours": hours}.items():
-        query = start(stream, batch_sink(ignore, "update"), str(tmp_path / name))
+    logged = Replay.of(load(spark, awkward_dir, "sensor_messages"), ["logged_at"])
+    arrived = Replay.of(load(spark, awkward_dir, "sensor_readings"), RECEIPT_ORDER)
+    seconds, hours = aggregates.live_throughput(logged.stream), aggregates.sliding_statistics(timed(arrived.stream))
+    for name, replay, stream in [("seconds", logged, seconds), ("hours", arrived, hours)]:
+        query = start(stream, batch_sink(ignore, "update"), str(tmp_path / name), replay=replay)
         drain(query)
         states = [progress.stateOperators[0] for progress in query.recentProgress]
         assert states[-1].numRowsTotal < 0.05 * sum(state.numRowsUpdated for state in states)
