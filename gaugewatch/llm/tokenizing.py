@@ -1,7 +1,7 @@
 """Turning documents into pieces of token ids that fit a training sequence."""
 
 from collections.abc import Iterator
-from itertools import pairwise
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -15,7 +15,8 @@ from gaugewatch.llm.arrays import binary_array, bounds, flat_bytes, owners, rang
 from gaugewatch.llm.frames import whole_text
 
 ID_TYPE = np.dtype("<u4")
-MAX_CACHED_WORDS = 500_000
+BATCH_BYTES = 8 << 20
+MAX_CACHE_BYTES = 64 << 20
 WORDS_PER_CALL = 2_000
 
 
@@ -26,16 +27,17 @@ def token_pieces(
 
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (ids before it), ``length`` and ``ids`` (little-endian unsigned
     32-bit numbers). The tokenizer's file is read where the job is submitted. Set ``by_word`` if the tokenizer drops
-    white space and never looks across it: a task then encodes each distinct word once, with the same result.
+    white space and never looks across it: a worker then encodes each distinct word once, with the same result.
 
     A null or empty text gives one piece with only ``end_id``. Null ids and repeated rows are tokenized like any other.
     Columns other than ``doc_id`` and ``text`` are ignored, and no rows give no rows.
     """
-    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    # A worker keeps a broadcast value between tasks, and with it the words that it has encoded.
+    shared = documents.sparkSession.sparkContext.broadcast(_Encoder(Path(tokenizer_file).read_text(encoding="utf-8")))
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _Encoder(definition)
-        for batch in small_batches(batches, 1 << 21):
+        encoder = shared.value
+        for batch in small_batches(batches, BATCH_BYTES):
             ids, offsets = (encoder.by_word if by_word else encoder.by_text)(batch["text"])
             yield _pieces(batch["doc_id"], np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1, max_tokens)
 
@@ -55,10 +57,15 @@ class _Encoder:
     """Gives the ids of texts end to end, and the offsets that bound each text's."""
 
     def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
+        self._definition = definition
+        self._words, self._spellings = pa.array([], pa.string()), pa.array([], pa.binary())
+
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
 
     def by_text(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         encodings = (self._tokenizer.encode(text, add_special_tokens=False) for text in texts.to_pylist())
@@ -66,20 +73,25 @@ class _Encoder:
         return np.concatenate(ids), bounds([len(part) for part in ids])
 
     def by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        split = pc.ascii_split_whitespace(texts)
+        split = pc.ascii_split_whitespace(texts.cast(pa.string()))
         words = split.flatten().dictionary_encode()
-        vocabulary = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        if len(self._known) > MAX_CACHED_WORDS:
-            self._known.clear()
-        unseen = [word for word in vocabulary if word not in self._known]
-        for at in range(0, len(unseen), WORDS_PER_CALL):
-            self._learn(unseen[at : at + WORDS_PER_CALL])
-        spellings = pa.array([self._known[word] for word in vocabulary], pa.large_binary())
-        data, offsets = flat_bytes(spellings.take(words.indices))
+        data, offsets = flat_bytes(self._spelled(words.dictionary).take(words.indices))
         return data.view(ID_TYPE), offsets[split.offsets.to_numpy()] // ID_TYPE.itemsize
 
-    def _learn(self, words: list[str]) -> None:
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, ID_TYPE).tobytes()
-        edges = bounds(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))) * ID_TYPE.itemsize
-        self._known.update(zip(words, (ids[start:end] for start, end in pairwise(edges.tolist())), strict=True))
+    def _spelled(self, vocabulary: pa.Array) -> pa.Array:
+        """The ids of distinct words, as bytes. The cache stops growing when full; the common words come early."""
+        is_wanted = pc.is_in(self._words, vocabulary)
+        known = self._words.filter(is_wanted)
+        unseen = vocabulary.filter(pc.invert(pc.is_in(vocabulary, known)))
+        learnt = [self._encoded(unseen[at : at + WORDS_PER_CALL]) for at in range(0, len(unseen), WORDS_PER_CALL)]
+        spellings = pa.concat_arrays([self._spellings.filter(is_wanted), *learnt])
+        if self._words.nbytes + self._spellings.nbytes < MAX_CACHE_BYTES:
+            self._words = pa.concat_arrays([self._words, unseen])
+            self._spellings = pa.concat_arrays([self._spellings, *learnt])
+        return spellings.take(pc.index_in(vocabulary, pa.concat_arrays([known, unseen])))
+
+    def _encoded(self, words: pa.Array) -> pa.Array:
+        listed = words.to_numpy(zero_copy_only=False).tolist()
+        encoding = self._tokenizer.encode(listed, is_pretokenized=True, add_special_tokens=False)
+        lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
+        return binary_array(np.array(encoding.ids, ID_TYPE), lengths)
