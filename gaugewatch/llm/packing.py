@@ -53,6 +53,7 @@ def pack(pieces: DataFrame, capacity: int = 4096, open_bins: int = 512, lane_seq
 
     Pieces are dealt by a hash into lanes that fill about ``lane_sequences`` sequences each, and pass through their
     lane's open bins in the order of that hash. So the result depends neither on the cluster nor on retries.
+    Further copies of a piece come after all first ones, which keeps them out of its sequence but for chance.
 
     Other columns are carried along, except that ``sequence_id`` and ``offset`` are replaced. Repeated rows and null
     ids are packed like any other, a null length counts as 0, and no rows give no rows. A length below 0 or above the
@@ -65,9 +66,10 @@ def pack(pieces: DataFrame, capacity: int = 4096, open_bins: int = 512, lane_seq
     n_lanes = total // (capacity * lane_sequences) + 1
 
     def pack_lane(lane: pa.Table) -> pa.Table:
-        lane = lane.sort_by([("draw", "ascending"), ("length", "ascending")])
-        bins = OpenBins(capacity, open_bins)
-        bin_nos, offsets = np.array([bins.place(length) for length in lane["length"].to_pylist()], np.int64).T
+        lengths, bins = lane["length"].to_numpy(), OpenBins(capacity, open_bins)
+        order = _arrival_order(lane["draw"].to_numpy(), lengths)
+        places = np.array([bins.place(length) for length in lengths[order].tolist()], np.int64)
+        bin_nos, offsets = places[np.argsort(order)].T
         placed = pa.Table.from_struct_array(lane["row"])
         placed = placed.append_column("sequence_id", pa.array(bin_nos * n_lanes + lane["lane"].to_numpy()))
         return placed.append_column("offset", pa.array(offsets))
@@ -76,19 +78,22 @@ def pack(pieces: DataFrame, capacity: int = 4096, open_bins: int = 512, lane_seq
     lanes = pieces.select(
         F.struct("*").alias("row"),
         F.pmod(draw, F.lit(n_lanes)).alias("lane"),
-        F.xxhash64(F.to_json(F.struct("*"))).alias("draw"),
+        draw.alias("draw"),
         F.coalesce("length", F.lit(0)).alias("length"),
     )
     schema = StructType(list(pieces.schema)).add("sequence_id", "long").add("offset", "long")
     return lanes.groupBy("lane").applyInArrow(pack_lane, schema)
 
 
+def _arrival_order(draws: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    order = np.lexsort([lengths, draws])
+    copy_no = np.arange(len(order)) - np.searchsorted(draws[order], draws[order])
+    return order[np.argsort(copy_no, kind="stable")]
+
+
 def sequences(packed: DataFrame) -> DataFrame:
     """One row per sequence of packed pieces: its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     ids = F.aggregate("parts.ids", F.lit(b""), lambda joined, more: F.concat(joined, more))
-    return (
-        packed.groupBy("sequence_id")
-        .agg(parts.alias("parts"))
-        .select("sequence_id", ids.alias("ids"), F.col("parts.doc_id").alias("doc_ids"), F.col("parts.offset").alias("offsets"))
-    )
+    columns = {"ids": ids, "doc_ids": F.col("parts.doc_id"), "offsets": F.col("parts.offset")}
+    return packed.groupBy("sequence_id").agg(parts.alias("parts")).withColumns(columns).drop("parts")
