@@ -46,8 +46,9 @@ def format_chats(
         ),
     )
     parts = messages.groupBy("conv_id", "part").agg(marked.alias("turns"))
-    formatted = F.array_join(F.transform("turns", lambda turn: F.concat(turn["head"], turn["body"], F.lit(TURN_END))), "")
-    return parts.select("conv_id", "part", formatted.alias("formatted"), _loss_spans(F.col("turns")).alias("loss_spans"))
+    rendered = F.transform("turns", lambda turn: F.concat(turn["head"], turn["body"], F.lit(TURN_END)))
+    columns = {"formatted": F.array_join(rendered, ""), "loss_spans": _loss_spans(F.col("turns"))}
+    return parts.withColumns(columns).drop("turns")
 
 
 def final_messages(events: DataFrame, part_turns: int = 256, fold_events: int = 1024) -> DataFrame:

@@ -120,7 +120,8 @@ def deduplicate_corpus(documents: DataFrame, n_batches: int = 2) -> DataFrame:
 
 
 def _normalised(documents: DataFrame) -> DataFrame:
-    texts = documents.select(F.col("doc_id").cast("long"), F.regexp_replace(whole_text(), _UNEVEN_SPACE, " ").alias("text"))
+    evenly_spaced = F.regexp_replace(whole_text(), _UNEVEN_SPACE, " ")
+    texts = documents.select(F.col("doc_id").cast("long"), evenly_spaced.alias("text"))
     return texts.select(F.unhex(F.sha2("text", 256)).alias("digest"), "doc_id", "text")
 
 

@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gaugewatch.functions.draws import uniform
 from gaugewatch.sources.folders import store
 
-WORD = r"[^\x20\x09-\x0D]+"
 MAX_BROADCAST_BYTES = 16 << 20
 
 
@@ -14,11 +14,6 @@ def whole_text() -> Column:
     return F.coalesce("text", F.lit(""))
 
 
-def uniform(*keys: Column | str) -> Column:
-    """A draw between 0 and 1, ends excluded, that depends on the keys alone."""
-    return (F.shiftrightunsigned(F.xxhash64(*keys), 12) + 0.5) / float(1 << 52)
-
-
 def broadcast_if_small(table: DataFrame, row_bytes: int) -> DataFrame:
     """Count a stored table of fixed-width rows, and mark it for broadcast if it is small enough."""
     return F.broadcast(table) if table.count() * row_bytes <= MAX_BROADCAST_BYTES else table
@@ -26,7 +21,7 @@ def broadcast_if_small(table: DataFrame, row_bytes: int) -> DataFrame:
 
 def bounded_sample(rows: DataFrame, max_rows: int, key: str) -> DataFrame:
     """At most ``max_rows`` rows, chosen by a hash of the key. Only about twice as many are ever sorted."""
-    draw = uniform(F.lit("sample"), key)
+    draw = uniform("sample", key)
     return rows.where(draw < 2 * max_rows / max(rows.count(), 1)).orderBy(draw).limit(max_rows)
 
 

@@ -8,7 +8,8 @@ that it touches. The subsets come in sizes that halve, so that at any length of
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugewatch.llm.frames import broadcast_if_small, uniform, whole_text
+from gaugewatch.functions.draws import uniform
+from gaugewatch.llm.frames import broadcast_if_small, whole_text
 from gaugewatch.sources.folders import store
 
 SUBSET_SIZES = 8
@@ -17,7 +18,7 @@ SUBSETS_PER_SIZE = 16
 TERM_BITS = 24
 
 
-def build_lexicon(documents: DataFrame, min_idf: float = 0.2, max_idf: float = 0.8, seed: int = 0) -> DataFrame:
+def build_lexicon(documents: DataFrame, min_idf: float = 0.2, max_idf: float = 0.8, seed: str = "terms") -> DataFrame:
     """The hashed ``term`` and its ``code``, for the terms whose inverse document frequency lies in the band.
 
     Terms are lower-cased runs of letters and digits. The frequency is counted over all rows, repeated and empty ones
@@ -30,7 +31,7 @@ def build_lexicon(documents: DataFrame, min_idf: float = 0.2, max_idf: float = 0
     def draw(purpose: str, choices: int) -> Column:
         return F.pmod(F.xxhash64(F.lit(seed), F.lit(purpose), "term"), F.lit(choices))
 
-    size = F.least(F.floor(-F.log2(uniform(F.lit(seed), "term"))), F.lit(SUBSET_SIZES - 1))
+    size = F.least(F.floor(-F.log2(uniform(seed, "term"))), F.lit(SUBSET_SIZES - 1))
     subset = size * SUBSETS_PER_SIZE + draw("subset", SUBSETS_PER_SIZE)
     code = F.shiftleft(subset, TERM_BITS) + draw("name", 1 << TERM_BITS)
     return store(in_band.where(F.col("term") != F.xxhash64(F.lit(""))).select("term", code.cast("int").alias("code")))

@@ -5,11 +5,16 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugewatch.llm.frames import WORD, numbered, uniform, whole_text
+from gaugewatch.functions.draws import uniform
+from gaugewatch.llm.frames import numbered, whole_text
 from gaugewatch.operators.joins import look_up
 from gaugewatch.sources.folders import store
 
+Weighting = Callable[[DataFrame], DataFrame]
+
 MIN_QUALITY, MAX_QUALITY = 1e-3, 1e3
+
+_WORD = r"[^\x20\x09-\x0D]+"
 # A word with a character that prose rarely uses, or with doubled marks.
 _NOISY_WORD = r"(?:[#$%&*+<=>@^_{|}~]|!!|\?\?)[^\x20\x09-\x0D]*"
 
@@ -19,13 +24,13 @@ def measure(documents: DataFrame) -> DataFrame:
     counted = documents.select(
         "doc_id",
         "source",
-        F.regexp_count(whole_text(), F.lit(WORD)).cast("long").alias("size"),
+        F.regexp_count(whole_text(), F.lit(_WORD)).cast("long").alias("size"),
         F.regexp_count(whole_text(), F.lit(_NOISY_WORD)).alias("noisy"),
     )
     return counted.withColumn("quality", 1 - F.try_divide("noisy", "size")).drop("noisy")
 
 
-def cyclic_weights(weights: Sequence[float]) -> Callable[[DataFrame], DataFrame]:
+def cyclic_weights(weights: Sequence[float]) -> Weighting:
     """A weighting for ``mix`` that deals the weights in turn to the sources, by code point and null last."""
 
     def weigh(sources: DataFrame) -> DataFrame:
@@ -36,7 +41,7 @@ def cyclic_weights(weights: Sequence[float]) -> Callable[[DataFrame], DataFrame]
 
 
 def mix(
-    measured: DataFrame, weigh: Callable[[DataFrame], DataFrame], share: float = 1.0, max_epochs: int = 2, seed: int = 0
+    measured: DataFrame, weigh: Weighting, share: float = 1.0, max_epochs: int = 2, seed: str = "mix"
 ) -> DataFrame:
     """Decide how often the mix takes each row of ``doc_id``, ``source``, ``size`` and ``quality``.
 
@@ -57,7 +62,8 @@ def mix(
         F.sum("size").alias("source_size"), F.count("*").alias("n_rows"), F.avg("quality").alias("mean_quality")
     )
     budgets = _with_targets(store(weigh(sources)), share, max_epochs)
-    keyed = look_up(rows, budgets, ["source"]).withColumn("key", -F.log(uniform(F.lit(seed), "doc_id")) / F.col("quality"))
+    exponential = -F.log(uniform(seed, "doc_id"))
+    keyed = look_up(rows, budgets, ["source"]).withColumn("key", exponential / F.col("quality"))
 
     epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
     drawn = F.col("size_before") + F.col("size") / 2 < F.col("target") - epochs * F.col("source_size")

@@ -15,9 +15,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gaugewatch.functions.draws import uniform
 from gaugewatch.llm.arrays import owners, scatter, small_batches
 from gaugewatch.llm.fitting import descend, sigmoid
-from gaugewatch.llm.frames import bounded_sample, uniform, whole_text
+from gaugewatch.llm.frames import bounded_sample, whole_text
 from gaugewatch.llm.words import Words, byte_set
 from gaugewatch.sources.folders import Folder, store
 
@@ -159,7 +160,8 @@ def train(documents: DataFrame, max_rows: int = 10_000) -> QualityModel:
             columns = {"key": batch["key"], "posterior": labels.posterior(_votes(tokens))}
             yield pa.record_batch(columns | {name: pa.ListArray.from_arrays(by_text, lists[name]) for name in lists})
 
-    drawn = texts.where(uniform("text") < 2 * max_rows / max(counts.sum(), 1)).withColumn("key", F.xxhash64("text"))
+    drawn = texts.withColumn("key", F.xxhash64("text"))
+    drawn = drawn.where(uniform("texts", "key") < 2 * max_rows / max(counts.sum(), 1))
     described = drawn.mapInArrow(describe, "key long, posterior double, slots array<short>, values array<float>")
     with Folder.for_block(documents.sparkSession, "quality") as scratch:
         sample = bounded_sample(store(described.dropDuplicates(["key"]), scratch), max_rows, "key").toArrow()
@@ -191,7 +193,7 @@ def _votes(tokens: Tokens) -> np.ndarray:
 
 
 def _vote_counts(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct rows of votes, of which there are at most 3 to the number of labellers, and how often each occurs."""
+    """The distinct rows of votes, at most 3 to the power of the number of labellers, and how often each occurs."""
     names = [labeller.name for labeller in LABELLERS]
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

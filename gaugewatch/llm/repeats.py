@@ -55,7 +55,8 @@ def remove_repeats(documents: DataFrame, min_bytes: int = 200, shard_bytes: int
     )
     with Folder.for_block(documents.sparkSession, "repeats") as scratch:
         found = _repeated_stretches(texts.drop("doc_id"), min_bytes, shard_bytes, scratch)
-        by_row = store(found.groupBy(_ROW).agg(F.sort_array(F.collect_set(F.struct("start", "n_bytes"))).alias("found")))
+        in_order = F.sort_array(F.collect_set(F.struct("start", "n_bytes")))
+        by_row = store(found.groupBy(_ROW).agg(in_order.alias("found")))
     marked = texts.join(by_row.hint("shuffle_hash"), _ROW, "left").select("doc_id", "text", "found")
     schema = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
     return marked.mapInArrow(_without_stretches, schema)

@@ -85,7 +85,8 @@ def _table_masks(n_fingerprints: int, radius: int, bucket_rows: int) -> list[int
     agreeing = next(count for count in itertools.count(1) if 64 * count / (radius + count) >= key_bits)
     n_bands = radius + agreeing
     bands = [sum(1 << bit for bit in range(band, 64, n_bands)) for band in range(n_bands)]
-    return np.array([sum(choice) for choice in itertools.combinations(bands, agreeing)], np.uint64).view(np.int64).tolist()
+    masks = [sum(choice) for choice in itertools.combinations(bands, agreeing)]
+    return np.array(masks, np.uint64).view(np.int64).tolist()
 
 
 def _spanning_links(distinct: DataFrame, radius: int, tile_rows: int, scratch: Folder) -> DataFrame:

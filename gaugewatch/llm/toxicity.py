@@ -70,7 +70,8 @@ class ToxicityModel:
         hazard = np.bincount(sentences.text_no, np.log1p(odds), len(texts))
         scores, offending = odds / (1 + odds), [[] for _ in range(len(texts))]
         flagged = np.flatnonzero(scores >= locate_from)
-        for text_no, first, count in zip(*np.unique(sentences.text_no[flagged], True, False, True), strict=True):
+        by_text = np.unique(sentences.text_no[flagged], return_index=True, return_counts=True)
+        for text_no, first, count in zip(*by_text, strict=True):
             parts = re.split(f"(?<=[{_SENTENCE_ENDS}])", texts[text_no].as_py())
             starts, own = [0, *accumulate(map(len, parts))], flagged[first : first + count]
             found = zip(sentences.place[own], scores[own], strict=True)

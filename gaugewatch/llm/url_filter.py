@@ -49,7 +49,8 @@ def judge_urls(pages: DataFrame, listed: DataFrame, rules: Sequence[Rule] = (),
     n_blocks = max(math.ceil(entries.count() * bits_per_url / (64 * BLOCK_WORDS)), 1)
     blocks = broadcast_if_small(store(bloom_blocks(entries, n_blocks)), 8 * (BLOCK_WORDS + 1))
 
-    parsed = pages.select("page_id", host(url).alias("host"), path(url).alias("path"), canonical(url).alias("canonical"))
+    parts = {"host": host(url), "path": path(url), "canonical": canonical(url)}
+    parsed = pages.select("page_id", *(part.alias(name) for name, part in parts.items()))
     probed = store(probe(parsed, blocks, n_blocks))
     exact = entries.withColumn("is_listed", F.lit(True)).hint("shuffle_hash")
     checked = probed.where("possible_hit").join(exact, "canonical", "left")

@@ -1,10 +1,11 @@
+import math
 import random
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from gaugewatch.llm.frames import uniform
+from gaugewatch.functions.draws import uniform
 from gaugewatch.llm.mixing import cyclic_weights, measure, mix
 from tests.llm.corpora import documents, odd_rows
 
@@ -28,7 +29,7 @@ def test_the_last_epoch_is_a_prefix_in_key_order_that_favours_quality(spark, sha
     copies = {row.doc_id: row.copies for row in mix(frame.repartition(3), cyclic_weights([1]), share).collect()}
 
     left = share % 1 * sum(row[2] for row in rows)
-    for row in frame.orderBy(-F.log(uniform(F.lit(0), "doc_id")) / F.col("quality")).collect():
+    for row in frame.orderBy(-F.log(uniform("mix", "doc_id")) / F.col("quality")).collect():
         assert copies[row.doc_id] == int(share) + (row["size"] / 2 < left)
         left -= row["size"]
     drawn = Counter(quality for doc_id, _, _, quality in rows if copies[doc_id] > share)
@@ -36,10 +37,11 @@ def test_the_last_epoch_is_a_prefix_in_key_order_that_favours_quality(spark, sha
 
 
 def test_odd_rows(spark):
-    rows = [(doc_id, text, None if text else "blank") for doc_id, text in [*odd_rows(), (1, "BUY!! now $$$ or\x0bnever")]]
+    texts = [*odd_rows(), (1, "BUY!! now $$$ or\x0bnever")]
+    rows = [(doc_id, text, None if text else "blank") for doc_id, text in texts]
     measured = measure(documents(spark, rows, "doc_id long, text string, source string"))
     assert measured.where("doc_id = 1").select("size", "quality").first() == (5, 0.6)
-    unmeasured = spark.createDataFrame([(2, None, None, None), (3, None, 4, float("nan")), (4, None, 4, -1.0)], MEASURED)
+    unmeasured = spark.createDataFrame([(2, None, None, None), (3, None, 4, math.nan), (4, None, 4, -1.0)], MEASURED)
     mixed = mix(measured.unionByName(unmeasured), cyclic_weights([1]), share=1.5).collect()
     sizes = [(doc_id, len((text or "").encode().split())) for doc_id, text, _ in rows] + [(2, 0), (3, 4), (4, 4)]
     assert Counter((row.doc_id, row["size"]) for row in mixed) == Counter(sizes)

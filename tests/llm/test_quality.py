@@ -59,7 +59,8 @@ def test_held_out_junk_goes_and_prose_stays(spark, corpus, model):
 
 
 def test_the_scorer_judges_where_the_heuristics_are_silent(spark, model):
-    found = sorted(quality.score_documents(documents(spark, [(1, "BUY!! NOW!!"), (2, "Kale of the mino.")]), model).collect())
+    short = documents(spark, [(1, "BUY!! NOW!!"), (2, "Kale of the mino.")])
+    found = sorted(quality.score_documents(short, model).collect())
     assert [row.keep for row in found] == [False, True]
     assert [row.posterior for row in found] == pytest.approx([model.labels.prior] * 2)
 

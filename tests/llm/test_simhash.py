@@ -46,7 +46,8 @@ def test_bit_planes_find_exactly_the_close_pairs(radius):
     rng = random.Random(radius)
     values = [flipped(rng, rng.choice([0, -1, 12345]), rng.randint(0, 6)) for _ in range(300)]
     ends = [min(end for end in (1, 64, 65, 130, 300) if end > place) for place in range(300)]
-    found = [pair for pairs in close_pairs(np.array(values), np.array(ends), radius) for pair in zip(*pairs, strict=True)]
+    portions = close_pairs(np.array(values), np.array(ends), radius)
+    found = [pair for portion in portions for pair in zip(*portion, strict=True)]
     pairs = ((first, second) for first in range(300) for second in range(first + 1, ends[first]))
     assert sorted(found) == [pair for pair in pairs if distance(values[pair[0]], values[pair[1]]) <= radius]
 
