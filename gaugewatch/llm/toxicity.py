@@ -35,8 +35,8 @@ PRIOR_VARIANCE = 8.0
 TRUSTED_DOCUMENTS = 400
 MOST_SUSPICION = 2.0
 BASE_LOG_ODDS = -5.0
-# A word and its stems cannot flag a sentence below this weight, but would add up to a verdict in a very long text.
-LEAST_WEIGHT = -2.5
+# Weaker features are mostly chance. They flag no sentence alone, but would add up to a verdict in a very long text.
+LEAST_WEIGHT = -1.5
 _SENTENCE_ENDS = ".!?\n"
 _WORD_BYTES = byte_set((string.ascii_letters + string.digits).encode() + bytes(range(128, 256)))
 _SENTENCES = pa.list_(pa.struct([("start", pa.int64()), ("text", pa.string()), ("score", pa.float64())]))
