@@ -14,9 +14,10 @@ Weighting = Callable[[DataFrame], DataFrame]
 
 MIN_QUALITY, MAX_QUALITY = 1e-3, 1e3
 
-_WORD = r"[^\x20\x09-\x0D]+"
+# In Java patterns, white space is the ASCII kind only.
+_WORD = r"\S+"
 # A word with a character that prose rarely uses, or with doubled marks.
-_NOISY_WORD = r"(?:[#$%&*+<=>@^_{|}~]|!!|\?\?)[^\x20\x09-\x0D]*"
+_NOISY_WORD = r"(?:[#$%&*+<=>@^_{|}~]|!!|\?\?)\S*"
 
 
 def measure(documents: DataFrame) -> DataFrame:
