@@ -4,6 +4,7 @@ Spark's file source orders files by modification time, which says nothing about
 sorts the rows into a folder per batch, and the stream is shown the next folder only once it has taken the last.
 """
 
+import json
 import math
 import uuid
 from collections.abc import Callable, Iterator, Sequence
@@ -22,6 +23,7 @@ DEFAULT_INTAKE = 100_000
 ROWS_PER_CORE = 125_000
 ROWS_PER_KEY = 500_000
 
+_WAITING_BATCHES = "waiting/*/_batch=*"
 _MIN_BATCHES = 3
 _MIN_FILE_ROWS = 2_000
 _MAX_TASK_ROWS = 1_000_000
@@ -102,19 +104,28 @@ class Replay:
         if batch is None:
             return False
         last = self._last_number("shown")
-        if last and self.folder.has(_entry("shown", last - 1)):
-            self.folder.rename(_entry("shown", last - 1), _entry("taken", last - 1))
+        if last is not None:
+            self._retire("shown", before=min(last, *map(_batches_finished, self.readers.values())))
         self.folder.rename(batch, _entry("shown", 0 if last is None else last + 1))
         return True
 
     def _next_waiting(self) -> str | None:
         if batch := next(self._waiting, None):
             return batch
-        if self._tail is not None and (more := self._tail(self._last_number("waiting"))):
+        batches, last = list(self.folder.find(_WAITING_BATCHES)), self._last_number("waiting")
+        if not batches and self._tail is not None and (more := self._tail(last)):
             self.add(*more)
-        self._waiting = reversed(list(self.folder.find("waiting/*/_batch=*")))
+            self._retire("waiting", before=more[1])
+            batches = list(self.folder.find(_WAITING_BATCHES))
+        self._waiting = reversed(batches)
         return next(self._waiting, None)
 
+    def _retire(self, stage: str, before: int) -> None:
+        """Move used entries aside, so that listings do not grow with the stream's age."""
+        for name in self.folder.find(f"{stage}/[0-9]*"):
+            if name < _entry(stage, before):
+                self.folder.rename(name, f"taken/{name.replace('/', '-')}")
+
     def _last_number(self, stage: str) -> int | None:
         name = next(self.folder.find(f"{stage}/[0-9]*"), None)
         return None if name is None else int(name.rpartition("/")[2])
@@ -155,5 +166,11 @@ def bulk_intake(rows: DataFrame, keys: Sequence[str] = ()) -> int:
     return min(intake, int(ROWS_PER_KEY * (spread or 1)))
 
 
+def _batches_finished(reader: StreamingQuery) -> int:
+    progress = reader.lastProgress
+    offset = progress and json.loads(progress.json)["sources"][0]["endOffset"]
+    return offset["logOffset"] + 1 if offset else 0
+
+
 def _entry(stage: str, number: int) -> str:
     return f"{stage}/{number:012d}"
