@@ -1,7 +1,6 @@
 """Turning documents into pieces of token ids that fit a training sequence."""
 
 from collections.abc import Iterator
-from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -32,11 +31,14 @@ def token_pieces(
     A null or empty text gives one piece with only ``end_id``. Null ids and repeated rows are tokenized like any other.
     Columns other than ``doc_id`` and ``text`` are ignored, and no rows give no rows.
     """
-    # A worker keeps a broadcast value between tasks, and with it the words that it has encoded.
-    shared = documents.sparkSession.sparkContext.broadcast(_Encoder(Path(tokenizer_file).read_text(encoding="utf-8")))
+    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    shared = documents.sparkSession.sparkContext.broadcast({"definition": definition})
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = shared.value
+        # A worker keeps its copy of a broadcast value between tasks, and with it the words that it has encoded.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = _Encoder(shared.value["definition"])
+        encoder = shared.value["encoder"]
         for batch in small_batches(batches, BATCH_BYTES):
             ids, offsets = (encoder.by_word if by_word else encoder.by_text)(batch["text"])
             yield _pieces(batch["doc_id"], np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1, max_tokens)
@@ -57,16 +59,11 @@ class _Encoder:
     """Gives the ids of texts end to end, and the offsets that bound each text's."""
 
     def __init__(self, definition: str):
-        self._definition = definition
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
         self._words, self._spellings = pa.array([], pa.string()), pa.array([], pa.binary())
 
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
-
     def by_text(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         encodings = (self._tokenizer.encode(text, add_special_tokens=False) for text in texts.to_pylist())
         ids = [np.array(encoding.ids, ID_TYPE) for encoding in encodings]

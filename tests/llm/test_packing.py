@@ -1,4 +1,5 @@
 import os
+import pickle
 import random
 from collections import Counter, defaultdict
 from pathlib import Path
@@ -82,6 +83,18 @@ def test_sequences_hold_each_piece_at_its_offset(spark):
         assert ids[piece.sequence_id][4 * piece.offset :].startswith(piece.ids)
 
 
+def test_copies_of_a_piece_land_in_different_sequences(spark):
+    packed = pack(documents(spark, [(doc_id, 0, 4) for doc_id in range(50)] * 2, PIECES), 8)
+    assert packed.select("doc_id", "sequence_id").distinct().count() == 100
+
+
+def test_workers_need_no_copy_of_the_package_to_load_the_tokenizer(spark, monkeypatch):
+    sent, broadcast = [], spark.sparkContext.broadcast
+    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda value: sent.append(value) or broadcast(value))
+    token_pieces(documents(spark, []), tokenizer_file("word_bpe_49k.json"), 1)
+    assert sent and b"gaugewatch" not in pickle.dumps(sent)
+
+
 def test_no_rows_and_oversized_pieces(spark):
     assert pack(token_pieces(documents(spark, []), tokenizer_file("word_bpe_49k.json"), 1)).collect() == []
     with pytest.raises(ValueError, match="between 0 and 8"):
