@@ -22,8 +22,8 @@ from gaugewatch.sources.folders import Folder, store, write_table
 
 BUCKET_ROWS = 50_000
 MAX_BUCKETS = 100_000
-# Any run of ASCII white space but a single space, which needs no replacing.
-_UNEVEN_SPACE = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
+# In Java patterns, white space is the ASCII kind only.
+_SPACES = r"\s+"
 _FILTERS = "bucket int, n_buckets int, seed long, segment_length long, cells binary"
 
 
@@ -120,7 +120,7 @@ def deduplicate_corpus(documents: DataFrame, n_batches: int = 2) -> DataFrame:
 
 
 def _normalised(documents: DataFrame) -> DataFrame:
-    evenly_spaced = F.regexp_replace(whole_text(), _UNEVEN_SPACE, " ")
+    evenly_spaced = F.regexp_replace(whole_text(), _SPACES, " ")
     texts = documents.select(F.col("doc_id").cast("long"), evenly_spaced.alias("text"))
     return texts.select(F.unhex(F.sha2("text", 256)).alias("digest"), "doc_id", "text")
 
