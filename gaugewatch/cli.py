@@ -20,6 +20,7 @@ from gaugewatch.plans.catalog import jobs
 from gaugewatch.session import get_session
 from gaugewatch.sources.logs import FolderLog, open_log, read_client_settings
 from gaugewatch.streaming import detector
+from gaugewatch.streaming.alert_ingest import start_alert_ingest
 from gaugewatch.streaming.alerts import NOTIFICATION_TOPIC
 from gaugewatch.streaming.ingest import start_csv_ingest
 from gaugewatch.streaming.runner import LIVE, Pacing
@@ -85,6 +86,12 @@ def _ingest(options: argparse.Namespace) -> None:
     _await(start_csv_ingest(get_session(), options.landing, options.table, options.checkpoint, pacing))
 
 
+def _alerts(options: argparse.Namespace) -> None:
+    """Keep a table of the flagged readings current, with each once however often its alert was delivered."""
+    locations, pacing = (options.source, options.table, options.checkpoint), Pacing(_interval(options))
+    _await(start_alert_ingest(get_session(), *locations, pacing=pacing, client=options.client_settings))
+
+
 def _run(options: argparse.Namespace) -> None:
     """Run a ready-made job over a folder of tables."""
     result = jobs()[options.job](get_session(), options.data)
@@ -160,6 +167,7 @@ def _parser() -> argparse.ArgumentParser:
     daily.add_argument("--day", type=datetime.date.fromisoformat, required=True, help="UTC date of arrival")
 
     command(_ingest, stream, landing="folder to watch", table="folder of the table to fill")
+    command(_alerts, stream, kafka, source="log with the outlier topic", table="folder of the tables to fill")
 
     run = command(_run, data="folder with one <name>.parquet per table")
     run.add_argument("job", choices=jobs(), metavar="job")

@@ -17,8 +17,10 @@ from pyspark.sql.datasource import (
 )
 
 from gaugewatch.cli import main
+from gaugewatch.feed import reconciled_feed
 from gaugewatch.operators import messages
 from gaugewatch.sources.logs import KafkaLog, open_log, read_client_settings
+from gaugewatch.streaming.alert_ingest import FlaggedReadings, start_alert_ingest
 from gaugewatch.streaming.detector import start_detector
 from gaugewatch.streaming.runner import Pacing, drain
 from tests.awkward_tables import device_id
@@ -149,3 +151,27 @@ def test_one_devices_files_leave_from_several_tasks_each_in_order(spark, tmp_pat
     tasks = [[json.loads(record[2])["value"] for record in sent] for sent in sent_by_tasks(tmp_path, retries="3")]
     assert len(tasks) > 1 and sum(map(len, tasks)) == 72
     assert all(values == sorted(values) and len(values) % 9 == 0 for values in tasks)
+
+
+def test_a_tail_starts_at_the_time_of_the_last_one(spark):
+    log = open_log(spark, "kafka://broker.invalid")
+    _, mark = log.tail(["use"], None)
+    assert json.loads(log.tail(["use"], mark)[0].first().payload)["startingtimestamp"] == str(mark)
+
+
+def test_the_alert_consumer_hands_on_its_settings_and_quarantines_what_it_cannot_read(spark, tmp_path):
+    table, checkpoint = str(tmp_path / "table"), str(tmp_path / "checkpoint")
+    drain(start_alert_ingest(spark, "kafka://broker.invalid", table, checkpoint, client={"retries": "4"}))
+    unreadable = FlaggedReadings(spark, table).quarantine.read().orderBy("msg_offset").collect()
+    assert [(row.msg_key, row.reason) for row in unreadable] == [(DEVICE.encode(), "bad_score")] * 3
+    assert json.loads(unreadable[0].payload)["kafka.retries"] == "4"
+
+
+def test_a_reconciled_feed_counts_what_the_connector_was_given(spark, tmp_path):
+    source, settings = tmp_path / "meter.csv", tmp_path / "client.properties"
+    source.write_text("use\n1\n2\n3\n4\nn/a\n")
+    settings.write_text("retries=5")
+    profiles = spark.createDataFrame([(DEVICE, 1.0)], "producer_id string, gain double")
+    account = reconciled_feed(spark, str(source), "use", f"kafka://{tmp_path}", profiles, str(settings))
+    assert account.collect() == [("use", DEVICE, 5, 1, 4, 3, 1, False)]
+    assert sum(map(len, sent_by_tasks(tmp_path, retries="5"))) == 4

@@ -7,6 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from gaugewatch.operators.scoring import Rule, final_moments, final_state, score
+from gaugewatch.plans.scores import jobs
 from gaugewatch.sources.replay import Replay
 from gaugewatch.streaming.backfill import Backfill
 from gaugewatch.streaming.scoring import score_stream
@@ -94,6 +95,12 @@ def test_threshold_and_least_history_are_settings(spark):
     assert_same_rows(scored.where("is_outlier").select("seq"), [(3,), (5,)])
 
 
+def test_kept_and_dropped_alerts_are_the_detectors_own(spark, awkward_dir):
+    impact = jobs.cold_start_impact(spark, awkward_dir).selectExpr("channel", "kept_alerts + dropped_alerts AS count")
+    flagged = jobs.score_readings(spark, awkward_dir).where("is_outlier").groupBy("channel").count()
+    assert_same_rows(impact.where("count > 0"), flagged)
+
+
 def test_column_names_do_not_matter_unless_they_would_be_replaced(spark, block_rows):
     block_rows(3)
     rows = inputs(spark, ZERO_START).toDF("state", "time.no", "Temp.in [F]")

@@ -1,6 +1,7 @@
 """What the streams promise beyond their results: restarts, bounded intake and bounded state."""
 
 import datetime
+import itertools
 import json
 import os
 
@@ -14,7 +15,7 @@ from gaugewatch.operators.readings import RECEIPT_ORDER, SERIES, attributed, tim
 from gaugewatch.plans.catalog import equivalent_sql
 from gaugewatch.plans.live import jobs
 from gaugewatch.sources import replay as replays
-from gaugewatch.sources.catalog import load
+from gaugewatch.sources.catalog import MESSAGE_SCHEMA, load
 from gaugewatch.sources.folders import Folder
 from gaugewatch.sources.logs import POSITION, ExportedLog, FolderLog
 from gaugewatch.sources.replay import Replay, halves, in_order
@@ -22,10 +23,11 @@ from gaugewatch.streaming import aggregates, alerts, detector
 from gaugewatch.streaming.ingest import measurement_table, start_csv_ingest
 from gaugewatch.streaming.lag import LagMonitor
 from gaugewatch.streaming.memory import Expiry, read_memory
+from gaugewatch.streaming.repair import RepairableDetector
 from gaugewatch.streaming.runner import BACKLOG, Pacing, batch_sink, drain, parquet_sink, start
 from gaugewatch.streaming.scoring import drop_redeliveries, score_stream
 from tests import brute_force
-from tests.awkward_tables import START, TICK
+from tests.awkward_tables import START, TICK, device_id
 from tests.support import assert_same_rows, records, run_sql
 
 SQL = equivalent_sql()
@@ -127,6 +129,25 @@ def test_notifications_survive_a_crash_within_a_batch(spark, awkward_dir, checkp
     assert all(json.loads(row["payload"])["producer_id"] == row["msg_key"].decode() for row in records(log.read()))
 
 
+def test_a_series_can_be_repaired_again_and_again_but_a_repeated_repair_does_nothing(spark, empty_dir, tmp_path):
+    log, offsets = FolderLog(spark, str(tmp_path / "log")), itertools.count()
+    live = RepairableDetector(log, load(spark, empty_dir, "sensor_readings"), str(tmp_path / "detector"))
+
+    def run(*values):
+        payloads = (json.dumps({"value": value}).encode() for value in values)
+        rows = [("use", 0, next(offsets), START, device_id(1).encode(), payload) for payload in payloads]
+        log.publish(spark.createDataFrame(rows, MESSAGE_SCHEMA))
+        drain(live.start(BACKLOG))
+
+    run(7, "NaN")
+    assert (live.repair(), live.repair()) == (1, 0)
+    run("Infinity", 2)
+    assert live.repair() == 1
+    run(5)
+    assert_same_rows(live.repairs.read(), [("use", device_id(1), 2, 1.0, 2.0, 2)])
+    assert live.scores.read().where("msg_offset = 4").select("repaired", "n_prior", "score").first() == (True, 2, 4.0)
+
+
 def test_a_backlog_is_taken_in_order_and_within_the_cap(spark, awkward_dir):
     pacing = Pacing(every=datetime.timedelta(milliseconds=100), max_messages=300)
     receipts = jobs.stream_backlog_catch_up(spark, awkward_dir, pacing)
