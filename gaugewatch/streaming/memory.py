@@ -1,9 +1,11 @@
 """Per-key memory for streams: the counterpart of a window over each key's earlier rows.
 
 Each key has one small value in Spark's RocksDB state store, and a batch reads and writes only those of its own keys.
-The source's intake cap bounds the rows that a key brings to one call.
+The source's intake cap bounds the rows that a key brings to one call. Keys and rows travel to Python as one JSON text
+each, because Spark's cost for handing them over is per value.
 """
 
+import json
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
@@ -13,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.streaming.stateful_processor import ExpiredTimerInfo, TimerValues
-from pyspark.sql.types import DoubleType, LongType, StructField, StructType, TimestampType
+from pyspark.sql.types import DoubleType, FloatType, LongType, StructField, StructType, TimestampType
 
 from gaugewatch.functions.times import interval, micros
 from gaugewatch.session import STATE_SETTINGS, temporary_settings
@@ -26,6 +28,7 @@ LAST_SEEN = "last_seen"
 
 _STATE = "memory"
 _BYPASS_LANES = 64
+_JSON_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 @dataclass(frozen=True)
@@ -59,21 +62,22 @@ def remember(
     """
     if expiry is not None:
         recurrences = [*recurrences, LastTime(expiry.time, LAST_SEEN)]
-    processor = _Rememberer(tuple(stream.columns), tuple(order), tuple(recurrences), expiry, screen)
-    times = [field.name for field in stream.schema if field.dataType == TimestampType()]
-    rows = stream.withColumns({name: F.unix_micros(name) for name in times})
-    schema = StructType([*rows.schema.toNullable(), StructField(_STATE, processor.state_schema())])
-
-    lane = F.lit(0) if bypass is None else F.when(bypass, 1 + F.pmod(F.hash(*order), F.lit(_BYPASS_LANES))).otherwise(0)
-    rows = rows.withColumn("_lane", lane)
-    if expiry is not None:
-        rows = rows.withColumn("_clock", F.timestamp_micros(expiry.time))
-        rows = rows.withWatermark("_clock", interval(expiry.lateness))
+    processor = _Rememberer(tuple(order), tuple(recurrences), expiry, screen)
+    schema = StructType().add("row", "string").add(_STATE, processor.state_schema())
+
+    key = _as_json(stream, keys)
+    if bypass is not None:
+        key = F.when(bypass, F.pmod(F.hash(*order), F.lit(_BYPASS_LANES)).cast("string")).otherwise(key)
+    packed = key.alias("key"), _as_json(stream, stream.columns).alias("row")
+    if expiry is None:
+        rows, time_mode = stream.select(*packed), "None"
+    else:
+        rows, time_mode = stream.select(*packed, F.col(expiry.time).alias("clock")), "EventTime"
+        rows = rows.withWatermark("clock", interval(expiry.lateness))
     if initial is not None:
-        initial = initial.select(*keys, *processor.blank(), F.lit(0).alias("_lane")).groupBy(*keys, "_lane")
-    time_mode = "None" if expiry is None else "EventTime"
-    remembered = rows.groupBy(*keys, "_lane").transformWithState(processor, schema, "append", time_mode, initial)
-    return remembered.withColumns({name: F.timestamp_micros(name) for name in times})
+        initial = initial.select(_as_json(initial, keys).alias("key"), *processor.blank()).groupBy("key")
+    remembered = rows.groupBy("key").transformWithState(processor, schema, "append", time_mode, initial)
+    return _from_json(remembered, "row", stream.schema, _STATE)
 
 
 def read_memory(spark: SparkSession, checkpoint: str, schema: str) -> DataFrame:
@@ -83,14 +87,32 @@ def read_memory(spark: SparkSession, checkpoint: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], columns)
     with temporary_settings(spark, STATE_SETTINGS):
         entries = spark.read.format("statestore").option("stateVarName", _STATE).load(checkpoint)
-    return entries.select("key.*", "value.*").select(*columns.names)
+    keys = StructType([column for column in columns if column.name not in entries.select("value.*").columns])
+    return _from_json(entries, "key.key", keys, "value").select(*keys.names, "value.*").select(*columns.names)
+
+
+def _as_json(rows: DataFrame, names: Sequence[str]) -> Column:
+    """Columns as a JSON object, without loss: times as epoch microseconds, and floats at double precision."""
+
+    def exact(column: StructField) -> Column:
+        if column.dataType == TimestampType():
+            return F.unix_micros(column.name)
+        return F.col(column.name).cast("double") if column.dataType == FloatType() else F.col(column.name)
+
+    return F.to_json(F.struct(*(exact(rows.schema[name]).alias(name) for name in names)), _JSON_OPTIONS)
+
+
+def _from_json(rows: DataFrame, text: str, schema: StructType, other: str) -> DataFrame:
+    times = [column.name for column in schema if column.dataType == TimestampType()]
+    written = [StructField(column.name, LongType()) if column.name in times else column for column in schema]
+    parsed = rows.select(F.inline(F.array(F.from_json(text, StructType(written), _JSON_OPTIONS))), other)
+    return parsed.withColumns({name: F.timestamp_micros(name) for name in times})
 
 
 @dataclass
 class _Rememberer(StatefulProcessor):
-    """Advances one key by one batch. With an expiry, each stored key has one timer."""
+    """Advances one key by one batch. With an expiry, each stored key has one timer. A number is a bypass lane."""
 
-    columns: tuple[str, ...]
     order: tuple[str, ...]
     recurrences: tuple[Recurrence, ...]
     expiry: Expiry | None
@@ -111,19 +133,19 @@ class _Rememberer(StatefulProcessor):
         self._store({name: initialState[name] for name in self._blank}, is_new=True)
 
     def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: TimerValues) -> Iterator[Row]:
-        result = Row(*self.columns, _STATE)
-        rows = (dict(zip(self.columns, row, strict=False)) for row in rows)
-        if key[-1]:
-            yield from (result(*row.values(), None) for row in rows)
+        result, rank = Row("row", _STATE), itemgetter(*self.order)
+        texts = (row[1] for row in rows)
+        if key[0].isdigit():
+            yield from (result(text, None) for text in texts)
             return
 
         stored = self._state.get()
         fields = self._blank if stored is None else dict(zip(self._blank, stored, strict=True))
-        for row in sorted(rows, key=itemgetter(*self.order)):
+        for row, text in sorted(((json.loads(text), text) for text in texts), key=lambda pair: rank(pair[0])):
             if self.expiry is not None and row[self.expiry.time] - fields[LAST_SEEN] > self._silence:
                 fields = self._blank
             if self.screen is None or self.screen(row, fields):
-                yield result(*row.values(), tuple(fields.values()))
+                yield result(text, tuple(fields.values()))
             for recurrence in self.recurrences:
                 fields = fields | recurrence.advance(fields, row)
         self._store(fields, is_new=stored is None)

@@ -12,7 +12,7 @@ NEVER = -(2**62)
 
 
 class Recurrence(ABC):
-    """Named numbers kept for one key. Times are epoch microseconds."""
+    """Named numbers kept for one key. In a row, times are epoch microseconds, and NaN and infinities are text."""
 
     @abstractmethod
     def blank(self) -> Fields:
@@ -69,7 +69,7 @@ class RecentValues(Recurrence):
         return dict.fromkeys(self._names, math.nan)
 
     def advance(self, fields: Fields, row: dict) -> Fields:
-        return dict(zip(self._names, [row[self.value], *map(fields.get, self._names)], strict=False))
+        return dict(zip(self._names, [float(row[self.value]), *map(fields.get, self._names)], strict=False))
 
 
 @dataclass(frozen=True)
@@ -83,8 +83,9 @@ class FadingMoments(Recurrence):
         return {"n": 0, "mean": 0.0, "variance": 0.0}
 
     def advance(self, fields: Fields, row: dict) -> Fields:
-        mean = fields["mean"] if fields["n"] else row[self.value]
-        surprise = row[self.value] - mean
+        value = float(row[self.value])
+        mean = fields["mean"] if fields["n"] else value
+        surprise = value - mean
         variance = (1 - self.weight) * (fields["variance"] + self.weight * surprise * surprise)
         return {"n": fields["n"] + 1, "mean": mean + self.weight * surprise, "variance": variance}
 

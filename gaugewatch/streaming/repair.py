@@ -105,5 +105,5 @@ class _RepairableMoments(RunningMoments):
 
     def advance(self, fields: Fields, row: dict) -> Fields:
         if row["repair"] and row["repair"]["removed"] > fields["removed"]:
-            fields = row["repair"]
+            fields = row["repair"] | {name: float(row["repair"][name]) for name in ("mean", "m2")}
         return fields | super().advance(fields, row)

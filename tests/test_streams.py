@@ -20,9 +20,11 @@ from gaugewatch.sources.folders import Folder
 from gaugewatch.sources.logs import POSITION, ExportedLog, FolderLog
 from gaugewatch.sources.replay import Replay, halves, in_order
 from gaugewatch.streaming import aggregates, alerts, detector
+from gaugewatch.streaming.backfill import Backfill
 from gaugewatch.streaming.ingest import measurement_table, start_csv_ingest
 from gaugewatch.streaming.lag import LagMonitor
-from gaugewatch.streaming.memory import Expiry, read_memory
+from gaugewatch.streaming.memory import Expiry, read_memory, remember
+from gaugewatch.streaming.recurrences import LastTime
 from gaugewatch.streaming.repair import RepairableDetector
 from gaugewatch.streaming.runner import BACKLOG, Pacing, batch_sink, drain, parquet_sink, start
 from gaugewatch.streaming.scoring import drop_redeliveries, score_stream
@@ -191,6 +193,22 @@ def test_a_batch_writes_only_the_state_of_its_own_series(spark, checkpoint):
     assert kept.agg(F.count("*"), F.sum("n")).first() == (2000, 10_090)
 
 
+def test_columns_pass_through_the_memory_unchanged(spark):
+    columns = {
+        "at": "timestamp_micros(id * 1000001)",
+        "wall": "CAST(timestamp_micros(id) AS timestamp_ntz)",
+        "single": "float(id / 10)",
+        "odd": "get(array(-0d, double('nan'), double('-inf'), 1e-320d), int(id))",
+        "large": "IF(id = 0, NULL, 9007199254740993 + id)",
+        "raw": "X'ff00'",
+        "text": "IF(id = 0, NULL, repeat('é\"', int(id) - 1))",
+    }
+    rows = spark.range(6).withColumns({name: F.expr(value) for name, value in columns.items()})
+    replay = Replay.of(rows, ["id"])
+    remembered = remember(replay.stream, ["raw"], ["id"], [LastTime("at", "before")])
+    assert_same_rows(Backfill(spark, "test").append(replay, remembered.drop("memory")), rows, tolerance=0)
+
+
 def test_later_messages_never_change_the_lag_of_an_earlier_batch(spark, power_log, tmp_path, checkpoint):
     log, reports = FolderLog(spark, str(tmp_path / "log")), []
     for half in halves(power_log.read(), ["msg_offset"]):
