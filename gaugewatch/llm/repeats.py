@@ -118,24 +118,29 @@ def _search_shards(pieces: DataFrame, length: int, next_width: int) -> DataFrame
 def _compare_suffixes(pieces: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
     """For each position of the pieces: whether its window has a copy here, and whether it stands for all its copies.
 
-    Identical pieces enter the suffix array once, with a count.
+    Of identical pieces only two are sorted. The others fare like the second.
     """
-    distinct = pieces.dictionary_encode()
-    codes = distinct.indices.to_numpy()
-    data, offsets = flat_bytes(distinct.dictionary)
-    sizes, is_window = np.diff(offsets), anchors.window_starts(offsets, length)
+    stand_in, chosen = _two_of_each(pieces)
+    data, offsets = flat_bytes(pieces.take(chosen))
+    sizes, is_window = np.diff(offsets)[stand_in], anchors.window_starts(offsets, length)
 
     suffixes = suffix_array(data.astype(np.int64) + 1)
     suffixes = suffixes[is_window[suffixes]]
     equal = equal_neighbours(data, suffixes, length)
-    _, first_uses, counts = np.unique(codes, return_index=True, return_counts=True)
-    repeated, leading = is_window & np.repeat(counts > 1, sizes), is_window.copy()
+    repeated, leading = np.zeros_like(is_window), is_window.copy()
     repeated[suffixes[equal]] = repeated[suffixes[equal + 1]] = True
     leading[suffixes[equal + 1]] = False
 
-    source = ranges(offsets[codes], sizes[codes])
-    is_first_use = first_uses[codes] == np.arange(len(codes))
-    return repeated[source], leading[source] & np.repeat(is_first_use, sizes[codes])
+    source, is_chosen = ranges(offsets[stand_in], sizes), chosen[stand_in] == np.arange(len(pieces))
+    return repeated[source], leading[source] & np.repeat(is_chosen, sizes)
+
+
+def _two_of_each(pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Choose the first two copies of each piece. Returns each piece's stand-in among the chosen, and the chosen."""
+    codes = pieces.dictionary_encode().indices.to_numpy()
+    is_later = np.unique(codes, return_index=True)[1][codes] < np.arange(len(codes))
+    _, chosen, stand_in = np.unique(2 * codes + is_later, return_index=True, return_inverse=True)
+    return stand_in, chosen
 
 
 def _cut_texts(length: int, width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
