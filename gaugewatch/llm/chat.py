@@ -14,21 +14,23 @@ characters, as does any such pair already split by backslashes. Roles are URL-en
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugewatch.llm.frames import whole_text
+from gaugewatch.llm.frames import broadcast_if_small, whole_text
+from gaugewatch.sources.folders import store
 
 KINDS = ("start", "delta", "edit", "regenerate", "delete")
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
+PART_TURNS = 256
 _MESSAGE = ("conv_id", "part", "turn", "message_id")
 
 
 def format_chats(
-    events: DataFrame, learned_role: str = "assistant", part_turns: int = 256, fold_events: int = 1024
+    events: DataFrame, learned_role: str = "assistant", part_turns: int = PART_TURNS, fold_events: int = 1024
 ) -> DataFrame:
     """Fold a log into final messages and render them: ``conv_id``, ``part``, ``formatted`` and ``loss_spans``.
 
     A conversation comes in parts of ``part_turns`` turn numbers, which joined in order give its whole text. The spans
-    (``start`` from 0 and ``length``, in code points of the part) cover exactly the texts of the learned role. A log is
-    folded in stretches of ``fold_events`` sequence numbers, which does not change the result.
+    (``start`` from 0 and ``length``, in code points of the part) cover exactly the texts of the learned role. A busy
+    part is folded in stretches of ``fold_events`` sequence numbers, which does not change the result.
 
     A null text or role is empty, and an event of a null or unknown kind is skipped. Null ids are ids like any other.
     A null ``seq`` comes first, and messages with a null ``turn`` form a last part, numbered null. A repeated event
@@ -51,23 +53,26 @@ def format_chats(
     return parts.withColumns(columns).drop("turns")
 
 
-def final_messages(events: DataFrame, part_turns: int = 256, fold_events: int = 1024) -> DataFrame:
+def final_messages(events: DataFrame, part_turns: int = PART_TURNS, fold_events: int = 1024) -> DataFrame:
     """What stands of each message when the log ends: ``conv_id``, ``part``, ``turn``, ``message_id``, role and text.
 
-    A folded stretch of events acts like one event. So stretches are folded apart and their outcomes folded again, and
-    no task holds the log of a long conversation or of a much edited message.
+    A folded stretch of events acts like one event. So a part with more than ``fold_events`` events is first
+    condensed stretch by stretch, and no task holds the log of a long conversation or of a much edited message.
     """
     log = events.where(F.col("kind").isin(*KINDS)).select(
         "conv_id",
         F.floor(F.col("turn") / part_turns).alias("part"),
         "turn",
         "message_id",
-        F.floor(F.col("seq") / fold_events).alias("stretch"),
         "seq",
         F.struct("kind", "role", whole_text().alias("text")).alias("event"),
     )
-    stretches = log.groupBy(*_MESSAGE, "stretch").agg(_folded("seq").alias("event"))
-    folded = stretches.repartition("conv_id", "part").groupBy(*_MESSAGE).agg(_folded("stretch").alias("event"))
+    log = log.withColumn("part_hash", F.xxhash64("conv_id", "part"))
+    busy = log.groupBy("part_hash").count().where(F.col("count") > fold_events).drop("count")
+    busy, stretch = broadcast_if_small(store(busy), 8), F.floor(F.col("seq") / fold_events).alias("stretch")
+    condensed = log.join(busy, "part_hash", "left_semi").groupBy(*_MESSAGE, stretch).agg(_folded())
+    others = log.join(busy, "part_hash", "left_anti").select(*_MESSAGE, "seq", "event")
+    folded = others.union(condensed).repartition("conv_id", "part").groupBy(*_MESSAGE).agg(_folded())
     standing = folded.where(F.col("event.kind") != "delete")
     return standing.select(*_MESSAGE, F.coalesce("event.role", F.lit("")).alias("role"), "event.text")
 
@@ -98,8 +103,8 @@ def learned_text(formatted: Column, loss_spans: Column) -> Column:
     return F.array_join(texts, "")
 
 
-def _folded(order: str) -> Column:
-    """The one event that does what a group's events do in the given order."""
+def _folded() -> Column:
+    """The one event that does what a group's events do in sequence."""
 
     def apply(state: Column, logged: Column) -> Column:
         event = logged["event"]
@@ -111,7 +116,7 @@ def _folded(order: str) -> Column:
         )
 
     nothing = F.struct(F.lit("delta"), F.lit(None), F.lit("")).cast("struct<kind: string, role: string, text: string>")
-    return F.aggregate(F.sort_array(F.collect_set(F.struct(order, "event"))), nothing, apply)
+    return F.aggregate(F.sort_array(F.collect_set(F.struct("seq", "event"))), nothing, apply).alias("event")
 
 
 def _loss_spans(turns: Column) -> Column:
