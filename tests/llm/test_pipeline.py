@@ -4,6 +4,7 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
+from gaugewatch.llm import jobs
 from gaugewatch.sources.catalog import load
 from tests.llm.corpora import documents, odd_rows, prose
 from tests.llm.test_packing import assert_gapless
@@ -53,12 +54,18 @@ def test_no_rows(spark, sample_dir, name):
     assert STAGES[name](spark, documents(spark, [], SCHEMA), sample_dir).collect() == []
 
 
+def test_nine_in_ten_toxic_documents_go(spark, large_sample_dir):
+    kept = corpus_pipeline.drop_toxic(spark, load(spark, large_sample_dir, "documents"), large_sample_dir)
+    toxic = load(spark, large_sample_dir, "labels").where("toxic = 1")
+    assert kept.join(toxic, "doc_id").count() <= 0.1 * toxic.count()
+
+
 def test_the_whole_run_packs_clean_distinct_documents(spark, sample_dir):
     packed = corpus_pipeline.run(spark, sample_dir).collect()
     copies = Counter(row.doc_id for row in packed if row.piece == 0)
     texts = {row.doc_id: row.text for row in load(spark, sample_dir, "documents").collect()}
-    toxic = [row.doc_id for row in load(spark, sample_dir, "labels").where("toxic = 1").collect()]
+    rejected = {row.doc_id for row in jobs.toxicity_scores(spark, sample_dir).where("predicted = 1").collect()}
     assert len({texts[doc_id] for doc_id in copies}) == len(copies) > 0.6 * len(texts)
     assert set(copies.values()) == {1, 2}
-    assert sum(doc_id in copies for doc_id in toxic) <= 0.1 * len(toxic)
+    assert rejected and rejected.isdisjoint(copies)
     assert assert_gapless(packed, 4096) <= 1.02 * sum(row.length for row in packed) / 4096
