@@ -144,7 +144,7 @@ def _located(uri: str) -> tuple[fs.FileSystem, str]:
 
 
 def _can_open(uri: str) -> bool:
-    """Whether Arrow can reach a store. Some have a driver or credentials only in Spark."""
+    """Whether Arrow can reach a store. Some have a connector or credentials only in Spark."""
     try:
         store, path = _located(uri)
         return store.get_file_info(path).type != fs.FileType.NotFound

@@ -9,7 +9,6 @@ import json
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
-from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -56,7 +55,7 @@ def remember(
 ) -> DataFrame:
     """Add the struct ``memory``: the fields of the recurrences as they stood before each row of its key.
 
-    Within a batch, a key's rows are taken in ``order``, which must not be null. ``initial`` is a table of keys and
+    Within a batch, a key's rows are taken in ``order``, with nulls last. ``initial`` is a table of keys and
     fields, loaded when the checkpoint is new. ``screen`` picks the rows to return, given a row and its memory. Rows
     that meet ``bypass`` touch no state and come out with a null memory, so a stream need not be read again for them.
     """
@@ -133,15 +132,14 @@ class _Rememberer(StatefulProcessor):
         self._store({name: initialState[name] for name in self._blank}, is_new=True)
 
     def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: TimerValues) -> Iterator[Row]:
-        result, rank = Row("row", _STATE), itemgetter(*self.order)
-        texts = (row[1] for row in rows)
+        result, texts = Row("row", _STATE), (row[1] for row in rows)
         if key[0].isdigit():
             yield from (result(text, None) for text in texts)
             return
 
         stored = self._state.get()
         fields = self._blank if stored is None else dict(zip(self._blank, stored, strict=True))
-        for row, text in sorted(((json.loads(text), text) for text in texts), key=lambda pair: rank(pair[0])):
+        for row, text in sorted(((json.loads(text), text) for text in texts), key=self._rank):
             if self.expiry is not None and row[self.expiry.time] - fields[LAST_SEEN] > self._silence:
                 fields = self._blank
             if self.screen is None or self.screen(row, fields):
@@ -160,6 +158,9 @@ class _Rememberer(StatefulProcessor):
             self._handle.registerTimer(due_ms)
         return iter(())
 
+    def _rank(self, parsed: tuple[dict, str]) -> list[tuple]:
+        return [(value is None, value) for value in map(parsed[0].get, self.order)]
+
     def _store(self, fields: Fields, is_new: bool) -> None:
         self._state.update(tuple(fields.values()))
         if self.expiry is not None and is_new:

@@ -88,8 +88,9 @@ class RepairableDetector:
 
     def _spoilt(self) -> DataFrame:
         """The series whose kept statistics are not finite, and for which no repair is waiting."""
-        kept = read_memory(self.source.spark, self.checkpoint, _REPAIRS).where(~is_finite("mean"))
-        kept = kept.select(*MESSAGE_SERIES, F.col("removed").alias("removed_before"))
+        has_run = self.scores.last_commit() is not None
+        kept = read_memory(self.source.spark, self.checkpoint, _REPAIRS) if has_run else self.initial.read()
+        kept = kept.where(~is_finite("mean")).select(*MESSAGE_SERIES, F.col("removed").alias("removed_before"))
         known = look_up(kept, self.repairs.read(), MESSAGE_SERIES)
         return known.where(F.zeroifnull("removed") == F.col("removed_before")).select(*kept.columns)
 

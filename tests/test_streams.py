@@ -205,7 +205,7 @@ def test_columns_pass_through_the_memory_unchanged(spark):
     }
     rows = spark.range(6).withColumns({name: F.expr(value) for name, value in columns.items()})
     replay = Replay.of(rows, ["id"])
-    remembered = remember(replay.stream, ["raw"], ["id"], [LastTime("at", "before")])
+    remembered = remember(replay.stream, ["raw"], ["large"], [LastTime("at", "before")])
     assert_same_rows(Backfill(spark, "test").append(replay, remembered.drop("memory")), rows, tolerance=0)
 
 
