@@ -56,17 +56,17 @@ class Snapshot:
         return cls(spark, path)
 
     def screen(self, rows: DataFrame) -> DataFrame:
-        """The rows (``doc_id`` and a distinct ``digest``) that the filters cannot rule out."""
+        """The ``row_hash`` of each row whose ``digest`` the filters cannot rule out. Digests must be distinct."""
 
         def probe(incoming: pa.Table, filters: pa.Table) -> pa.Table:
-            passed = incoming.select(["doc_id", "digest"])
+            passed = incoming.select(["row_hash"])
             if not incoming.num_rows or not filters.num_rows:
                 return passed[:0]
             fuse = FuseFilter(**filters.select(FuseFilter._fields).to_pylist()[0])
             return passed.filter(fuse.may_hold(incoming["key"].to_numpy()))
 
-        incoming = _with_filter_keys(rows.select("doc_id", "digest"), self.n_buckets).groupBy("bucket")
-        return incoming.cogroup(self.filters.groupBy("bucket")).applyInArrow(probe, "doc_id long, digest binary")
+        incoming = _with_filter_keys(rows.select("row_hash", "digest"), self.n_buckets).drop("digest").groupBy("bucket")
+        return incoming.cogroup(self.filters.groupBy("bucket")).applyInArrow(probe, "row_hash long")
 
     def confirm(self, candidates: DataFrame) -> DataFrame:
         """For candidates whose ``digest`` is stored, ``stored_id``: the stored row's id, if the bytes are the same."""
@@ -78,13 +78,15 @@ class Snapshot:
 def deduplicate(batch: DataFrame, snapshots: Sequence[Snapshot] = ()) -> DataFrame:
     """For each row of a batch: ``doc_id``, ``keep_id``, ``kept``, and the ``digest`` of its normalised text.
 
+    ``row_hash`` lets ``Snapshot.write`` find the row again.
+
     A text that a snapshot holds stays there. Of a new text's rows, that with the least id stays, a null id last; of
     repeated rows exactly one stays. A null text is empty. Other columns are ignored, and no rows give no rows.
     """
-    rows = store(_normalised(batch).select("doc_id", "digest", F.monotonically_increasing_id().alias("row_no")))
-    first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "row_no")).alias("first")
+    rows = store(_normalised(_hashed(batch)).drop("text").withColumn("row_no", F.monotonically_increasing_id()))
+    first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row_no", "row_hash")).alias("first")
     with Folder.for_block(batch.sparkSession, "dedup") as scratch:
-        groups = store(rows.groupBy("digest").agg(first).select("digest", "first.doc_id", "first.row_no"), scratch)
+        groups = store(rows.groupBy("digest").agg(first).select("digest", "first.*"), scratch)
         matches = [old.confirm(_texts_of(store(old.screen(groups), scratch), batch)) for old in snapshots]
         none = batch.sparkSession.createDataFrame([], "digest binary, stored_id struct<doc_id: long>").limit(0)
         known = reduce(DataFrame.union, matches, none).groupBy("digest").agg(F.min("stored_id").alias("stored_id"))
@@ -95,7 +97,8 @@ def deduplicate(batch: DataFrame, snapshots: Sequence[Snapshot] = ()) -> DataFra
             F.when(is_new, F.col("row_no")).alias("kept_row_no"),
         )
         decided = rows.join(store(outcomes), "digest")
-    return decided.select("doc_id", "keep_id", F.equal_null("row_no", "kept_row_no").alias("kept"), "digest")
+    kept = F.equal_null("row_no", "kept_row_no").alias("kept")
+    return decided.select("doc_id", "keep_id", kept, "digest", "row_hash")
 
 
 def deduplicate_corpus(documents: DataFrame, n_batches: int = 2) -> DataFrame:
@@ -114,22 +117,25 @@ def deduplicate_corpus(documents: DataFrame, n_batches: int = 2) -> DataFrame:
             decisions.append(store(deduplicate(batch, snapshots)))
             snapshots.append(Snapshot.write(batch, decisions[-1], folder / str(batch_no)))
         decisions.append(store(deduplicate(rest, snapshots)))
-    decided = reduce(DataFrame.union, decisions)
+    decided = reduce(DataFrame.union, decisions).drop("row_hash")
     sizes = decided.groupBy("digest", "keep_id").agg(F.count("*").alias("group_size"))
     return look_up(decided, sizes, ["digest", "keep_id"])
 
 
-def _normalised(documents: DataFrame) -> DataFrame:
-    evenly_spaced = F.regexp_replace(whole_text(), _SPACES, " ")
-    texts = documents.select(F.col("doc_id").cast("long"), evenly_spaced.alias("text"))
-    return texts.select(F.unhex(F.sha2("text", 256)).alias("digest"), "doc_id", "text")
+def _hashed(documents: DataFrame) -> DataFrame:
+    rows = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+    return rows.withColumn("row_hash", F.xxhash64("doc_id", "text"))
+
+
+def _normalised(rows: DataFrame) -> DataFrame:
+    evenly_spaced = rows.withColumn("text", F.regexp_replace("text", _SPACES, " "))
+    return evenly_spaced.withColumn("digest", F.unhex(F.sha2("text", 256)))
 
 
 def _texts_of(rows: DataFrame, batch: DataFrame) -> DataFrame:
-    """The normalised texts of stored rows of ``doc_id`` and ``digest``."""
-    wanted = broadcast_if_small(rows.select(F.col("doc_id").alias("id"), F.col("digest").alias("wanted")), 48)
-    texts = _normalised(batch)
-    return texts.join(wanted, F.equal_null("doc_id", "id") & (F.col("digest") == F.col("wanted")), "left_semi")
+    """The normalised texts of some stored rows. A colliding ``row_hash`` would only bring along one more text."""
+    wanted = _hashed(batch).join(broadcast_if_small(rows.select("row_hash"), 8), "row_hash", "left_semi")
+    return _normalised(wanted).select("digest", "doc_id", "text")
 
 
 def _with_filter_keys(rows: DataFrame, n_buckets: int) -> DataFrame:

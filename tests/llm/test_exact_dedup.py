@@ -61,7 +61,7 @@ def test_batches_are_held_against_reopened_snapshots(spark, tmp_path):
 
 def test_only_equal_bytes_confirm_a_match_and_buckets_are_not_shuffled(spark, tmp_path):
     snapshot = snapshot_of(spark, [(doc_id, f"text {doc_id}") for doc_id in range(500)], tmp_path)
-    strangers = spark.range(5000).selectExpr("id AS doc_id", "binary(string(id)) AS digest")
+    strangers = spark.range(5000).selectExpr("id AS row_hash", "binary(string(id)) AS digest")
     assert snapshot.screen(strangers).count() < 50
     with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
         plan = snapshot.confirm(strangers.withColumn("text", F.lit("")))._jdf.queryExecution().executedPlan().toString()
