@@ -14,7 +14,7 @@ from gaugewatch.llm.arrays import binary_array, bounds, flat_bytes, owners, rang
 from gaugewatch.llm.frames import whole_text
 
 ID_TYPE = np.dtype("<u4")
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 3 << 20
 MAX_CACHE_BYTES = 64 << 20
 WORDS_PER_CALL = 2_000
 
@@ -42,6 +42,7 @@ def token_pieces(
         for batch in small_batches(batches, BATCH_BYTES):
             ids, offsets = (encoder.by_word if by_word else encoder.by_text)(batch["text"])
             yield _pieces(batch["doc_id"], np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1, max_tokens)
+            pa.default_memory_pool().release_unused()
 
     texts = documents.select(F.col("doc_id").cast("long"), F.make_valid_utf8(whole_text()).alias("text"))
     return texts.mapInArrow(tokenize, "doc_id long, piece int, start long, length long, ids binary")
@@ -62,7 +63,7 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._words, self._spellings = pa.array([], pa.string()), pa.array([], pa.binary())
+        self._words, self._spellings = pa.chunked_array([], pa.string()), pa.chunked_array([], pa.binary())
 
     def by_text(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         encodings = (self._tokenizer.encode(text, add_special_tokens=False) for text in texts.to_pylist())
@@ -78,13 +79,13 @@ class _Encoder:
     def _spelled(self, vocabulary: pa.Array) -> pa.Array:
         """The ids of distinct words, as bytes. The cache stops growing when full; the common words come early."""
         is_wanted = pc.is_in(self._words, vocabulary)
-        known = self._words.filter(is_wanted)
+        known = self._words.filter(is_wanted).combine_chunks()
         unseen = vocabulary.filter(pc.invert(pc.is_in(vocabulary, known)))
         learnt = [self._encoded(unseen[at : at + WORDS_PER_CALL]) for at in range(0, len(unseen), WORDS_PER_CALL)]
-        spellings = pa.concat_arrays([self._spellings.filter(is_wanted), *learnt])
-        if self._words.nbytes + self._spellings.nbytes < MAX_CACHE_BYTES:
-            self._words = pa.concat_arrays([self._words, unseen])
-            self._spellings = pa.concat_arrays([self._spellings, *learnt])
+        spellings = pa.concat_arrays([self._spellings.filter(is_wanted).combine_chunks(), *learnt])
+        if learnt and self._words.nbytes + self._spellings.nbytes < MAX_CACHE_BYTES:
+            self._words = pa.chunked_array([*self._words.chunks, unseen])
+            self._spellings = pa.chunked_array([*self._spellings.chunks, pa.concat_arrays(learnt)])
         return spellings.take(pc.index_in(vocabulary, pa.concat_arrays([known, unseen])))
 
     def _encoded(self, words: pa.Array) -> pa.Array:
