@@ -6,10 +6,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from gaugewatch.sources.folders import store
 
+_ROW_NO = "_packed_row_no"
+
 
 class OpenBins:
     """At most ``max_open`` bins that still take items. Bit ``f`` of a bitset says that one has ``f`` places free."""
@@ -59,7 +60,7 @@ def pack(pieces: DataFrame, capacity: int = 4096, open_bins: int = 512, lane_seq
     ids are packed like any other, a null length counts as 0, and no rows give no rows. A length below 0 or above the
     capacity raises ``ValueError``.
     """
-    pieces = store(pieces.drop("sequence_id", "offset"))
+    pieces = store(pieces.drop("sequence_id", "offset").withColumn(_ROW_NO, F.monotonically_increasing_id()))
     total, least, most = (value or 0 for value in pieces.agg(F.sum("length"), F.min("length"), F.max("length")).first())
     if least < 0 or most > capacity:
         raise ValueError(f"lengths must lie between 0 and {capacity}; found {least} to {most}")
@@ -70,19 +71,15 @@ def pack(pieces: DataFrame, capacity: int = 4096, open_bins: int = 512, lane_seq
         order = _arrival_order(lane["draw"].to_numpy(), lengths)
         places = np.array([bins.place(length) for length in lengths[order].tolist()], np.int64)
         bin_nos, offsets = places[np.argsort(order)].T
-        placed = pa.Table.from_struct_array(lane["row"])
-        placed = placed.append_column("sequence_id", pa.array(bin_nos * n_lanes + lane["lane"].to_numpy()))
-        return placed.append_column("offset", pa.array(offsets))
-
-    draw = F.xxhash64("doc_id", "piece")
-    lanes = pieces.select(
-        F.struct("*").alias("row"),
-        F.pmod(draw, F.lit(n_lanes)).alias("lane"),
-        draw.alias("draw"),
-        F.coalesce("length", F.lit(0)).alias("length"),
-    )
-    schema = StructType(list(pieces.schema)).add("sequence_id", "long").add("offset", "long")
-    return lanes.groupBy("lane").applyInArrow(pack_lane, schema)
+        sequence_ids = bin_nos * n_lanes + lane["lane"].to_numpy()
+        return pa.table({_ROW_NO: lane[_ROW_NO], "sequence_id": sequence_ids, "offset": offsets})
+
+    # Only lengths go to Python. Other columns, such as the token ids, can be thousands of times larger.
+    draw, length = F.xxhash64("doc_id", "piece"), F.coalesce("length", F.lit(0))
+    lanes = pieces.select(_ROW_NO, draw.alias("draw"), length.alias("length"))
+    lanes = lanes.withColumn("lane", F.pmod("draw", F.lit(n_lanes)))
+    places = store(lanes.groupBy("lane").applyInArrow(pack_lane, f"{_ROW_NO} long, sequence_id long, offset long"))
+    return pieces.join(places.hint("shuffle_hash"), _ROW_NO).drop(_ROW_NO)
 
 
 def _arrival_order(draws: np.ndarray, lengths: np.ndarray) -> np.ndarray:
