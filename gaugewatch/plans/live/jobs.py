@@ -28,7 +28,7 @@ from gaugewatch.streaming.lag import LagMonitor
 from gaugewatch.streaming.memory import Expiry
 from gaugewatch.streaming.repair import RepairableDetector
 from gaugewatch.streaming.runner import LIVE, Pacing, batch_sink, drain, parquet_sink, start, table_sink
-from gaugewatch.streaming.scoring import drop_redeliveries, fading_scores, score_stream
+from gaugewatch.streaming.scoring import drop_redeliveries, fading_scores, redelivery_groups, score_stream
 
 REPAIR_TIME = datetime.datetime(2024, 3, 8, 18, tzinfo=datetime.UTC)
 
@@ -165,7 +165,7 @@ def stream_detect_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
     replay = Replay.of(readings, RECEIPT_ORDER, [*SERIES, "reading_id"])
     # The statistics live in a table, so that a busy series is scored by many tasks.
     scorer = IncrementalDetector(spark, run.output, RECEIPT_ORDER)
-    fresh = drop_redeliveries(replay.stream)
+    fresh = drop_redeliveries(replay.stream, groups=redelivery_groups(readings))
     drain(start(fresh, batch_sink(scorer.run, skip_empty=True), run.checkpoint, replay=replay))
     return scorer.outliers.read()
 

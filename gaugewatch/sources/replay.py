@@ -78,6 +78,8 @@ class Replay:
         n_rows, pending = rows.count(), f"_pending-{uuid.uuid4().hex}"
         n_batches = max(min_batches, math.ceil(n_rows / _FILL / self.max_rows))
         tasks_per_batch = max(1, math.ceil(n_rows / n_batches / _MAX_TASK_ROWS))
+        if tasks_per_batch > 1:
+            tasks_per_batch = max(tasks_per_batch, cores(self.folder.spark))
         overflow = F.floor(row_in_task() / self.max_rows) if tasks_per_batch == 1 else F.lit(0)
         batch = F.format_string("%09d-%06d", F.floor(F.spark_partition_id() / tasks_per_batch), overflow)
         writer = in_order(rows, self.order, n_batches * tasks_per_batch).withColumn("_batch", batch).write
@@ -156,12 +158,20 @@ def cluster_intake(spark: SparkSession) -> int:
     return max(_MAX_TASK_ROWS, cores(spark) * ROWS_PER_CORE)
 
 
+def backlog_intake(spark: SparkSession, n_rows: int) -> int:
+    """A batch size for a stream that revisits its state in every batch: few batches, as far as tasks can hold them."""
+    return max(cluster_intake(spark), min(math.ceil(n_rows / _FILL / _MIN_BATCHES), cores(spark) * _MAX_TASK_ROWS))
+
+
 def bulk_intake(rows: DataFrame, keys: Sequence[str] = ()) -> int:
-    """``cluster_intake``, or less if the busiest of the keys would then bring too many of these rows to one task."""
-    intake = cluster_intake(rows.sparkSession)
-    if not keys or intake <= _MAX_TASK_ROWS:
+    """``cluster_intake``; with keys ``backlog_intake``, or less if the busiest would bring too many rows to a task."""
+    if not keys:
+        return cluster_intake(rows.sparkSession)
+    n_rows = rows.count()
+    intake = backlog_intake(rows.sparkSession, n_rows)
+    if intake <= _MAX_TASK_ROWS:
         return intake
-    sample = rows.sample(min(1.0, _KEY_SAMPLE_ROWS / max(rows.count(), 1)), seed=0)
+    sample = rows.sample(min(1.0, _KEY_SAMPLE_ROWS / max(n_rows, 1)), seed=0)
     spread = sample.groupBy(*keys).count().agg(F.sum("count") / F.max("count")).first()[0]
     return min(intake, int(ROWS_PER_KEY * (spread or 1)))
 

@@ -3,30 +3,44 @@
 Each key has one small value in Spark's RocksDB state store, and a batch reads and writes only those of its own keys.
 The source's intake cap bounds the rows that a key brings to one call. Keys and rows travel to Python as one JSON text
 each, because Spark's cost for handing them over is per value.
+
+A visit to the store costs as much as dozens of rows. Where each batch brings a good part of all keys, or every row is
+a key of its own, the keys can be dealt into groups that share one value and so one visit. A group's rows then travel
+in bundles, one to a line.
 """
 
 import json
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
+from operator import itemgetter
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.streaming.stateful_processor import ExpiredTimerInfo, TimerValues
-from pyspark.sql.types import DoubleType, FloatType, LongType, StructField, StructType, TimestampType
+from pyspark.sql.types import ArrayType, DoubleType, FloatType, LongType, StructField, StructType, TimestampType
 
 from gaugewatch.functions.times import interval, micros
-from gaugewatch.session import STATE_SETTINGS, temporary_settings
+from gaugewatch.session import STATE_SETTINGS, cores, temporary_settings
 from gaugewatch.sources.folders import Folder
 from gaugewatch.streaming.recurrences import Fields, LastTime, Recurrence
 
 Screen = Callable[[dict, Fields], bool]
+Memories = dict[tuple, tuple]
 
 LAST_SEEN = "last_seen"
+KEYS_PER_GROUP = 64
 
 _STATE = "memory"
+_MEMBERS = "_members"
+_GROUPS_MARKER = "_groups="
+_MIN_GROUPS_PER_CORE = 16
 _BYPASS_LANES = 64
+_ROWS_PER_BUNDLE = 2_000
+_BUNDLING_BYTES = 32 << 20
 _JSON_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
@@ -52,31 +66,58 @@ def remember(
     initial: DataFrame | None = None,
     screen: Screen | None = None,
     bypass: Column | None = None,
+    groups: int | None = None,
 ) -> DataFrame:
     """Add the struct ``memory``: the fields of the recurrences as they stood before each row of its key.
 
     Within a batch, a key's rows are taken in ``order``, with nulls last. ``initial`` is a table of keys and
     fields, loaded when the checkpoint is new. ``screen`` picks the rows to return, given a row and its memory. Rows
     that meet ``bypass`` touch no state and come out with a null memory, so a stream need not be read again for them.
+
+    ``groups`` deals keys of plain types into that many stored values, which does not change the result; see
+    ``groups_for``. A checkpoint must keep the number that it started with; see ``kept_groups``.
     """
     if expiry is not None:
         recurrences = [*recurrences, LastTime(expiry.time, LAST_SEEN)]
-    processor = _Rememberer(tuple(order), tuple(recurrences), expiry, screen)
-    schema = StructType().add("row", "string").add(_STATE, processor.state_schema())
+    kind = _Rememberer if groups is None else _GroupRememberer
+    processor = kind(tuple(keys), tuple(order), tuple(recurrences), expiry, screen)
+    result = StructType().add("row", "string").add(_STATE, processor.memory_schema())
+    schema = StructType().add("results", ArrayType(result))
 
-    key = _as_json(stream, keys)
+    key = _state_key(stream, keys, groups)
     if bypass is not None:
         key = F.when(bypass, F.pmod(F.hash(*order), F.lit(_BYPASS_LANES)).cast("string")).otherwise(key)
-    packed = key.alias("key"), _as_json(stream, stream.columns).alias("row")
-    if expiry is None:
-        rows, time_mode = stream.select(*packed), "None"
-    else:
-        rows, time_mode = stream.select(*packed, F.col(expiry.time).alias("clock")), "EventTime"
+    clock, time_mode = ([], "None") if expiry is None else ([F.col(expiry.time).alias("clock")], "EventTime")
+    rows = stream.select(key.alias("key"), _as_json(stream, stream.columns).alias("row"), *clock)
+    if groups is not None:
+        rows = rows.mapInArrow(_bundled, rows.schema)
+    if expiry is not None:
         rows = rows.withWatermark("clock", interval(expiry.lateness))
     if initial is not None:
-        initial = initial.select(_as_json(initial, keys).alias("key"), *processor.blank()).groupBy("key")
+        initial = processor.initial_values(initial, _state_key(initial, keys, groups).alias("key")).groupBy("key")
     remembered = rows.groupBy("key").transformWithState(processor, schema, "append", time_mode, initial)
-    return _from_json(remembered, "row", stream.schema, _STATE)
+    return _from_json(remembered.select(F.inline("results")), "row", stream.schema, _STATE)
+
+
+def groups_for(spark: SparkSession, n_keys: int) -> int:
+    """How many ``groups`` suit a stream that remembers about so many keys at a time."""
+    return max(cores(spark) * _MIN_GROUPS_PER_CORE, n_keys // KEYS_PER_GROUP)
+
+
+def groups_of(rows: DataFrame, keys: Sequence[str]) -> int:
+    """``groups_for`` all the keys of a table."""
+    return groups_for(rows.sparkSession, rows.agg(F.approx_count_distinct(F.xxhash64(*keys))).first()[0])
+
+
+def kept_groups(spark: SparkSession, checkpoint: str, groups: int | None) -> int | None:
+    """The ``groups`` that a checkpoint started with. A new one takes the given number, and keeps it from then on."""
+    folder = Folder(spark, checkpoint)
+    if marker := next(folder.find(f"{_GROUPS_MARKER}*"), None):
+        return int(marker.removeprefix(_GROUPS_MARKER))
+    if groups is None or folder.has("offsets"):
+        return None
+    folder.create().mark(f"{_GROUPS_MARKER}{groups}")
+    return groups
 
 
 def read_memory(spark: SparkSession, checkpoint: str, schema: str) -> DataFrame:
@@ -86,10 +127,43 @@ def read_memory(spark: SparkSession, checkpoint: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], columns)
     with temporary_settings(spark, STATE_SETTINGS):
         entries = spark.read.format("statestore").option("stateVarName", _STATE).load(checkpoint)
-    keys = StructType([column for column in columns if column.name not in entries.select("value.*").columns])
+    stored = entries.select("value.*").columns
+    if stored == [_MEMBERS]:
+        return _members(entries.select(f"value.{_MEMBERS}"), columns)
+    keys = StructType([column for column in columns if column.name not in stored])
     return _from_json(entries, "key.key", keys, "value").select(*keys.names, "value.*").select(*columns.names)
 
 
+def _members(values: DataFrame, columns: StructType) -> DataFrame:
+    """One row per key in the stored values of groups."""
+    lists = StructType([StructField(column.name, ArrayType(column.dataType)) for column in _as_written(columns)])
+    parts = F.from_json(_MEMBERS, StructType().add("keys", lists).add("fields", lists), _JSON_OPTIONS)
+    named = (F.coalesce(F.col("keys")[name], F.col("fields")[name]).alias(name) for name in columns.names)
+    members = values.select(F.inline(F.array(parts))).select(F.inline(F.arrays_zip(*named)))
+    return _with_times(members.toDF(*columns.names), columns)
+
+
+def _bundled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join rows with an equal ``key`` into bundles. One with a ``clock`` shows the latest time of its rows."""
+    for first in batches:
+        held, size = [first], first.nbytes
+        while size < _BUNDLING_BYTES and (batch := next(batches, None)) is not None:
+            held.append(batch)
+            size += batch.nbytes
+        clock = first.schema.names[2:]
+        aggregates = [("row", "list"), *((name, "max") for name in clock)]
+        for part in pa.Table.from_batches(held).sort_by("key").to_batches(_ROWS_PER_BUNDLE):
+            bundles = pa.table(part).group_by("key", use_threads=False).aggregate(aggregates)
+            latest = {name: bundles[f"{name}_max"] for name in clock}
+            texts = pc.binary_join(bundles["row_list"], "\n")
+            yield from pa.table({"key": bundles["key"], "row": texts, **latest}).to_batches()
+
+
+def _state_key(rows: DataFrame, keys: Sequence[str], groups: int | None) -> Column:
+    key = _as_json(rows, keys)
+    return key if groups is None else F.concat(F.lit("#"), F.pmod(F.xxhash64(key), F.lit(groups)).cast("string"))
+
+
 def _as_json(rows: DataFrame, names: Sequence[str]) -> Column:
     """Columns as a JSON object, without loss: times as epoch microseconds, and floats at double precision."""
 
@@ -102,16 +176,28 @@ def _as_json(rows: DataFrame, names: Sequence[str]) -> Column:
 
 
 def _from_json(rows: DataFrame, text: str, schema: StructType, other: str) -> DataFrame:
-    times = [column.name for column in schema if column.dataType == TimestampType()]
-    written = [StructField(column.name, LongType()) if column.name in times else column for column in schema]
-    parsed = rows.select(F.inline(F.array(F.from_json(text, StructType(written), _JSON_OPTIONS))), other)
-    return parsed.withColumns({name: F.timestamp_micros(name) for name in times})
+    parsed = rows.select(F.inline(F.array(F.from_json(text, _as_written(schema), _JSON_OPTIONS))), other)
+    return _with_times(parsed, schema)
+
+
+def _as_written(schema: StructType) -> StructType:
+    times = _time_columns(schema)
+    return StructType([StructField(column.name, LongType()) if column.name in times else column for column in schema])
+
+
+def _with_times(rows: DataFrame, schema: StructType) -> DataFrame:
+    return rows.withColumns({name: F.timestamp_micros(name) for name in _time_columns(schema)})
+
+
+def _time_columns(schema: StructType) -> list[str]:
+    return [column.name for column in schema if column.dataType == TimestampType()]
 
 
 @dataclass
 class _Rememberer(StatefulProcessor):
-    """Advances one key by one batch. With an expiry, each stored key has one timer. A number is a bypass lane."""
+    """Advances one stored value by one batch. With an expiry, each has one timer. A number is a bypass lane."""
 
+    keys: tuple[str, ...]
     order: tuple[str, ...]
     recurrences: tuple[Recurrence, ...]
     expiry: Expiry | None
@@ -120,51 +206,125 @@ class _Rememberer(StatefulProcessor):
     def blank(self) -> Fields:
         return {name: value for recurrence in self.recurrences for name, value in recurrence.blank().items()}
 
-    def state_schema(self) -> StructType:
+    def memory_schema(self) -> StructType:
         types = {name: LongType() if isinstance(value, int) else DoubleType() for name, value in self.blank().items()}
         return StructType([StructField(name, data_type) for name, data_type in types.items()])
 
+    def state_schema(self) -> StructType:
+        return self.memory_schema()
+
+    def initial_values(self, initial: DataFrame, key: Column) -> DataFrame:
+        return initial.select(key, *self.blank())
+
     def init(self, handle: StatefulProcessorHandle) -> None:
         self._handle, self._state = handle, handle.getValueState(_STATE, self.state_schema())
         self._blank, self._silence = self.blank(), self.expiry and micros(self.expiry.silence)
 
     def handleInitialState(self, key: tuple, initialState: Row, timerValues: TimerValues) -> None:
-        self._store({name: initialState[name] for name in self._blank}, is_new=True)
+        self._store({(): tuple(initialState[name] for name in self._blank)}, needs_timer=True)
 
     def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: TimerValues) -> Iterator[Row]:
-        result, texts = Row("row", _STATE), (row[1] for row in rows)
+        texts = [text for row in rows for text in row[1].split("\n")]
         if key[0].isdigit():
-            yield from (result(text, None) for text in texts)
-            return
-
-        stored = self._state.get()
-        fields = self._blank if stored is None else dict(zip(self._blank, stored, strict=True))
-        for row, text in sorted(((json.loads(text), text) for text in texts), key=self._rank):
-            if self.expiry is not None and row[self.expiry.time] - fields[LAST_SEEN] > self._silence:
-                fields = self._blank
-            if self.screen is None or self.screen(row, fields):
-                yield result(text, tuple(fields.values()))
-            for recurrence in self.recurrences:
-                fields = fields | recurrence.advance(fields, row)
-        self._store(fields, is_new=stored is None)
+            results = [(text, None) for text in texts]
+        else:
+            stored = self._state.get()
+            memories = {} if stored is None else self._decoded(stored)
+            results = self._advance(memories, texts)
+            self._store(memories, needs_timer=stored is None)
+        for first in range(0, len(results), _ROWS_PER_BUNDLE):
+            yield Row(results=tuple(results[first : first + _ROWS_PER_BUNDLE]))
 
     def handleExpiredTimer(
         self, key: tuple, timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo
     ) -> Iterator[Row]:
-        due_ms = self._due_ms(last_seen=self._state.get()[-1])
-        if due_ms <= timerValues.getCurrentWatermarkInMs():
-            self._state.clear()
+        if alive := self._alive(self._decoded(self._state.get()), timerValues.getCurrentWatermarkInMs()):
+            self._store(alive, needs_timer=True)
         else:
-            self._handle.registerTimer(due_ms)
+            self._state.clear()
         return iter(())
 
-    def _rank(self, parsed: tuple[dict, str]) -> list[tuple]:
-        return [(value is None, value) for value in map(parsed[0].get, self.order)]
+    def _advance(self, memories: Memories, texts: list[str]) -> list[tuple[str, Fields]]:
+        """Move the memories on by some rows, and return the rows that pass the screen with the fields they met."""
+        rows = json.loads(f"[{','.join(texts)}]")
+        owners, blank, expiry, screen = self._owners(rows), self._blank, self.expiry, self.screen
+        touched, results = {}, []
+        for place in self._places(rows):
+            row, owner = rows[place], owners[place]
+            fields = touched.get(owner)
+            if fields is None:
+                fields = dict(zip(blank, memories[owner], strict=True)) if owner in memories else blank
+            if expiry is not None and row[expiry.time] - fields[LAST_SEEN] > self._silence:
+                fields = blank
+            if screen is None or screen(row, fields):
+                results.append((texts[place], fields))
+            for recurrence in self.recurrences:
+                fields = fields | recurrence.advance(fields, row)
+            touched[owner] = fields
+        memories.update((owner, tuple(fields.values())) for owner, fields in touched.items())
+        if expiry is not None:
+            # The next watermark is at least this, so the keys that are due by then need not be stored first.
+            passed_ms = (max(fields[LAST_SEEN] for fields in touched.values()) - micros(expiry.lateness)) // 1000
+            for owner in memories.keys() - self._alive(memories, passed_ms).keys():
+                del memories[owner]
+        return results
+
+    def _places(self, rows: list[dict]) -> list[int]:
+        """The rows' indexes in order, with nulls last."""
+        places = list(range(len(rows)))
+        for name in reversed(self.order):
+            values = [row.get(name) for row in rows]
+            ranks = [(value is None, value) for value in values] if None in values else values
+            places.sort(key=ranks.__getitem__)
+        return places
+
+    def _owners(self, rows: list[dict]) -> list[tuple]:
+        """For each row, what tells its key from the others in the same stored value."""
+        return [()] * len(rows)
+
+    def _decoded(self, stored: tuple) -> Memories:
+        return {(): stored}
+
+    def _encoded(self, memories: Memories) -> tuple:
+        return memories[()]
+
+    def _store(self, memories: Memories, needs_timer: bool) -> None:
+        self._state.update(self._encoded(memories))
+        if self.expiry is not None and needs_timer:
+            self._handle.registerTimer(min(map(self._due_ms, memories.values())))
+
+    def _alive(self, memories: Memories, watermark_ms: int) -> Memories:
+        return {owner: memory for owner, memory in memories.items() if self._due_ms(memory) > watermark_ms}
+
+    def _due_ms(self, memory: tuple) -> int:
+        last_seen = memory[-1]
+        return (last_seen + self._silence) // 1000 + 1
 
-    def _store(self, fields: Fields, is_new: bool) -> None:
-        self._state.update(tuple(fields.values()))
-        if self.expiry is not None and is_new:
-            self._handle.registerTimer(self._due_ms(fields[LAST_SEEN]))
 
-    def _due_ms(self, last_seen: int) -> int:
-        return (last_seen + self._silence) // 1000 + 1
+class _GroupRememberer(_Rememberer):
+    """Stores the keys of a group and their fields as one JSON text, column by column."""
+
+    def state_schema(self) -> StructType:
+        return StructType().add(_MEMBERS, "string")
+
+    def initial_values(self, initial: DataFrame, key: Column) -> DataFrame:
+        fields = (F.col(field.name).cast(field.dataType) for field in self.memory_schema())
+        member = F.struct(_as_json(initial, self.keys), *fields)
+        return initial.groupBy(key).agg(F.collect_list(member).alias("members"))
+
+    def handleInitialState(self, key: tuple, initialState: Row, timerValues: TimerValues) -> None:
+        members = [tuple(member.values()) for member in initialState["members"]]
+        owners = self._owners([json.loads(member[0]) for member in members])
+        self._store({owner: member[1:] for owner, member in zip(owners, members, strict=True)}, needs_timer=True)
+
+    def _owners(self, rows: list[dict]) -> list[tuple]:
+        return list(zip(*(map(itemgetter(name), rows) for name in self.keys), strict=True))
+
+    def _decoded(self, stored: tuple) -> Memories:
+        owners, fields = (zip(*part.values(), strict=True) for part in json.loads(stored[0]).values())
+        return dict(zip(owners, fields, strict=True))
+
+    def _encoded(self, memories: Memories) -> tuple:
+        keys = dict(zip(self.keys, zip(*memories, strict=True), strict=True))
+        fields = dict(zip(self._blank, zip(*memories.values(), strict=True), strict=True))
+        return (json.dumps({"keys": keys, "fields": fields}, separators=(",", ":")),)

@@ -87,6 +87,8 @@ def start(
         "spark.sql.shuffle.partitions": pacing.state_partitions or cores(spark),
         # Condenses a busy key's sessions before they are shuffled.
         "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+        # Bounds what Python holds at once where each row is a bundle of many.
+        "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     }
     if Folder(spark, checkpoint).is_mounted:
         settings["spark.sql.streaming.checkpointFileManagerClass"] = _PLAIN_RENAMES

@@ -7,10 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugewatch.functions import moments
-from gaugewatch.functions.times import HOUR
+from gaugewatch.functions.times import HOUR, period_no
 from gaugewatch.operators.readings import ARRIVAL_ORDER, RECEIPT_ORDER, SERIES, usable
 from gaugewatch.operators.scoring import DEFAULT_RULE, TRUE_START_RULE, Rule, is_scorable
-from gaugewatch.streaming.memory import LAST_SEEN, Expiry, remember
+from gaugewatch.streaming.memory import LAST_SEEN, Expiry, groups_for, remember
 from gaugewatch.streaming.recurrences import NEVER, FadingMoments, Fields, Recurrence, RunningMoments
 
 
@@ -65,14 +65,21 @@ def fading_scores(readings: DataFrame, weight: float = 0.05, rule: Rule = TRUE_S
     return rows.withColumns(columns).drop("memory")
 
 
-def drop_redeliveries(readings: DataFrame, within: timedelta = HOUR) -> DataFrame:
+def drop_redeliveries(readings: DataFrame, within: timedelta = HOUR, groups: int | None = None) -> DataFrame:
     """Drop each reading whose id its series has already brought within the given time, whether that row stayed or not.
 
     ``dropDuplicatesWithinWatermark`` would keep an arbitrary copy and forget ids at batch boundaries. Ids are part
-    of the key here, so those of a busy device spread over all tasks.
+    of the key here, so those of a busy device spread over all tasks. Nearly every row is then a key of its own, so a
+    stream of any size should be given ``groups``; see ``redelivery_groups`` and ``remember``.
     """
     # A reading without an id is a delivery of its own.
     keyed = readings.withColumn("_delivery", F.when(F.isnull("reading_id"), F.col("arrival_no")))
     keys = (*SERIES, "reading_id", "_delivery")
-    rows = remember(keyed, keys, RECEIPT_ORDER, [], Expiry("arrived_at", within))
+    rows = remember(keyed, keys, RECEIPT_ORDER, [], Expiry("arrived_at", within), groups=groups)
     return rows.where(F.col("memory")[LAST_SEEN] == NEVER).drop("memory", "_delivery")
+
+
+def redelivery_groups(readings: DataFrame, within: timedelta = HOUR) -> int:
+    """The ``groups`` that suit ``drop_redeliveries`` at the busiest time in a table of readings."""
+    periods = readings.groupBy(period_no("arrived_at", within)).count()
+    return groups_for(readings.sparkSession, periods.agg(F.zeroifnull(F.max("count"))).first()[0])
