@@ -26,6 +26,7 @@ def score_stream(
     also_remember: Sequence[Recurrence] = (),
     only_outliers: bool = False,
     bypass: Column | None = None,
+    groups: int | None = None,
 ) -> DataFrame:
     """Add ``n_prior``, ``score`` and ``is_outlier`` to each row of a stream, keeping three numbers per series.
 
@@ -41,7 +42,8 @@ def score_stream(
     rows = stream.where(is_scorable(keys, value) if bypass is None else is_scorable(keys, value) | bypass)
     recurrences = [RunningMoments(value, rule.zero_start), *also_remember]
     screen = not_clearly_normal if only_outliers else None
-    scored = with_scores(remember(rows, keys, order, recurrences, expiry, initial, screen, bypass), value, rule)
+    remembered = remember(rows, keys, order, recurrences, expiry, initial, screen, bypass, groups)
+    scored = with_scores(remembered, value, rule)
     return scored.where(F.col("is_outlier") | F.isnull("memory")) if only_outliers else scored
 
 

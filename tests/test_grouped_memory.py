@@ -20,6 +20,7 @@ from tests.support import assert_same_rows, records, run_sql
 DEVICES = 400
 JOBS = [
     "stream_detect_deduplicated",
+    "stream_state_expiry",
 ]
 
 
