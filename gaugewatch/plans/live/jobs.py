@@ -155,8 +155,10 @@ def stream_state_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_fading_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score a stream against exponentially fading statistics, so that each baseline follows slow changes."""
-    replay = Replay.of(_readings(spark, data_dir), ARRIVAL_ORDER, SERIES)
-    scored = fading_scores(replay.stream).select("arrival_no", *SERIES, "faded_mean", "score", "is_outlier")
+    readings = _readings(spark, data_dir)
+    replay = Replay.of(readings, ARRIVAL_ORDER, SERIES)
+    scored = fading_scores(replay.stream, groups=groups_of(readings, SERIES))
+    scored = scored.select("arrival_no", *SERIES, "faded_mean", "score", "is_outlier")
     return Backfill(spark, "fading").append(replay, scored)
 
 

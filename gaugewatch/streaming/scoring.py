@@ -54,12 +54,15 @@ def with_scores(rows: DataFrame, value: str, rule: Rule) -> DataFrame:
     return rows.withColumn("is_outlier", rule.flags(F.col("score"), F.col("n_prior")))
 
 
-def fading_scores(readings: DataFrame, weight: float = 0.05, rule: Rule = TRUE_START_RULE) -> DataFrame:
+def fading_scores(
+    readings: DataFrame, weight: float = 0.05, rule: Rule = TRUE_START_RULE, groups: int | None = None
+) -> DataFrame:
     """Score finite readings against a mean and variance in which each new value has the share ``weight``.
 
     Adds ``faded_mean``, the mean after the reading; ``score``, null while the variance is 0; and ``is_outlier``.
+    For ``groups``, see ``remember``.
     """
-    rows = remember(usable(readings), SERIES, ARRIVAL_ORDER, [FadingMoments("reading_value", weight)])
+    rows = remember(usable(readings), SERIES, ARRIVAL_ORDER, [FadingMoments("reading_value", weight)], groups=groups)
     value, n_prior, mean = F.col("reading_value"), F.col("memory.n"), F.col("memory.mean")
     score = F.try_divide(F.abs(value - mean), F.sqrt("memory.variance"))
     faded_mean = F.when(n_prior == 0, value).otherwise(mean + weight * (value - mean))
