@@ -7,12 +7,17 @@ headers, tasks open each file and read it up to its first line.
 
 import io
 import re
+import uuid
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import groupby
+from operator import itemgetter
 from urllib.parse import unquote, urlsplit
 
 import pandas as pd
-from pyarrow import ArrowException, fs
+from pyarrow import ArrowException, RecordBatch, fs
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +34,9 @@ MAX_BROADCAST_HEADER_BYTES = 256 << 20
 FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 
 _BYTES_PER_NAME = 16
+_FILES_PER_TASK = 512
+_BYTES_PER_TASK = 16 << 20
+_BUFFER_SIZE = 1 << 16
 # Spark's CSV reader skips the lines without such a character.
 _VISIBLE = r"[^\x00-\x20]"
 _DIALECT = {"quote": '"', "escape": '"'}
@@ -106,8 +114,9 @@ def file_names(listing: DataFrame) -> DataFrame:
 def restore_files(lines: DataFrame, folder: str) -> None:
     """Add files that were archived as ``file_id``, ``line_no`` and ``line_text`` rows to a folder, as CSV.
 
-    Each lands in a subfolder ``archived=<file_id>_<part>``; see ``archived_file_id``. A file that is too long for one
-    task comes out as consecutive parts, each of which starts with the header.
+    Each is named ``archived=<file_id>_<part>.csv``; see ``archived_file_id``. A file that is too long for one task
+    comes out as consecutive parts, each of which starts with the header. All appear at once. On a store that only
+    Spark can reach, each gets a subfolder ``archived=<file_id>_<part>`` instead, which takes far longer.
     """
     files = Series.of(lines, ["file_id"], ["line_no"]).number_blocks("part")
     lines = files.rows
@@ -119,12 +128,19 @@ def restore_files(lines: DataFrame, folder: str) -> None:
     named = lines.withColumn("archived", F.format_string("%d_%06d", "file_id", "part"))
     grouped = named.repartition(shuffle_tasks(lines.sparkSession), "archived")
     ordered = grouped.sortWithinPartitions("archived", F.asc_nulls_first("line_no"))
-    ordered.select("archived", "line_text").write.mode("append").partitionBy("archived").text(folder)
+    target, delivery = Folder(lines.sparkSession, folder), uuid.uuid4().hex
+    if _can_open(target.root_uri):
+        pending = Folder(target.spark, target / f"_pending-{delivery}").create()
+        encoded = ordered.select("archived", F.concat_ws("", "line_text", F.lit("\n")).cast("binary").alias("line"))
+        encoded.mapInArrow(partial(_write_files, pending.uri), "files bigint").collect()
+        target.rename(f"_pending-{delivery}", delivery)
+    else:
+        ordered.select("archived", "line_text").write.mode("append").partitionBy("archived").text(folder)
 
 
 def archived_file_id() -> Column:
     """The ``file_id`` of a restored file, from its path in the column ``file``."""
-    return F.regexp_extract("file", r"/archived=(-?\d+)_\d+/[^/]+$", 1).try_cast("bigint").alias("file_id")
+    return F.regexp_extract("file", r"/archived=(-?\d+)_\d+(?:\.csv|/[^/]+)$", 1).try_cast("bigint").alias("file_id")
 
 
 def _headers(files: DataFrame, paths: Sequence[str]) -> DataFrame:
@@ -152,6 +168,22 @@ def _can_open(uri: str) -> bool:
         return False
 
 
+def _write_files(uri: str, batches: Iterator[RecordBatch]) -> Iterator[RecordBatch]:
+    """Write a task's sorted lines to the files they name. A repeated attempt replaces each file with an equal one."""
+    store, root = _located(uri)
+    task, n_files = TaskContext.get(), 0
+    folder = f"{root}/{task.partitionId():06d}"
+    unfinished = f"{folder}/_attempt-{task.taskAttemptId()}"
+    lines = (line for batch in batches for line in zip(*batch.to_pydict().values(), strict=True))
+    for n_files, (name, own) in enumerate(groupby(lines, itemgetter(0)), start=1):
+        if n_files == 1:
+            store.create_dir(folder)
+        with store.open_output_stream(unfinished, buffer_size=_BUFFER_SIZE) as file:
+            file.writelines(map(itemgetter(1), own))
+        store.move(unfinished, f"{folder}/archived={name}.csv")
+    yield RecordBatch.from_pydict({"files": [n_files]})
+
+
 def _read_first_lines(listings: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     def first_line(uri: str) -> str | None:
         store, path = _located(uri)
