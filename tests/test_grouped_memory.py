@@ -22,6 +22,7 @@ JOBS = [
     "stream_detect_deduplicated",
     "stream_state_expiry",
     "stream_fading_scores",
+    "stream_scores",
 ]
 
 
