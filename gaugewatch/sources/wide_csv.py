@@ -1,8 +1,8 @@
 """Folders of wide CSV files in which every file has a header of its own.
 
 Spark's CSV reader applies one schema to all files by position. Here it is given anonymous text columns, and each row
-is then joined to the names in its own file's header. Large files are split across tasks as usual. To find the
-headers, tasks open each file and read it up to its first line.
+is then joined to the names in its own file's header. Large files are split across tasks as usual, and small ones share
+a task by the hundred. To find the headers, tasks open each file and read it up to its first line.
 """
 
 import io
@@ -21,10 +21,11 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugewatch.operators.blocks import estimated_bytes
 from gaugewatch.operators.folds import Farthest
 from gaugewatch.operators.joins import look_up
 from gaugewatch.operators.series import Series
-from gaugewatch.session import listing_settings, shuffle_tasks, temporary_settings
+from gaugewatch.session import cores, listing_settings, shuffle_tasks, temporary_settings
 from gaugewatch.sources.folders import Folder, materialize
 
 TIME_COLUMN = "time"
@@ -74,11 +75,15 @@ class WideCsv:
     @classmethod
     def _with_rows(cls, headers: DataFrame, paths: Sequence[str], multi_line: bool = False) -> "WideCsv":
         row_bytes = F.octet_length(F.concat_ws(",", "file", "names")) + _BYTES_PER_NAME * F.size("names")
-        width, total_bytes = headers.agg(F.max(F.size("names")), F.zeroifnull(F.sum(row_bytes))).first()
+        sizes = headers.agg(F.count("*"), F.max(F.size("names")), F.zeroifnull(F.sum(row_bytes)))
+        n_files, width, total_bytes = sizes.first()
         names = F.broadcast(headers) if total_bytes <= MAX_BROADCAST_HEADER_BYTES else headers
         cells = [f"_c{index}" for index in range(width or 1)]
         reader = headers.sparkSession.read.schema(", ".join(f"{cell} string" for cell in cells))
-        rows = reader.options(header=True, multiLine=multi_line, **_DIALECT, **ALL_SUBFOLDERS).csv(list(paths))
+        reader = reader.options(header=True, multiLine=multi_line)
+        rows = reader.options(**_DIALECT, **ALL_SUBFOLDERS).csv(list(paths))
+        # Spark counts each file as four megabytes more than it is, and so would start a task for every few small ones.
+        tasks = 2 * cores(headers.sparkSession) + n_files // _FILES_PER_TASK + estimated_bytes(rows) // _BYTES_PER_TASK
         rows = rows.withColumns(
             {
                 "file": F.col("_metadata.file_path"),
@@ -87,7 +92,7 @@ class WideCsv:
                 "cells": F.array(*cells),
             }
         )
-        return cls(headers, look_up(rows.drop(*cells), names, ["file"], "inner"))
+        return cls(headers, look_up(rows.drop(*cells).coalesce(tasks), names, ["file"], "inner"))
 
     def cells(self, *others: Column | str, channels: Sequence[str] | None = None) -> DataFrame:
         """One row per data row and header name, or each of ``channels`` in it: ``channel``, ``cell`` and ``others``."""

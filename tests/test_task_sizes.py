@@ -2,11 +2,12 @@
 
 import pytest
 
+from gaugewatch.plans.catalog import equivalent_sql, jobs
 from gaugewatch.sources import wide_csv
 from gaugewatch.sources.catalog import load
 from gaugewatch.sources.wide_csv import WideCsv, archived_file_id, cell, restore_files
 from tests import awkward_tables
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, run_sql
 
 FILES = 60
 
@@ -26,3 +27,17 @@ def test_restored_files_share_folders(spark, small_files_dir, tmp_path, monkeypa
     rows = WideCsv.read(spark, str(folder)).rows.select(archived_file_id(), cell("time"), cell("use"))
     assert_same_rows(rows, [(file, "é", str(file)) for file in range(-1, FILES - 1)] * 2)
     assert (sum(path.is_dir() for path in folder.rglob("*")) < FILES) == tasks_can_open_files
+
+
+@pytest.fixture
+def split_per_file(spark):
+    """Makes a few files as many splits as thousands of them would be."""
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1m")
+    yield
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_small_files_are_ingested_into_few(spark, small_files_dir, split_per_file):
+    stored = jobs()["ingest_csv_stream"](spark, small_files_dir)
+    assert_same_rows(stored, run_sql(equivalent_sql()["ingest_csv_stream"], small_files_dir))
+    assert len(stored.inputFiles()) < FILES / 2
