@@ -151,7 +151,7 @@ def archived_file_id() -> Column:
 def _headers(files: DataFrame, paths: Sequence[str]) -> DataFrame:
     spark = files.sparkSession
     if _can_open(Folder(spark, paths[0]).root_uri):
-        first = files.mapInPandas(_read_first_lines, "file string, line string").dropna()
+        first = files.coalesce(2 * cores(spark)).mapInPandas(_read_first_lines, "file string, line string").dropna()
     else:
         first = _scan_first_lines(spark.read.options(**ALL_SUBFOLDERS).text(list(paths)))
     names = F.regexp_extract_all(F.concat("line", F.lit(",")), F.lit(_HEADER_CELL))

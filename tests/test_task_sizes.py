@@ -41,3 +41,9 @@ def test_small_files_are_ingested_into_few(spark, small_files_dir, split_per_fil
     stored = jobs()["ingest_csv_stream"](spark, small_files_dir)
     assert_same_rows(stored, run_sql(equivalent_sql()["ingest_csv_stream"], small_files_dir))
     assert len(stored.inputFiles()) < FILES / 2
+
+
+def test_headers_of_small_files_are_read_by_few_tasks(spark, small_files_dir, tmp_path, split_per_file):
+    restore_files(load(spark, small_files_dir, "meter_csv_lines"), str(tmp_path))
+    headers = WideCsv.read(spark, str(tmp_path)).headers
+    assert headers.count() == FILES and headers.rdd.getNumPartitions() < FILES / 2
