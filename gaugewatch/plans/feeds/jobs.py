@@ -10,7 +10,7 @@ from gaugewatch.session import listing_settings, temporary_settings
 from gaugewatch.sources.catalog import METER_CHANNELS, load
 from gaugewatch.sources.folders import Folder
 from gaugewatch.sources.logs import FolderLog
-from gaugewatch.sources.replay import cluster_intake, halves
+from gaugewatch.sources.replay import backlog_intake, halves
 from gaugewatch.sources.tables import Table
 from gaugewatch.sources.wide_csv import WideCsv, archived_file_id, cell, restore_files
 from gaugewatch.streaming.detector import StoredStatistics, start_job
@@ -118,20 +118,21 @@ def feed_and_detect(spark: SparkSession, data_dir: str) -> DataFrame:
     wide = channels.finite_measurements(load(spark, data_dir, "meter_rows"), ["row_id"], ["use_kw"]).dropna()
     measurements = wide.select("row_id", F.lit(POWER_USE).alias("channel"), F.col("use_kw").alias("base_value"))
     trace = {"row_id": F.col("row_id"), "base_value": F.col("base_value")}
-    publish_measurements(measurements, ["row_id"], profiles, log, headers=trace)
+    sent = publish_measurements(measurements, ["row_id"], profiles, log, headers=trace)
 
     scores = Table(spark, work / "scores", _TRACED_SCORES)
     # So few series would keep most tasks of a stateful stream idle. The batch scorer cuts them into blocks.
     statistics = StoredStatistics(spark, work / "state")
 
     def traced(readings: DataFrame) -> DataFrame:
-        return readings.select("*", messages.header("row_id", "bigint"), messages.header("base_value", "double"))
+        origin = messages.header("row_id", "bigint"), messages.header("base_value", "double")
+        return readings.select("*", *origin).drop("headers", "logged_at")
 
     def store(scored: DataFrame, batch_no: int) -> None:
         alerts.write_batch(messages.outlier_messages(scored), batch_no)
         scores.append(scored, batch_no)
 
-    pacing = Pacing(every=None, max_messages=cluster_intake(spark))
+    pacing = Pacing(every=None, max_messages=backlog_intake(spark, sent))
     drain(start_job(log, traced, batch_sink(statistics.scoring(store)), work / "checkpoint", pacing=pacing))
     return scores.read()
 

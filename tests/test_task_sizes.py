@@ -1,12 +1,15 @@
 """Folders, tasks and batches follow the amount of data, however many small files it comes in."""
 
+from pathlib import Path
+
 import pytest
 
 from gaugewatch.plans.catalog import equivalent_sql, jobs
-from gaugewatch.sources import wide_csv
+from gaugewatch.sources import replay, wide_csv
 from gaugewatch.sources.catalog import load
 from gaugewatch.sources.wide_csv import WideCsv, archived_file_id, cell, restore_files
 from tests import awkward_tables
+from tests.awkward_tables import START, device_id
 from tests.support import assert_same_rows, run_sql
 
 FILES = 60
@@ -47,3 +50,13 @@ def test_headers_of_small_files_are_read_by_few_tasks(spark, small_files_dir, tm
     restore_files(load(spark, small_files_dir, "meter_csv_lines"), str(tmp_path))
     headers = WideCsv.read(spark, str(tmp_path)).headers
     assert headers.count() == FILES and headers.rdd.getNumPartitions() < FILES / 2
+
+
+def test_a_long_feed_is_scored_in_few_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(replay, "ROWS_PER_CORE", 10)
+    monkeypatch.setattr(replay, "_MAX_TASK_ROWS", 80)
+    wide = [(row, 1, START, str(row % 7), *[None] * 6) for row in range(600)]
+    data_dir = awkward_tables.write(tmp_path, {"meter_rows": wide, "feed_profiles": [(device_id(1), 2.0)]})
+    scores = jobs()["feed_and_detect"](spark, data_dir)
+    assert_same_rows(scores.select("row_id"), [row[:1] for row in wide])
+    assert len({Path(file).parent for file in scores.inputFiles()}) == 3
