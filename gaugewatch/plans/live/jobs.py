@@ -179,7 +179,8 @@ def stream_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     run, readings = Backfill(spark, "notifications"), load(spark, data_dir, "sensor_readings")
     devices, limits = load(spark, data_dir, "devices"), load(spark, data_dir, "channel_limits")
     replay, log = Replay.empty(readings, ARRIVAL_ORDER, SERIES), FolderLog(spark, run.output)
-    notices = alerts.notification_messages(alerts.notifications(replay.stream, devices, limits))
+    groups = groups_of(readings, SERIES)
+    notices = alerts.notification_messages(alerts.notifications(replay.stream, devices, limits, groups=groups))
     for half in halves(readings, ARRIVAL_ORDER):
         replay.add(half)
         drain(start(notices, log.sink, run.checkpoint, replay=replay))

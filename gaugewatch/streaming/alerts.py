@@ -22,15 +22,18 @@ NOTIFICATION_SCHEMA = "arrival_no bigint, kind string, producer_id string, chann
 _CLOCK_SPEED = 1000
 
 
-def notifications(readings: DataFrame, devices: DataFrame, limits: DataFrame, rule: Rule = DEFAULT_RULE) -> DataFrame:
+def notifications(
+    readings: DataFrame, devices: DataFrame, limits: DataFrame, rule: Rule = DEFAULT_RULE, groups: int | None = None
+) -> DataFrame:
     """One row per reading and ``kind`` that applies: ``outlier``, ``incorrect``, ``limit`` or ``missing``.
 
-    A reading is marked ``missing`` if it ends a pause of more than three of its device's periods.
+    A reading is marked ``missing`` if it ends a pause of more than three of its device's periods. For ``groups``,
+    see ``remember``.
     """
     incorrect = ~is_finite("reading_value") | F.isnull("measured_at") | F.isnull("reading_id")
     rows = readings.select(*SERIES, *RECEIPT_ORDER, "reading_value", incorrect.alias("is_incorrect"))
     heard = LastTime("arrived_at", "heard_at")
-    scored = score_stream(rows, SERIES, ARRIVAL_ORDER, "reading_value", rule, also_remember=[heard])
+    scored = score_stream(rows, SERIES, ARRIVAL_ORDER, "reading_value", rule, also_remember=[heard], groups=groups)
 
     pause = F.unix_micros("arrived_at") - F.nullif(F.col("memory.heard_at"), F.lit(NEVER))
     applies = {

@@ -23,6 +23,7 @@ JOBS = [
     "stream_state_expiry",
     "stream_fading_scores",
     "stream_scores",
+    "stream_notifications",
 ]
 
 
