@@ -14,7 +14,7 @@ from gaugewatch.operators.fleet import as_device_readings
 from gaugewatch.operators.messages import read_back, reading_messages
 from gaugewatch.sources.folders import materialize, store
 from gaugewatch.sources.logs import ORDER_SCOPE, MessageLog, open_log, read_client_settings
-from gaugewatch.sources.replay import in_order
+from gaugewatch.sources.replay import in_order, writer_tasks
 from gaugewatch.sources.wide_csv import FILE_ORDER, TIME_COLUMN, WideCsv, cell
 
 logger = logging.getLogger(__name__)
@@ -119,7 +119,8 @@ def measurement_messages(
     """
     # Sorting and headers come first, while there is still one row per measurement.
     texts = {f"_header_{name}": value.cast("string") for name, value in (headers or {}).items()}
-    ordered = in_order(measurements, order).withColumns(texts)
+    tasks = writer_tasks(measurements.sparkSession, measurements.count() * profiles.count())
+    ordered = in_order(measurements, order, tasks).withColumns(texts)
     headers = {name.removeprefix("_header_"): F.col(name) for name in texts}
     readings = as_device_readings(ordered, profiles, (*order, "channel"), seed or uuid.uuid4().hex)
     scope = [ORDER_SCOPE] if ORDER_SCOPE in measurements.columns else []

@@ -22,6 +22,8 @@ DEFAULT_INTAKE = 100_000
 # Where latency does not matter, a batch gives each core about so many rows, and one key at most about so many.
 ROWS_PER_CORE = 125_000
 ROWS_PER_KEY = 500_000
+# About the most messages that one task sorts and writes.
+ROWS_PER_WRITER = 250_000
 
 _WAITING_BATCHES = "waiting/*/_batch=*"
 _MIN_BATCHES = 3
@@ -138,6 +140,11 @@ def in_order(rows: DataFrame, order: Sequence[str], tasks: int | None = None) ->
     return rows.repartitionByRange(tasks or shuffle_tasks(rows.sparkSession), *order).sortWithinPartitions(*order)
 
 
+def writer_tasks(spark: SparkSession, n_rows: int) -> int:
+    """How many tasks should sort and write so many messages, for the memory of each to stay bounded."""
+    return max(shuffle_tasks(spark), math.ceil(n_rows / ROWS_PER_WRITER))
+
+
 def row_in_task() -> Column:
     """A row's number within its task, from 0."""
     return F.monotonically_increasing_id() % (1 << 33)

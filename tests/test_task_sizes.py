@@ -3,10 +3,14 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
+from gaugewatch.feed import reconciled_feed
+from gaugewatch.operators import fleet
 from gaugewatch.plans.catalog import equivalent_sql, jobs
 from gaugewatch.sources import replay, wide_csv
 from gaugewatch.sources.catalog import load
+from gaugewatch.sources.logs import FolderLog
 from gaugewatch.sources.wide_csv import WideCsv, archived_file_id, cell, restore_files
 from tests import awkward_tables
 from tests.awkward_tables import START, device_id
@@ -60,3 +64,17 @@ def test_a_long_feed_is_scored_in_few_batches(spark, tmp_path, monkeypatch):
     scores = jobs()["feed_and_detect"](spark, data_dir)
     assert_same_rows(scores.select("row_id"), [row[:1] for row in wide])
     assert len({Path(file).parent for file in scores.inputFiles()}) == 3
+
+
+def most_rows_in_a_file(spark, files):
+    counts = spark.read.parquet(*files).groupBy(F.input_file_name()).count()
+    return counts.agg(F.max("count")).first()[0]
+
+
+def test_a_feed_gives_each_task_a_bounded_number_of_messages(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(replay, "ROWS_PER_WRITER", 100)
+    source, log = tmp_path / "meter.csv", FolderLog(spark, str(tmp_path / "log"))
+    source.write_text("use\n" + "1\n" * 600)
+    account = reconciled_feed(spark, str(source), "use", log, fleet.draw_profiles(spark, 4, "test"))
+    assert_same_rows(account.select("stored", "balanced"), [(600, True)] * 4)
+    assert most_rows_in_a_file(spark, log.read().inputFiles()) < 200
