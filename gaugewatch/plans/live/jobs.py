@@ -80,7 +80,9 @@ def repair_detector_state(spark: SparkSession, data_dir: str, stop_at: datetime.
     is_later = F.isnotnull("stop") & (F.col("msg_offset") >= F.col("stop"))
 
     log, pacing = FolderLog(spark, Folder.for_scratch(spark, "log").path), _in_bulk(exported)
-    live = RepairableDetector(log, load(spark, data_dir, "sensor_readings"), Folder.for_results(spark, "repair").path)
+    archive = load(spark, data_dir, "sensor_readings")
+    groups = max(groups_of(archive, SERIES), groups_of(exported, ["topic", "msg_key"]))
+    live = RepairableDetector(log, archive, Folder.for_results(spark, "repair").path, groups=groups)
     log.publish(marked.where(~is_later))
     drain(live.start(pacing))
     live.repair()

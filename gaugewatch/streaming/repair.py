@@ -19,7 +19,7 @@ from gaugewatch.sources.folders import store
 from gaugewatch.sources.logs import POSITION, MessageSource
 from gaugewatch.sources.tables import KeyedTable, Table
 from gaugewatch.streaming.detector import STATE_SCHEMA, archive_state, start_job
-from gaugewatch.streaming.memory import read_memory, remember
+from gaugewatch.streaming.memory import kept_groups, read_memory, remember
 from gaugewatch.streaming.recurrences import Fields, RunningMoments
 from gaugewatch.streaming.runner import LIVE, Pacing, table_sink
 from gaugewatch.streaming.scoring import with_scores
@@ -34,6 +34,8 @@ _SCORES = (
 class RepairableDetector:
     """Scores a log on top of an archive, keeping everything in one folder.
 
+    For ``groups``, which counts only when the folder is new, see ``remember``.
+
     Attributes:
         scores: every well-formed message read so far, with its value and verdict.
         repairs: per repaired series, its statistics then and how many values had been ``removed`` in all.
@@ -46,8 +48,9 @@ class RepairableDetector:
         folder: str,
         topics: Sequence[str] | None = None,
         rule: Rule = DEFAULT_RULE,
+        groups: int | None = None,
     ):
-        self.source, self.archive, self.topics, self.rule = source, archive, topics, rule
+        self.source, self.archive, self.topics, self.rule, self.groups = source, archive, topics, rule, groups
         self.checkpoint = f"{folder}/checkpoint"
         self.initial = Table(source.spark, f"{folder}/initial", _REPAIRS)
         self.scores = Table(source.spark, f"{folder}/scores", _SCORES)
@@ -57,11 +60,12 @@ class RepairableDetector:
         """Start from the archive's statistics, or resume from the checkpoint with the repairs made since."""
         self.initial.append(archive_state(self.archive, self.rule).withColumn("removed", F.lit(0).cast("bigint")), 0)
         repairs = self.repairs.read().select(*MESSAGE_SERIES, F.struct("n", "mean", "m2", "removed").alias("repair"))
+        groups = kept_groups(self.source.spark, self.checkpoint, self.groups)
 
         def score(readings: DataFrame) -> DataFrame:
             rows = readings.select(*POSITION, "device_key", "reading_value").join(repairs, list(MESSAGE_SERIES), "left")
             recurrence = _RepairableMoments("reading_value", self.rule.zero_start)
-            rows = remember(rows, MESSAGE_SERIES, LOG_ORDER, [recurrence], initial=self.initial.read())
+            rows = remember(rows, MESSAGE_SERIES, LOG_ORDER, [recurrence], initial=self.initial.read(), groups=groups)
             repair, memory = F.col("repair"), F.col("memory")
             history = F.when(repair["removed"] > memory["removed"], repair).otherwise(memory)
             rows = rows.withColumns({"memory": history, "repaired": repair.isNotNull()})

@@ -24,6 +24,7 @@ JOBS = [
     "stream_fading_scores",
     "stream_scores",
     "stream_notifications",
+    "repair_detector_state",
 ]
 
 
