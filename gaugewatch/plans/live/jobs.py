@@ -38,8 +38,9 @@ _LOGGING_ORDER = ("logged_at", *POSITION)
 
 def detect_outliers_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the continuous detector over the power topic in one-second batches, and return the outliers it published."""
-    run = Backfill(spark, "detector")
-    drain(detector.start_detector(spark, _log(spark, data_dir), run.output, run.checkpoint))
+    run, log = Backfill(spark, "detector"), _log(spark, data_dir)
+    groups = groups_of(log.read([POWER_USE]), ["msg_key"])
+    drain(detector.start_detector(spark, log, run.output, run.checkpoint, groups=groups))
     outliers = messages.decode_outliers(FolderLog(spark, run.output).read([OUTLIER_TOPIC]))
     return outliers.select(*LOG_ORDER, "message_key", "measured_at", "reading_value", "producer_id", "score")
 

@@ -14,7 +14,7 @@ from gaugewatch.operators.scoring import DEFAULT_RULE, Rule, final_moments, fina
 from gaugewatch.sources.folders import materialize
 from gaugewatch.sources.logs import KAFKA_SCHEME, MessageSource, open_log
 from gaugewatch.sources.tables import KeyedTable
-from gaugewatch.streaming.memory import read_memory
+from gaugewatch.streaming.memory import kept_groups, read_memory
 from gaugewatch.streaming.runner import LIVE, BatchWriter, Pacing, Sink, Stage, start
 from gaugewatch.streaming.scoring import score_stream
 
@@ -34,17 +34,20 @@ def start_detector(
     pacing: Pacing = LIVE,
     initial_state: str | None = None,
     client: Mapping[str, str] | None = None,
+    groups: int | None = None,
 ) -> StreamingQuery:
     """Score the readings on ``topics`` per device and publish the outliers, resuming from the checkpoint.
 
     ``source``, ``sink`` and ``client`` are as ``open_log`` takes them. Malformed messages go to the sink's quarantine
-    topic, and null payloads are skipped. For ``initial_state``, see ``scoring_stage``.
+    topic, and null payloads are skipped. For ``initial_state`` and ``groups``, which count only when the checkpoint
+    is new, see ``scoring_stage``.
     """
     if source == sink and not sink.startswith(KAFKA_SCHEME):
         raise ValueError("a folder log cannot be both the source and the sink of a stream")
     stream, replay = open_log(spark, source, client=client).subscribe(topics, checkpoint, pacing.max_messages)
     inspected = messages.slimmed(messages.inspect(stream.drop("logged_at", "headers")))
-    scored = inspected.transform(scoring_stage(rule, initial_state, only_outliers=True))
+    groups = kept_groups(spark, checkpoint, groups)
+    scored = inspected.transform(scoring_stage(rule, initial_state, only_outliers=True, groups=groups))
     output = messages.result_messages(scored, outlier_topic)
     return start(output, open_log(spark, sink, client=client).sink, checkpoint, pacing, replay)
 
@@ -62,17 +65,21 @@ def start_job(
     return start(messages.decode(stream).transform(stage), sink, checkpoint, pacing, replay)
 
 
-def scoring_stage(rule: Rule = DEFAULT_RULE, initial_state: str | None = None, only_outliers: bool = False) -> Stage:
+def scoring_stage(
+    rule: Rule = DEFAULT_RULE, initial_state: str | None = None, only_outliers: bool = False, groups: int | None = None
+) -> Stage:
     """The stage that scores decoded messages per topic and device. Any with a ``reason`` pass through unscored.
 
     ``initial_state`` is a Parquet folder with the columns of ``STATE_SCHEMA``, loaded once with the first batch.
+    ``groups`` pays where batches are full, as in a backlog; see ``remember``.
     """
 
     def score_messages(readings: DataFrame) -> DataFrame:
         initial = initial_state and readings.sparkSession.read.schema(STATE_SCHEMA).parquet(initial_state)
         bypass = F.isnotnull("reason") if "reason" in readings.columns else None
         series = readings.drop("headers"), MESSAGE_SERIES, LOG_ORDER, "reading_value"
-        return score_stream(*series, rule, initial=initial, only_outliers=only_outliers, bypass=bypass).drop("memory")
+        scored = score_stream(*series, rule, initial=initial, only_outliers=only_outliers, bypass=bypass, groups=groups)
+        return scored.drop("memory")
 
     return score_messages
 

@@ -9,9 +9,11 @@ from gaugewatch.functions.times import HOUR
 from gaugewatch.operators.readings import RECEIPT_ORDER, SERIES, attributed
 from gaugewatch.plans.catalog import equivalent_sql, jobs
 from gaugewatch.sources.catalog import load
-from gaugewatch.sources.replay import Replay
+from gaugewatch.sources.logs import FolderLog
+from gaugewatch.sources.replay import Replay, halves
+from gaugewatch.streaming import detector
 from gaugewatch.streaming.memory import Expiry, read_memory
-from gaugewatch.streaming.runner import ReplayedQuery, batch_sink, drain, start
+from gaugewatch.streaming.runner import BACKLOG, ReplayedQuery, batch_sink, drain, start
 from gaugewatch.streaming.scoring import drop_redeliveries
 from tests import awkward_tables
 from tests.awkward_tables import START, TICK, device_id
@@ -25,6 +27,7 @@ JOBS = [
     "stream_scores",
     "stream_notifications",
     "repair_detector_state",
+    "detect_outliers_stream",
 ]
 
 
@@ -73,3 +76,12 @@ def test_expired_keys_leave_their_group(spark, awkward_dir, tmp_path):
     horizon = max(row["arrived_at"] for row in rows).replace(microsecond=0) - HOUR - Expiry.lateness
     alive = {tuple(row[key] for key in keys) for row in rows if row["arrived_at"] >= horizon}
     assert_same_rows(read_memory(spark, str(tmp_path), ", ".join(f"{key} string" for key in keys)), alive)
+
+
+def test_a_checkpoint_keeps_the_groups_it_started_with(spark, fleet_dir, tmp_path):
+    log, checkpoint = FolderLog(spark, str(tmp_path / "log")), str(tmp_path / "checkpoint")
+    for half, groups in zip(halves(load(spark, fleet_dir, "sensor_messages"), ["msg_offset"]), [5, 9], strict=True):
+        log.publish(half)
+        drain(detector.start_detector(spark, log, str(tmp_path / "alerts"), checkpoint, pacing=BACKLOG, groups=groups))
+    state = detector.detector_state(spark, checkpoint).select("device_key", "n")
+    assert_same_rows(state, [(device_id(device), 6) for device in range(DEVICES)])
