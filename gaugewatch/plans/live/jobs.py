@@ -136,7 +136,8 @@ def stream_detection_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     monitor = LagMonitor(spark, log, run.folder / "progress")
     # Even a short backlog is taken in several batches, so that the report shows it shrink.
     pacing = Pacing(every=None, max_messages=min(LIVE.max_messages, log.read([POWER_USE]).count() // 2 + 1))
-    drain(monitor.start(detector.scoring_stage(), FolderLog(spark, run.output).write_batch, run.checkpoint, pacing))
+    scoring = detector.scoring_stage(groups=groups_of(log.read([POWER_USE]), ["msg_key"]))
+    drain(monitor.start(scoring, FolderLog(spark, run.output).write_batch, run.checkpoint, pacing))
     return monitor.report()
 
 

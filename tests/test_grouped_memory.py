@@ -85,3 +85,10 @@ def test_a_checkpoint_keeps_the_groups_it_started_with(spark, fleet_dir, tmp_pat
         drain(detector.start_detector(spark, log, str(tmp_path / "alerts"), checkpoint, pacing=BACKLOG, groups=groups))
     state = detector.detector_state(spark, checkpoint).select("device_key", "n")
     assert_same_rows(state, [(device_id(device), 6) for device in range(DEVICES)])
+
+
+def test_the_monitored_detector_visits_the_state_by_group(spark, fleet_dir, values_written):
+    report = records(jobs()["stream_detection_lag"](spark, fleet_dir))
+    outliers = run_sql(equivalent_sql()["detect_outliers_stream"], fleet_dir)
+    assert sum(row["alerts"] for row in report) == outliers.num_rows
+    assert 0 < max(values_written) < DEVICES / 2
