@@ -37,6 +37,7 @@ FILE_LISTING = "path string, modificationTime timestamp, length bigint, content
 _BYTES_PER_NAME = 16
 _FILES_PER_TASK = 512
 _BYTES_PER_TASK = 16 << 20
+# Each file gets a parser of its own, whose buffer would otherwise take two megabytes.
 _BUFFER_SIZE = 1 << 16
 # Spark's CSV reader skips the lines without such a character.
 _VISIBLE = r"[^\x00-\x20]"
@@ -80,7 +81,7 @@ class WideCsv:
         names = F.broadcast(headers) if total_bytes <= MAX_BROADCAST_HEADER_BYTES else headers
         cells = [f"_c{index}" for index in range(width or 1)]
         reader = headers.sparkSession.read.schema(", ".join(f"{cell} string" for cell in cells))
-        reader = reader.options(header=True, multiLine=multi_line)
+        reader = reader.options(header=True, multiLine=multi_line, inputBufferSize=_BUFFER_SIZE)
         rows = reader.options(**_DIALECT, **ALL_SUBFOLDERS).csv(list(paths))
         # Spark counts each file as four megabytes more than it is, and so would start a task for every few small ones.
         tasks = 2 * cores(headers.sparkSession) + n_files // _FILES_PER_TASK + estimated_bytes(rows) // _BYTES_PER_TASK

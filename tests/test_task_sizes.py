@@ -78,3 +78,11 @@ def test_a_feed_gives_each_task_a_bounded_number_of_messages(spark, tmp_path, mo
     account = reconciled_feed(spark, str(source), "use", log, fleet.draw_profiles(spark, 4, "test"))
     assert_same_rows(account.select("stored", "balanced"), [(600, True)] * 4)
     assert most_rows_in_a_file(spark, log.read().inputFiles()) < 200
+
+
+def test_small_files_are_read_by_few_tasks_and_long_lines_stay_whole(spark, tmp_path, split_per_file):
+    remarks = [" " * (wide_csv._BUFFER_SIZE - FILES // 2 + file) + "x " for file in range(FILES)]
+    lines = [(file, *line) for file in range(FILES) for line in enumerate(["remark,use", f"{remarks[file]},1"])]
+    rows = jobs()["read_wide_csv"](spark, awkward_tables.write(tmp_path, {"meter_csv_lines": lines}))
+    assert_same_rows(rows.select("remark", "use_text"), [(remark, "1") for remark in remarks])
+    assert rows.rdd.getNumPartitions() < FILES / 2
