@@ -13,7 +13,7 @@ from gaugewatch.operators.readings import ARRIVAL_ORDER, POWER_USE
 from gaugewatch.sources.catalog import load, load_topic
 from gaugewatch.sources.folders import Folder
 from gaugewatch.sources.logs import POSITION, FolderLog
-from gaugewatch.sources.replay import in_order
+from gaugewatch.sources.replay import in_order, writer_tasks
 
 logger = logging.getLogger(__name__)
 
@@ -34,7 +34,8 @@ def quarantine_messages(spark: SparkSession, data_dir: str, strict: bool = False
 def publish_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the archive to one topic per channel, keyed by device and in order; return what is read back."""
     log = FolderLog(spark, Folder.for_results(spark, "publish").path, partitions=2)
-    readings = in_order(load(spark, data_dir, "sensor_readings"), ARRIVAL_ORDER)
+    archive = load(spark, data_dir, "sensor_readings")
+    readings = in_order(archive, ARRIVAL_ORDER, writer_tasks(spark, archive.count()))
     log.publish(messages.reading_messages(readings, headers={"arrival_no": F.col("arrival_no")}))
     return messages.read_back(log.read()).select(
         messages.header("arrival_no", "bigint"),

@@ -86,3 +86,11 @@ def test_small_files_are_read_by_few_tasks_and_long_lines_stay_whole(spark, tmp_
     rows = jobs()["read_wide_csv"](spark, awkward_tables.write(tmp_path, {"meter_csv_lines": lines}))
     assert_same_rows(rows.select("remark", "use_text"), [(remark, "1") for remark in remarks])
     assert rows.rdd.getNumPartitions() < FILES / 2
+
+
+def test_publishing_gives_each_task_a_bounded_number_of_readings(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(replay, "ROWS_PER_WRITER", 100)
+    readings = [(number, START, "use", device_id(1), None, START, 1.0) for number in range(2400)]
+    published = jobs()["publish_readings"](spark, awkward_tables.write(tmp_path, {"sensor_readings": readings}))
+    assert [row.arrival_no for row in published.orderBy("msg_offset").collect()] == list(range(2400))
+    assert most_rows_in_a_file(spark, published.inputFiles()) < 200
