@@ -12,9 +12,10 @@ from gaugewatch.sources.catalog import load
 from gaugewatch.sources.logs import FolderLog
 from gaugewatch.sources.replay import Replay, halves
 from gaugewatch.streaming import detector
+from gaugewatch.streaming.backfill import Backfill
 from gaugewatch.streaming.memory import Expiry, read_memory
 from gaugewatch.streaming.runner import BACKLOG, ReplayedQuery, batch_sink, drain, start
-from gaugewatch.streaming.scoring import drop_redeliveries
+from gaugewatch.streaming.scoring import drop_redeliveries, fading_scores
 from tests import awkward_tables
 from tests.awkward_tables import START, TICK, device_id
 from tests.support import assert_same_rows, records, run_sql
@@ -23,7 +24,6 @@ DEVICES = 400
 JOBS = [
     "stream_detect_deduplicated",
     "stream_state_expiry",
-    "stream_fading_scores",
     "stream_scores",
     "stream_notifications",
     "repair_detector_state",
@@ -67,6 +67,14 @@ def test_a_backlog_visits_the_state_by_group(spark, fleet_dir, values_written, n
     assert 0 < max(values_written) < DEVICES / 2
 
 
+def test_fading_scores_by_group_equal_those_by_series(spark, fleet_dir, values_written):
+    grouped = jobs()["stream_fading_scores"](spark, fleet_dir)
+    assert 0 < max(values_written) < DEVICES / 2
+    replay = Replay.of(load(spark, fleet_dir, "sensor_readings"), ["arrival_no"])
+    by_series = Backfill(spark, "test").append(replay, fading_scores(replay.stream))
+    assert_same_rows(grouped, by_series.select(*grouped.columns), tolerance=0)
+
+
 def test_expired_keys_leave_their_group(spark, awkward_dir, tmp_path):
     readings = attributed(load(spark, awkward_dir, "sensor_readings")).dropna(subset="reading_id")
     replay, keys = Replay.of(readings, RECEIPT_ORDER), (*SERIES, "reading_id")
